@@ -1,0 +1,35 @@
+"""Exact medians of values from a small domain, such as durations in whole seconds."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from docklane.operators.timeline import so_far, whole
+
+
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], value: str, **also_count: Column
+) -> DataFrame:
+    """Per key, the number of ``rows`` and the ``median``: the lower middle one of an even count.
+
+    Rows are counted per value before they are ordered, so a group is never longer than its list
+    of distinct values. Each of ``also_count`` is a condition whose rows are counted on the way.
+    """
+    conditions = {"rows": F.lit(True), **also_count}
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    return (
+        rows.groupBy(*keys, value)
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        .select(
+            *keys,
+            F.col(value).alias("median"),
+            F.col("rows").alias("_here"),
+            F.sum("rows").over(so_far(ascending)).alias("_up_to_here"),
+            *(F.sum(name).over(whole(ascending)).alias(name) for name in conditions),
+        )
+        .where("2 * _up_to_here >= rows and 2 * (_up_to_here - _here) < rows")
+        .drop("_here", "_up_to_here")
+    )
