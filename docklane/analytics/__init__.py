@@ -1,0 +1 @@
+"""Reports and derived tables on top of the warehouse models."""

@@ -33,6 +33,12 @@ def hour_start(time: Column | str) -> Column:
     return F.date_trunc("hour", time)
 
 
+def hours_of(day: str) -> Column:
+    """The starts of the 24 hours of the date column ``day``, as an array."""
+    midnight = F.col(day).cast("timestamp")
+    return F.sequence(midnight, midnight + 23 * HOUR, F.lit(HOUR))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month of ``day``."""
     return F.trunc(day, "month")

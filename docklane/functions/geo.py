@@ -33,6 +33,11 @@ def city_of_archive(key: Column) -> Column:
     return _city(key.startswith("JC-"))
 
 
+def is_placeholder(lat: Column, lon: Column) -> Column:
+    """Whether a position is the 0, 0 that devices report when they have none."""
+    return (lat == 0) & (lon == 0)
+
+
 def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Great-circle distance in metres by the haversine formula; null if a coordinate is."""
     north = F.sin(F.radians(lat_b - lat_a) / 2) ** 2

@@ -1,0 +1 @@
+"""Models that learn from the warehouse: forecasts, risks, effects and usage types."""

@@ -30,6 +30,11 @@ TRACKED = (*COUNTS, "is_renting", "is_returning")
 FRESH_FOR = timedelta(minutes=15)
 
 
+def arrived_late() -> Column:
+    """Whether a raw message was received more than ``FRESH_FOR`` after it was published."""
+    return F.col("received_at") > F.col("publish_time") + FRESH_FOR
+
+
 def with_message(messages: DataFrame) -> DataFrame:
     """Add ``message``: the text of each known key, or null if ``data`` is not a JSON object."""
     fields = json_text.text_fields([*MESSAGE_FIELDS, "ingest_ts"])

@@ -1,0 +1 @@
+"""The stations as a network: joined by the trips between them, or by lying close together."""

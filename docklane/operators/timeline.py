@@ -115,30 +115,32 @@ def with_next(
     )
 
 
-def with_running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    amount: Column,
-    slice_length: timedelta = HOUR,
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **amounts: Column
 ) -> DataFrame:
-    """Add ``running_total``: the sum of ``amount`` over the key's rows up to and with this one.
+    """For each amount, add its sum ``<name>_so_far`` (this row included) and ``<name>_in_all``.
 
-    The first column of ``order`` is the time. Keys must not be null.
+    A key's rows are taken in the order of ``slice_by``, then of ``order``. Neither the keys nor
+    the slice may be null.
     """
-    sliced = rows.withColumn("_slice", period_number(order[0], slice_length))
-    across = so_far(Window.partitionBy(*keys).orderBy("_slice"))
+    sliced = rows.withColumn("_slice", slice_by)
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    inside = so_far(Window.partitionBy(*keys, "_slice").orderBy(*order))
     openings = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(amount).alias("_sum"))
-        .select(*keys, "_slice", (F.sum("_sum").over(across) - F.col("_sum")).alias("_opening"))
-    )
-    inside = so_far(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return (
-        sliced.join(openings, [*keys, "_slice"])
-        .withColumn("running_total", F.col("_opening") + F.sum(amount).over(inside))
-        .drop("_slice", "_opening")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            *keys,
+            "_slice",
+            *((F.sum(n).over(so_far(across)) - F.col(n)).alias(f"{n}_so_far") for n in amounts),
+            *(F.sum(n).over(whole(across)).alias(f"{n}_in_all") for n in amounts),
+        )
     )
+    totals = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(inside)
+        for name, amount in amounts.items()
+    }
+    return sliced.join(openings, [*keys, "_slice"]).withColumns(totals).drop("_slice")
 
 
 def within_reach(

@@ -29,6 +29,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps Spark from merging partitions that are small now but are
+    about to be unfolded into many rows.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def cluster_session(app_name: str = "docklane") -> SparkSession:
     """Join the session that ``spark-submit`` describes."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())

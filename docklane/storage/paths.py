@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,23 +44,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The content of a small text file; empty if the file is missing."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file; empty if it is missing or was not written to its end."""
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
-        return ""
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        return {}
+    with closing(file_system.open(location)) as stream:
+        text = bytes(stream.readAllBytes()).decode()
+    return json.loads(text) if text.endswith("\n") else {}
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small text file."""
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Set the content of a small JSON file."""
     file_system, location = resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(f"{json.dumps(content)}\n".encode())

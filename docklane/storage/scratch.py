@@ -42,11 +42,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def _store(rows: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+def _store(
+    spark: SparkSession, rows: DataFrame, path: str, measures: dict[str, Column]
+) -> tuple[DataFrame, dict]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     (rows.observe(observation, *named) if named else rows).write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     return stored, observation.get if named else {}
 
 
@@ -57,7 +59,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and take aggregates of the rows in the same pass."""
-    return _store(rows, new_folder(rows.sparkSession, label), measures)
+    spark = rows.sparkSession
+    return _store(spark, rows, new_folder(spark, label), measures)
 
 
 class Scratch:
@@ -85,4 +88,4 @@ class Scratch:
 
     def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``keep``, and take aggregates of the rows in the same pass."""
-        return _store(rows, f"{self.folder}/{uuid4().hex}", measures)
+        return _store(self._spark, rows, f"{self.folder}/{uuid4().hex}", measures)

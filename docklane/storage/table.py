@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -71,12 +70,18 @@ class Table:
         """Add ``rows`` in new files."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def replace_partition(self, value: date | int | str, rows: DataFrame) -> None:
+        """Make ``rows``, even none, the content of one partition; they are not shuffled."""
+        stored = [name for name in self.columns if name not in self.layout.partition_by]
+        if self.layout.cluster_by:
+            rows = rows.sortWithinPartitions(*self.layout.cluster_by)
+        rows.select(*stored).write.mode("overwrite").parquet(self._folder_of(value))
+
     def clear_days(self, days: Collection[date | str]) -> None:
-        """Overwrite each of ``days`` with no rows, which replacing partitions never does."""
-        nothing = self._no_rows().drop(*self.layout.partition_by)
-        for folder in map(self._folder_of, days):
-            if paths.exists(self.spark, folder):
-                nothing.write.mode("overwrite").parquet(folder)
+        """Leave each of ``days`` without rows, which ``replace_partitions`` never does."""
+        for day in days:
+            if paths.exists(self.spark, self._folder_of(day)):
+                self.replace_partition(day, self._no_rows())
 
     def rewrite(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of ``days`` or of all.
@@ -94,16 +99,15 @@ class Table:
             day_set = F.collect_set(self.layout.partition_by[0]).alias("days")
             rows.observe(present, day_set).write.parquet(pending["rows"])
             pending["emptied"] = sorted(map(str, set(days) - set(present.get["days"])))
-        paths.write_note(self.spark, self._pending_note, json.dumps(pending))
+        paths.write_note(self.spark, self._pending_note, pending)
         self.recover()
         staging.discard()
 
     def recover(self) -> None:
         """Finish a ``rewrite`` that was stopped. Call it before reading rows to rewrite."""
-        note = paths.read_note(self.spark, self._pending_note)
-        if not note.endswith("}"):
+        pending = paths.read_note(self.spark, self._pending_note)
+        if not pending:
             return
-        pending = json.loads(note)
         rows = self.spark.read.schema(self.layout.schema).parquet(pending["rows"])
         if pending["emptied"] is None:
             self._overwrite(rows, "static")
@@ -114,10 +118,10 @@ class Table:
 
     def _close_pending(self) -> None:
         if paths.exists(self.spark, self._pending_note):
-            paths.write_note(self.spark, self._pending_note, "")
+            paths.write_note(self.spark, self._pending_note, {})
 
-    def _folder_of(self, day: date | str) -> str:
-        return f"{self.path}/{self.layout.partition_by[0]}={day}"
+    def _folder_of(self, value: date | int | str) -> str:
+        return f"{self.path}/{self.layout.partition_by[0]}={value}"
 
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, self.layout.schema)

@@ -35,6 +35,23 @@ def upsert(
                 table.rewrite(merged, days)
 
 
+def displacements(
+    held: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The offered rows that win, with ``sign`` 1, and the held rows that lose to them, with -1.
+
+    Each side has at most one row per key. A tie goes to the held row and so changes nothing.
+    """
+    contest = Window.partitionBy(*keys).orderBy(*order, "sign")
+    return (
+        offered.withColumn("sign", F.lit(1))
+        .unionByName(held.withColumn("sign", F.lit(-1)))
+        .withColumn("_winner", F.first("sign").over(contest))
+        .where("_winner > 0")
+        .drop("_winner")
+    )
+
+
 def upsert_across_days(
     table: Table, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> None:
@@ -52,15 +69,10 @@ def upsert_across_days(
     with Scratch(table.spark, "upsert") as scratch:
         offered = scratch.keep(offered)
         held = table.read().join(offered.select(*keys), keys, "left_semi")
-        contest = Window.partitionBy(*keys).orderBy(*order, "is_new")
-        winners_and_displaced = (
-            offered.withColumn("is_new", F.lit(True))
-            .unionByName(held.withColumn("is_new", F.lit(False)))
-            .withColumn("new_wins", F.first("is_new").over(contest))
-            .where("new_wins")
+        changes, found = scratch.keep_measured(
+            displacements(held, offered, keys, order),
+            days=F.collect_set(table.layout.partition_by[0]),
         )
-        day_set = F.collect_set(table.layout.partition_by[0])
-        changes, found = scratch.keep_measured(winners_and_displaced, days=day_set)
         if days := found["days"]:
-            staying = table.read(days).join(changes.where("not is_new"), keys, "left_anti")
-            table.rewrite(staying.unionByName(changes.where("is_new").select(*table.columns)), days)
+            staying = table.read(days).join(changes.where("sign < 0"), keys, "left_anti")
+            table.rewrite(staying.unionByName(changes.where("sign > 0").drop("sign")), days)

@@ -1,0 +1,78 @@
+"""The stream jobs, each fed its raw table from ``data_dir`` in order of arrival.
+
+The stream is stopped and resumed from its checkpoint between every two of the ``batches``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from docklane.models.stations import feed_stations
+from docklane.models.views import Views
+from docklane.sources.deliveries import cut_evenly
+from docklane.sources.raw import read_raw
+from docklane.storage.scratch import new_folder
+from docklane.streaming.availability import CityAvailability
+from docklane.streaming.job import StreamJob
+from docklane.streaming.monitors import EmptyAlerts, StationSilences, StatusChanges
+from docklane.streaming.readings import FeedMessages, StationLatest, StatusParse
+from docklane.streaming.trips import TripsHourly
+
+BATCHES = 3
+
+_ARRIVAL_COLUMN = {
+    "raw_trips": "landed_at",
+    "status_feeds": "fetched_at",
+    "status_messages": "received_at",
+}
+
+
+def _replay(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
+    rows = read_raw(job.spark, data_dir, job.source)
+    return job.replay(cut_evenly(rows, _ARRIVAL_COLUMN[job.source], batches))
+
+
+def stream_feed_messages(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Status feed responses split into messages and appended as typed readings."""
+    return _replay(FeedMessages(spark, new_folder(spark, "feed-messages")), data_dir, batches)
+
+
+def stream_status_parse(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Status messages typed once each, with those that name no station set aside."""
+    return _replay(StatusParse(spark, new_folder(spark, "status-parse")), data_dir, batches)
+
+
+def stream_status_changes(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Status changes in event-time order, though messages arrive out of order."""
+    return _replay(StatusChanges(spark, new_folder(spark, "status-changes")), data_dir, batches)
+
+
+def stream_station_latest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """A live table of each station's current state."""
+    return _replay(StationLatest(spark, new_folder(spark, "station-latest")), data_dir, batches)
+
+
+def stream_city_availability(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
+    """Each city's bike availability in 15-minute windows."""
+    stations = feed_stations(Views(spark, data_dir).staged_station_info)
+    job = CityAvailability(spark, new_folder(spark, "city-availability"), stations)
+    return _replay(job, data_dir, batches)
+
+
+def stream_empty_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """One alert whenever a station has been without bikes for half an hour."""
+    return _replay(EmptyAlerts(spark, new_folder(spark, "empty-alerts")), data_dir, batches)
+
+
+def stream_station_silences(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
+    """Stations that stop reporting for more than three polling periods."""
+    return _replay(StationSilences(spark, new_folder(spark, "silences")), data_dir, batches)
+
+
+def stream_trips_hourly(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Hourly activity kept current as trips land, with rides deduplicated across deliveries."""
+    return _replay(TripsHourly(spark, new_folder(spark, "trips-hourly")), data_dir, batches)
