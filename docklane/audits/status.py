@@ -30,7 +30,7 @@ def field_audit(messages: DataFrame) -> DataFrame:
             F.count("message").alias("objects"),
             F.count_if(F.isnull("message")).alias("bad_json"),
             *(F.count(f"message.{name}").alias(f"{name}_given") for name in MESSAGE_FIELDS),
-            *(F.count(value).alias(f"{name}_parsed") for name, value in typed_fields().items()),
+            *(F.count(typed_fields()[name]).alias(f"{name}_parsed") for name in MESSAGE_FIELDS),
         )
     )
     per_field = [

@@ -25,11 +25,11 @@ def parse_object(document: Column, fields: str) -> Column:
     """The declared ``fields`` as a struct; null unless ``document`` is one valid JSON object.
 
     ``from_json`` stops at the first complete value and would pass over anything that follows it.
-    Reading the document as the first of two list items makes it look at the whole text.
+    Setting the document inside a larger one makes it look at the whole text.
     """
-    pair = F.concat(F.lit("["), document, F.lit(",null]"))
-    items = F.from_json(pair, f"array<struct<{fields}>>", _STRICT)
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    wrapped = F.concat(F.lit('[{"value":'), document, F.lit("},null]"))
+    items = F.from_json(wrapped, f"array<struct<value struct<{fields}>>>", _STRICT)
+    return F.try_element_at(items, F.lit(-2))["value"]
 
 
 def is_string(value: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +43,8 @@ def with_message(messages: DataFrame) -> DataFrame:
     return with_computed_once(messages, {"message": json_text.parse_object(F.col("data"), fields)})
 
 
-def typed_fields() -> dict[str, Column]:
+@cache
+def typed_fields() -> Mapping[str, Column]:
     """The typed value of each message field, over the rows of ``with_message``."""
     message = F.col("message")
     return {
@@ -49,18 +52,14 @@ def typed_fields() -> dict[str, Column]:
         **{name: parse_integer(message[name]) for name in COUNTS},
         **{name: parse_flag(message[name]) for name in FLAGS},
         "last_reported": parse_integer(message["last_reported"]),
+        "fetch_ingest_ts_raw": json_text.scalar_text(F.col("data"), message, "ingest_ts"),
     }
 
 
 def stage_station_status(messages: DataFrame, *carry: Column | str) -> DataFrame:
     """One typed row per message, after the columns in ``carry``. It also runs on a stream."""
-    fetch_time = json_text.scalar_text(F.col("data"), F.col("message"), "ingest_ts")
-    return with_message(messages).select(
-        *carry,
-        *(value.alias(name) for name, value in typed_fields().items()),
-        fetch_time.alias("fetch_ingest_ts_raw"),
-        "publish_time",
-    )
+    typed = (value.alias(name) for name, value in typed_fields().items())
+    return with_message(messages).select(*carry, *typed, "publish_time")
 
 
 def tracked_readings(staged: DataFrame) -> DataFrame:

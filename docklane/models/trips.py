@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,14 @@ class TripRules:
 DEFAULT_RULES = TripRules()
 
 
+@cache
+def _parsed_columns() -> Mapping[str, Column]:
+    return {
+        **{name: parse_timestamp(F.col(name)) for name in _TIMES},
+        **{name: parse_number(F.col(name)) for name in _COORDINATES},
+    }
+
+
 def _with_duration_and_date(typed: DataFrame) -> DataFrame:
     return typed.withColumns(
         {
@@ -73,11 +83,7 @@ def _with_duration_and_date(typed: DataFrame) -> DataFrame:
 
 def type_trips(records: DataFrame) -> DataFrame:
     """Parse times and coordinates, and add city, duration and start date. No row is dropped."""
-    parsed = {
-        **{name: parse_timestamp(F.col(name)) for name in _TIMES},
-        **{name: parse_number(F.col(name)) for name in _COORDINATES},
-    }
-    typed = with_computed_once(records, parsed)
+    typed = with_computed_once(records, _parsed_columns())
     return _with_duration_and_date(typed.withColumn("city", city_of_path(F.col("source_path"))))
 
 

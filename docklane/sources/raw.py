@@ -50,6 +50,14 @@ SCHEMAS = {
     "weather_payloads": f"fetch_id bigint, {_PLACE}, fetched_at timestamp, payload string",
 }
 
+# The column that tells when a row arrived, for the tables that grow delivery by delivery.
+ARRIVAL_COLUMNS = {
+    "raw_trips": "landed_at",
+    "status_messages": "received_at",
+    "status_feeds": "fetched_at",
+    "weather_payloads": "fetched_at",
+}
+
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder; stored times are taken as UTC."""

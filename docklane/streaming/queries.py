@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docklane.models.stations import feed_stations
 from docklane.models.views import Views
 from docklane.sources.deliveries import cut_evenly
-from docklane.sources.raw import read_raw
+from docklane.sources.raw import ARRIVAL_COLUMNS, read_raw
 from docklane.storage.scratch import new_folder
 from docklane.streaming.availability import CityAvailability
 from docklane.streaming.job import StreamJob
@@ -20,16 +20,10 @@ from docklane.streaming.trips import TripsHourly
 
 BATCHES = 3
 
-_ARRIVAL_COLUMN = {
-    "raw_trips": "landed_at",
-    "status_feeds": "fetched_at",
-    "status_messages": "received_at",
-}
-
 
 def _replay(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
     rows = read_raw(job.spark, data_dir, job.source)
-    return job.replay(cut_evenly(rows, _ARRIVAL_COLUMN[job.source], batches))
+    return job.replay(cut_evenly(rows, ARRIVAL_COLUMNS[job.source], batches))
 
 
 def stream_feed_messages(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
