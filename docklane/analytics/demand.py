@@ -106,7 +106,7 @@ def _with_idle_hours(hourly: DataFrame, dates: DataFrame) -> DataFrame:
         .withColumn("activity_date", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
         .join(dates, "activity_date")
         .join(active_days, [*station, "activity_date"], "left")
-        .repartition(shuffle_width(hourly.sparkSession), *station)
+        .repartition(shuffle_width(hourly.sparkSession), "station_id")
         .withColumn("activity_hour", F.explode(hours_of("activity_date")))
         .where(F.col("activity_hour").between(F.col("first"), F.col("last")))
         .select(

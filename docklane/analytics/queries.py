@@ -1,4 +1,4 @@
-"""The reports, run on the raw tables in ``data_dir``."""
+"""The reports, run on a ``source``: a folder of raw tables, or ``StoredViews``."""
 
 from __future__ import annotations
 
@@ -8,136 +8,135 @@ from docklane.analytics import availability, demand, docks, ridership, sketches,
 from docklane.functions.clock import LOCAL_ZONE
 from docklane.models.stations import feed_stations
 from docklane.models.trips import service_dates
-from docklane.models.views import Views
-from docklane.sources.raw import read_raw
+from docklane.models.views import Source, views_of
 
 
-def station_info_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_info_history(spark: SparkSession, source: Source) -> DataFrame:
     """One validity period per version of each feed station."""
-    return stations.info_history(read_raw(spark, data_dir, "station_feeds"))
+    return stations.info_history(views_of(spark, source).raw("station_feeds"))
 
 
-def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every name under which a trip station has appeared."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return stations.name_history(views.trips, views.trip_stations)
 
 
-def station_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Trip stations linked to feed stations by position, which gives them a capacity."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return stations.crosswalk(views.trip_stations, views.staged_station_info)
 
 
-def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's states as gapless periods, for looking up any moment."""
-    return availability.intervals(Views(spark, data_dir).staged_status)
+    return availability.intervals(views_of(spark, source).staged_status)
 
 
-def station_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_hourly_availability(spark: SparkSession, source: Source) -> DataFrame:
     """Per station and hour, the time-weighted number of bikes and the time empty or full."""
-    return availability.hourly_availability(Views(spark, data_dir).readings)
+    return availability.hourly_availability(views_of(spark, source).readings)
 
 
-def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Every spell in which a station had no bikes or no free docks."""
-    return availability.stockout_episodes(Views(spark, data_dir).readings)
+    return availability.stockout_episodes(views_of(spark, source).readings)
 
 
-def hourly_fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_fleet_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's docked fleet as it stood at every full hour."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     listed = feed_stations(views.staged_station_info)
     return availability.fleet_snapshots(views.staged_status, listed)
 
 
-def trips_with_dock_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_dock_state(spark: SparkSession, source: Source) -> DataFrame:
     """Trips with the state of their start station just before they left."""
-    views = Views(spark, data_dir, keep_trips=True)
+    views = views_of(spark, source, keep_trips=True)
     links = stations.feed_links(views.trip_stations, views.staged_station_info)
     return docks.trips_with_dock_state(views.trips, views.readings, links)
 
 
-def inferred_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+def inferred_rebalancing(spark: SparkSession, source: Source) -> DataFrame:
     """Jumps in a station's bike count that trips do not explain: the trace of staff moves."""
-    views = Views(spark, data_dir, keep_trips=True)
+    views = views_of(spark, source, keep_trips=True)
     links = stations.feed_links(views.trip_stations, views.staged_station_info)
     return docks.inferred_rebalancing(views.trips, views.readings, links)
 
 
-def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_flows(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly origin-destination table."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return ridership.route_flows(views.staged_trips, views.trip_stations)
 
 
-def top_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's ten busiest stations per month, and where they stood the month before."""
-    views = Views(spark, data_dir, keep_trips=True)
+    views = views_of(spark, source, keep_trips=True)
     return ridership.top_stations(views.trips, views.trip_stations)
 
 
-def station_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_weekly_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's mean departures and arrivals per weekday and hour."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return ridership.weekly_profile(views.hourly, service_dates(views.trips))
 
 
-def ridership_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridership_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Trips by city, month, rider type and bike type, with subtotals."""
-    return ridership.rollup(Views(spark, data_dir).staged_trips)
+    return ridership.rollup(views_of(spark, source).staged_trips)
 
 
-def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily departures per city with moving totals and growth on the year before."""
-    return ridership.daily_trend(Views(spark, data_dir).trips)
+    return ridership.daily_trend(views_of(spark, source).trips)
 
 
-def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_daily_imbalance(spark: SparkSession, source: Source) -> DataFrame:
     """Per station and day, the net flow and the stock that it needed at midnight."""
-    return ridership.daily_imbalance(Views(spark, data_dir).trips)
+    return ridership.daily_imbalance(views_of(spark, source).trips)
 
 
-def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_bikes_in_use(spark: SparkSession, source: Source) -> DataFrame:
     """Per city and day, the most trips under way at once, for sizing the fleet."""
-    return ridership.peak_in_use(Views(spark, data_dir).trips)
+    return ridership.peak_in_use(views_of(spark, source).trips)
 
 
 def demand_weather_local_time(
-    spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
+    spark: SparkSession, source: Source, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Demand joined to weather after moving the weather from UTC to the trips' clock."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return demand.with_local_weather(views.hourly, views.weather, zone)
 
 
-def demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly city demand compared across temperature bands and skies."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return demand.by_weather(views.staged_trips, views.weather, service_dates(views.trips))
 
 
-def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Station days far from their recent level: events, closures or missing data."""
-    return demand.anomalies(Views(spark, data_dir).trips)
+    return demand.anomalies(views_of(spark, source).trips)
 
 
-def demand_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_lag_features(spark: SparkSession, source: Source) -> DataFrame:
     """The demand table completed for forecasting with idle hours, past demand and weather."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return demand.lag_features(views.hourly, views.weather, service_dates(views.trips))
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated percentiles of trip duration per city, month and rider type."""
-    return sketches.duration_quantiles(Views(spark, data_dir).staged_trips)
+    return sketches.duration_quantiles(views_of(spark, source).staged_trips)
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated number of different routes per city, daily and over four weeks."""
-    return sketches.distinct_routes(Views(spark, data_dir).trips)
+    return sketches.distinct_routes(views_of(spark, source).trips)
 
 
-def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_routes(spark: SparkSession, source: Source) -> DataFrame:
     """The routes that carry a notable share of each city's trips, with estimated counts."""
-    return sketches.heavy_routes(Views(spark, data_dir).trips)
+    return sketches.heavy_routes(views_of(spark, source).trips)

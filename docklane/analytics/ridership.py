@@ -11,7 +11,7 @@ from docklane.functions.clock import month_start
 from docklane.functions.geo import distance_m
 from docklane.models.activity import with_calendar
 from docklane.models.trips import rider_label, trip_ends
-from docklane.operators.medians import lower_median
+from docklane.operators.percentiles import percentiles
 from docklane.operators.rows import stack_rows
 from docklane.operators.timeline import balance_extremes, so_far
 from docklane.storage.scratch import materialize
@@ -23,9 +23,12 @@ _SAME_WEEKDAY_A_YEAR_AGO = 364
 
 def route_flows(staged: DataFrame, stations: DataFrame) -> DataFrame:
     """Per month and route: trips, members' trips, median duration and straight-line distance."""
-    monthly = staged.withColumn("month", month_start("start_date"))
-    flows = lower_median(
-        monthly, ["month", *ROUTE], "trip_duration_sec", member_trips=F.col("is_member")
+    flows = percentiles(
+        staged.withColumn("month", month_start("start_date")),
+        ["month", *ROUTE],
+        "trip_duration_sec",
+        {"median_duration_sec": 50},
+        member_trips=F.col("is_member"),
     )
     for end in ("start", "end"):
         position = stations.select("station_id", "lat", "lon")
@@ -37,7 +40,7 @@ def route_flows(staged: DataFrame, stations: DataFrame) -> DataFrame:
         *ROUTE,
         F.col("rows").alias("trips"),
         "member_trips",
-        F.col("median").alias("median_duration_sec"),
+        "median_duration_sec",
         F.round(apart).cast("bigint").alias("distance_m"),
     )
 

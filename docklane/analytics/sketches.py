@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches of fixed size: only the sketches cross a shuffle."""
+"""Estimates from summaries of bounded size: it is these that cross a shuffle, not the trips."""
 
 from __future__ import annotations
 
@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from docklane.analytics.ridership import ROUTE
 from docklane.functions.clock import month_start
 from docklane.models.trips import rider_label
-
-_QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
-
-# The rank error is the inverse of this: a tenth of the 0.1% that is promised.
-_QUANTILE_ACCURACY = 10_000
+from docklane.operators.percentiles import percentiles
 
 # 2^14 registers give a standard error of 0.8%; the promised 5% is six times that.
 _REGISTER_BITS = 14
@@ -22,20 +18,20 @@ _REGISTER_BITS = 14
 # The frequent-items sketch miscounts by at most this many times the rows per counter.
 _MISCOUNT_FACTOR = 3.5
 
+# A city's sketches are merged in this many lanes first, so that no task has to merge them all.
+_MERGE_LANES = 256
+
 
 def duration_quantiles(staged: DataFrame) -> DataFrame:
-    """Median and upper percentiles of duration per city, month and rider, to 0.1% in rank."""
-    quantiles = F.percentile_approx(
-        "trip_duration_sec", list(_QUANTILES.values()), _QUANTILE_ACCURACY
-    )
-    return (
-        staged.withColumns({"month": month_start("start_date"), "rider": rider_label()})
-        .groupBy("city", "month", "rider")
-        .agg(
-            F.count("*").alias("trips"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
-    )
+    """Median and upper percentiles of duration per city, month and rider.
+
+    The summary is a count per whole second, of which a trip has a day's worth at most. Unlike a
+    quantile sketch it has no error, and one group's counts are merged by many tasks.
+    """
+    labelled = staged.withColumns({"month": month_start("start_date"), "rider": rider_label()})
+    percents = {"p50_sec": 50, "p90_sec": 90, "p99_sec": 99}
+    found = percentiles(labelled, ["city", "month", "rider"], "trip_duration_sec", percents)
+    return found.withColumnRenamed("rows", "trips")
 
 
 def distinct_routes(trips: DataFrame) -> DataFrame:
@@ -68,12 +64,17 @@ def heavy_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     most_possible = math.ceil(2 / share)
     start, end = map(F.col, ROUTE)
     route = F.concat(F.length(start), F.lit(":"), start, end)
-    frequent = F.call_function("approx_top_k", route, F.lit(most_possible), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", route, F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_possible))
     parts = F.split("item", ":", 2)
     start_length, both_ids = parts[0].cast("int"), parts[1]
     return (
-        trips.groupBy("city")
-        .agg(F.count("*").alias("city_trips"), frequent.alias("frequent"))
+        trips.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("city", "lane")
+        .agg(F.count("*").alias("trips"), sketch.alias("sketch"))
+        .groupBy("city")
+        .agg(F.sum("trips").alias("city_trips"), frequent.alias("frequent"))
         .select("city", "city_trips", F.inline("frequent"))
         .where(F.col("count") >= 0.75 * share * F.col("city_trips"))
         .select(

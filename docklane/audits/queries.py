@@ -1,59 +1,58 @@
-"""The audits, run on the raw tables in ``data_dir``."""
+"""The audits, run on a ``source``: a folder of raw tables, or ``StoredViews``."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from docklane.audits import status, trips, weather
+from docklane.audits import landing, status, trips, weather
 from docklane.audits.grain import repeated_keys
 from docklane.models.expectations import check_relations
-from docklane.models.views import Views
+from docklane.models.trips import DEFAULT_RULES
+from docklane.models.views import Source, views_of
+from docklane.models.weather import hourly_weather, stage_weather
 from docklane.operators.rows import union_all
 from docklane.plans.refresh import LOOKBACK_DAYS
-from docklane.sources.raw import read_raw
+from docklane.sources.weather import weather_rows
 from docklane.storage.warehouse import Warehouse
 
 
-def declared_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
     """The outcome of every not-null, unique and accepted-values check on staging and marts."""
-    views = Views(spark, data_dir)
-    return check_relations(
-        {
-            "stage_trips": views.staged_trips,
-            "stage_weather": views.staged_weather,
-            "stage_station_status": views.staged_status,
-            "stage_station_info": views.staged_station_info,
-            "mart_station_hourly": views.station_hourly,
-            "mart_demand_weather": views.demand_weather,
-        }
-    )
+    return check_relations(views_of(spark, source).checked_relations()).drop("row_count")
 
 
-def archive_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_month_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Which months of each city have trip archives, so that gaps are seen before loading."""
-    return trips.archive_coverage(read_raw(spark, data_dir, "trip_archives"))
+    return landing.archive_coverage(views_of(spark, source).raw("trip_archives"))
 
 
-def trip_file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_file_header_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Landed files with drifting headers, ragged lines, or names that the loader skips."""
-    return trips.header_audit(read_raw(spark, data_dir, "trip_files"))
+    return landing.header_audit(views_of(spark, source).raw("trip_files"))
 
 
-def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Store every raw record that cleaning drops, and list each with its reason."""
-    rejected = trips.rejected_records(read_raw(spark, data_dir, "raw_trips"))
+    rejected = trips.rejected_records(views_of(spark, source).raw("raw_trips"))
     stored = Warehouse.fresh(spark).quarantine.replace(rejected).read()
     return stored.select("ride_id", "source_path", "landed_at", "reason")
 
 
-def trip_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_load_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Per landed file: records read, kept, dropped, and too late for the daily refresh."""
-    return trips.load_counts(read_raw(spark, data_dir, "raw_trips"), LOOKBACK_DAYS)
+    return trips.load_counts(views_of(spark, source).raw("raw_trips"), LOOKBACK_DAYS)
+
+
+def trip_landing_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days trips take to land, for choosing the lookback of the daily refresh."""
+    return trips.landing_delays(views_of(spark, source).raw("raw_trips"))
 
 
-def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def grain_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that break their source's grain, with pure repeats told from conflicting versions."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     status_key = ("station_id", "publish_time")
     return union_all(
         [
@@ -65,28 +64,46 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_feed_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Per feed and hour, the polls that failed, came back empty or repeated a cached answer."""
+    return status.feed_health(views_of(spark, source).raw("status_feeds"))
+
+
+def status_field_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, how often each status field is absent or is turned to null by parsing."""
-    return status.field_audit(read_raw(spark, data_dir, "status_messages"))
+    return status.field_audit(views_of(spark, source).raw("status_messages"))
 
 
-def status_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The status stream's health per hour: redeliveries, late arrivals and stale stations."""
-    return status.delivery_audit(read_raw(spark, data_dir, "status_messages"))
+    return status.delivery_audit(views_of(spark, source).raw("status_messages"))
 
 
-def weather_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_payload_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Weather responses whose measure lists are missing or do not line up with their times."""
-    return weather.payload_audit(read_raw(spark, data_dir, "weather_payloads"))
+    return weather.payload_audit(views_of(spark, source).raw("weather_payloads"))
 
 
-def weather_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_match_rate(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each city's and month's demand has weather."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return weather.match_rate(views.hourly, views.staged_weather)
 
 
-def city_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_fetch_plan(
+    spark: SparkSession,
+    source: Source,
+    first_day: date = DEFAULT_RULES.first_day,
+    last_day: date = DEFAULT_RULES.last_day,
+) -> DataFrame:
+    """The places and date ranges still to fetch, once all responses so far are merged in."""
+    views = views_of(spark, source)
+    fetched = stage_weather(weather_rows(views.raw("weather_payloads")))
+    merged = hourly_weather(views.staged_weather.unionByName(fetched))
+    return weather.fetch_plan(merged, first_day, last_day)
+
+
+def city_rule_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Stations where the city of the trip files and the city of the position disagree."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return trips.city_conflicts(views.trips, views.trip_stations)

@@ -1,4 +1,4 @@
-"""Audits of the status stream: what parsing loses, and how well messages are delivered."""
+"""Audits of station status: how feeds answer, how messages arrive, and what parsing loses."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from docklane.models.status import (
     with_message,
 )
 from docklane.operators.rows import stack_rows
+from docklane.sources.feeds import fetch_report
 
 
 def field_audit(messages: DataFrame) -> DataFrame:
@@ -65,3 +66,25 @@ def delivery_audit(
             F.count_distinct(stale_station).alias("stale_stations"),
         )
     )
+
+
+def feed_health(responses: DataFrame) -> DataFrame:
+    """Per feed and hour: polls that failed, listed nothing or repeated a cached answer.
+
+    A feed that is stuck still answers every poll, so its messages look healthy downstream. It
+    shows here, in ``cached_fetches`` and in the age of the feed's own update time.
+    """
+    usable = F.col("usable")
+    updated = F.when(usable, F.col("feed_last_updated"))
+    return (
+        fetch_report(responses)
+        .groupBy("feed", hour_start("fetched_at").alias("fetch_hour"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(~usable).alias("unusable_fetches"),
+            F.count_if(usable & (F.col("messages") == 0)).alias("empty_fetches"),
+            (F.count(updated) - F.count_distinct(updated)).alias("cached_fetches"),
+            F.sum("messages").alias("messages"),
+            F.max(F.try_subtract(F.unix_seconds("fetched_at"), updated)).alias("max_age_sec"),
+        )
+    )

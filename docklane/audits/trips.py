@@ -1,14 +1,11 @@
-"""Audits along the trip path: archives, landed files, dropped records and city labels."""
+"""Audits of trip records: which are dropped, how late they land, and what city they are given."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklane.functions.csv_text import field_count, fields, non_blank_lines
-from docklane.functions.geo import CITIES, city_of_path
+from docklane.functions.geo import city_of_path
 from docklane.models.trips import (
     DEFAULT_RULES,
     VERSION_ORDER,
@@ -17,72 +14,18 @@ from docklane.models.trips import (
     type_trips,
     valid_versions,
 )
-from docklane.operators.rows import (
-    first_per_key,
-    literal_rows,
-    mark_first,
-    union_all,
-    with_computed_once,
-)
-from docklane.sources.archives import monthly_archives
-from docklane.sources.raw import TRIP_COLUMNS
-from docklane.sources.trip_files import is_trip_file
+from docklane.operators.rows import first_per_key, mark_first
+from docklane.operators.timeline import so_far, whole
 
 # Among equal versions of a ride, the one that counts as kept is the first to have landed.
 _LINEAGE = ("landed_at", "source_path")
 
 
-def _months(first_day: date, last_day: date) -> list[int]:
-    first, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
-    return [index // 12 * 100 + index % 12 + 1 for index in range(first, last + 1)]
-
-
-def archive_coverage(archives: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """For every city and month in scope, the archives that exist, so that gaps show as zeros."""
-    months = _months(rules.first_day, rules.last_day)
-    expected = literal_rows(archives.sparkSession, "city string", [[city] for city in CITIES])
-    return (
-        union_all(
-            [
-                monthly_archives(archives, months[0], months[-1]),
-                expected.withColumn("month", F.explode(F.lit(months))),
-            ]
-        )
-        .select("*", F.coalesce(F.length("zip_bytes"), F.lit(0)).alias("size"))
-        .groupBy("city", "month")
-        .agg(
-            F.count("archive_key").alias("archives"),
-            F.sum("size").alias("total_bytes"),
-            F.min("archive_key").alias("first_key"),
-            F.max("modified_at").alias("last_modified_at"),
-        )
-    )
-
-
-def header_audit(files: DataFrame) -> DataFrame:
-    """Per file (``file_path``, ``body``): how its header drifts, and how many lines are ragged."""
-    lines, names = F.col("lines"), F.col("names")
-    canonical = F.lit(list(TRIP_COLUMNS))
-    records = F.slice(lines, 2, F.size(lines))
-    header = F.coalesce(fields(F.lower(F.get(lines, 0))), F.array())
-    split = files.select("file_path", non_blank_lines(F.col("body")).alias("lines"))
-
-    def is_ragged(line: Column) -> Column:
-        return field_count(line) != F.size(names)
-
-    return with_computed_once(split, {"names": header}).select(
-        "file_path",
-        is_trip_file(F.col("file_path")).alias("is_read"),
-        F.array_join(F.array_except(canonical, names), ",").alias("missing_columns"),
-        F.array_join(F.filter(names, lambda name: ~name.isin(*TRIP_COLUMNS)), ",").alias(
-            "extra_columns"
-        ),
-        (F.array_intersect(names, canonical) != F.array_intersect(canonical, names)).alias(
-            "reordered"
-        ),
-        F.size(records).cast("bigint").alias("records"),
-        F.size(F.filter(records, is_ragged)).cast("bigint").alias("ragged_records"),
-    )
+def _preferred_records(records: DataFrame, rules: TripRules) -> DataFrame:
+    """The record that stands for each ride, with its lineage and the ``delay_days`` to landing."""
+    versions = valid_versions(records, rules, carry=_LINEAGE)
+    preferred = first_per_key(versions, ["ride_id"], [*VERSION_ORDER, *_LINEAGE])
+    return preferred.withColumn("delay_days", F.datediff("landed_at", "start_date"))
 
 
 def rejected_records(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -112,10 +55,9 @@ def load_counts(
         .groupBy("source_path")
         .agg(F.count("*").alias("rows_read"), F.count(rules.fault()).alias("rows_invalid"))
     )
-    versions = valid_versions(records, rules, carry=_LINEAGE)
-    is_late = F.datediff("landed_at", "start_date") > late_after_days
+    is_late = F.col("delay_days") > late_after_days
     preferred = (
-        first_per_key(versions, ["ride_id"], [*VERSION_ORDER, *_LINEAGE])
+        _preferred_records(records, rules)
         .groupBy("source_path")
         .agg(
             F.count_if(rules.in_scope()).alias("rows_kept"),
@@ -139,6 +81,22 @@ def load_counts(
     )
 
 
+def landing_delays(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Per city and number of days from start to landing: the clean trips, and the share by then.
+
+    A daily refresh with a lookback of that many days takes in that share; the rest needs a repair.
+    """
+    by_delay = Window.partitionBy("city").orderBy("delay_days")
+    trips = F.sum("trips")
+    return (
+        _preferred_records(records, rules)
+        .where(rules.in_scope())
+        .groupBy("city", "delay_days")
+        .agg(F.count("*").alias("trips"))
+        .withColumn("share_landed", trips.over(so_far(by_delay)) / trips.over(whole(by_delay)))
+    )
+
+
 def city_conflicts(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations with activity booked under another city than their position gives, or with none."""
     events = F.col("departures") + F.col("arrivals")

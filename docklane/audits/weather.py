@@ -1,15 +1,19 @@
-"""Audits of weather: whether responses line up, and whether demand hours find their weather."""
+"""Audits of weather: whether responses line up, what is missing, and what that does to demand."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklane.functions.clock import month_start
 from docklane.functions.numbers import sum_where
+from docklane.models.weather import MEASURES
 from docklane.operators.rows import stack_rows
 from docklane.sources.raw import WEATHER_MEASURES
-from docklane.sources.weather import hourly_lists
+from docklane.sources.weather import PLACES, Place, hourly_lists, place_rows
 
 
 def payload_audit(responses: DataFrame) -> DataFrame:
@@ -56,3 +60,31 @@ def match_rate(hourly: DataFrame, staged_weather: DataFrame) -> DataFrame:
             sum_where(missing, F.col("departures")).alias("unmatched_departures"),
         )
     )
+
+
+def fetch_plan(
+    weather: DataFrame, first_day: date, last_day: date, places: Sequence[Place] = PLACES
+) -> DataFrame:
+    """The requests that would complete hourly ``weather``: a place and a range of dates each.
+
+    An hour is missing unless it has all five measures. Consecutive dates with missing hours make
+    one request.
+    """
+    complete = weather.dropna(subset=list(MEASURES))
+    hours_per_day = complete.groupBy("city", F.to_date("activity_hour").alias("day")).count()
+    streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("city").orderBy("day"))
+    return (
+        place_rows(weather.sparkSession, places)
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .join(hours_per_day, ["city", "day"], "left")
+        .withColumn("missing", 24 - F.coalesce("count", F.lit(0)))
+        .where("missing > 0")
+        .withColumn("streak", streak)
+        .groupBy(*Place._fields, "streak")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("day").alias("end_date"),
+            F.sum("missing").alias("missing_hours"),
+        )
+        .drop("streak")
+    )

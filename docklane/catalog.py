@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("sources", "models", "plans", "audits", "analytics", "network", "streaming", "learning")
+# The queries of these areas only read the models, so they can also run on a stored warehouse.
+REPORT_AREAS = ("audits", "analytics", "network", "learning")
+AREAS = ("sources", "models", "plans", "streaming", *REPORT_AREAS)
 
 
 def queries_in(area: str) -> dict[str, Query]:
@@ -30,6 +32,11 @@ def named_queries() -> dict[str, Query]:
     return {name: query for area in AREAS for name, query in queries_in(area).items()}
 
 
+def reports() -> dict[str, Query]:
+    """The queries that also take ``StoredViews`` in place of the folder."""
+    return {name: query for area in REPORT_AREAS for name, query in queries_in(area).items()}
+
+
 @cache
 def sql_files() -> dict[str, str]:
     """The text of every ``sql/<name>.sql`` in the package, by name."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from docklane import catalog
 from docklane.audits.trips import rejected_records
 from docklane.functions.clock import instant
+from docklane.models.expectations import check_relations
 from docklane.models.stations import feed_stations, stage_station_info
+from docklane.models.views import StoredViews
 from docklane.plans import build, history, loads, merges, refresh, repair
 from docklane.session import cluster_session, local_session
 from docklane.sources import archives
 from docklane.sources.raw import ARRIVAL_COLUMNS, read_raw
+from docklane.sources.responses import read_feed_responses, read_weather_responses
 from docklane.sources.weather import weather_rows
 from docklane.storage.table import Table
 from docklane.storage.warehouse import Warehouse
@@ -42,10 +45,13 @@ _STREAMS = {
 
 _OPTIONS = {
     "query": {"metavar": "QUERY", "choices": catalog.named_queries(), "help": "see 'list'"},
+    "report": {"metavar": "REPORT", "choices": catalog.reports(), "help": "see 'list'"},
     "stream": {"choices": _STREAMS},
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
     "--data": {"required": True, "help": "folder of the raw tables, each as <name>.parquet"},
+    "--responses": {"help": "folder of saved responses, as <feed or city>/<name>.json"},
     "--output": {"help": "new folder for the result as Parquet; without it some rows are shown"},
+    "--outbox": {"required": True, "help": "folder for this run's messages and fetch report"},
     "--archives": {"required": True, "help": "folder of the monthly zip archives"},
     "--first-month": {"type": int, "default": archives.FIRST_MONTH, "metavar": "YYYYMM"},
     "--last-month": {"type": int, "default": archives.LAST_MONTH, "metavar": "YYYYMM"},
@@ -55,48 +61,65 @@ _OPTIONS = {
     "--lookback-days": {"type": int, "default": refresh.LOOKBACK_DAYS},
     "--since": {
         "type": datetime.fromisoformat,
-        "default": datetime.min,
         "help": "take only the rows that arrived from this time on (UTC)",
     },
     "--inbox": {"required": True, "help": "folder in which Parquet files of raw rows arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "--batch-bytes": {"type": int, "default": 64 << 30, "help": "most input per micro-batch"},
+    "--batch-bytes": {"type": int, "help": "most input per micro-batch, if not all that is new"},
 }
 
-_COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {}
 
+class _Command(NamedTuple):
+    action: Action
+    options: Sequence[str]
+    one_of: Sequence[str]
 
-def _command(name: str, *options: str) -> Callable[[Action], Action]:
+
+_COMMANDS: dict[str, _Command] = {}
+_TABLE_OR_FILES = ("--data", "--responses")
+
+
+def _command(name: str, *options: str, one_of: Sequence[str] = ()) -> Callable[[Action], Action]:
     def register(action: Action) -> Action:
-        _COMMANDS[name] = action, options
+        _COMMANDS[name] = _Command(action, options, one_of)
         return action
 
     return register
 
 
 def _arrived(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    rows = read_raw(spark, args.data, table)
-    return rows.where(F.col(ARRIVAL_COLUMNS[table]) >= instant(args.since))
-
-
-def _loaded(table: Table) -> DataFrame:
-    if not table.is_built():
-        raise SystemExit(f"{table.path} has not been loaded yet")
-    return table.read()
+    """The rows of a raw table, or of the saved responses in its place, from ``--since`` on."""
+    if folder := getattr(args, "responses", None):
+        read = read_weather_responses if table == "weather_payloads" else read_feed_responses
+        rows = read(spark, folder)
+    else:
+        rows = read_raw(spark, args.data, table)
+    since = getattr(args, "since", None)
+    return rows.where(F.col(ARRIVAL_COLUMNS[table]) >= instant(since)) if since else rows
 
 
-def _weather(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    if warehouse.weather.is_built():
-        return warehouse.weather.read()
-    return read_raw(warehouse.spark, args.data, "raw_weather")
+def _require(*tables: Table) -> None:
+    for table in tables:
+        if not table.is_built():
+            raise SystemExit(f"{table.path} has not been built yet")
 
 
 @_command("run", "query", "--data", "--output")
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of raw tables."""
-    rows = catalog.named_queries()[args.query](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
+    """Run a named query from the raw tables alone."""
+    _deliver(catalog.named_queries()[args.query](spark, args.data), args.output)
+
+
+@_command("report", "report", "--warehouse", "--data", "--output")
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run an audit, report, network analysis or learned model on the stored tables."""
+    views = StoredViews(Warehouse(spark, args.warehouse), args.data)
+    _deliver(catalog.reports()[args.report](spark, views), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
 
@@ -118,62 +141,68 @@ def _load_trip_files(spark: SparkSession, args: Namespace) -> None:
 @_command("load-trips", "--warehouse", "--data")
 def _load_trips(spark: SparkSession, args: Namespace) -> None:
     """Replace the trip table from raw records, and the quarantine with those that are dropped."""
-    warehouse, records = Warehouse(spark, args.warehouse), read_raw(spark, args.data, "raw_trips")
+    warehouse, records = Warehouse(spark, args.warehouse), _arrived(spark, args, "raw_trips")
     loads.load_trips(warehouse, records)
     warehouse.quarantine.replace(rejected_records(records))
 
 
-@_command("load-stations", "--warehouse", "--data")
+@_command("load-stations", "--warehouse", one_of=_TABLE_OR_FILES)
 def _load_stations(spark: SparkSession, args: Namespace) -> None:
     """Replace the station list from the newest feed responses."""
-    responses = read_raw(spark, args.data, "station_feeds")
+    responses = _arrived(spark, args, "station_feeds")
     loads.load_station_info(Warehouse(spark, args.warehouse), responses)
 
 
-@_command("load-weather", "--warehouse", "--data")
+@_command("load-weather", "--warehouse", one_of=_TABLE_OR_FILES)
 def _load_weather(spark: SparkSession, args: Namespace) -> None:
     """Replace the weather table from weather responses; builds then use it, not raw_weather."""
-    responses = read_raw(spark, args.data, "weather_payloads")
+    responses = _arrived(spark, args, "weather_payloads")
     loads.load_weather(Warehouse(spark, args.warehouse), responses)
 
 
-@_command("publish-status", "--warehouse", "--data", "--since")
+@_command("publish-status", "--outbox", "--since", one_of=_TABLE_OR_FILES)
 def _publish_status(spark: SparkSession, args: Namespace) -> None:
     """Split status feed responses into one JSON message per station."""
-    responses = _arrived(spark, args, "status_feeds")
-    loads.publish_status_messages(responses, f"{args.warehouse}/published")
+    loads.publish_status_messages(_arrived(spark, args, "status_feeds"), args.outbox)
 
 
 @_command("build", "--warehouse", "--data", "--only-day")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build and check all models from the loaded tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    summary = build.build_warehouse(
-        warehouse,
-        _loaded(warehouse.trips),
-        _weather(warehouse, args),
-        read_raw(spark, args.data, "status_messages"),
-        _loaded(warehouse.station_info),
-        args.only_day,
-    )
-    summary.show(truncate=False)
+    _require(warehouse.trips)
+    summary = build.build_warehouse(warehouse, StoredViews(warehouse, args.data), args.only_day)
+    summary.orderBy("layer", "relation").show(truncate=False)
+
+
+@_command("check", "--warehouse", "--data")
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Run the declared checks on the stored tables; the exit status is 1 if any fails."""
+    warehouse = Warehouse(spark, args.warehouse)
+    outcomes = check_relations(StoredViews(warehouse, args.data).checked_relations())
+    results = warehouse.check_results.replace(outcomes).read()
+    results.orderBy("passed", "relation", "column_name").show(truncate=False)
+    if failed := results.where("not passed").count():
+        raise SystemExit(f"Failed checks: {failed}")
 
 
 @_command("refresh", "--warehouse", "--data", "--as-of", "--lookback-days")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Refresh the last days of hourly activity and both marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    as_of = args.as_of or datetime.now(UTC).date()
-    trips, weather = _loaded(warehouse.trips), _weather(warehouse, args)
-    refresh.refresh_marts(warehouse, trips, weather, as_of, args.lookback_days)
+    _require(warehouse.trips)
+    views, as_of = StoredViews(warehouse, args.data), args.as_of or datetime.now(UTC).date()
+    refresh.refresh_marts(warehouse, views.trips, views.staged_weather, as_of, args.lookback_days)
 
 
 @_command("repair", "--warehouse", "--data", "--since")
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the days of hourly activity that late trips change; load the trips first."""
-    warehouse, records = Warehouse(spark, args.warehouse), read_raw(spark, args.data, "raw_trips")
-    days = repair.suspect_days(records, _arrived(spark, args, "raw_trips"))
-    report = repair.repair_days(warehouse.trips_hourly, _loaded(warehouse.trips), days)
+    """Rewrite the days of the hourly tables that late trips change; load the trips first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _require(warehouse.trips, warehouse.demand_weather)
+    views = StoredViews(warehouse, args.data)
+    days = repair.suspect_days(views.raw("raw_trips"), _arrived(spark, args, "raw_trips"))
+    report = repair.repair_marts(warehouse, views.trips, views.staged_weather, days)
     report.orderBy("activity_date").show(len(days))
 
 
@@ -183,9 +212,9 @@ def _merge_trips(spark: SparkSession, args: Namespace) -> None:
     merges.merge_trips(Warehouse(spark, args.warehouse), _arrived(spark, args, "raw_trips"))
 
 
-@_command("merge-weather", "--warehouse", "--data", "--since")
+@_command("merge-weather", "--warehouse", "--since", one_of=_TABLE_OR_FILES)
 def _merge_weather(spark: SparkSession, args: Namespace) -> None:
-    """Upsert weather responses by city and hour, so that revisions replace older values."""
+    """Upsert weather responses by city and hour; later builds and refreshes use the revisions."""
     fetched = weather_rows(_arrived(spark, args, "weather_payloads"))
     merges.merge_weather(Warehouse(spark, args.warehouse), fetched)
 
@@ -202,34 +231,44 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job from its checkpoint, until it is caught up or at an interval."""
     folder = f"{args.warehouse}/streams/{args.stream}"
     if _STREAMS[args.stream] is CityAvailability:
-        station_info = _loaded(Warehouse(spark, args.warehouse).station_info)
-        job = CityAvailability(spark, folder, feed_stations(stage_station_info(station_info)))
+        listed = Warehouse(spark, args.warehouse).station_info
+        _require(listed)
+        job = CityAvailability(spark, folder, feed_stations(stage_station_info(listed.read())))
     else:
         job = _STREAMS[args.stream](spark, folder)
-    arriving = job.read_inbox(args.inbox, maxBytesPerTrigger=str(args.batch_bytes))
-    job.start(arriving, args.every).awaitTermination()
+    job.start(job.read_inbox(args.inbox, args.batch_bytes), args.every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="docklane", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="docklane", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine only")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
-    for name, (action, options) in _COMMANDS.items():
+    for name, (action, options, one_of) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+        if one_of:
+            alternatives = command.add_mutually_exclusive_group(required=True)
+            for option in one_of:
+                alternatives.add_argument(option, help=_OPTIONS[option]["help"])
     return parser
 
 
+def _list_queries() -> None:
+    for area in catalog.AREAS:
+        print(f"{area} (also for 'report')" if area in catalog.REPORT_AREAS else area)
+        for name, query in catalog.queries_in(area).items():
+            print(f"  {name:28} {query.__doc__.splitlines()[0]}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's arguments."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in catalog.named_queries().items():
-            print(f"{name:28} {query.__doc__.splitlines()[0]}")
+        _list_queries()
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("docklane").setLevel(logging.INFO)
-    action, _ = _COMMANDS[args.command]
-    action(local_session(args.local) if args.local else cluster_session(), args)
+    spark = local_session(args.local) if args.local else cluster_session()
+    _COMMANDS[args.command].action(spark, args)

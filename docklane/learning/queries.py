@@ -1,4 +1,4 @@
-"""The learned models, trained and applied on the raw tables in ``data_dir``."""
+"""The learned models, run on a ``source``: a folder of raw tables, or ``StoredViews``."""
 
 from __future__ import annotations
 
@@ -10,23 +10,23 @@ from docklane.analytics.availability import hourly_availability
 from docklane.analytics.stations import feed_links
 from docklane.functions.clock import LOCAL_ZONE
 from docklane.learning import demand, stations, stockouts, trips
-from docklane.models.views import Views
+from docklane.models.views import Source, views_of
 from docklane.models.weather import on_local_clock
 
 HELD_OUT_FROM = date(2026, 5, 18)
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, source: Source, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Two weeks of hourly station departures, forecast from history, calendar and weather."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return demand.forecast(views.hourly, views.weather, held_out_from)
 
 
-def lost_demand_estimate(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def lost_demand_estimate(spark: SparkSession, source: Source, zone: str = LOCAL_ZONE) -> DataFrame:
     """The departures that each station lost, hour by hour, while it had no bikes."""
-    views = Views(spark, data_dir, keep_trips=True)
+    views = views_of(spark, source, keep_trips=True)
     return demand.lost_demand(
         views.hourly,
         on_local_clock(views.weather, zone),
@@ -36,33 +36,33 @@ def lost_demand_estimate(spark: SparkSession, data_dir: str, zone: str = LOCAL_Z
     )
 
 
-def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """How temperature, rain and weekends change each station's daily departures."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return stations.weather_sensitivity(views.trips, views.weather)
 
 
-def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_usage_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Stations in four usage types, by the hours at which their bikes leave."""
-    return stations.usage_clusters(Views(spark, data_dir).trips)
+    return stations.usage_clusters(views_of(spark, source).trips)
 
 
-def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_risk(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that a station with bikes runs empty within the next half hour."""
-    return stockouts.stockout_risk(Views(spark, data_dir).readings)
+    return stockouts.stockout_risk(views_of(spark, source).readings)
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, source: Source, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Each held-out trip's duration, predicted from what is known when it starts."""
-    staged = Views(spark, data_dir, keep_trips=True).staged_trips
+    staged = views_of(spark, source, keep_trips=True).staged_trips
     return trips.predict_durations(staged, held_out_from)
 
 
 def rider_type_model(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, source: Source, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The chance that a trip was a member's, for held-out trips and those without a rider type."""
-    staged = Views(spark, data_dir, keep_trips=True).staged_trips
+    staged = views_of(spark, source, keep_trips=True).staged_trips
     return trips.predict_riders(staged, held_out_from)

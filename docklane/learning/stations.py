@@ -22,7 +22,8 @@ _NO_DETERMINANT = 1e-12
 _NEGLIGIBLE_EFFECT = 1e-6
 
 _SEEDS = (1, 2, 3)
-_STATIONS_PER_TASK = 100_000
+_STATIONS_PER_TASK = 50_000
+_FEWEST_TASKS = 4
 
 
 def _covariance(first: str, second: str) -> str:
@@ -103,7 +104,7 @@ def _with_best_clusters(profiles: DataFrame, stations: int, clusters: int) -> Da
     if not stations:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    tasks = stations // _STATIONS_PER_TASK + 1
+    tasks = max(stations // _STATIONS_PER_TASK, _FEWEST_TASKS)
     laid_out = points.repartition(tasks, "station_id").sortWithinPartitions("station_id")
     k_means = KMeans(k=clusters, initSteps=3, maxIter=100, tol=0, predictionCol="cluster")
     fits = [k_means.setSeed(seed).fit(laid_out) for seed in _SEEDS]

@@ -68,4 +68,4 @@ def mart_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main output: hourly station demand with that hour's weather."""
     views = Views(spark, data_dir)
-    return build_demand_mart(Warehouse.fresh(spark), views.trips, views.raw("raw_weather"))
+    return build_demand_mart(Warehouse.fresh(spark), views.trips, views.staged_weather)

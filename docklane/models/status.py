@@ -27,6 +27,7 @@ MESSAGE_FIELDS = ("station_id", *COUNTS, *FLAGS, "last_reported")
 
 # A reading is a change when one of these differs; they also order readings of the same instant.
 TRACKED = (*COUNTS, "is_renting", "is_returning")
+READING_ORDER = ("publish_time", *TRACKED)
 
 # Three polling periods: how long a reading stands for its station, and how late one may arrive.
 FRESH_FOR = timedelta(minutes=15)

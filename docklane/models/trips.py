@@ -60,6 +60,11 @@ class TripRules:
         """Whether a typed record starts on a covered date."""
         return F.col("start_date").between(self.first_day, self.last_day)
 
+    def days_touched(self) -> Column:
+        """Aggregate: the dates on which trips in scope start or end. The scope bounds its size."""
+        starts, ends = (F.collect_set(F.when(self.in_scope(), F.to_date(time))) for time in _TIMES)
+        return F.array_union(starts, ends)
+
 
 DEFAULT_RULES = TripRules()
 
@@ -160,8 +165,3 @@ def trip_ends(trips: DataFrame, *carry: str) -> DataFrame:
 def service_dates(trips: DataFrame) -> DataFrame:
     """Every ``activity_date`` on which some trip starts."""
     return trips.select(F.col("start_date").alias("activity_date")).distinct()
-
-
-def days_covered() -> Column:
-    """Aggregate: the dates on which the trips start or end. The calendar bounds its length."""
-    return F.array_union(F.collect_set("start_date"), F.collect_set(F.to_date("ended_at")))

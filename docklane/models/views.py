@@ -1,4 +1,4 @@
-"""The models wired to a folder of raw tables. Nothing is computed or stored until it is used."""
+"""The models wired to their inputs. Nothing is computed or stored until it is used."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from docklane.models import activity, stations, status, trips, weather
 from docklane.sources.feeds import current_station_info
 from docklane.sources.raw import read_raw
 from docklane.storage.scratch import materialize
+from docklane.storage.warehouse import Warehouse
 
 
 class Views:
@@ -76,3 +77,71 @@ class Views:
     @cached_property
     def staged_station_info(self) -> DataFrame:
         return stations.stage_station_info(self.station_info)
+
+    def checked_relations(self) -> dict[str, DataFrame]:
+        """The relations for which checks are declared, under the names that those use."""
+        return {
+            "stage_trips": self.staged_trips,
+            "stage_weather": self.staged_weather,
+            "stage_station_status": self.staged_status,
+            "stage_station_info": self.staged_station_info,
+            "mart_station_hourly": self.station_hourly,
+            "mart_demand_weather": self.demand_weather,
+        }
+
+
+class StoredViews(Views):
+    """The same models, read from ``warehouse`` wherever it holds them.
+
+    This is how reports run day to day: they scan the few columns and days of the stored tables
+    that they need, and the raw trips are not cleaned again.
+    """
+
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        super().__init__(warehouse.spark, data_dir)
+        self._warehouse = warehouse
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        table = self._warehouse.trips
+        return table.read() if table.is_built() else super().trips
+
+    @cached_property
+    def trip_stations(self) -> DataFrame:
+        table = self._warehouse.trip_stations
+        return table.read() if table.is_built() else super().trip_stations
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        table = self._warehouse.trips_hourly
+        return table.read() if table.is_built() else super().hourly
+
+    @cached_property
+    def station_hourly(self) -> DataFrame:
+        table = self._warehouse.station_hourly
+        return table.read() if table.is_built() else super().station_hourly
+
+    @cached_property
+    def demand_weather(self) -> DataFrame:
+        table = self._warehouse.demand_weather
+        return table.read() if table.is_built() else super().demand_weather
+
+    @cached_property
+    def station_info(self) -> DataFrame:
+        table = self._warehouse.station_info
+        return table.read() if table.is_built() else super().station_info
+
+    @cached_property
+    def staged_weather(self) -> DataFrame:
+        """The loaded weather together with the merged revisions; the later load of an hour wins."""
+        loaded, revisions = self._warehouse.weather, self._warehouse.weather_hours
+        base = weather.stage_weather(loaded.read()) if loaded.is_built() else super().staged_weather
+        return base.unionByName(revisions.read().drop("month"), allowMissingColumns=True)
+
+
+Source = str | Views
+
+
+def views_of(spark: SparkSession, source: Source, keep_trips: bool = False) -> Views:
+    """The models of ``source``: a folder of raw tables, or views that are set up already."""
+    return source if isinstance(source, Views) else Views(spark, source, keep_trips)

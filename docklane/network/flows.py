@@ -16,7 +16,7 @@ from docklane.operators.graph import (
     with_component,
     with_group_summary,
 )
-from docklane.operators.medians import lower_median
+from docklane.operators.percentiles import percentiles
 from docklane.operators.rows import first_per_key, literal_rows, stack_rows
 from docklane.storage.scratch import materialize
 
@@ -77,12 +77,11 @@ def hub_travel_times(trips: DataFrame, fewest_trips: int = FEWEST_TRIPS_PER_LEG)
 
     A leg takes the median duration of its trips. Unreachable stations have nulls.
     """
-    routes = materialize(
-        lower_median(_as_links(trips), ["src", "dst"], "trip_duration_sec"), "timed-routes"
-    )
+    timed = percentiles(_as_links(trips), ["src", "dst"], "trip_duration_sec", {"cost": 50})
+    routes = materialize(timed, "timed-routes")
     departures = routes.groupBy("src").agg(F.sum("rows").alias("departures"))
     hub = departures.orderBy(F.desc("departures"), "src").select("src").head(1)
-    legs = routes.where(F.col("rows") >= fewest_trips).withColumnRenamed("median", "cost")
+    legs = routes.where(F.col("rows") >= fewest_trips)
     reached = shortest_paths(legs, literal_rows(trips.sparkSession, "node string", hub))
     return (
         nodes_of(routes)

@@ -1,43 +1,43 @@
-"""The network analyses, run on the raw tables in ``data_dir``."""
+"""The network analyses, run on a ``source``: a folder of raw tables, or ``StoredViews``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docklane.analytics.stations import feed_links
-from docklane.models.views import Views
+from docklane.models.views import Source, views_of
 from docklane.network import flows, rebalancing, sites
 
 
-def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_flow_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Stations scored by where bikes tend to end up."""
-    return flows.flow_rank(Views(spark, data_dir).trips)
+    return flows.flow_rank(views_of(spark, source).trips)
 
 
-def dominant_flow_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_flow_regions(spark: SparkSession, source: Source) -> DataFrame:
     """The network divided into regions by each station's most frequent destination."""
-    return flows.dominant_regions(Views(spark, data_dir).trips)
+    return flows.dominant_regions(views_of(spark, source).trips)
 
 
-def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Natural service zones: groups of stations that mostly exchange bikes among themselves."""
-    return flows.communities(Views(spark, data_dir).trips)
+    return flows.communities(views_of(spark, source).trips)
 
 
-def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_travel_times(spark: SparkSession, source: Source) -> DataFrame:
     """How quickly every station can be reached from the busiest one."""
-    return flows.hub_travel_times(Views(spark, data_dir).trips)
+    return flows.hub_travel_times(views_of(spark, source).trips)
 
 
-def station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_sites(spark: SparkSession, source: Source) -> DataFrame:
     """Trip station ids united into the physical sites that they stand for."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, source)
     return sites.station_sites(views.trips, views.trip_stations)
 
 
-def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
     """For every night, the van moves from stations that gained bikes to stations that lost them."""
-    views = Views(spark, data_dir, keep_trips=True)
+    views = views_of(spark, source, keep_trips=True)
     links = feed_links(views.trip_stations, views.staged_station_info)
     needs = rebalancing.nightly_needs(views.trips, views.trip_stations, links, views.readings)
     return rebalancing.plan_moves(needs)

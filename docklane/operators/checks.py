@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklane.operators.rows import literal_rows, stack_rows
+from docklane.functions.numbers import sum_where
+from docklane.operators.rows import stack_rows
 
 
 @dataclass(frozen=True)
@@ -59,40 +60,40 @@ Check = RowCheck | Unique
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``column_name``, ``check_name``, ``failures`` and ``passed``.
+    """One row per check: ``row_count``, ``column_name``, ``check_name``, ``failures``, ``passed``.
 
     Only suspect values are counted and shuffled, so clean rows cost a scan of the checked
     columns. A failed check is a result like any other and stops nothing.
     """
     suspects = [
-        {
-            "check_no": F.when(check.suspect(), number),
-            "value": F.col(check.column).cast("string"),
-        }
+        {"check_no": F.when(check.suspect(), number), "value": F.col(check.column).cast("string")}
         for number, check in enumerate(checks)
     ]
-    failures = F.get(F.array(*(check.failures(F.col("count")) for check in checks)), "check_no")
-    found = (
-        stack_rows(rows, [], *suspects)
-        .where(F.col("check_no").isNotNull())
+    any_row = {"check_no": F.lit(len(checks)), "value": F.lit("")}
+    counted = (
+        stack_rows(rows, [], *suspects, any_row)
+        .where(F.isnotnull("check_no"))
         .groupBy("check_no", "value")
         .count()
-        .select("check_no", failures.alias("failures"))
-    )
-    none_found = literal_rows(
-        rows.sparkSession, "check_no int, failures bigint", [(n, 0) for n in range(len(checks))]
     )
-    return (
-        found.unionByName(none_found)
-        .groupBy("check_no")
-        .agg(F.sum("failures").alias("failures"))
-        .select(
-            F.get(F.lit([check.column for check in checks]), "check_no").alias("column_name"),
-            F.get(F.lit([check.name for check in checks]), "check_no").alias("check_name"),
-            "failures",
-            (F.col("failures") == 0).alias("passed"),
-        )
+
+    def total(number: int, amount: Column) -> Column:
+        return F.coalesce(sum_where(F.col("check_no") == number, amount), F.lit(0))
+
+    failures = [total(n, check.failures(F.col("count"))) for n, check in enumerate(checks)]
+    totals = counted.agg(
+        total(len(checks), F.col("count")).alias("row_count"), F.array(*failures).alias("found")
     )
+    outcomes = [
+        {
+            "column_name": F.lit(check.column),
+            "check_name": F.lit(check.name),
+            "failures": F.col("found")[number],
+            "passed": F.col("found")[number] == 0,
+        }
+        for number, check in enumerate(checks)
+    ]
+    return stack_rows(totals, ["row_count"], *outcomes)
 
 
 def enforce(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:

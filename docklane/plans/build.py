@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklane.models import activity, stations, status, weather
+from docklane.models import activity
 from docklane.models.expectations import CHECKS, check_relations
+from docklane.models.stations import trip_stations
+from docklane.models.status import status_changes
 from docklane.models.trips import stage_trips
+from docklane.models.views import Views
+from docklane.models.weather import hourly_weather
 from docklane.operators.checks import enforce
 from docklane.operators.rows import union_all
 from docklane.plans.loads import load_trip_files
@@ -17,27 +22,24 @@ from docklane.sources.archives import FIRST_MONTH, LAST_MONTH, land_archives
 from docklane.storage.warehouse import Warehouse
 
 
-def build_demand_mart(warehouse: Warehouse, trips: DataFrame, raw_weather: DataFrame) -> DataFrame:
+def build_demand_mart(
+    warehouse: Warehouse, trips: DataFrame, staged_weather: DataFrame
+) -> DataFrame:
     """Store the demand and weather mart straight from clean trips, checking it as it is written."""
-    station_hours = activity.station_hourly(
-        activity.trips_hourly(stage_trips(trips)), stations.trip_stations(trips)
+    by_station = activity.station_hourly(
+        activity.trips_hourly(stage_trips(trips)), trip_stations(trips)
     )
-    hours = weather.hourly_weather(weather.stage_weather(raw_weather))
-    mart = enforce(activity.demand_weather(station_hours, hours), CHECKS["mart_demand_weather"])
-    return warehouse.demand_weather.replace(mart).read()
+    demand = activity.demand_weather(by_station, hourly_weather(staged_weather))
+    return warehouse.demand_weather.replace(enforce(demand, CHECKS["mart_demand_weather"])).read()
 
 
 def build_trip_models(
-    warehouse: Warehouse, trips: DataFrame, raw_weather: DataFrame, only_day: date | None = None
+    warehouse: Warehouse, staged_trips: DataFrame, staged_weather: DataFrame
 ) -> dict[str, DataFrame]:
-    """Store the station dimension, hourly activity and both marts; returns them by name.
-
-    With ``only_day``, only the trips that start on that day are read.
-    """
-    staged = stage_trips(trips, only_day)
-    hours = weather.hourly_weather(weather.stage_weather(raw_weather))
-    dimension = warehouse.trip_stations.replace(stations.trip_stations(staged)).read()
-    hourly = warehouse.trips_hourly.replace(activity.trips_hourly(staged)).read()
+    """Store the station dimension, hourly activity and both marts; returns them by name."""
+    hours = hourly_weather(staged_weather)
+    dimension = warehouse.trip_stations.replace(trip_stations(staged_trips)).read()
+    hourly = warehouse.trips_hourly.replace(activity.trips_hourly(staged_trips)).read()
     by_station = warehouse.station_hourly.replace(activity.station_hourly(hourly, dimension)).read()
     demand = warehouse.demand_weather.replace(activity.demand_weather(by_station, hours)).read()
     return {
@@ -48,56 +50,54 @@ def build_trip_models(
     }
 
 
-def _layer(relation: str) -> str:
-    return {"stage": "staging", "mart": "marts"}.get(relation.split("_")[0], "intermediate")
+def _summary(relations: Mapping[str, DataFrame], check_results: DataFrame) -> DataFrame:
+    """Layer, size and failed checks of each relation. Its checks have counted its rows already."""
+    unchecked = [
+        rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
+        for name, rows in relations.items()
+        if name not in CHECKS
+    ]
+    name = F.col("relation")
+    layer = F.when(name.startswith("stage_"), "staging").when(name.startswith("mart_"), "marts")
+    return (
+        union_all([check_results, *unchecked])
+        .groupBy("relation", layer.otherwise("intermediate").alias("layer"))
+        .agg(
+            F.max("row_count").alias("row_count"),
+            F.count_if(~F.col("passed")).alias("failed_checks"),
+        )
+    )
 
 
-def build_warehouse(
-    warehouse: Warehouse,
-    trips: DataFrame,
-    raw_weather: DataFrame,
-    messages: DataFrame,
-    station_info: DataFrame,
-    only_day: date | None = None,
-) -> DataFrame:
+def build_warehouse(warehouse: Warehouse, views: Views, only_day: date | None = None) -> DataFrame:
     """Build and check all nine models; returns each one's layer, row count and failed checks.
 
-    The staging layer becomes session views named ``staging_<source>``; the other two layers are
-    stored. Failed checks are recorded in the audit folder and do not stop the build.
+    The staging layer comes from ``views`` and becomes session views named ``staging_<source>``;
+    the other two layers are stored. With ``only_day``, only trips that start on that day are
+    read. Failed checks are recorded in the audit folder and do not stop the build.
     """
     relations = {
-        "stage_trips": stage_trips(trips, only_day),
-        "stage_weather": weather.stage_weather(raw_weather),
-        "stage_station_status": status.stage_station_status(messages),
-        "stage_station_info": stations.stage_station_info(station_info),
+        "stage_trips": stage_trips(views.trips, only_day),
+        "stage_weather": views.staged_weather,
+        "stage_station_status": views.staged_status,
+        "stage_station_info": views.staged_station_info,
     }
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name.replace("stage_", "staging_", 1))
 
-    changes = status.status_changes(relations["stage_station_status"])
-    relations["station_status_changes"] = warehouse.status_changes.replace(changes).read()
-    relations |= build_trip_models(warehouse, trips, raw_weather, only_day)
-
-    results = warehouse.check_results.replace(check_relations(relations)).read()
-    failed = results.groupBy("relation").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-    sizes = union_all(
-        rows.agg(
-            F.lit(name).alias("relation"),
-            F.lit(_layer(name)).alias("layer"),
-            F.count("*").alias("row_count"),
-        )
-        for name, rows in relations.items()
-    )
-    return sizes.join(failed, "relation", "left").fillna({"failed_checks": 0})
+    changes = warehouse.status_changes.replace(status_changes(views.staged_status))
+    relations["station_status_changes"] = changes.read()
+    relations |= build_trip_models(warehouse, relations["stage_trips"], views.staged_weather)
+    return _summary(relations, warehouse.check_results.replace(check_relations(relations)).read())
 
 
 def archives_to_demand(
     warehouse: Warehouse,
     archives: DataFrame,
-    raw_weather: DataFrame,
+    staged_weather: DataFrame,
     first_month: int = FIRST_MONTH,
     last_month: int = LAST_MONTH,
 ) -> DataFrame:
     """Land the archives, load the landed files as trips and build the demand mart from them."""
     land_archives(archives, warehouse.landing_dir, first_month, last_month)
-    return build_demand_mart(warehouse, load_trip_files(warehouse), raw_weather)
+    return build_demand_mart(warehouse, load_trip_files(warehouse), staged_weather)

@@ -2,39 +2,70 @@
 
 A late message can turn a reading that was no change into one, so the history alone is not enough
 to extend it. The distinct readings are kept beside it. A batch replays each of its stations from
-that station's earliest new reading, starting from the last change before it.
+that station's earliest new reading, starting from the state that it was in just before.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklane.models.status import TRACKED, stage_station_status, status_changes, tracked_readings
+from docklane.models.status import (
+    READING_ORDER,
+    stage_station_status,
+    status_changes,
+    tracked_readings,
+)
 from docklane.operators.rows import greatest_per_key
 from docklane.storage.scratch import Scratch
 from docklane.storage.warehouse import Warehouse
 
-_READING = ["station_id", "publish_time", *TRACKED]
+_READING = ["station_id", *READING_ORDER]
 
 
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("publish_date", F.to_date("publish_time"))
 
 
-def _corrections(history: DataFrame, readings: DataFrame, since: DataFrame) -> DataFrame:
-    """The rows to add to the history (``sign`` 1) and to take out of it (-1)."""
-    is_replayed = F.col("publish_time") >= F.col("since")
-    recorded = history.join(since, "station_id")
-    last_safe = greatest_per_key(recorded.where(~is_replayed), ["station_id"], _READING[1:])
+def _replay_starts(batch: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per station of the batch: ``since``, its earliest time there, and the reading ``before``."""
+    since = batch.groupBy("station_id").agg(F.min("publish_time").alias("since"))
+    earlier = F.when(F.col("publish_time") < F.col("since"), F.struct(*READING_ORDER))
+    return (
+        readings.join(since, "station_id")
+        .groupBy("station_id", "since")
+        .agg(F.max(earlier).alias("before"))
+    )
+
+
+def _corrections(
+    scratch: Scratch, history: DataFrame, readings: DataFrame, batch: DataFrame, first_day: date
+) -> DataFrame:
+    """The rows to add to the history (``sign`` 1) and to take out of it (-1).
+
+    Only the days from the eve of the batch on are read. Older history is searched just for
+    stations that are new or have been silent for that long, and only if there are any.
+    """
+    is_recent = F.col("publish_date") >= first_day - timedelta(days=1)
+    starts, found = scratch.keep_measured(
+        _replay_starts(batch, readings.where(is_recent)), unseen=F.count_if(F.isnull("before"))
+    )
+    states_before = starts.where(F.isnotnull("before")).select("station_id", "before.*")
+    if found["unseen"]:
+        unseen = starts.where(F.isnull("before"))
+        older = history.where(~is_recent).join(unseen, "station_id", "left_semi")
+        states_before = states_before.union(greatest_per_key(older, ["station_id"], READING_ORDER))
 
-    def from_last_safe(rows: DataFrame) -> DataFrame:
-        return rows.where(is_replayed).select(*_READING).unionByName(last_safe)
+    def replayed(rows: DataFrame) -> DataFrame:
+        of_batch = rows.where(is_recent).join(starts, "station_id")
+        return of_batch.where("publish_time >= since").select(*_READING).union(states_before)
 
-    correct = status_changes(from_last_safe(readings.join(since, "station_id")))
     return (
-        correct.withColumn("sign", F.lit(1))
-        .unionByName(from_last_safe(recorded).withColumn("sign", F.lit(-1)))
+        status_changes(replayed(readings))
+        .withColumn("sign", F.lit(1))
+        .unionByName(replayed(history).withColumn("sign", F.lit(-1)))
         .groupBy(*_READING)
         .agg(F.sum("sign").alias("sign"))
         .where("sign != 0")
@@ -59,13 +90,12 @@ def extend_status_history(warehouse: Warehouse, messages: DataFrame) -> None:
             history.replace(_dated(status_changes(readings.read())))
             return
 
-        since = scratch.keep(batch.groupBy("station_id").agg(F.min("publish_time").alias("since")))
-        recent = readings.read().where(F.col("publish_date") >= min(arrived["days"]))
+        first_day = min(arrived["days"])
         corrections, affected = scratch.keep_measured(
-            _dated(_corrections(history.read(), recent, since)), days=day_set
+            _dated(_corrections(scratch, history.read(), readings.read(), batch, first_day)),
+            days=day_set,
         )
         if days := affected["days"]:
-            added, withdrawn = (
-                corrections.where(F.col("sign") == sign).select(*history.columns) for sign in (1, -1)
-            )
-            history.rewrite(history.read(days).subtract(withdrawn).unionByName(added), days)
+            added = corrections.where("sign > 0").select(*history.columns)
+            withdrawn = corrections.where("sign < 0").select(*history.columns)
+            history.rewrite(history.read(days).subtract(withdrawn).union(added), days)

@@ -11,13 +11,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docklane.functions.clock import instant
-from docklane.models.trips import clean_trips
+from docklane.models.trips import clean_trips, stage_trips
 from docklane.models.views import Views
-from docklane.plans import build, refresh
+from docklane.plans import build, refresh, repair
 from docklane.plans.history import extend_status_history
 from docklane.plans.loads import load_trips
 from docklane.plans.merges import merge_trips, merge_weather
-from docklane.plans.repair import repair_days, suspect_days
 from docklane.sources.deliveries import cut_at, cut_evenly
 from docklane.sources.raw import read_raw
 from docklane.sources.weather import weather_rows
@@ -32,32 +31,24 @@ DELIVERY_BORDERS = (datetime(2026, 5, 1), PREVIOUS_RUN)
 
 def archives_to_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip path: zip archives to landed files to clean trips to the demand mart."""
-    archives = read_raw(spark, data_dir, "trip_archives")
-    raw_weather = read_raw(spark, data_dir, "raw_weather")
-    return build.archives_to_demand(Warehouse.fresh(spark), archives, raw_weather)
+    views = Views(spark, data_dir)
+    archives = views.raw("trip_archives")
+    return build.archives_to_demand(Warehouse.fresh(spark), archives, views.staged_weather)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all nine models, and summarise each."""
-    views = Views(spark, data_dir, keep_trips=True)
-    return build.build_warehouse(
-        Warehouse.fresh(spark),
-        views.trips,
-        views.raw("raw_weather"),
-        views.raw("status_messages"),
-        views.station_info,
-    )
+    return build.build_warehouse(Warehouse.fresh(spark), Views(spark, data_dir, keep_trips=True))
 
 
 def build_sample_day(
     spark: SparkSession, data_dir: str, day: date = SAMPLE_DAY, limit_to_day: bool = True
 ) -> DataFrame:
     """The cheap development run: the trip models from one day of the stored trip table."""
-    warehouse = Warehouse.fresh(spark)
-    trips = load_trips(warehouse, read_raw(spark, data_dir, "raw_trips"))
-    raw_weather = read_raw(spark, data_dir, "raw_weather")
-    models = build.build_trip_models(warehouse, trips, raw_weather, day if limit_to_day else None)
-    return models["mart_demand_weather"]
+    warehouse, views = Warehouse.fresh(spark), Views(spark, data_dir)
+    trips = load_trips(warehouse, views.raw("raw_trips"))
+    staged = stage_trips(trips, day if limit_to_day else None)
+    return build.build_trip_models(warehouse, staged, views.staged_weather)["mart_demand_weather"]
 
 
 def _two_runs(
@@ -90,11 +81,11 @@ def refresh_marts(
     previous_run: datetime = PREVIOUS_RUN,
 ) -> DataFrame:
     """The demand mart after a first, full run and one daily refresh of all trip models."""
-    warehouse = Warehouse.fresh(spark)
-    raw_weather = read_raw(spark, data_dir, "raw_weather")
-    for trips, day in _two_runs(read_raw(spark, data_dir, "raw_trips"), previous_run, as_of):
+    warehouse, views = Warehouse.fresh(spark), Views(spark, data_dir)
+    for trips, day in _two_runs(views.raw("raw_trips"), previous_run, as_of):
         with Scratch(spark, "clean-trips") as scratch:
-            refresh.refresh_marts(warehouse, scratch.keep(trips), raw_weather, day, lookback_days)
+            stored = scratch.keep(trips)
+            refresh.refresh_marts(warehouse, stored, views.staged_weather, day, lookback_days)
     return warehouse.demand_weather.read()
 
 
@@ -106,7 +97,23 @@ def repair_late_days(
     records = read_raw(spark, data_dir, "raw_trips")
     earlier, late = cut_at(records, "landed_at", [instant(previous_run)])
     refresh.refresh_trips_hourly(warehouse, clean_trips(earlier), previous_run.date())
-    return repair_days(warehouse.trips_hourly, clean_trips(records), suspect_days(records, late))
+    days = repair.suspect_days(records, late)
+    return repair.repair_trips_hourly(warehouse, clean_trips(records), days)
+
+
+def repair_late_marts(
+    spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN
+) -> DataFrame:
+    """The demand mart after the days that late trips changed were repaired in all hourly tables."""
+    warehouse, views = Warehouse.fresh(spark), Views(spark, data_dir, keep_trips=True)
+    records = views.raw("raw_trips")
+    earlier, late = cut_at(records, "landed_at", [instant(previous_run)])
+    with Scratch(spark, "clean-trips") as scratch:
+        staged = stage_trips(scratch.keep(clean_trips(earlier)))
+        build.build_trip_models(warehouse, staged, views.staged_weather)
+    days = repair.suspect_days(records, late)
+    repair.repair_marts(warehouse, views.trips, views.staged_weather, days)
+    return warehouse.demand_weather.read()
 
 
 def merge_trip_deliveries(

@@ -8,28 +8,26 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklane.functions.clock import is_one_of
 from docklane.models import activity
 from docklane.models.stations import trip_stations
 from docklane.models.trips import DEFAULT_RULES, TripRules, stage_trips
-from docklane.models.weather import hourly_weather, stage_weather
-from docklane.storage.scratch import Scratch
+from docklane.models.weather import hourly_weather
+from docklane.storage.table import Table
 from docklane.storage.warehouse import Warehouse
 
 LOOKBACK_DAYS = 3
 
 
-def recent_activity(
-    trips: DataFrame, as_of: date, lookback_days: int, rules: TripRules = DEFAULT_RULES
-) -> DataFrame:
-    """Hourly activity from ``lookback_days`` before ``as_of`` onwards.
+def activity_from(trips: DataFrame, first_day: date, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Hourly activity from ``first_day`` onwards.
 
     Trips are read from one trip length earlier, or the first day would lose the arrivals of trips
     that began before its midnight.
     """
-    first_day = as_of - timedelta(days=lookback_days)
     reaching = trips.where(F.col("start_date") >= first_day - timedelta(days=rules.reach_days))
     return activity.trips_hourly(stage_trips(reaching)).where(F.col("activity_date") >= first_day)
 
@@ -40,42 +38,36 @@ def refresh_trips_hourly(
     as_of: date,
     lookback_days: int = LOOKBACK_DAYS,
     rules: TripRules = DEFAULT_RULES,
-) -> None:
-    """Refresh hourly activity from clean trips."""
+) -> Column:
+    """Refresh hourly activity from clean trips; returns a filter for the refreshed days."""
     table = warehouse.trips_hourly
+    first_day = as_of - timedelta(days=lookback_days)
+    if not table.is_built():
+        table.replace(activity.trips_hourly(stage_trips(trips)))
+        return F.col("activity_date") >= first_day
+    replaced = table.replace_partitions(activity_from(trips, first_day, rules))
+    return is_one_of("activity_date", replaced)
+
+
+def _refresh_mart(table: Table, rows: DataFrame, is_refreshed: Column) -> None:
     if table.is_built():
-        table.replace_partitions(recent_activity(trips, as_of, lookback_days, rules))
+        table.replace_partitions(rows.where(is_refreshed))
     else:
-        table.replace(activity.trips_hourly(stage_trips(trips)))
+        table.replace(rows)
 
 
 def refresh_marts(
     warehouse: Warehouse,
     trips: DataFrame,
-    raw_weather: DataFrame,
+    staged_weather: DataFrame,
     as_of: date,
     lookback_days: int = LOOKBACK_DAYS,
     rules: TripRules = DEFAULT_RULES,
 ) -> None:
     """Rebuild the station dimension, then refresh the same days in all three hourly tables."""
     dimension = warehouse.trip_stations.replace(trip_stations(trips)).read()
-    weather = hourly_weather(stage_weather(raw_weather))
-    steps = [
-        (warehouse.trips_hourly, lambda hourly: hourly),
-        (warehouse.station_hourly, lambda hourly: activity.station_hourly(hourly, dimension)),
-        (warehouse.demand_weather, lambda mart: activity.demand_weather(mart, weather)),
-    ]
-    with Scratch(warehouse.spark, "refresh") as scratch:
-        recent = recent_activity(trips, as_of, lookback_days, rules)
-        if any(table.is_built() for table, _ in steps):
-            recent = scratch.keep(recent)
-        upstream = None
-        for table, model in steps:
-            recent = model(recent)
-            if table.is_built():
-                table.replace_partitions(recent)
-            elif upstream:
-                table.replace(model(upstream.read()))
-            else:
-                table.replace(activity.trips_hourly(stage_trips(trips)))
-            upstream = table
+    is_refreshed = refresh_trips_hourly(warehouse, trips, as_of, lookback_days, rules)
+    by_station = activity.station_hourly(warehouse.trips_hourly.read(), dimension)
+    _refresh_mart(warehouse.station_hourly, by_station, is_refreshed)
+    demand = activity.demand_weather(by_station, hourly_weather(staged_weather))
+    _refresh_mart(warehouse.demand_weather, demand, is_refreshed)

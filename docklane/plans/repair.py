@@ -1,18 +1,21 @@
-"""Repair of hourly activity after trips that came too late for the daily refresh."""
+"""Repair of the hourly tables after trips that came too late for the daily refresh."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklane.functions.clock import is_one_of
-from docklane.models.activity import ACTIVITY, GRAIN, activity_on
-from docklane.models.trips import DEFAULT_RULES, TripRules, days_covered, valid_versions
+from docklane.models.activity import ACTIVITY, GRAIN, activity_on, demand_weather, station_hourly
+from docklane.models.stations import trip_stations
+from docklane.models.trips import DEFAULT_RULES, TripRules, valid_versions
+from docklane.models.weather import hourly_weather
 from docklane.storage.scratch import Scratch, materialize_measured
-from docklane.storage.table import Table
+from docklane.storage.warehouse import Warehouse
 
 
 def suspect_days(
@@ -25,7 +28,7 @@ def suspect_days(
     with Scratch(records.sparkSession, "late-rides") as scratch:
         late_rides = scratch.keep(late_records.select("ride_id").distinct())
         versions = valid_versions(records.join(late_rides, "ride_id", "left_semi"), rules)
-        return versions.where(rules.in_scope()).agg(days_covered()).first()[0]
+        return versions.agg(rules.days_touched()).first()[0]
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -46,19 +49,56 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def repair_days(
-    table: Table, trips: DataFrame, days: Collection[date], rules: TripRules = DEFAULT_RULES
+class _Repair(NamedTuple):
+    """The ``days`` whose stored activity is wrong, their right ``rows``, and how the two differ."""
+
+    days: list[date]
+    rows: DataFrame
+    report: DataFrame
+
+
+def _find_repair(scratch: Scratch, stored: DataFrame, correct: DataFrame) -> _Repair:
+    correct = scratch.keep(correct)
+    report, changed = materialize_measured(
+        _differences(stored, correct), "repair-report", days=F.collect_set("activity_date")
+    )
+    days = changed["days"]
+    return _Repair(days, correct.where(is_one_of("activity_date", days)), report)
+
+
+def repair_trips_hourly(
+    warehouse: Warehouse, trips: DataFrame, days: Collection[date], rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Recompute ``days`` from clean trips, rewrite those that differ, and report how they did.
 
     The comparison is with whatever is stored, so a rerun finishes what a stopped run left.
     """
-    day_set = F.collect_set("activity_date")
-    with Scratch(table.spark, "repair") as scratch:
-        correct, active = scratch.keep_measured(activity_on(trips, days, rules), days=day_set)
-        differences = _differences(table.read(days), correct)
-        report, changed = materialize_measured(differences, "repair-report", days=day_set)
-        if changed["days"]:
-            table.replace_partitions(correct.where(is_one_of("activity_date", changed["days"])))
-            table.clear_days(set(changed["days"]) - set(active["days"]))
-    return report
+    hourly = warehouse.trips_hourly
+    with Scratch(warehouse.spark, "repair") as scratch:
+        repair = _find_repair(scratch, hourly.read(days), activity_on(trips, days, rules))
+        hourly.replace_days(repair.days, repair.rows)
+    return repair.report
+
+
+def repair_marts(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    staged_weather: DataFrame,
+    days: Collection[date],
+    rules: TripRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Like ``repair_trips_hourly``, and rewrite the same days of both marts with a new dimension.
+
+    Hourly activity is written last. Until then it still differs, so a stopped run is not
+    mistaken for a finished one.
+    """
+    hourly = warehouse.trips_hourly
+    dimension = warehouse.trip_stations.replace(trip_stations(trips)).read()
+    with Scratch(warehouse.spark, "repair") as scratch:
+        repair = _find_repair(scratch, hourly.read(days), activity_on(trips, days, rules))
+        by_station = station_hourly(repair.rows, dimension)
+        demand = demand_weather(by_station, hourly_weather(staged_weather))
+        warehouse.demand_weather.replace_days(repair.days, demand)
+        warehouse.station_hourly.replace_days(repair.days, by_station)
+        hourly.replace_days(repair.days, repair.rows)
+    return repair.report

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Joins carry no broadcast hints: Spark broadcasts a side whose size is under the session's
-# threshold, and otherwise splits the hot keys of the shuffled join. Timestamps are stored in the
-# form for which Parquet keeps statistics.
 _PREFERRED = {
+    # Joins carry no broadcast hints. Spark broadcasts a side whose size is under the session's
+    # threshold; any other join is shuffled, and this has its hot keys split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle can still mean much work, such as one file for each of hundreds of days.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The form of timestamps for which Parquet keeps statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On one machine, the time goes into starting jobs, zeroing memory pages and creating files.
+_LOCAL = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, so times are taken as written, and fill in unset preferences."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     one_listing_task_per_core = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(spark.sparkContext.defaultParallelism, 8)
-        )
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(core_count(spark), 8))
     }
     for key, value in {**_PREFERRED, **one_listing_task_per_core}.items():
         if spark.conf.get(key, None) is None:
@@ -29,6 +42,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the session runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
 
@@ -47,15 +76,6 @@ def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a single-machine session for development, tests and small data."""
-    local = {
-        "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    sized = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("docklane")
-    return configure(builder.config(map={**local, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**_LOCAL, **sized, **(settings or {})}).getOrCreate())

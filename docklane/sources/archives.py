@@ -1,27 +1,24 @@
-"""Monthly zip archives of trips: choosing them, and unpacking their CSV members by city."""
+"""Monthly zip archives of trips: choosing them, and landing their CSV members by city."""
 
 from __future__ import annotations
 
-import hashlib
-import io
 import logging
-import lzma
-import zipfile
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from docklane.functions.geo import city_of_archive
+from docklane.functions.numbers import sum_where
 from docklane.operators.rows import greatest_per_key
-from docklane.sources.landing import Folder
+from docklane.session import core_count
+from docklane.sources.landing import Folder, readable_path
+from docklane.sources.unzip import unpacked_entries
 from docklane.storage import paths
-from docklane.storage.scratch import materialize, materialize_measured
+from docklane.storage.scratch import Scratch, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -31,36 +28,7 @@ LAST_MONTH = 209912
 # The publisher's archive names: optional city prefix, yyyyMM, the fleet's name and a suffix.
 _ARCHIVE_KEY = r"^(?:JC-)?(\d{6})-[a-z0-9]+-tripdata(?:\.csv)?\.zip\z"
 
-# What the zip reader raises for damaged, encrypted or unsupported content.
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-_ENTRY = pa.schema(
-    {
-        "archive_key": pa.string(),
-        "member_no": pa.int32(),
-        "member": pa.string(),
-        "size_bytes": pa.int64(),
-        "sha256": pa.string(),
-        "error": pa.string(),
-    }
-)
-
-
-@dataclass(frozen=True)
-class Landing:
-    """The outcome of a run: every CSV member found, and every archive that could not be read."""
-
-    members: DataFrame
-    unreadable: DataFrame
+_MEMBER_KEY = ["archive_key", "member_no"]
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,77 +44,78 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_month() -> Column:
+    """The ``yyyyMM`` in an ``archive_key``; null if the key is not that of a monthly archive."""
+    return F.regexp_extract("archive_key", _ARCHIVE_KEY, 1).try_cast("int")
+
+
 def monthly_archives(archives: DataFrame, first_month: int, last_month: int) -> DataFrame:
     """The archives named for a month in range (``yyyyMM``), with their ``city`` and ``month``."""
-    key = F.col("archive_key")
-    month = F.regexp_extract(key, _ARCHIVE_KEY, 1).try_cast("int")
-    return archives.where(month.between(first_month, last_month)).withColumns(
-        {"city": city_of_archive(key), "month": month}
+    return archives.where(archive_month().between(first_month, last_month)).withColumns(
+        {"city": city_of_archive(F.col("archive_key")), "month": archive_month()}
     )
 
 
-def _entries(content: bytes) -> list[dict]:
-    """Name, size and hash of every entry; reading each to its end also verifies its checksum."""
-    entries = []
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for number, info in enumerate(archive.infolist()):
-                with archive.open(info) as member:
-                    digest = hashlib.file_digest(member, "sha256").hexdigest()
-                entries.append(
-                    {
-                        "member_no": number,
-                        "member": info.filename,
-                        "size_bytes": info.file_size,
-                        "sha256": digest,
-                    }
-                )
-    except _UNREADABLE as error:
-        return [{"error": f"{type(error).__name__}: {error}"}]
-    return entries
-
-
-def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = [
-            {"archive_key": key.as_py(), **entry}
-            for key, content in zip(batch["archive_key"], batch["zip_bytes"])
-            for entry in _entries(content.as_py())
-        ]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+@dataclass(frozen=True)
+class Landing:
+    """The outcome of a run: every CSV member found, and every archive that could not be read."""
 
+    first_month: int
+    last_month: int
+    members: DataFrame
+    unreadable: DataFrame
 
-def _unpack(landing_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    landing = Folder(landing_uri)
-    for batch in batches:
-        for content, wanted in zip(batch["zip_bytes"], batch["wanted"]):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                for entry in wanted.as_py():
-                    with archive.open(archive.infolist()[entry["member_no"]]) as member:
-                        landing.put(entry["landing_path"], member)
-        yield batch.select(["archive_key"])
+    def by_archive(self, archives: DataFrame) -> DataFrame:
+        """What became of each of the run's ``archives``, with those that it passed over."""
+        yields = self.members.groupBy("archive_key").agg(
+            F.count("*").alias("csv_members"),
+            F.count_if("landed").alias("landed_members"),
+            sum_where(F.col("landed"), F.col("size_bytes")).alias("landed_bytes"),
+        )
+        outcome = (
+            F.when(F.isnull("month"), "other_name")
+            .when(~F.col("month").between(self.first_month, self.last_month), "out_of_range")
+            .when(F.isnotnull("error"), "unreadable")
+            .when(F.isnull("csv_members"), "no_csv")
+            .when(F.col("landed_members") < F.col("csv_members"), "overwritten")
+            .otherwise("landed")
+        )
+        counts = yields.columns[1:]
+        return (
+            archives.select("archive_key", archive_month().alias("month"))
+            .join(self.unreadable, "archive_key", "left")
+            .join(yields, "archive_key", "left")
+            .select("archive_key", "month", outcome.alias("outcome"), *counts)
+            .fillna(0, counts)
+        )
 
 
 def _csv_members(entries: DataFrame) -> DataFrame:
-    """CSV entries with their landing path; of those that share one, the last is ``landed``."""
-    name = F.col("member")
-    city = city_of_archive(F.col("archive_key"))
-    members = entries.where(name.rlike(r"(?i)\.csv\z") & ~name.startswith("__MACOSX")).select(
-        "archive_key",
-        "member_no",
+    name, city = F.col("member"), city_of_archive(F.col("archive_key"))
+    landing_path = F.concat_ws("/", F.lit("trips"), city, F.substring_index(name, "/", -1))
+    return entries.where(name.rlike(r"(?i)\.csv\z") & ~name.startswith("__MACOSX")).select(
+        *_MEMBER_KEY,
         "member",
         city.alias("city"),
-        F.concat_ws("/", F.lit("trips"), city, F.substring_index(name, "/", -1)).alias(
-            "landing_path"
-        ),
+        landing_path.alias("landing_path"),
         "size_bytes",
         "sha256",
+        "staged_as",
     )
-    identity = ["archive_key", "member_no"]
-    last = greatest_per_key(members, ["landing_path"], identity).select(
-        *identity, F.lit(True).alias("landed")
-    )
-    return members.join(last, identity, "left").fillna({"landed": False})
+
+
+def _move_into_place(
+    staging_uri: str, landing_uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    staging, landing = Folder(staging_uri), Folder(landing_uri)
+    for batch in batches:
+        for member in batch.to_pylist():
+            path = member["landing_path"]
+            landing.take(staging, member["staged_as"], path)
+            if readable_path(path) != path:
+                with landing.open(path) as content:
+                    landing.put(f"renamed/{readable_path(path)}", content)
+        yield batch.select(["landing_path"])
 
 
 def land_archives(
@@ -157,34 +126,32 @@ def land_archives(
 ) -> Landing:
     """Unpack the CSV members of the archives in range to ``<landing_dir>/trips/<city>/``.
 
-    A first pass lists and verifies every archive; a second writes only the members that own
-    their landing path. No two tasks race for a file, a damaged archive lands nothing, and a
-    rerun writes the same bytes. Members are streamed and never enter a row.
+    Each archive is read once, into a staging folder. Of the members that share a landing path,
+    the last is then moved there. So no two tasks race for a file, no file is ever partial, a
+    damaged archive lands nothing, and a rerun leaves the same bytes. A member with a name that
+    Spark would pass over, such as ``_part.csv``, also gets a copy below ``renamed/`` to be loaded
+    from. Unreadable archives are listed in ``<landing_dir>.unreadable``.
     """
-    chosen = monthly_archives(archives, first_month, last_month).select("archive_key", "zip_bytes")
-    entries, found = materialize_measured(
-        chosen.mapInArrow(_list_entries, from_arrow_schema(_ENTRY)),
-        "archive-entries",
-        unreadable=F.count("error"),
-    )
-    members = _csv_members(entries)
-    wanted = (
-        members.where("landed")
-        .groupBy("archive_key")
-        .agg(F.collect_list(F.struct("member_no", "landing_path")).alias("wanted"))
-    )
-    paths.make_folder(archives.sparkSession, landing_dir)
-    unpack = partial(_unpack, paths.qualified(archives.sparkSession, landing_dir))
-    unpacked = (
-        chosen.join(materialize(wanted, "wanted-members"), "archive_key")
-        .mapInArrow(unpack, "archive_key string")
-        .count()
-    )
+    spark, landing_dir = archives.sparkSession, landing_dir.rstrip("/")
+    paths.make_folder(spark, landing_dir)
+    with Scratch(spark, "staging", beside=landing_dir) as staging:
+        staging_uri = paths.qualified(spark, staging.folder)
+        entries, found = materialize_measured(
+            unpacked_entries(monthly_archives(archives, first_month, last_month), staging_uri),
+            "archive-entries",
+            unreadable=F.count("error"),
+        )
+        members = _csv_members(entries)
+        last = greatest_per_key(members, ["landing_path"], [*_MEMBER_KEY, "staged_as"])
+        move = partial(_move_into_place, staging_uri, paths.qualified(spark, landing_dir))
+        moved = last.repartition(core_count(spark)).mapInArrow(move, "landing_path string").count()
+    log.info("Landed %d files in %s", moved, landing_dir)
 
     unreadable = entries.where(F.isnotnull("error")).select("archive_key", "error")
-    listing = f"{landing_dir.rstrip('/')}.unreadable"
-    unreadable.write.mode("overwrite").json(listing)
-    log.info("Unpacked %d archives to %s", unpacked, landing_dir)
+    unreadable.write.mode("overwrite").json(f"{landing_dir}.unreadable")
     if found["unreadable"]:
-        log.warning("%d unreadable archives are listed in %s", found["unreadable"], listing)
-    return Landing(members, unreadable)
+        log.warning("%d archives are listed in %s.unreadable", found["unreadable"], landing_dir)
+
+    landed = last.select(*_MEMBER_KEY, F.lit(True).alias("landed"))
+    marked = members.drop("staged_as").join(landed, _MEMBER_KEY, "left").fillna({"landed": False})
+    return Landing(first_month, last_month, marked, unreadable)

@@ -77,7 +77,7 @@ def split_status_feeds(responses: DataFrame) -> DataFrame:
 
 
 def fetch_report(responses: DataFrame) -> DataFrame:
-    """Per response, whether it is ``usable`` and how many ``messages`` it gives."""
+    """Per response: whether it is ``usable``, how many ``messages`` it gives, and its own time."""
     objects = F.filter("stations", lambda item: item.startswith("{"))
     return open_envelopes(responses).select(
         "fetch_id",
@@ -85,6 +85,7 @@ def fetch_report(responses: DataFrame) -> DataFrame:
         "fetched_at",
         F.isnotnull("stations").alias("usable"),
         F.coalesce(F.array_size(objects), F.lit(0)).alias("messages"),
+        parse_integer(F.col("last_updated")).alias("feed_last_updated"),
     )
 
 

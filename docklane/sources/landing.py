@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import shutil
 from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
@@ -13,6 +14,19 @@ from pyarrow import fs
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Characters that would hide a file from Spark, leave the folder, or not be read back as written.
+_UNSAFE_IN_NAME = re.compile(r"^[._]|[%:\\\x00-\x1f]")
+
+
+def readable_path(path: str) -> str:
+    """``path`` made relative, with whatever would keep Spark from reading the file escaped."""
+
+    def escape(match: re.Match) -> str:
+        return f"%{ord(match[0]):02X}"
+
+    names = path.removeprefix("/").split("/")
+    return "/".join(_UNSAFE_IN_NAME.sub(escape, name) or "%" for name in names)
+
 
 class Folder:
     """A folder on any file system that Arrow can reach, given by the URI that Spark uses."""
@@ -20,26 +34,37 @@ class Folder:
     def __init__(self, uri: str):
         parts = urlsplit(uri)
         if parts.scheme == "file":
-            self._files, self._root = fs.LocalFileSystem(), unquote(parts.path)
+            self._files, self.root = fs.LocalFileSystem(), unquote(parts.path)
         else:
             scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
-            self._files, self._root = fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
+            self._files, self.root = fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
 
     def open(self, name: str) -> BinaryIO:
         """Open a file for reading from its start."""
-        return self._files.open_input_stream(f"{self._root}/{name}", compression=None)
+        return self._files.open_input_stream(f"{self.root}/{name}", compression=None)
+
+    def create(self, name: str) -> BinaryIO:
+        """Open a new file for writing. Others can see it before it is complete."""
+        return self._files.open_output_stream(self._with_parent(name), compression=None)
+
+    def take(self, source: Folder, name: str, new_name: str) -> None:
+        """Move a file here; one that an earlier attempt of the task has moved is left alone."""
+        target = self._with_parent(new_name)
+        try:
+            self._files.move(f"{source.root}/{name}", target)
+        except OSError:
+            left, arrived = self._files.get_file_info([f"{source.root}/{name}", target])
+            if left.is_file or not arrived.is_file:
+                raise
 
     def put(self, name: str, content: BinaryIO) -> None:
         """Write a file so that it appears whole or not at all, even if the task runs twice."""
-        target = f"{self._root}/{name}"
-        unfinished = f"{self._root}/_incoming/{uuid4().hex}"
-        for path in (target, unfinished):
-            self._files.create_dir(posixpath.dirname(path))
-        sink = self._files.open_output_stream(unfinished, compression=None)
-        try:
-            with sink:
-                shutil.copyfileobj(content, sink)
-            self._files.move(unfinished, target)
-        except BaseException:
-            self._files.delete_file(unfinished)
-            raise
+        unfinished = f"_incoming/{uuid4().hex}"
+        with self.create(unfinished) as sink:
+            shutil.copyfileobj(content, sink)
+        self.take(self, unfinished, name)
+
+    def _with_parent(self, name: str) -> str:
+        path = f"{self.root}/{name}"
+        self._files.create_dir(posixpath.dirname(path))
+        return path

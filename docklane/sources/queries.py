@@ -25,6 +25,13 @@ def ingest_trip_archives(
     return land_archives(archives, landing_dir, first_month, last_month).members
 
 
+def archive_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archives and tell what became of each, in order of their names."""
+    archives = read_raw(spark, data_dir, "trip_archives")
+    landing = land_archives(archives, Warehouse.fresh(spark).landing_dir)
+    return landing.by_archive(archives).orderBy("archive_key")
+
+
 def load_trip_files(spark: SparkSession, data_dir: str, input_path: str | None = None) -> DataFrame:
     """Load trip CSV files of any header layout into the clean trip table.
 

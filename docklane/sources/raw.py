@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docklane.session import configure
+from docklane.session import configure, core_count
 
 # The columns of a published trip record, in the publisher's order.
 TRIP_COLUMNS = (
@@ -58,7 +58,20 @@ ARRIVAL_COLUMNS = {
     "weather_payloads": "fetched_at",
 }
 
+# JSON and whole files, which take far longer to parse than their stored size suggests.
+_DOCUMENT_TABLES = SCHEMAS.keys() - {"raw_trips", "raw_weather"}
+_TASKS_PER_SPLIT = 8
+
+
+def _on_idle_cores(documents: DataFrame) -> DataFrame:
+    """Spread a table of so few splits that most cores would idle. A larger one is not shuffled."""
+    splits, cores = documents.rdd.getNumPartitions(), core_count(documents.sparkSession)
+    if not 0 < 2 * splits < cores:
+        return documents
+    return documents.repartition(min(cores, splits * _TASKS_PER_SPLIT), documents.columns[0])
+
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder; stored times are taken as UTC."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _on_idle_cores(rows) if name in _DOCUMENT_TABLES else rows

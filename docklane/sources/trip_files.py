@@ -2,31 +2,30 @@
 
 Spark takes the header of one file and maps all others by position, which silently swaps columns
 when a publisher reorders them. Here every file is read by position in one splittable scan, and a
-small table of headers says where each file keeps each column. The plan is the same for one layout
-or for thousands.
+table of the files whose header deviates says where those keep each column. The plan is the same
+for one layout or for thousands.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-import re
 from collections.abc import Iterator
 from functools import cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from docklane.operators.rows import with_computed_once
-from docklane.sources.landing import Folder
+from docklane.session import core_count
+from docklane.sources.landing import Folder, readable_path
 from docklane.sources.raw import TRIP_COLUMNS
 from docklane.storage import paths
 from docklane.storage.scratch import materialize_measured
 
-# Characters that would hide a file from Spark, leave the folder, or not be read back as written.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[%:\\\x00-\x1f]")
+_USUAL_POSITIONS = list(range(1, len(TRIP_COLUMNS) + 1))
 
 
 def is_trip_file(path: Column) -> Column:
@@ -34,6 +33,14 @@ def is_trip_file(path: Column) -> Column:
     return path.rlike(r"/trips/[^/]+/[^/]+\.csv\z")
 
 
+def _from_trip_files(reader: DataFrameReader, input_path: str) -> DataFrame:
+    """What ``reader`` finds in the trip files, with their ``source_path``; no other is opened."""
+    rows = reader.load(input_path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = F.col("_metadata.file_path")
+    hadoop_can_open = ~F.col("_metadata.file_name").contains(":")
+    return rows.where(is_trip_file(path) & hadoop_can_open).withColumn("source_path", path)
+
+
 def _first_line(stream: io.RawIOBase) -> str:
     with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as lines:
         return next((line.rstrip("\n") for line in lines if line.strip()), "")
@@ -52,31 +59,35 @@ def _locate_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.append_column("positions", pa.array(positions, pa.list_(pa.int32())))
 
 
+def _deviating_headers(spark: SparkSession, input_path: str) -> DataFrame:
+    """The column ``positions`` of each file that does not have the usual ones."""
+    # Spark sizes tasks by the bytes of the files, of which next to none are read here.
+    files = _from_trip_files(spark.read.format("binaryFile"), input_path).select("source_path")
+    return (
+        files.coalesce(core_count(spark))
+        .mapInArrow(_locate_columns, "source_path string, positions array<int>")
+        .where(F.col("positions") != F.lit(_USUAL_POSITIONS))
+    )
+
+
 def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     """The records of all trip files below a folder or glob: trip columns as text, ``source_path``.
 
     Absent columns and empty fields are null. Lines that hold no trip data are left out.
     """
-    listing = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    path = F.col("_metadata.file_path")
-    files = spark.read.format("binaryFile").options(**listing).load(input_path)
     headers, found = materialize_measured(
-        files.where(is_trip_file(path))
-        .select(path.alias("source_path"))
-        .mapInArrow(_locate_columns, "source_path string, positions array<int>"),
-        "trip-headers",
-        width=F.max(F.array_max("positions")),
+        _deviating_headers(spark, input_path), "trip-headers", width=F.max(F.array_max("positions"))
     )
+    width = max(found["width"] or 0, len(TRIP_COLUMNS))
+    fields = [f"field_{position}" for position in range(1, width + 1)]
 
     # With a column that is never selected, the parser pads short lines and cuts long ones
     # instead of treating them as malformed.
-    fields = [f"field_{position}" for position in range(1, (found["width"] or 1) + 1)]
     schema = ", ".join(f"{name} string" for name in [*fields, "unused"])
-    lines = spark.read.options(**listing).csv(input_path, schema, escape='"')
     located = (
-        lines.where(is_trip_file(path))
-        .select(*fields, path.alias("source_path"))
-        .join(headers, "source_path")
+        _from_trip_files(spark.read.format("csv").schema(schema).option("escape", '"'), input_path)
+        .join(headers, "source_path", "left")
+        .withColumn("positions", F.coalesce("positions", F.lit(_USUAL_POSITIONS)))
     )
     by_name = {
         name: F.expr(f"elt(positions[{index}], {', '.join(fields)})")
@@ -87,19 +98,11 @@ def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     return records.select(*TRIP_COLUMNS, "source_path")
 
 
-def _safe_path(file_path: str) -> str:
-    def escape(match: re.Match) -> str:
-        return f"%{ord(match[0]):02X}"
-
-    names = file_path.removeprefix("/").split("/")
-    return "/".join(_UNSAFE_IN_NAME.sub(escape, name) or "%" for name in names)
-
-
 def _write_bodies(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(uri)
     for batch in batches:
         for file_path, body in zip(batch["file_path"], batch["body"]):
-            folder.put(_safe_path(file_path.as_py()), pa.BufferReader(body.as_buffer()))
+            folder.put(readable_path(file_path.as_py()), pa.BufferReader(body.as_buffer()))
         yield batch.select(["file_path"])
 
 

@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklane.functions.json_text import parse_object
+from docklane.operators.rows import literal_rows
 from docklane.sources.raw import WEATHER_MEASURES
 
 
+class Place(NamedTuple):
+    """The position for which a city's weather is asked."""
+
+    city: str
+    latitude: float
+    longitude: float
+
+
+# The centres of the two cities.
+PLACES = (Place("nyc", 40.7128, -74.0060), Place("jc", 40.7178, -74.0431))
+
+
+def place_rows(spark: SparkSession, places: Sequence[Place]) -> DataFrame:
+    """One row per place."""
+    return literal_rows(spark, "city string, latitude double, longitude double", places)
+
+
 def hourly_lists(payload: Column) -> Column:
     """The payload's lists as a struct; a list that is absent, or is no list, is null.
 
@@ -25,8 +46,7 @@ def _number(entry: Column) -> Column:
 
 def weather_rows(responses: DataFrame) -> DataFrame:
     """One row per response and listed time; a measure whose list falls short is null."""
-    place = ["city", "latitude", "longitude"]
-    hourly = F.col("hourly")
+    place, hourly = Place._fields, F.col("hourly")
     padded = [F.coalesce(hourly[name], F.array()).alias(name) for name in WEATHER_MEASURES]
     hours = F.slice(
         F.arrays_zip(hourly["time"].alias("time"), *padded), 1, F.array_size(hourly["time"])

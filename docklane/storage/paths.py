@@ -33,11 +33,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they are there."""
     file_system, location = resolve(spark, folder)

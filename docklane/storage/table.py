@@ -20,7 +20,7 @@ from docklane.storage.scratch import Scratch
 class Layout:
     """Columns, partition folders and the sort order inside each file.
 
-    Methods of ``Table`` that take ``days`` mean values of the first partition column.
+    Methods of ``Table`` that take or return ``days`` mean values of the first partition column.
     """
 
     schema: str
@@ -42,9 +42,14 @@ class Table:
         """The declared column names."""
         return StructType.fromDDL(self.layout.schema).names
 
+    @property
+    def day_column(self) -> str:
+        """The first partition column."""
+        return self.layout.partition_by[0]
+
     def is_built(self) -> bool:
         """Whether a full write has ever finished; a half-written folder does not count."""
-        return paths.is_complete(self.spark, self.path)
+        return paths.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows, none if there is no table. With ``days``, only those are listed."""
@@ -59,30 +64,36 @@ class Table:
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
         self._close_pending()
-        self._overwrite(rows, "static")
+        self._overwrite(self._balanced(rows), "static")
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are ``rows``; all other files stay as they are."""
-        self._overwrite(rows, "dynamic")
-
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self._balanced(rows)).mode("append").parquet(self.path)
+
+    def replace_partitions(self, rows: DataFrame) -> set[date]:
+        """Replace the partitions for which there are ``rows``, and return their days.
+
+        All other files stay as they are.
+        """
+        written = Observation()
+        days = F.collect_set(self.day_column).alias("days")
+        self._overwrite(self._balanced(rows).observe(written, days), "dynamic")
+        return set(written.get["days"])
+
+    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
+        """Make ``rows`` the content of ``days``; a day for which there are none is emptied."""
+        for day in set(days) - self.replace_partitions(rows):
+            if paths.exists(self.spark, self._folder_of(day)):
+                self.replace_partition(day, self._no_rows())
 
-    def replace_partition(self, value: date | int | str, rows: DataFrame) -> None:
+    def replace_partition(self, value: date | int, rows: DataFrame) -> None:
         """Make ``rows``, even none, the content of one partition; they are not shuffled."""
         stored = [name for name in self.columns if name not in self.layout.partition_by]
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self.layout.cluster_by)
         rows.select(*stored).write.mode("overwrite").parquet(self._folder_of(value))
 
-    def clear_days(self, days: Collection[date | str]) -> None:
-        """Leave each of ``days`` without rows, which ``replace_partitions`` never does."""
-        for day in days:
-            if paths.exists(self.spark, self._folder_of(day)):
-                self.replace_partition(day, self._no_rows())
-
     def rewrite(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of ``days`` or of all.
 
@@ -91,14 +102,10 @@ class Table:
         the overwrite from there.
         """
         staging = Scratch(self.spark, "staging", beside=self.path)
-        pending = {"rows": f"{staging.folder}/rows", "emptied": None}
-        if days is None:
-            rows.write.parquet(pending["rows"])
-        else:
-            present = Observation()
-            day_set = F.collect_set(self.layout.partition_by[0]).alias("days")
-            rows.observe(present, day_set).write.parquet(pending["rows"])
-            pending["emptied"] = sorted(map(str, set(days) - set(present.get["days"])))
+        pending = {"rows": f"{staging.folder}/rows"}
+        if days is not None:
+            pending["days"] = sorted(map(str, days))
+        rows.write.parquet(pending["rows"])
         paths.write_note(self.spark, self._pending_note, pending)
         self.recover()
         staging.discard()
@@ -109,11 +116,10 @@ class Table:
         if not pending:
             return
         rows = self.spark.read.schema(self.layout.schema).parquet(pending["rows"])
-        if pending["emptied"] is None:
-            self._overwrite(rows, "static")
+        if "days" in pending:
+            self.replace_days([date.fromisoformat(day) for day in pending["days"]], rows)
         else:
-            self.replace_partitions(rows)
-            self.clear_days(pending["emptied"])
+            self._overwrite(self._balanced(rows), "static")
         self._close_pending()
 
     def _close_pending(self) -> None:
@@ -121,21 +127,27 @@ class Table:
             paths.write_note(self.spark, self._pending_note, {})
 
     def _folder_of(self, value: date | int | str) -> str:
-        return f"{self.path}/{self.layout.partition_by[0]}={value}"
+        return f"{self.path}/{self.day_column}={value}"
 
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, self.layout.schema)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.parquet(self.path)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """The declared columns, laid out so that a small day is one file and a large one many."""
+        rows = rows.select(*self.columns)
+        partition_by = self.layout.partition_by
+        return rows.hint("rebalance", *partition_by) if partition_by else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, balanced: DataFrame) -> DataFrameWriter:
         partition_by, cluster_by = self.layout.partition_by, self.layout.cluster_by
-        rows = rows.select(*self.columns)
-        if partition_by:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         if cluster_by:
-            rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
-        return rows.write.partitionBy(*partition_by)
+            balanced = balanced.sortWithinPartitions(*partition_by, *cluster_by)
+        return balanced.write.partitionBy(*partition_by)
+
+    def _overwrite(self, balanced: DataFrame, scope: str) -> None:
+        # Some clusters switch off the marker file that ``is_built`` looks for.
+        options = {
+            "partitionOverwriteMode": scope,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        }
+        self._writer(balanced).mode("overwrite").options(**options).parquet(self.path)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docklane.functions.clock import is_one_of
 from docklane.operators.rows import first_per_key
 from docklane.storage.scratch import Scratch
 from docklane.storage.table import Table
@@ -28,13 +29,24 @@ def upsert(
         table.rewrite(first_per_key(incoming.unionByName(table.read()), keys, order))
     else:
         with Scratch(table.spark, "upsert") as scratch:
-            day_set = F.collect_set(table.layout.partition_by[0])
+            day_set = F.collect_set(table.day_column)
             incoming, found = scratch.keep_measured(incoming, days=day_set)
             if days := found["days"]:
                 merged = first_per_key(incoming.unionByName(table.read(days)), keys, order)
                 table.rewrite(merged, days)
 
 
+def look_up(stored: DataFrame, wanted_keys: DataFrame, day: str) -> DataFrame:
+    """The stored rows with one of the wanted keys, on whatever ``day`` they lie.
+
+    The whole table is searched in its key columns alone. Full rows are read, and shuffled if the
+    keys are too many to broadcast, only for the days that turn out to hold one of them.
+    """
+    keys = wanted_keys.columns
+    days = stored.join(wanted_keys, keys, "left_semi").agg(F.collect_set(day)).first()[0]
+    return stored.where(is_one_of(day, days)).join(wanted_keys, keys, "left_semi")
+
+
 def displacements(
     held: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
@@ -68,10 +80,9 @@ def upsert_across_days(
         return
     with Scratch(table.spark, "upsert") as scratch:
         offered = scratch.keep(offered)
-        held = table.read().join(offered.select(*keys), keys, "left_semi")
+        held = look_up(table.read(), offered.select(*keys), table.day_column)
         changes, found = scratch.keep_measured(
-            displacements(held, offered, keys, order),
-            days=F.collect_set(table.layout.partition_by[0]),
+            displacements(held, offered, keys, order), days=F.collect_set(table.day_column)
         )
         if days := found["days"]:
             staying = table.read(days).join(changes.where("sign < 0"), keys, "left_anti")

@@ -58,9 +58,9 @@ DEMAND_WEATHER = _by_activity_date(
     f"city string, {_STATION}, {_HOUR}, {_CALENDAR}, {_ACTIVITY}, {_WEATHER}"
 )
 QUARANTINE = Layout(f"{SCHEMAS['raw_trips']}, reason string", ("reason",))
-CHECK_RESULTS = Layout(
-    "relation string, column_name string, check_name string, failures bigint, passed boolean"
-)
+CHECK_RESULTS = Layout("""
+    relation string, column_name string, check_name string, failures bigint, passed boolean,
+    row_count bigint""")
 
 
 class Warehouse:

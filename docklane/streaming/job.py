@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from docklane.session import configure
+from docklane.session import configure, setting
 from docklane.sources.raw import SCHEMAS
 from docklane.storage.table import Layout, Table
 
@@ -38,15 +38,23 @@ class StreamJob(ABC):
         """Declare that the input has ended, and return the final table."""
         return self.result()
 
-    def read_inbox(self, inbox: str, **options: str) -> DataFrame:
-        """The Parquet files that appear in ``inbox``, as a stream under the declared schema."""
-        return self.spark.readStream.schema(SCHEMAS[self.source]).options(**options).parquet(inbox)
+    def read_inbox(self, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+        """The Parquet files that appear in ``inbox``, as a stream under the declared schema.
+
+        With ``batch_bytes``, a backlog is worked off in several micro-batches, oldest files first.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(inbox)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or else until the stream is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # No job holds rows back for a watermark, so a batch without data would change nothing.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.trigger(**trigger).start()
 
     def deliver(self, rows: DataFrame) -> None:
         """Put raw rows into the job's own inbox, start from the checkpoint, catch up and stop."""

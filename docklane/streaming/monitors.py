@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docklane.analytics.availability import zero_runs
 from docklane.functions.clock import period_number, whole_seconds_between
-from docklane.models.status import FRESH_FOR, TRACKED, station_readings, status_changes
+from docklane.models.status import FRESH_FOR, READING_ORDER, station_readings, status_changes
 from docklane.operators.rows import greatest_per_key, union_all
 from docklane.operators.timeline import with_next
 from docklane.storage.warehouse import READING_FIELDS
@@ -17,11 +17,9 @@ from docklane.streaming.settling import SettlingStream
 
 ALERT_AFTER = timedelta(minutes=30)
 
-_READING_ORDER = ["publish_time", *TRACKED]
-
 
 def _last_readings(readings: DataFrame) -> DataFrame:
-    return greatest_per_key(readings, ["station_id"], _READING_ORDER)
+    return greatest_per_key(readings, ["station_id"], READING_ORDER)
 
 
 def _with_bike_count(readings: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ class EmptyAlerts(SettlingStream):
             .groupBy("station_id")
             .agg(F.max("publish_time").alias("last_stocked"))
         )
-        reading = F.struct(*_READING_ORDER)
+        reading = F.struct(*READING_ORDER)
         return (
             readings.where("num_bikes_available = 0")
             .join(last_stocked, "station_id", "left")

@@ -83,9 +83,16 @@ class StatusParse(StreamJob):
         identity = ["message_id", "publish_time", "data_hash"]
         has_station = F.isnotnull("station_id")
         with Scratch(self.spark, "status-batch") as scratch:
-            batch, found = scratch.keep_measured(batch, days=F.collect_set("publish_date"))
+            batch, found = scratch.keep_measured(
+                batch,
+                days=F.collect_set("publish_date"),
+                earliest=F.min(F.unix_micros("publish_time")),
+            )
+            may_recur = (F.col("batch_id") < batch_id) & (
+                F.col("publish_time") >= F.timestamp_micros(F.lit(found["earliest"] or 0))
+            )
             for table, belongs in ((self.typed, has_station), (self.rejects, ~has_station)):
-                known = table.read(found["days"]).where(F.col("batch_id") < batch_id)
+                known = table.read(found["days"]).where(may_recur)
                 new = batch.where(belongs).join(known, identity, "left_anti").distinct()
                 table.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
 

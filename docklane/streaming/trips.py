@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,13 +14,12 @@ from docklane.models.trips import (
     DEFAULT_RULES,
     VERSION_ORDER,
     TripRules,
-    days_covered,
     preferred_versions,
     valid_versions,
 )
 from docklane.storage.scratch import Scratch
 from docklane.storage.table import Layout
-from docklane.storage.upsert import displacements
+from docklane.storage.upsert import displacements, look_up
 from docklane.storage.warehouse import TRIP_FIELDS, TRIPS_HOURLY
 from docklane.streaming.job import StreamJob
 
@@ -45,21 +46,26 @@ class TripsHourly(StreamJob):
         return valid_versions(stream, self._rules).writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if days := self._book(preferred_versions(batch), batch_id):
+            in_scope = self.ledger.read().where(self._rules.in_scope())
+            self.hourly.replace_days(days, activity_on(in_scope, days, self._rules, weight="sign"))
+
+    def _book(self, offered: DataFrame, batch_id: int) -> list[date]:
+        """Write a batch's part of the ledger, and return the days that it touches."""
+        touched = Observation()
         with Scratch(self.spark, "trip-batch") as scratch:
-            offered = scratch.keep(preferred_versions(batch))
-            booked = self.ledger.read().where((F.col("batch_id") < batch_id) & (F.col("sign") > 0))
-            held = booked.select(*CLEAN_COLUMNS).join(offered, "ride_id", "left_semi")
-            bookings = displacements(preferred_versions(held), offered, ["ride_id"], VERSION_ORDER)
-            self.ledger.replace_partition(batch_id, bookings)
+            if batch_id == 0:
+                bookings = offered.withColumn("sign", F.lit(1))
+            else:
+                bookings = self._contest(scratch.keep(offered), batch_id)
+            observed = bookings.observe(touched, self._rules.days_touched().alias("days"))
+            self.ledger.replace_partition(batch_id, observed)
+        return touched.get["days"]
 
-            in_scope = self.ledger.read().where(self._rules.in_scope())
-            if days := in_scope.where(F.col("batch_id") == batch_id).agg(days_covered()).first()[0]:
-                activity, active = scratch.keep_measured(
-                    activity_on(in_scope, days, self._rules, weight="sign"),
-                    days=F.collect_set("activity_date"),
-                )
-                self.hourly.replace_partitions(activity)
-                self.hourly.clear_days(set(days) - set(active["days"]))
+    def _contest(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        booked = self.ledger.read().where((F.col("batch_id") < batch_id) & (F.col("sign") > 0))
+        rivals = look_up(booked.select(*CLEAN_COLUMNS), offered.select("ride_id"), "start_date")
+        return displacements(preferred_versions(rivals), offered, ["ride_id"], VERSION_ORDER)
 
     def result(self) -> DataFrame:
         return self.hourly.read()
