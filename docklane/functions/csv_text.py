@@ -1,4 +1,4 @@
-"""The shape of CSV text whose columns are not known in advance, as ``from_csv`` needs them to be."""
+"""The shape of CSV text whose columns are not known in advance, which ``from_csv`` requires."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklane.operators.rows import stack_rows
+from docklane.operators.rows import stack_rows, union_all
 from docklane.storage.scratch import Scratch, materialize
 
 _RANK_STEPS_PER_PASS = 8
@@ -119,12 +119,9 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession, "shortest-paths") as scratch:
         start = sources.select(F.col("node").alias("src"), F.col("node").alias("dst"))
         stays = _loops(links.select("src", "dst").unionByName(start))
-        moves = scratch.keep(
-            links.select("src", "dst", F.col("cost").alias("toll"), F.lit(1).alias("leg")).unionByName(
-                stays.withColumns({"toll": F.lit(0), "leg": F.lit(0)})
-            )
-        )
-        state = sources.select("node", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("legs"))
+        rides = links.select("src", "dst", F.col("cost").alias("toll"), F.lit(1).alias("leg"))
+        moves = scratch.keep(union_all([rides, stays]).fillna({"toll": 0, "leg": 0}))
+        state = sources.withColumns({"cost": F.lit(0).cast("bigint"), "legs": F.lit(0)})
         extended = F.struct(
             (F.col("cost") + F.col("toll")).alias("cost"),
             (F.col("legs") + F.col("leg")).alias("legs"),

@@ -44,15 +44,17 @@ def _within_bound(searches: DataFrame, side: float) -> DataFrame:
 
 def _searches_around(points: DataFrame, radius_m: float, side: float) -> DataFrame:
     """One row for each point and each cell that lies within the radius of it."""
+    reach = radius_m + _SLACK_M
     for axis in _AXES:
-        low, high = (F.floor((F.col(axis) + sign * (radius_m + _SLACK_M)) / side) for sign in (-1, 1))
+        low, high = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
         points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
     return _within_bound(points.withColumn("bound", F.lit(float(radius_m))), side)
 
 
 def _halve(searches: DataFrame, side: float) -> DataFrame:
     for cell in _CELL:
-        searches = searches.withColumn(cell, F.explode(F.array(F.col(cell) * 2, F.col(cell) * 2 + 1)))
+        halves = F.array(F.col(cell) * 2, F.col(cell) * 2 + 1)
+        searches = searches.withColumn(cell, F.explode(halves))
     return _within_bound(searches, side)
 
 
@@ -132,4 +134,5 @@ def with_cluster(points: DataFrame, radius_m: float) -> DataFrame:
         .where(F.col("distance_m") <= radius_m)
         .select(F.col("home").alias("src"), F.col("neighbour").alias("dst"))
     )
-    return with_component(placed, "home", links).withColumnRenamed("component", "cluster").drop("home")
+    connected = with_component(placed, "home", links)
+    return connected.withColumnRenamed("component", "cluster").drop("home")

@@ -28,7 +28,7 @@ def load_trips(
 def load_trip_files(
     warehouse: Warehouse, input_path: str | None = None, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the trip table from the CSV files in ``input_path``, by default the landing folder."""
+    """Replace the trip table from the CSV files in ``input_path``, or the landing folder."""
     records = read_trip_files(warehouse.spark, input_path or warehouse.landing_dir)
     return load_trips(warehouse, records, rules)
 

@@ -12,9 +12,9 @@ from docklane.storage.upsert import upsert, upsert_across_days
 from docklane.storage.warehouse import Warehouse
 
 
-def merge_trips(warehouse: Warehouse, delivery: DataFrame, rules: TripRules = DEFAULT_RULES) -> None:
+def merge_trips(warehouse: Warehouse, records: DataFrame, rules: TripRules = DEFAULT_RULES) -> None:
     """Merge raw trip records by ride id; the valid version that landed last stands."""
-    versions = valid_versions(delivery, rules, carry=("landed_at",)).where(rules.in_scope())
+    versions = valid_versions(records, rules, carry=("landed_at",)).where(rules.in_scope())
     latest_first = [F.desc("landed_at"), *VERSION_ORDER]
     upsert_across_days(warehouse.merged_trips, versions, ["ride_id"], latest_first)
 

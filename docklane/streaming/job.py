@@ -57,15 +57,18 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def deliver(self, rows: DataFrame) -> None:
-        """Put raw rows into the job's own inbox, start from the checkpoint, catch up and stop."""
-        inbox = f"{self.folder}/inbox"
-        rows.write.mode("append").parquet(inbox)
-        self.start(self.read_inbox(inbox)).awaitTermination()
+        """Put raw rows into the job's own inbox."""
+        rows.write.mode("append").parquet(f"{self.folder}/inbox")
+
+    def catch_up(self) -> None:
+        """Start from the checkpoint, work off the job's own inbox, and stop."""
+        self.start(self.read_inbox(f"{self.folder}/inbox")).awaitTermination()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Backfill from stored rows, one micro-batch per delivery; returns the final table."""
         for rows in deliveries:
             self.deliver(rows)
+            self.catch_up()
         return self.finish()
 
     def _table(self, name: str, layout: Layout) -> Table:

@@ -34,7 +34,7 @@ _NIGHTS = [
     datetime(2026, 5, 30, 22),
     datetime(2026, 5, 31, 22),
 ]
-_LANDINGS = [datetime(2026, 4, 30), datetime(2026, 5, 1), datetime(2026, 5, 31), datetime(2026, 6, 9)]
+_LANDINGS = [datetime(2026, month, day) for month, day in [(4, 30), (5, 1), (5, 31), (6, 9)]]
 
 
 def _steps(count: int) -> timedelta:

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows that DuckDB gives for the query's SQL specification."""
+"""Comparing Spark results with expected rows, such as those of a query's SQL specification."""
 
 from __future__ import annotations
 
@@ -7,12 +7,18 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from docklane.catalog import specification
 from docklane.sources.raw import SCHEMAS
 
 
+def raw_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of a raw table, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
 def specified(name: str, data_dir: str) -> pa.Table:
     """The rows of a specified relation over the raw tables in ``data_dir``."""
     with duckdb.connect() as database:
@@ -43,3 +49,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (fetched(t) if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-11, atol=1e-9)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows as sorted tuples with nulls first, or as plain values if there is one column."""
+    found = sorted(
+        map(tuple, rows.select(*columns or ["*"]).collect()),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
+    return [row[0] for row in found] if len(columns) == 1 else found

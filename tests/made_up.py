@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import json
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,7 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from docklane.sources.raw import SCHEMAS
+from docklane.models.trips import clean_trips
+from docklane.sources.raw import SCHEMAS, TRIP_COLUMNS
 
 NOON = datetime(2026, 5, 20, 12)
 
@@ -82,6 +84,11 @@ def trip(ride_id: str | None, start: datetime | str = NOON, seconds: float = 600
     } | fields
 
 
+def cleaned(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
+    """The clean trips that raw records give."""
+    return clean_trips(frame(spark, "raw_trips", records))
+
+
 def message(
     station: str | None, at: datetime | float, bikes: object = 5, delay: float = 0, **fields
 ) -> dict:
@@ -116,6 +123,21 @@ def weather_response(hourly: dict | str | None, at: datetime = NOON) -> dict:
     return place | {"fetch_id": next(_ids), "fetched_at": at, "payload": payload}
 
 
+def csv_text(
+    trips: Iterable[Mapping], columns: Sequence[str] = TRIP_COLUMNS, **dialect: object
+) -> str:
+    """Trip records as a CSV file under a header of ``columns``, which may be in any case."""
+    text = io.StringIO()
+    lines = [[record.get(name.lower()) for name in columns] for record in trips]
+    csv.writer(text, **{"lineterminator": "\n"} | dialect).writerows([columns, *lines])
+    return text.getvalue()
+
+
+def trip_file(name: str, body: str, folder: str = "nyc") -> dict:
+    """A landed file."""
+    return {"file_path": f"/landing/trips/{folder}/{name}", "landed_at": NOON, "body": body}
+
+
 def archive(key: str, members: Mapping[str, str]) -> dict:
     """A stored zip archive of text members."""
     content = io.BytesIO()
