@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklane.functions.clock import HOUR, LOCAL_ZONE, hours_of, period_number
+from docklane.functions.clock import LOCAL_ZONE, hours_of
 from docklane.models.activity import GRAIN
 from docklane.models.weather import MEASURES, on_local_clock
 from docklane.session import shuffle_width
@@ -17,6 +17,7 @@ from docklane.storage.scratch import materialize_measured
 
 TEMPERATURE_BAND_C = 5
 
+_STATION = ["station_id", "city"]
 _CITY_HOUR = ["city", "activity_hour"]
 _WEEK_HOURS = 168
 
@@ -92,27 +93,33 @@ def anomalies(
     )
 
 
-def _with_idle_hours(hourly: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every service hour from a station's first activity to its last, partitioned by station.
+def _unbroken_hours(hourly: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each station's hours from its first activity to its last, partitioned by station.
 
-    Days are filled in and shuffled; the 24 times as many hours are unfolded only afterwards.
+    They cover the service dates and the week before each, so a number of hours back is the same
+    number of rows back; ``departures`` is null on the days that only fill such a week. Days are
+    shuffled and sorted, and the 24 times as many hours are unfolded only afterwards.
     """
-    station = ["city", "station_id"]
+    day = F.col("activity_date")
+    needed_days = (
+        dates.select(day.alias("served"), F.explode(F.sequence(day - 7, day)).alias("day"))
+        .groupBy(F.col("day").alias("activity_date"))
+        .agg(F.max(F.when(F.col("day") == F.col("served"), 0)).alias("when_idle"))
+    )
     by_hour = F.map_from_entries(F.collect_list(F.struct("activity_hour", "departures")))
-    active_days = hourly.groupBy(*station, "activity_date").agg(by_hour.alias("by_hour"))
+    active_days = hourly.where("departures > 0").groupBy(*_STATION, day).agg(by_hour.alias("hours"))
+    departures = F.coalesce(F.try_element_at("hours", "activity_hour"), "when_idle")
     return (
-        hourly.groupBy(*station)
+        hourly.groupBy(*_STATION)
         .agg(F.min("activity_hour").alias("first"), F.max("activity_hour").alias("last"))
         .withColumn("activity_date", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
-        .join(dates, "activity_date")
-        .join(active_days, [*station, "activity_date"], "left")
+        .join(needed_days, "activity_date")
+        .join(active_days, [*_STATION, "activity_date"], "left")
         .repartition(shuffle_width(hourly.sparkSession), "station_id")
+        .sortWithinPartitions(*_STATION, day)
         .withColumn("activity_hour", F.explode(hours_of("activity_date")))
         .where(F.col("activity_hour").between(F.col("first"), F.col("last")))
-        .select(
-            *GRAIN,
-            F.coalesce(F.try_element_at("by_hour", "activity_hour"), F.lit(0)).alias("departures"),
-        )
+        .select(*GRAIN, departures.alias("departures"))
     )
 
 
@@ -121,29 +128,26 @@ def lag_features(hourly: DataFrame, weather: DataFrame, dates: DataFrame) -> Dat
 
     A station's window holds one row per hour, so the calendar bounds it.
     """
-    by_hour = Window.partitionBy("city", "station_id").orderBy("hour_no")
-
-    def lag(hours: int) -> Column:
-        return F.max("departures").over(by_hour.rangeBetween(-hours, -hours))
+    by_hour = Window.partitionBy(*_STATION).orderBy("activity_hour")
 
     def over_last_week(aggregate: Column) -> Column:
         """Two running totals cost one step per row; a sliding frame would cost 168."""
         until_now, until_week_ago = (
-            aggregate.over(by_hour.rangeBetween(Window.unboundedPreceding, -back - 1))
+            aggregate.over(by_hour.rowsBetween(Window.unboundedPreceding, -back - 1))
             for back in (0, _WEEK_HOURS)
         )
         return until_now - F.coalesce(until_week_ago, F.lit(0))
 
     features = {
-        **{f"lag_{hours}h": lag(hours) for hours in (1, 24, _WEEK_HOURS)},
+        **{f"lag_{n}h": F.lag("departures", n).over(by_hour) for n in (1, 24, _WEEK_HOURS)},
         "mean_prev_168h": F.try_divide(
-            over_last_week(F.sum("departures")), over_last_week(F.count("*"))
+            over_last_week(F.sum("departures")), over_last_week(F.count("departures"))
         ),
     }
     return (
-        _with_idle_hours(hourly, dates)
-        .withColumn("hour_no", period_number("activity_hour", HOUR))
+        _unbroken_hours(hourly, dates)
         .withColumns(features)
+        .where(F.isnotnull("departures"))
         .join(weather, _CITY_HOUR, "left")
         .select(*GRAIN, "departures", *features, "temp_c", "precip_mm")
     )

@@ -25,12 +25,12 @@ def station_name_history(spark: SparkSession, source: Source) -> DataFrame:
 def station_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Trip stations linked to feed stations by position, which gives them a capacity."""
     views = views_of(spark, source)
-    return stations.crosswalk(views.trip_stations, views.staged_station_info)
+    return stations.crosswalk(views.trip_stations, views.stage_station_info)
 
 
 def status_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's states as gapless periods, for looking up any moment."""
-    return availability.intervals(views_of(spark, source).staged_status)
+    return availability.intervals(views_of(spark, source).stage_station_status)
 
 
 def station_hourly_availability(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,28 +46,28 @@ def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def hourly_fleet_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's docked fleet as it stood at every full hour."""
     views = views_of(spark, source)
-    listed = feed_stations(views.staged_station_info)
-    return availability.fleet_snapshots(views.staged_status, listed)
+    listed = feed_stations(views.stage_station_info)
+    return availability.fleet_snapshots(views.stage_station_status, listed)
 
 
 def trips_with_dock_state(spark: SparkSession, source: Source) -> DataFrame:
     """Trips with the state of their start station just before they left."""
     views = views_of(spark, source, keep_trips=True)
-    links = stations.feed_links(views.trip_stations, views.staged_station_info)
+    links = stations.feed_links(views.trip_stations, views.stage_station_info)
     return docks.trips_with_dock_state(views.trips, views.readings, links)
 
 
 def inferred_rebalancing(spark: SparkSession, source: Source) -> DataFrame:
     """Jumps in a station's bike count that trips do not explain: the trace of staff moves."""
     views = views_of(spark, source, keep_trips=True)
-    links = stations.feed_links(views.trip_stations, views.staged_station_info)
+    links = stations.feed_links(views.trip_stations, views.stage_station_info)
     return docks.inferred_rebalancing(views.trips, views.readings, links)
 
 
 def route_flows(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly origin-destination table."""
     views = views_of(spark, source)
-    return ridership.route_flows(views.staged_trips, views.trip_stations)
+    return ridership.route_flows(views.stage_trips, views.trip_stations)
 
 
 def top_stations_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,12 +79,12 @@ def top_stations_monthly(spark: SparkSession, source: Source) -> DataFrame:
 def station_weekly_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's mean departures and arrivals per weekday and hour."""
     views = views_of(spark, source)
-    return ridership.weekly_profile(views.hourly, service_dates(views.trips))
+    return ridership.weekly_profile(views.trips_hourly, service_dates(views.trips))
 
 
 def ridership_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Trips by city, month, rider type and bike type, with subtotals."""
-    return ridership.rollup(views_of(spark, source).staged_trips)
+    return ridership.rollup(views_of(spark, source).stage_trips)
 
 
 def daily_demand_trend(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,13 +107,13 @@ def demand_weather_local_time(
 ) -> DataFrame:
     """Demand joined to weather after moving the weather from UTC to the trips' clock."""
     views = views_of(spark, source)
-    return demand.with_local_weather(views.hourly, views.weather, zone)
+    return demand.with_local_weather(views.trips_hourly, views.weather, zone)
 
 
 def demand_by_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly city demand compared across temperature bands and skies."""
     views = views_of(spark, source)
-    return demand.by_weather(views.staged_trips, views.weather, service_dates(views.trips))
+    return demand.by_weather(views.stage_trips, views.weather, service_dates(views.trips))
 
 
 def demand_anomalies(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,12 +124,12 @@ def demand_anomalies(spark: SparkSession, source: Source) -> DataFrame:
 def demand_lag_features(spark: SparkSession, source: Source) -> DataFrame:
     """The demand table completed for forecasting with idle hours, past demand and weather."""
     views = views_of(spark, source)
-    return demand.lag_features(views.hourly, views.weather, service_dates(views.trips))
+    return demand.lag_features(views.trips_hourly, views.weather, service_dates(views.trips))
 
 
 def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated percentiles of trip duration per city, month and rider type."""
-    return sketches.duration_quantiles(views_of(spark, source).staged_trips)
+    return sketches.duration_quantiles(views_of(spark, source).stage_trips)
 
 
 def approx_distinct_routes(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklane.audits import landing, status, trips, weather
 from docklane.audits.grain import repeated_keys
-from docklane.models.expectations import check_relations
+from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.trips import DEFAULT_RULES
 from docklane.models.views import Source, views_of
 from docklane.models.weather import hourly_weather, stage_weather
@@ -20,7 +20,7 @@ from docklane.storage.warehouse import Warehouse
 
 def declared_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
     """The outcome of every not-null, unique and accepted-values check on staging and marts."""
-    return check_relations(views_of(spark, source).checked_relations()).drop("row_count")
+    return check_relations(views_of(spark, source).models(CHECKS)).drop("row_count")
 
 
 def archive_month_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,9 +57,9 @@ def grain_violations(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(
         [
             repeated_keys("raw_trips", views.raw("raw_trips"), "ride_id"),
-            repeated_keys("stage_station_info", views.staged_station_info, "station_id"),
-            repeated_keys("stage_weather", views.staged_weather, "city", "weather_hour"),
-            repeated_keys("stage_station_status", views.staged_status, *status_key),
+            repeated_keys("stage_station_info", views.stage_station_info, "station_id"),
+            repeated_keys("stage_weather", views.stage_weather, "city", "weather_hour"),
+            repeated_keys("stage_station_status", views.stage_station_status, *status_key),
         ]
     )
 
@@ -87,7 +87,7 @@ def weather_payload_audit(spark: SparkSession, source: Source) -> DataFrame:
 def weather_match_rate(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each city's and month's demand has weather."""
     views = views_of(spark, source)
-    return weather.match_rate(views.hourly, views.staged_weather)
+    return weather.match_rate(views.trips_hourly, views.stage_weather)
 
 
 def weather_fetch_plan(
@@ -99,7 +99,7 @@ def weather_fetch_plan(
     """The places and date ranges still to fetch, once all responses so far are merged in."""
     views = views_of(spark, source)
     fetched = stage_weather(weather_rows(views.raw("weather_payloads")))
-    merged = hourly_weather(views.staged_weather.unionByName(fetched))
+    merged = hourly_weather(views.stage_weather.unionByName(fetched))
     return weather.fetch_plan(merged, first_day, last_day)
 
 

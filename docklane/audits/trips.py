@@ -16,6 +16,7 @@ from docklane.models.trips import (
 )
 from docklane.operators.rows import first_per_key, mark_first
 from docklane.operators.timeline import so_far, whole
+from docklane.storage.scratch import materialize
 
 # Among equal versions of a ride, the one that counts as kept is the first to have landed.
 _LINEAGE = ("landed_at", "source_path")
@@ -29,13 +30,19 @@ def _preferred_records(records: DataFrame, rules: TripRules) -> DataFrame:
 
 
 def rejected_records(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Every raw record that cleaning drops, unchanged, with the ``reason``."""
-    typed = type_trips(records.withColumn("original", F.struct("*")))
-    judged = mark_first(
-        typed.withColumn("fault", rules.fault()),
-        ["ride_id"],
-        ["fault", *VERSION_ORDER, *_LINEAGE, "original"],
+    """Every raw record that cleaning drops, unchanged, with the ``reason``.
+
+    A sound record that is alone with its ride id is surely kept. Repeated ids are found first,
+    from that one column, so only the few other records have to be ranked.
+    """
+    repeated = materialize(records.groupBy("ride_id").count().where("count > 1"), "repeated-rides")
+    counted = records.join(repeated, "ride_id", "left")
+    doubtful = (
+        type_trips(counted.withColumn("original", F.struct(*records.columns)))
+        .withColumn("fault", rules.fault())
+        .where(F.isnotnull("count") | F.isnotnull("fault") | ~rules.in_scope())
     )
+    judged = mark_first(doubtful, ["ride_id"], ["fault", *VERSION_ORDER, *_LINEAGE, "original"])
     reason = F.coalesce(
         "fault", F.when(~F.col("is_first"), "duplicate").when(~rules.in_scope(), "out_of_scope")
     )

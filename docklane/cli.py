@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from docklane import catalog
 from docklane.audits.trips import rejected_records
 from docklane.functions.clock import instant
-from docklane.models.expectations import check_relations
+from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.stations import feed_stations, stage_station_info
-from docklane.models.views import StoredViews
+from docklane.models.views import StoredViews, expose_to_sql
 from docklane.plans import build, history, loads, merges, refresh, repair
 from docklane.session import cluster_session, local_session
 from docklane.sources import archives
 from docklane.sources.raw import ARRIVAL_COLUMNS, read_raw
 from docklane.sources.responses import read_feed_responses, read_weather_responses
 from docklane.sources.weather import weather_rows
+from docklane.storage.scratch import run_scratch
 from docklane.storage.table import Table
 from docklane.storage.warehouse import Warehouse
 from docklane.streaming.availability import CityAvailability
@@ -47,6 +48,7 @@ _OPTIONS = {
     "query": {"metavar": "QUERY", "choices": catalog.named_queries(), "help": "see 'list'"},
     "report": {"metavar": "REPORT", "choices": catalog.reports(), "help": "see 'list'"},
     "stream": {"choices": _STREAMS},
+    "statement": {"help": "Spark SQL over views such as staging_trips and marts_demand_weather"},
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
     "--data": {"required": True, "help": "folder of the raw tables, each as <name>.parquet"},
     "--responses": {"help": "folder of saved responses, as <feed or city>/<name>.json"},
@@ -117,6 +119,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(catalog.reports()[args.report](spark, views), args.output)
 
 
+@_command("sql", "statement", "--warehouse", "--data", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the models of all three layers in SQL."""
+    expose_to_sql(StoredViews(Warehouse(spark, args.warehouse), args.data).models())
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -179,7 +188,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run the declared checks on the stored tables; the exit status is 1 if any fails."""
     warehouse = Warehouse(spark, args.warehouse)
-    outcomes = check_relations(StoredViews(warehouse, args.data).checked_relations())
+    outcomes = check_relations(StoredViews(warehouse, args.data).models(CHECKS))
     results = warehouse.check_results.replace(outcomes).read()
     results.orderBy("passed", "relation", "column_name").show(truncate=False)
     if failed := results.where("not passed").count():
@@ -192,7 +201,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     _require(warehouse.trips)
     views, as_of = StoredViews(warehouse, args.data), args.as_of or datetime.now(UTC).date()
-    refresh.refresh_marts(warehouse, views.trips, views.staged_weather, as_of, args.lookback_days)
+    refresh.refresh_marts(warehouse, views.trips, views.stage_weather, as_of, args.lookback_days)
 
 
 @_command("repair", "--warehouse", "--data", "--since")
@@ -202,7 +211,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _require(warehouse.trips, warehouse.demand_weather)
     views = StoredViews(warehouse, args.data)
     days = repair.suspect_days(views.raw("raw_trips"), _arrived(spark, args, "raw_trips"))
-    report = repair.repair_marts(warehouse, views.trips, views.staged_weather, days)
+    report = repair.repair_marts(warehouse, views.trips, views.stage_weather, days)
     report.orderBy("activity_date").show(len(days))
 
 
@@ -271,4 +280,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("docklane").setLevel(logging.INFO)
     spark = local_session(args.local) if args.local else cluster_session()
-    _COMMANDS[args.command].action(spark, args)
+    with run_scratch(spark):
+        _COMMANDS[args.command].action(spark, args)

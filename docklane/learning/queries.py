@@ -21,17 +21,17 @@ def demand_forecast(
 ) -> DataFrame:
     """Two weeks of hourly station departures, forecast from history, calendar and weather."""
     views = views_of(spark, source)
-    return demand.forecast(views.hourly, views.weather, held_out_from)
+    return demand.forecast(views.trips_hourly, views.weather, held_out_from)
 
 
 def lost_demand_estimate(spark: SparkSession, source: Source, zone: str = LOCAL_ZONE) -> DataFrame:
     """The departures that each station lost, hour by hour, while it had no bikes."""
     views = views_of(spark, source, keep_trips=True)
     return demand.lost_demand(
-        views.hourly,
+        views.trips_hourly,
         on_local_clock(views.weather, zone),
         hourly_availability(views.readings),
-        feed_links(views.trip_stations, views.staged_station_info),
+        feed_links(views.trip_stations, views.stage_station_info),
         zone,
     )
 
@@ -56,7 +56,7 @@ def trip_duration_model(
     spark: SparkSession, source: Source, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Each held-out trip's duration, predicted from what is known when it starts."""
-    staged = views_of(spark, source, keep_trips=True).staged_trips
+    staged = views_of(spark, source, keep_trips=True).stage_trips
     return trips.predict_durations(staged, held_out_from)
 
 
@@ -64,5 +64,5 @@ def rider_type_model(
     spark: SparkSession, source: Source, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The chance that a trip was a member's, for held-out trips and those without a rider type."""
-    staged = views_of(spark, source, keep_trips=True).staged_trips
+    staged = views_of(spark, source, keep_trips=True).stage_trips
     return trips.predict_riders(staged, held_out_from)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docklane.models.expectations import CHECKS
-from docklane.models.status import status_changes
 from docklane.models.views import Views
 from docklane.operators.checks import enforce
 from docklane.plans.build import build_demand_mart
@@ -25,22 +24,22 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with minutes, start hour, weekday, weekend and member flags."""
-    return Views(spark, data_dir).staged_trips
+    return Views(spark, data_dir).stage_trips
 
 
 def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weather with a parsed hour and units in the column names."""
-    return Views(spark, data_dir).staged_weather
+    return Views(spark, data_dir).stage_weather
 
 
 def stage_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status messages parsed into typed counts and flags."""
-    return Views(spark, data_dir).staged_status
+    return Views(spark, data_dir).stage_station_status
 
 
 def stage_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's current stations, each with the city that its position lies in."""
-    return Views(spark, data_dir).staged_station_info
+    return Views(spark, data_dir).stage_station_info
 
 
 def trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,22 +49,22 @@ def trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status stream reduced to each station's first reading and its changes."""
-    changes = status_changes(Views(spark, data_dir).staged_status)
+    changes = Views(spark, data_dir).station_status_changes
     return Warehouse.fresh(spark).status_changes.replace(changes).read()
 
 
 def trips_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per city, station and hour."""
-    return Warehouse.fresh(spark).trips_hourly.replace(Views(spark, data_dir).hourly).read()
+    return Warehouse.fresh(spark).trips_hourly.replace(Views(spark, data_dir).trips_hourly).read()
 
 
 def mart_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly activity with station name, position and calendar columns, for dashboards."""
-    mart = enforce(Views(spark, data_dir).station_hourly, CHECKS["mart_station_hourly"])
+    mart = enforce(Views(spark, data_dir).mart_station_hourly, CHECKS["mart_station_hourly"])
     return Warehouse.fresh(spark).station_hourly.replace(mart).read()
 
 
 def mart_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main output: hourly station demand with that hour's weather."""
     views = Views(spark, data_dir)
-    return build_demand_mart(Warehouse.fresh(spark), views.trips, views.staged_weather)
+    return build_demand_mart(Warehouse.fresh(spark), views.trips, views.stage_weather)

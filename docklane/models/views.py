@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,26 @@ from docklane.sources.raw import read_raw
 from docklane.storage.scratch import materialize
 from docklane.storage.warehouse import Warehouse
 
+# The layer of each warehouse model, in dependency order.
+LAYERS = {
+    "stage_trips": "staging",
+    "stage_weather": "staging",
+    "stage_station_status": "staging",
+    "stage_station_info": "staging",
+    "trip_stations": "intermediate",
+    "station_status_changes": "intermediate",
+    "trips_hourly": "intermediate",
+    "mart_station_hourly": "marts",
+    "mart_demand_weather": "marts",
+}
+
+
+def expose_to_sql(models: Mapping[str, DataFrame]) -> None:
+    """Make session views named by layer: ``staging_trips``, ``marts_demand_weather`` and so on."""
+    for name, rows in models.items():
+        subject = name.removeprefix("stage_").removeprefix("mart_")
+        rows.createOrReplaceTempView(f"{LAYERS[name]}_{subject}")
+
 
 class Views:
     """Each model as a lazy DataFrame over the raw tables in ``data_dir``.
@@ -29,13 +50,17 @@ class Views:
         """One of the raw tables."""
         return read_raw(self._spark, self._data_dir, name)
 
+    def models(self, names: Iterable[str] = LAYERS) -> dict[str, DataFrame]:
+        """The named models, by default all nine."""
+        return {name: getattr(self, name) for name in names}
+
     @cached_property
     def trips(self) -> DataFrame:
         clean = trips.clean_trips(self.raw("raw_trips"))
         return materialize(clean, "clean-trips") if self._keep_trips else clean
 
     @cached_property
-    def staged_trips(self) -> DataFrame:
+    def stage_trips(self) -> DataFrame:
         return trips.stage_trips(self.trips)
 
     @cached_property
@@ -43,52 +68,45 @@ class Views:
         return stations.trip_stations(self.trips)
 
     @cached_property
-    def hourly(self) -> DataFrame:
-        return activity.trips_hourly(self.staged_trips)
+    def trips_hourly(self) -> DataFrame:
+        return activity.trips_hourly(self.stage_trips)
 
     @cached_property
-    def station_hourly(self) -> DataFrame:
-        return activity.station_hourly(self.hourly, self.trip_stations)
+    def mart_station_hourly(self) -> DataFrame:
+        return activity.station_hourly(self.trips_hourly, self.trip_stations)
 
     @cached_property
-    def staged_weather(self) -> DataFrame:
+    def stage_weather(self) -> DataFrame:
         return weather.stage_weather(self.raw("raw_weather"))
 
     @cached_property
     def weather(self) -> DataFrame:
-        return weather.hourly_weather(self.staged_weather)
+        return weather.hourly_weather(self.stage_weather)
 
     @cached_property
-    def demand_weather(self) -> DataFrame:
-        return activity.demand_weather(self.station_hourly, self.weather)
+    def mart_demand_weather(self) -> DataFrame:
+        return activity.demand_weather(self.mart_station_hourly, self.weather)
 
     @cached_property
-    def staged_status(self) -> DataFrame:
+    def stage_station_status(self) -> DataFrame:
         return status.stage_station_status(self.raw("status_messages"))
 
+    @cached_property
+    def station_status_changes(self) -> DataFrame:
+        return status.status_changes(self.stage_station_status)
+
     @cached_property
     def readings(self) -> DataFrame:
-        return status.station_readings(self.staged_status)
+        return status.station_readings(self.stage_station_status)
 
     @cached_property
     def station_info(self) -> DataFrame:
         return current_station_info(self.raw("station_feeds"))
 
     @cached_property
-    def staged_station_info(self) -> DataFrame:
+    def stage_station_info(self) -> DataFrame:
         return stations.stage_station_info(self.station_info)
 
-    def checked_relations(self) -> dict[str, DataFrame]:
-        """The relations for which checks are declared, under the names that those use."""
-        return {
-            "stage_trips": self.staged_trips,
-            "stage_weather": self.staged_weather,
-            "stage_station_status": self.staged_status,
-            "stage_station_info": self.staged_station_info,
-            "mart_station_hourly": self.station_hourly,
-            "mart_demand_weather": self.demand_weather,
-        }
-
 
 class StoredViews(Views):
     """The same models, read from ``warehouse`` wherever it holds them.
@@ -112,19 +130,24 @@ class StoredViews(Views):
         return table.read() if table.is_built() else super().trip_stations
 
     @cached_property
-    def hourly(self) -> DataFrame:
+    def station_status_changes(self) -> DataFrame:
+        table = self._warehouse.status_changes
+        return table.read() if table.is_built() else super().station_status_changes
+
+    @cached_property
+    def trips_hourly(self) -> DataFrame:
         table = self._warehouse.trips_hourly
-        return table.read() if table.is_built() else super().hourly
+        return table.read() if table.is_built() else super().trips_hourly
 
     @cached_property
-    def station_hourly(self) -> DataFrame:
+    def mart_station_hourly(self) -> DataFrame:
         table = self._warehouse.station_hourly
-        return table.read() if table.is_built() else super().station_hourly
+        return table.read() if table.is_built() else super().mart_station_hourly
 
     @cached_property
-    def demand_weather(self) -> DataFrame:
+    def mart_demand_weather(self) -> DataFrame:
         table = self._warehouse.demand_weather
-        return table.read() if table.is_built() else super().demand_weather
+        return table.read() if table.is_built() else super().mart_demand_weather
 
     @cached_property
     def station_info(self) -> DataFrame:
@@ -132,10 +155,10 @@ class StoredViews(Views):
         return table.read() if table.is_built() else super().station_info
 
     @cached_property
-    def staged_weather(self) -> DataFrame:
+    def stage_weather(self) -> DataFrame:
         """The loaded weather together with the merged revisions; the later load of an hour wins."""
         loaded, revisions = self._warehouse.weather, self._warehouse.weather_hours
-        base = weather.stage_weather(loaded.read()) if loaded.is_built() else super().staged_weather
+        base = weather.stage_weather(loaded.read()) if loaded.is_built() else super().stage_weather
         return base.unionByName(revisions.read().drop("month"), allowMissingColumns=True)
 
 

@@ -38,6 +38,6 @@ def station_sites(spark: SparkSession, source: Source) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
     """For every night, the van moves from stations that gained bikes to stations that lost them."""
     views = views_of(spark, source, keep_trips=True)
-    links = feed_links(views.trip_stations, views.staged_station_info)
+    links = feed_links(views.trip_stations, views.stage_station_info)
     needs = rebalancing.nightly_needs(views.trips, views.trip_stations, links, views.readings)
     return rebalancing.plan_moves(needs)

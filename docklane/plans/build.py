@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.stations import trip_stations
 from docklane.models.status import status_changes
 from docklane.models.trips import stage_trips
-from docklane.models.views import Views
+from docklane.models.views import LAYERS, Views, expose_to_sql
 from docklane.models.weather import hourly_weather
 from docklane.operators.checks import enforce
 from docklane.operators.rows import union_all
@@ -57,11 +58,10 @@ def _summary(relations: Mapping[str, DataFrame], check_results: DataFrame) -> Da
         for name, rows in relations.items()
         if name not in CHECKS
     ]
-    name = F.col("relation")
-    layer = F.when(name.startswith("stage_"), "staging").when(name.startswith("mart_"), "marts")
+    layer = F.create_map(*map(F.lit, chain(*LAYERS.items())))[F.col("relation")]
     return (
         union_all([check_results, *unchecked])
-        .groupBy("relation", layer.otherwise("intermediate").alias("layer"))
+        .groupBy("relation", layer.alias("layer"))
         .agg(
             F.max("row_count").alias("row_count"),
             F.count_if(~F.col("passed")).alias("failed_checks"),
@@ -72,23 +72,17 @@ def _summary(relations: Mapping[str, DataFrame], check_results: DataFrame) -> Da
 def build_warehouse(warehouse: Warehouse, views: Views, only_day: date | None = None) -> DataFrame:
     """Build and check all nine models; returns each one's layer, row count and failed checks.
 
-    The staging layer comes from ``views`` and becomes session views named ``staging_<source>``;
-    the other two layers are stored. With ``only_day``, only trips that start on that day are
-    read. Failed checks are recorded in the audit folder and do not stop the build.
+    The staging layer comes from ``views`` and is not stored; the other two layers are. All three
+    are exposed to SQL. With ``only_day``, only trips that start on that day are read. Failed
+    checks are recorded in the audit folder and do not stop the build.
     """
-    relations = {
-        "stage_trips": stage_trips(views.trips, only_day),
-        "stage_weather": views.staged_weather,
-        "stage_station_status": views.staged_status,
-        "stage_station_info": views.staged_station_info,
-    }
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name.replace("stage_", "staging_", 1))
-
-    changes = warehouse.status_changes.replace(status_changes(views.staged_status))
-    relations["station_status_changes"] = changes.read()
-    relations |= build_trip_models(warehouse, relations["stage_trips"], views.staged_weather)
-    return _summary(relations, warehouse.check_results.replace(check_relations(relations)).read())
+    models = views.models(name for name, layer in LAYERS.items() if layer == "staging")
+    models["stage_trips"] = stage_trips(views.trips, only_day)
+    changes = status_changes(models["stage_station_status"])
+    models["station_status_changes"] = warehouse.status_changes.replace(changes).read()
+    models |= build_trip_models(warehouse, models["stage_trips"], models["stage_weather"])
+    expose_to_sql(models)
+    return _summary(models, warehouse.check_results.replace(check_relations(models)).read())
 
 
 def archives_to_demand(

@@ -33,7 +33,7 @@ def archives_to_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip path: zip archives to landed files to clean trips to the demand mart."""
     views = Views(spark, data_dir)
     archives = views.raw("trip_archives")
-    return build.archives_to_demand(Warehouse.fresh(spark), archives, views.staged_weather)
+    return build.archives_to_demand(Warehouse.fresh(spark), archives, views.stage_weather)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def build_sample_day(
     warehouse, views = Warehouse.fresh(spark), Views(spark, data_dir)
     trips = load_trips(warehouse, views.raw("raw_trips"))
     staged = stage_trips(trips, day if limit_to_day else None)
-    return build.build_trip_models(warehouse, staged, views.staged_weather)["mart_demand_weather"]
+    return build.build_trip_models(warehouse, staged, views.stage_weather)["mart_demand_weather"]
 
 
 def _two_runs(
@@ -85,7 +85,7 @@ def refresh_marts(
     for trips, day in _two_runs(views.raw("raw_trips"), previous_run, as_of):
         with Scratch(spark, "clean-trips") as scratch:
             stored = scratch.keep(trips)
-            refresh.refresh_marts(warehouse, stored, views.staged_weather, day, lookback_days)
+            refresh.refresh_marts(warehouse, stored, views.stage_weather, day, lookback_days)
     return warehouse.demand_weather.read()
 
 
@@ -110,9 +110,9 @@ def repair_late_marts(
     earlier, late = cut_at(records, "landed_at", [instant(previous_run)])
     with Scratch(spark, "clean-trips") as scratch:
         staged = stage_trips(scratch.keep(clean_trips(earlier)))
-        build.build_trip_models(warehouse, staged, views.staged_weather)
+        build.build_trip_models(warehouse, staged, views.stage_weather)
     days = repair.suspect_days(records, late)
-    repair.repair_marts(warehouse, views.trips, views.staged_weather, days)
+    repair.repair_marts(warehouse, views.trips, views.stage_weather, days)
     return warehouse.demand_weather.read()
 
 

@@ -17,6 +17,9 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark's default; with dynamic allocation, few executors may be up when a job starts.
+_FEWEST_CLUSTER_PARTITIONS = 200
+
 # On one machine, the time goes into starting jobs, zeroing memory pages and creating files.
 _LOCAL = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
@@ -30,13 +33,20 @@ _LOCAL = {
 }
 
 
+def _sized_to_cores(spark: SparkSession) -> dict[str, str]:
+    """A cluster starts with many shuffle partitions; Spark merges them where there is less data."""
+    cores = core_count(spark)
+    tasks = str(cores if is_local(spark) else max(4 * cores, _FEWEST_CLUSTER_PARTITIONS))
+    return {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, so times are taken as written, and fill in unset preferences."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    one_listing_task_per_core = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(core_count(spark), 8))
-    }
-    for key, value in {**_PREFERRED, **one_listing_task_per_core}.items():
+    for key, value in (_PREFERRED | _sized_to_cores(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -45,12 +55,20 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine only."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def core_count(spark: SparkSession) -> int:
@@ -76,6 +94,6 @@ def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a single-machine session for development, tests and small data."""
-    sized = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("docklane")
-    return configure(builder.config(map={**_LOCAL, **sized, **(settings or {})}).getOrCreate())
+    local = {**_LOCAL, "spark.driver.memory": memory, **(settings or {})}
+    return configure(builder.config(map=local).getOrCreate())

@@ -10,14 +10,18 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from docklane.session import is_local, setting
 from docklane.storage import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.docklane.runFolder"
 
 
 @cache
@@ -32,14 +36,15 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return _own_local_folder()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 def _store(
@@ -53,7 +58,7 @@ def _store(
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, now, and keep them for as long as the shared folder is kept."""
+    """Compute ``rows`` once, now, and keep them past this call: until ``run_scratch`` ends."""
     return materialize_measured(rows, label)[0]
 
 
@@ -89,3 +94,13 @@ class Scratch:
     def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``keep``, and take aggregates of the rows in the same pass."""
         return _store(self._spark, rows, f"{self.folder}/{uuid4().hex}", measures)
+
+
+@contextmanager
+def run_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather all scratch space of a block in one new folder, and remove that folder at its end.
+
+    Results may be read from scratch space, so they must be used up inside the block.
+    """
+    with Scratch(spark, "run") as run, setting(spark, _RUN_FOLDER_SETTING, run.folder):
+        yield

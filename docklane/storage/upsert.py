@@ -47,7 +47,7 @@ def look_up(stored: DataFrame, wanted_keys: DataFrame, day: str) -> DataFrame:
     return stored.where(is_one_of(day, days)).join(wanted_keys, keys, "left_semi")
 
 
-def displacements(
+def _displacements(
     held: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """The offered rows that win, with ``sign`` 1, and the held rows that lose to them, with -1.
@@ -82,7 +82,7 @@ def upsert_across_days(
         offered = scratch.keep(offered)
         held = look_up(table.read(), offered.select(*keys), table.day_column)
         changes, found = scratch.keep_measured(
-            displacements(held, offered, keys, order), days=F.collect_set(table.day_column)
+            _displacements(held, offered, keys, order), days=F.collect_set(table.day_column)
         )
         if days := found["days"]:
             staying = table.read(days).join(changes.where("sign < 0"), keys, "left_anti")

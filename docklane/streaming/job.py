@@ -13,6 +13,9 @@ from docklane.session import configure, setting
 from docklane.sources.raw import SCHEMAS
 from docklane.storage.table import Layout, Table
 
+# Row groups as small as Spark's least split, so that even one delivered file keeps cores busy.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class StreamJob(ABC):
     """A stream over rows of the raw table ``source``, with checkpoint and tables in ``folder``.
@@ -58,7 +61,8 @@ class StreamJob(ABC):
 
     def deliver(self, rows: DataFrame) -> None:
         """Put raw rows into the job's own inbox."""
-        rows.write.mode("append").parquet(f"{self.folder}/inbox")
+        writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{self.folder}/inbox")
 
     def catch_up(self) -> None:
         """Start from the checkpoint, work off the job's own inbox, and stop."""

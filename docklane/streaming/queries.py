@@ -50,7 +50,7 @@ def stream_city_availability(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Each city's bike availability in 15-minute windows."""
-    stations = feed_stations(Views(spark, data_dir).staged_station_info)
+    stations = feed_stations(Views(spark, data_dir).stage_station_info)
     job = CityAvailability(spark, new_folder(spark, "city-availability"), stations)
     return _replay(job, data_dir, batches)
 

@@ -10,62 +10,68 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docklane.models.activity import activity_on
 from docklane.models.trips import (
-    CLEAN_COLUMNS,
     DEFAULT_RULES,
     VERSION_ORDER,
     TripRules,
     preferred_versions,
     valid_versions,
 )
-from docklane.storage.scratch import Scratch
-from docklane.storage.table import Layout
-from docklane.storage.upsert import displacements, look_up
+from docklane.storage.table import Layout, Table
+from docklane.storage.upsert import look_up
 from docklane.storage.warehouse import TRIP_FIELDS, TRIPS_HOURLY
 from docklane.streaming.job import StreamJob
 
-_LEDGER = Layout(f"{TRIP_FIELDS}, sign int, batch_id bigint", ("batch_id",), ("start_date",))
+_BY_BATCH = Layout(f"{TRIP_FIELDS}, batch_id bigint", ("batch_id",), ("start_date",))
 
 
 class TripsHourly(StreamJob):
     """Counts each ride once, in its preferred version, whenever that version arrives.
 
-    A batch books its winning versions into a ledger with sign 1, and the versions that they
-    displace with sign -1; the days that those touch are then summed afresh from the ledger. Both
-    steps depend only on earlier batches, so running a batch again gives the same tables.
+    A batch books its rides as ``delivered``. Where a ride was delivered before, the worse of the
+    two versions is booked as ``retracted``. The days that either touches are then summed afresh as
+    the one less the other. No step depends on a later batch, so a batch can be run again.
     """
 
     source = "raw_trips"
 
     def __init__(self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES):
         super().__init__(spark, folder)
-        self.ledger = self._table("ledger", _LEDGER)
+        self.delivered = self._table("delivered", _BY_BATCH)
+        self.retracted = self._table("retracted", _BY_BATCH)
         self.hourly = self._table("trips_hourly", TRIPS_HOURLY)
         self._rules = rules
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return valid_versions(stream, self._rules).writeStream.foreachBatch(self._apply)
 
+    def result(self) -> DataFrame:
+        return self.hourly.read()
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if days := self._book(preferred_versions(batch), batch_id):
-            in_scope = self.ledger.read().where(self._rules.in_scope())
-            self.hourly.replace_days(days, activity_on(in_scope, days, self._rules, weight="sign"))
+        days = self._book(self.delivered, batch_id, preferred_versions(batch))
+        if batch_id > 0:
+            days |= self._book(self.retracted, batch_id, self._losing_versions(batch_id))
+        counted = self.delivered.read().withColumn("sign", F.lit(1))
+        taken_back = self.retracted.read().withColumn("sign", F.lit(-1))
+        ledger = counted.union(taken_back).where(self._rules.in_scope())
+        self.hourly.replace_days(days, activity_on(ledger, days, self._rules, weight="sign"))
 
-    def _book(self, offered: DataFrame, batch_id: int) -> list[date]:
-        """Write a batch's part of the ledger, and return the days that it touches."""
+    def _book(self, table: Table, batch_id: int, versions: DataFrame) -> set[date]:
+        """Write a batch's part of ``table``, and return the days that it touches."""
         touched = Observation()
-        with Scratch(self.spark, "trip-batch") as scratch:
-            if batch_id == 0:
-                bookings = offered.withColumn("sign", F.lit(1))
-            else:
-                bookings = self._contest(scratch.keep(offered), batch_id)
-            observed = bookings.observe(touched, self._rules.days_touched().alias("days"))
-            self.ledger.replace_partition(batch_id, observed)
-        return touched.get["days"]
+        days = self._rules.days_touched().alias("days")
+        table.replace_partition(batch_id, versions.observe(touched, days))
+        return set(touched.get["days"])
 
-    def _contest(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        booked = self.ledger.read().where((F.col("batch_id") < batch_id) & (F.col("sign") > 0))
-        rivals = look_up(booked.select(*CLEAN_COLUMNS), offered.select("ride_id"), "start_date")
-        return displacements(preferred_versions(rivals), offered, ["ride_id"], VERSION_ORDER)
-
-    def result(self) -> DataFrame:
-        return self.hourly.read()
+    def _losing_versions(self, batch_id: int) -> DataFrame:
+        delivered = self.delivered.read()
+        new = delivered.where(F.col("batch_id") == batch_id)
+        earlier = delivered.where(F.col("batch_id") < batch_id)
+        standing = preferred_versions(look_up(earlier, new.select("ride_id"), "start_date"))
+        version = F.struct(*VERSION_ORDER, "trip_duration_sec", "start_date")
+        return (
+            standing.select("ride_id", version.alias("standing"))
+            .join(new.select("ride_id", version.alias("new")), "ride_id")
+            .select("ride_id", F.greatest("standing", "new").alias("loser"))
+            .select("ride_id", "loser.*")
+        )

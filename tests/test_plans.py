@@ -38,7 +38,7 @@ def stored(spark, small_dir, tmp_path_factory) -> StoredViews:
 
 
 def test_the_main_mart_reads_raw_trips_once_and_stays_in_the_jvm(spark, small_dir):
-    plan = plan_of(Views(spark, small_dir).demand_weather)
+    plan = plan_of(Views(spark, small_dir).mart_demand_weather)
     assert len(re.findall(r"FileScan.*raw_trips", plan)) == 1
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
@@ -52,12 +52,12 @@ def test_repeats_of_a_ride_are_thinned_before_the_only_shuffle(spark, small_dir)
 
 def test_nothing_is_broadcast_beyond_the_size_threshold(spark, small_dir):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
-        assert "Broadcast" not in plan_of(Views(spark, small_dir).demand_weather)
+        assert "Broadcast" not in plan_of(Views(spark, small_dir).mart_demand_weather)
 
 
 def test_messages_with_enough_splits_are_parsed_without_a_shuffle(spark, small_dir):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
-        assert "Exchange" not in plan_of(Views(spark, small_dir).staged_status)
+        assert "Exchange" not in plan_of(Views(spark, small_dir).stage_station_status)
 
 
 def test_a_sample_day_prunes_the_stored_trips(stored):
@@ -76,7 +76,7 @@ def test_a_report_on_the_warehouse_reads_only_its_columns_of_the_clean_trips(spa
 
 
 def test_the_history_of_one_busy_station_is_spread_over_all_tasks(spark, small_dir):
-    staged = Views(spark, small_dir).staged_status.limit(0)
+    staged = Views(spark, small_dir).stage_station_status.limit(0)
     readings = spark.range(30_000).select(
         F.lit("busy").alias("station_id"),
         F.timestamp_seconds(F.col("id") * 10).alias("publish_time"),
