@@ -30,7 +30,7 @@ def station_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
 
 def status_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's states as gapless periods, for looking up any moment."""
-    return availability.intervals(views_of(spark, source).stage_station_status)
+    return availability.intervals(views_of(spark, source).tracked_readings)
 
 
 def station_hourly_availability(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,7 +47,7 @@ def hourly_fleet_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's docked fleet as it stood at every full hour."""
     views = views_of(spark, source)
     listed = feed_stations(views.stage_station_info)
-    return availability.fleet_snapshots(views.stage_station_status, listed)
+    return availability.fleet_snapshots(views.tracked_readings, listed)
 
 
 def trips_with_dock_state(spark: SparkSession, source: Source) -> DataFrame:

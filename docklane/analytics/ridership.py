@@ -20,6 +20,9 @@ ROUTE = ("start_station_id", "end_station_id")
 
 _SAME_WEEKDAY_A_YEAR_AGO = 364
 
+# A whole city has far more events than a station, so its timeline is cut finer.
+_CITY_SLICE = timedelta(minutes=5)
+
 
 def route_flows(staged: DataFrame, stations: DataFrame) -> DataFrame:
     """Per month and route: trips, members' trips, median duration and straight-line distance."""
@@ -215,7 +218,7 @@ def peak_in_use(trips: DataFrame) -> DataFrame:
         {"at": F.greatest("started_at", midnight), "starts": F.lit(True)},
         {"at": F.col("ended_at"), "starts": F.lit(False)},
     )
-    return balance_extremes(events, keys, "at", F.col("starts")).select(
+    return balance_extremes(events, keys, "at", F.col("starts"), _CITY_SLICE).select(
         *keys,
         F.col("highest").alias("peak_trips"),
         F.col("highest_at").alias("peak_at"),

@@ -28,6 +28,7 @@ def archive_coverage(archives: DataFrame, rules: TripRules = DEFAULT_RULES) -> D
     expected = cities.withColumn("month", F.explode(F.lit(months)))
     return (
         union_all([monthly_archives(archives, months[0], months[-1]), expected])
+        .where(F.col("month").isin(months))
         .groupBy("city", "month")
         .agg(
             F.count("archive_key").alias("archives"),

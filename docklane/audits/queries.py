@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklane.audits import landing, status, trips, weather
 from docklane.audits.grain import repeated_keys
+from docklane.audits.totals import reconcile
 from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.trips import DEFAULT_RULES
 from docklane.models.views import Source, views_of
@@ -23,6 +24,13 @@ def declared_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
     return check_relations(views_of(spark, source).models(CHECKS)).drop("row_count")
 
 
+def daily_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Day by day, whether each hourly table counts exactly the clean trips."""
+    views = views_of(spark, source)
+    hourly_tables = views.models(["trips_hourly", "mart_station_hourly", "mart_demand_weather"])
+    return reconcile(views.trips, hourly_tables)
+
+
 def archive_month_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Which months of each city have trip archives, so that gaps are seen before loading."""
     return landing.archive_coverage(views_of(spark, source).raw("trip_archives"))

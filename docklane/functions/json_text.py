@@ -21,15 +21,23 @@ def text_fields(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+def _is_flat(document: Column) -> Column:
+    """Whether the text is one pair of braces with nothing nested; cutting bytes keeps it cheap."""
+    inside = F.substring(document.cast("binary"), 2, F.octet_length(document) - 2).cast("string")
+    nests = inside.contains("{") | inside.contains("}") | inside.contains("[")
+    return document.startswith("{") & document.endswith("}") & ~nests
+
+
 def parse_object(document: Column, fields: str) -> Column:
     """The declared ``fields`` as a struct; null unless ``document`` is one valid JSON object.
 
-    ``from_json`` stops at the first complete value and would pass over anything that follows it.
-    Setting the document inside a larger one makes it look at the whole text.
+    ``from_json`` passes over text that follows the object, and over errors in nested values. A
+    document that can have either is therefore checked first. Asking for a list of objects gives
+    null for malformed text, where asking for one would give a struct of nulls.
     """
-    wrapped = F.concat(F.lit('[{"value":'), document, F.lit("},null]"))
-    items = F.from_json(wrapped, f"array<struct<value struct<{fields}>>>", _STRICT)
-    return F.try_element_at(items, F.lit(-2))["value"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), document, F.lit(",0]"))) == 2
+    is_whole = _is_flat(document) | (document.rlike(r"^\s*\{") & is_one_value)
+    return F.when(is_whole, F.get(F.from_json(document, f"array<struct<{fields}>>", _STRICT), 0))
 
 
 def is_string(value: Column) -> Column:

@@ -91,13 +91,17 @@ class Views:
     def stage_station_status(self) -> DataFrame:
         return status.stage_station_status(self.raw("status_messages"))
 
+    @cached_property
+    def tracked_readings(self) -> DataFrame:
+        return status.tracked_readings(self.stage_station_status)
+
     @cached_property
     def station_status_changes(self) -> DataFrame:
-        return status.status_changes(self.stage_station_status)
+        return status.status_changes(self.tracked_readings)
 
     @cached_property
     def readings(self) -> DataFrame:
-        return status.station_readings(self.stage_station_status)
+        return status.station_readings(self.tracked_readings)
 
     @cached_property
     def station_info(self) -> DataFrame:
@@ -112,7 +116,7 @@ class StoredViews(Views):
     """The same models, read from ``warehouse`` wherever it holds them.
 
     This is how reports run day to day: they scan the few columns and days of the stored tables
-    that they need, and the raw trips are not cleaned again.
+    that they need, and neither clean trips nor parse messages again.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -129,10 +133,18 @@ class StoredViews(Views):
         table = self._warehouse.trip_stations
         return table.read() if table.is_built() else super().trip_stations
 
+    @cached_property
+    def tracked_readings(self) -> DataFrame:
+        table = self._warehouse.status_readings
+        return table.read().drop("publish_date") if table.is_built() else super().tracked_readings
+
     @cached_property
     def station_status_changes(self) -> DataFrame:
-        table = self._warehouse.status_changes
-        return table.read() if table.is_built() else super().station_status_changes
+        """The history that is extended batch by batch if there is one, else the last build's."""
+        for table in (self._warehouse.status_history, self._warehouse.status_changes):
+            if table.is_built():
+                return table.read().drop("publish_date")
+        return super().station_status_changes
 
     @cached_property
     def trips_hourly(self) -> DataFrame:

@@ -143,4 +143,5 @@ def plan_moves(
             F.col("need.station_id").alias("to_station_id"),
         )
         .agg(F.sum(shared).alias("bikes"), F.round(F.max(apart)).cast("bigint").alias("distance_m"))
+        .withColumn("van_loads", F.ceil(F.col("bikes") / van_capacity))
     )

@@ -19,6 +19,7 @@ _PREFERRED = {
 
 # Spark's default; with dynamic allocation, few executors may be up when a job starts.
 _FEWEST_CLUSTER_PARTITIONS = 200
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # On one machine, the time goes into starting jobs, zeroing memory pages and creating files.
 _LOCAL = {
@@ -33,20 +34,21 @@ _LOCAL = {
 }
 
 
-def _sized_to_cores(spark: SparkSession) -> dict[str, str]:
-    """A cluster starts with many shuffle partitions; Spark merges them where there is less data."""
-    cores = core_count(spark)
-    tasks = str(cores if is_local(spark) else max(4 * cores, _FEWEST_CLUSTER_PARTITIONS))
-    return {
-        "spark.sql.shuffle.partitions": tasks,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-    }
+def _suited_to(spark: SparkSession) -> dict[str, str]:
+    """A cluster keeps stream state on disk, and starts shuffles wide for Spark to merge them."""
+    tasks, suited = core_count(spark), {}
+    if not is_local(spark):
+        tasks = max(4 * tasks, _FEWEST_CLUSTER_PARTITIONS)
+        suited["spark.sql.streaming.stateStore.providerClass"] = _STATE_ON_DISK
+    suited["spark.sql.shuffle.partitions"] = str(tasks)
+    suited["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(tasks)
+    return suited
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, so times are taken as written, and fill in unset preferences."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in (_PREFERRED | _sized_to_cores(spark)).items():
+    for key, value in (_PREFERRED | _suited_to(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -32,7 +32,10 @@ _MEMBER_KEY = ["archive_key", "member_no"]
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of zip files in the shape of the archive table."""
+    """A folder of zip files in the shape of the archive table, with ``zip_uri`` and ``zip_size``.
+
+    Landing opens the files by their URI, so they may be larger than a row can hold.
+    """
     return (
         spark.read.format("binaryFile")
         .load(folder)
@@ -40,6 +43,8 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_name").alias("archive_key"),
             F.col("modificationTime").alias("modified_at"),
             F.col("content").alias("zip_bytes"),
+            F.col("_metadata.file_path").alias("zip_uri"),
+            F.col("length").alias("zip_size"),
         )
     )
 
@@ -139,18 +144,19 @@ def land_archives(
         entries, found = materialize_measured(
             unpacked_entries(monthly_archives(archives, first_month, last_month), staging_uri),
             "archive-entries",
-            unreadable=F.count("error"),
+            errors=F.count("error"),
         )
-        members = _csv_members(entries)
+        errors = entries.where(F.isnotnull("error"))
+        members = _csv_members(entries.join(errors, "archive_key", "left_anti"))
         last = greatest_per_key(members, ["landing_path"], [*_MEMBER_KEY, "staged_as"])
         move = partial(_move_into_place, staging_uri, paths.qualified(spark, landing_dir))
         moved = last.repartition(core_count(spark)).mapInArrow(move, "landing_path string").count()
     log.info("Landed %d files in %s", moved, landing_dir)
 
-    unreadable = entries.where(F.isnotnull("error")).select("archive_key", "error")
+    unreadable = errors.groupBy("archive_key").agg(F.min("error").alias("error"))
     unreadable.write.mode("overwrite").json(f"{landing_dir}.unreadable")
-    if found["unreadable"]:
-        log.warning("%d archives are listed in %s.unreadable", found["unreadable"], landing_dir)
+    if found["errors"]:
+        log.warning("Some archives could not be read; see %s.unreadable", landing_dir)
 
     landed = last.select(*_MEMBER_KEY, F.lit(True).alias("landed"))
     marked = members.drop("staged_as").join(landed, _MEMBER_KEY, "left").fillna({"landed": False})

@@ -5,11 +5,12 @@ from __future__ import annotations
 import posixpath
 import re
 import shutil
+from collections.abc import Callable
 from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -39,11 +40,11 @@ class Folder:
             scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
             self._files, self.root = fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
 
-    def open(self, name: str) -> BinaryIO:
-        """Open a file for reading from its start."""
-        return self._files.open_input_stream(f"{self.root}/{name}", compression=None)
+    def open(self, name: str) -> NativeFile:
+        """Open a file for reading."""
+        return self._files.open_input_file(f"{self.root}/{name}")
 
-    def create(self, name: str) -> BinaryIO:
+    def create(self, name: str) -> NativeFile:
         """Open a new file for writing. Others can see it before it is complete."""
         return self._files.open_output_stream(self._with_parent(name), compression=None)
 
@@ -68,3 +69,9 @@ class Folder:
         path = f"{self.root}/{name}"
         self._files.create_dir(posixpath.dirname(path))
         return path
+
+
+def open_uri(uri: str, folder_at: Callable[[str], Folder] = Folder) -> NativeFile:
+    """Open the file at a URI as Spark gives it; ``folder_at`` may hand out connected folders."""
+    parent, _, name = uri.rpartition("/")
+    return folder_at(parent).open(unquote(name))

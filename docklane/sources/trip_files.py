@@ -12,7 +12,6 @@ import csv
 import io
 from collections.abc import Iterator
 from functools import cache, partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -20,13 +19,16 @@ from pyspark.sql import functions as F
 
 from docklane.operators.rows import with_computed_once
 from docklane.session import core_count
-from docklane.sources.landing import Folder, readable_path
+from docklane.sources.landing import Folder, open_uri, readable_path
 from docklane.sources.raw import TRIP_COLUMNS
 from docklane.storage import paths
 from docklane.storage.scratch import materialize_measured
 
 _USUAL_POSITIONS = list(range(1, len(TRIP_COLUMNS) + 1))
 
+# Quotes inside a field are doubled. Nothing that a line can hold escapes the escape.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+
 
 def is_trip_file(path: Column) -> Column:
     """Whether a path has the form ``.../trips/<folder>/<name>.csv``; case matters."""
@@ -41,7 +43,7 @@ def _from_trip_files(reader: DataFrameReader, input_path: str) -> DataFrame:
     return rows.where(is_trip_file(path) & hadoop_can_open).withColumn("source_path", path)
 
 
-def _first_line(stream: io.RawIOBase) -> str:
+def _first_line(stream: pa.NativeFile) -> str:
     with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as lines:
         return next((line.rstrip("\n") for line in lines if line.strip()), "")
 
@@ -52,8 +54,7 @@ def _locate_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         positions = []
         for uri in batch["source_path"].to_pylist():
-            parent, _, name = uri.rpartition("/")
-            header = _first_line(folder_at(parent).open(unquote(name)))
+            header = _first_line(open_uri(uri, folder_at))
             names = next(csv.reader([header.lower()]), [])
             positions.append([names.index(c) + 1 if c in names else None for c in TRIP_COLUMNS])
         yield batch.append_column("positions", pa.array(positions, pa.list_(pa.int32())))
@@ -80,14 +81,15 @@ def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     )
     width = max(found["width"] or 0, len(TRIP_COLUMNS))
     fields = [f"field_{position}" for position in range(1, width + 1)]
+    schema = ", ".join(f"{name} string" for name in fields)
 
-    # With a column that is never selected, the parser pads short lines and cuts long ones
-    # instead of treating them as malformed.
-    schema = ", ".join(f"{name} string" for name in [*fields, "unused"])
+    # Spark's CSV source would also end a line at a lone CR, and so tear a record apart.
+    lines = _from_trip_files(spark.read.format("text").option("lineSep", "\n"), input_path)
+    parsed = F.from_csv(F.rtrim("value", F.lit("\r")), schema, _DIALECT)
     located = (
-        _from_trip_files(spark.read.format("csv").schema(schema).option("escape", '"'), input_path)
-        .join(headers, "source_path", "left")
+        lines.join(headers, "source_path", "left")
         .withColumn("positions", F.coalesce("positions", F.lit(_USUAL_POSITIONS)))
+        .select("source_path", "positions", F.inline(F.array(parsed)))
     )
     by_name = {
         name: F.expr(f"elt(positions[{index}], {', '.join(fields)})")

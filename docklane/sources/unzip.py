@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import io
 import lzma
 import zlib
 from collections.abc import Iterator
@@ -14,14 +13,19 @@ from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docklane.sources.landing import Folder
+from docklane.functions.numbers import whole_quotient
+from docklane.session import shuffle_width
+from docklane.sources.landing import Folder, open_uri
 
-_CHUNK_BYTES = 1 << 20
+BYTES_PER_TASK = 128 << 20
+
+_CHUNK_BYTES = 8 << 20
 
 # What the zip reader raises for damaged, encrypted or unsupported content.
-_READ_ERRORS = (
+_CONTENT_ERRORS = (
     BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -46,14 +50,39 @@ _ENTRY = pa.schema(
 
 
 class _UnreadableArchive(Exception):
-    """The archive is at fault. A failure to write is not this, and fails the task."""
+    """The archive is at fault, so it is reported and passed over."""
+
+
+class _StorageFailure(Exception):
+    """The storage is at fault, so the task fails and Spark tries it again."""
+
+
+class _ArchiveFile:
+    """A file whose read errors the zip reader cannot mistake for damaged content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.seekable, self.tell = file.seekable, file.tell
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        # The reader probes before the start of a short file and expects a plain file's answer.
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(str(error)) from error
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size) if self.tell() < self._file.size() else b""
+        except OSError as error:
+            raise _StorageFailure(str(error)) from error
 
 
 @contextmanager
 def _reading() -> Iterator[None]:
     try:
         yield
-    except _READ_ERRORS as error:
+    except _CONTENT_ERRORS as error:
         raise _UnreadableArchive(f"{type(error).__name__}: {error}") from error
 
 
@@ -73,14 +102,14 @@ def _stage(chunks: Iterator[bytes], staging: Folder) -> dict:
         return {"staged_as": name, "size_bytes": sink.tell(), "sha256": digest.hexdigest()}
 
 
-def _entries(content: bytes, staging: Folder) -> list[dict]:
+def _entries(file: pa.NativeFile, share: slice, staging: Folder) -> list[dict]:
     try:
         with _reading():
-            archive = ZipFile(io.BytesIO(content))
+            archive = ZipFile(_ArchiveFile(file))
         return [
             {"member_no": number, "member": entry.filename}
             | _stage(_chunks(archive, entry), staging)
-            for number, entry in enumerate(archive.infolist())
+            for number, entry in list(enumerate(archive.infolist()))[share]
         ]
     except _UnreadableArchive as error:
         return [{"error": str(error)}]
@@ -89,19 +118,33 @@ def _entries(content: bytes, staging: Folder) -> list[dict]:
 def _unpack(staging_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     staging = Folder(staging_uri)
     for batch in batches:
-        entries = [
-            {"archive_key": key.as_py()} | entry
-            for key, content in zip(batch["archive_key"], batch["zip_bytes"])
-            for entry in _entries(content.as_py(), staging)
-        ]
+        entries = []
+        for row in zip(*batch.columns):
+            key, source, share, shares = (value.as_py() for value in row)
+            with open_uri(source) if isinstance(source, str) else pa.BufferReader(source) as file:
+                found = _entries(file, slice(share, None, shares), staging)
+            entries += [{"archive_key": key} | entry for entry in found]
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
+def _shares_of_work(archives: DataFrame) -> DataFrame:
+    """Key, URI or bytes, ``share`` and ``shares``. The entries of a large file are shared out."""
+    if "zip_uri" not in archives.columns:
+        return archives.selectExpr("archive_key", "zip_bytes", "0 as share", "1 as shares")
+    return (
+        archives.withColumn("shares", whole_quotient(F.col("zip_size"), BYTES_PER_TASK) + 1)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .select("archive_key", "zip_uri", "share", "shares")
+        .repartition(shuffle_width(archives.sparkSession), "archive_key", "share")
+    )
+
+
 def unpacked_entries(archives: DataFrame, staging_uri: str) -> DataFrame:
     """One row per entry of each archive, naming the file in the staging folder that it became.
 
-    An archive that cannot be unpacked in full gives a single row with an ``error`` instead. Every
-    task attempt uses file names of its own, so attempts never get in each other's way.
+    An archive is read in place if it has a ``zip_uri``, and else from its ``zip_bytes``. One that
+    cannot be unpacked in full has a row with an ``error``. Every task attempt uses file names of
+    its own, so attempts never get in each other's way.
     """
-    contents = archives.select("archive_key", "zip_bytes")
-    return contents.mapInArrow(partial(_unpack, staging_uri), from_arrow_schema(_ENTRY))
+    unpack = partial(_unpack, staging_uri)
+    return _shares_of_work(archives).mapInArrow(unpack, from_arrow_schema(_ENTRY))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.made_up import message, response, trip, weather_hour, weather_response
+from tests.made_up import archive, message, response, trip, weather_hour, weather_response
 
 # Three within a chain of short hops, one on the city border, one inside Jersey City, two without
 # a real position and two on either side of the date line.
@@ -126,6 +126,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     times = ["2026-05-28T23:00", "2026-05-28T23:30", "2026-02-30T01:00", "2026-05-28T24:00"]
     return {
         "raw_trips": _trips(pick),
+        "trip_archives": [archive("202413-nomonth-tripdata.zip", {})],
         "status_messages": _messages(pick),
         "station_feeds": _station_feeds(pick),
         "status_feeds": [

@@ -62,7 +62,8 @@ def test_json_scalars_are_read_as_written(spark):
     }
     no_scalar = ['{"k": null}', '{"k": [1]}', '{"k": {}}', '{"K": 1}', '{"other": {"k": 1}}']
     no_object = ['{"k": 1', '{"k": 1} x', '{"k": 1}{"k": 2}', "{'k': 1}", '[{"k": 1}]', "", None]
-    assert_maps(spark, key_of, expected | dict.fromkeys(no_scalar + no_object))
+    runs_on = ['{"k": 1}, "other": 2', '{"k": 1}, {"k": 2}', '{"k": 1}]', '{"k": {:}, "k": 1}']
+    assert_maps(spark, key_of, expected | dict.fromkeys(no_scalar + no_object + runs_on))
 
 
 def test_csv_fields_follow_the_quotes(spark):

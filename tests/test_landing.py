@@ -9,12 +9,11 @@ import pytest
 
 from docklane.plans import build
 from docklane.plans.queries import archives_to_demand
-from docklane.sources import queries
-from docklane.sources.archives import land_archives
+from docklane.sources import queries, unzip
+from docklane.sources.archives import land_archives, read_archive_folder
 from docklane.sources.landing import Folder
 from docklane.sources.raw import TRIP_COLUMNS
 from docklane.sources.trip_files import read_trip_files, restore_files
-from docklane.sources.unzip import unpacked_entries
 from docklane.storage.warehouse import WEATHER_HOURS
 from tests import brute_force
 from tests.comparison import assert_same_rows, raw_rows, specified, values
@@ -70,6 +69,7 @@ FILES = [
             lineterminator="\r\n\r\n",
         ),
     ),
+    trip_file("return.csv", csv_text([trip("return", start_station_name="Elm\rSt,\0")])),
     trip_file("short.csv", one_ride("short").removesuffix(",40.71,-74.01,member\n")),
     trip_file("long.csv", one_ride("long").rstrip() + ",surplus,fields,here"),
     trip_file("repeat.csv", one_ride("first").replace("casual\n", "casual,ride_id\n")[:-1] + ",2"),
@@ -101,6 +101,20 @@ def test_members_are_listed_and_landed_byte_for_byte(spark, data_dir, tmp_path):
     assert files_below(landing_dir) == files
 
 
+def test_archive_files_that_several_tasks_share_land_whole_or_not_at_all(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(unzip, "BYTES_PER_TASK", 300)
+    (tmp_path / "zip files").mkdir()
+    for stored in ARCHIVES:
+        (tmp_path / "zip files" / stored["archive_key"]).write_bytes(stored["zip_bytes"])
+    landing = land_archives(read_archive_folder(spark, f"{tmp_path}/zip files"), f"{tmp_path}/in")
+    members, files = brute_force.landing(ARCHIVES)
+    assert values(landing.members) == sorted(members)
+    assert files_below(tmp_path / "in") == files
+    assert landing.unreadable.count() == 2
+
+
 def test_report_tells_what_became_of_each_archive(spark, tmp_path):
     report = queries.archive_landing_report(spark, write_tables(tmp_path, trip_archives=ARCHIVES))
     assert report.select("month", "outcome", "csv_members", "landed_members").collect() == [
@@ -131,7 +145,7 @@ def test_a_failure_to_write_is_not_blamed_on_the_archive(spark, tmp_path):
     (tmp_path / "not-a-folder").touch()
     archives = frame(spark, "trip_archives", ARCHIVES[:1])
     with pytest.raises(Exception, match="not-a-folder"):
-        unpacked_entries(archives, (tmp_path / "not-a-folder").as_uri()).collect()
+        unzip.unpacked_entries(archives, (tmp_path / "not-a-folder").as_uri()).collect()
 
 
 def test_a_repeated_move_is_harmless_but_a_lost_file_is_not(tmp_path):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from random import Random
 
 from docklane.network.queries import rebalancing_plan
-from docklane.network.rebalancing import plan_moves
+from docklane.network.rebalancing import VAN_CAPACITY, plan_moves
 from tests import brute_force
 from tests.comparison import values
 from tests.made_up import frame, message, response, trip, write_tables
@@ -33,7 +33,7 @@ def test_vans_undo_the_days_flow_as_far_as_bikes_and_docks_allow(spark, tmp_path
     )
     metres = round(brute_force.distance_m((40.70, -74.00), (40.71, -74.01)))
     assert values(rebalancing_plan(spark, data_dir)) == [
-        (date(2026, 5, day), "nyc", "B", "A", bikes, metres)
+        (date(2026, 5, day), "nyc", "B", "A", bikes, metres, 1)
         for day, bikes in [(18, 7), (19, 4), (20, 2)]
     ]
 
@@ -54,7 +54,7 @@ def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark):
 
     given, received, moved = Counter(), Counter(), Counter()
     for move in moves:
-        assert move.bikes > 0
+        assert 0 < move.bikes <= move.van_loads * VAN_CAPACITY < move.bikes + VAN_CAPACITY
         assert stations[move.from_station_id][0] == stations[move.to_station_id][0] == move.city
         given[move.from_station_id] += move.bikes
         received[move.to_station_id] += move.bikes

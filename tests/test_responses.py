@@ -105,7 +105,8 @@ def test_weather_has_one_row_per_listed_time_whatever_the_other_lists_hold(spark
         "precipitation": ["0.1", 0.2],
         "wind_speed_10m": [],
     }
-    responses = [weather_response(lists) for lists in (hourly, {"snowfall": [1]}, "{", None)]
+    unusable = [{"snowfall": [1]}, '{"hourly": {"time": ["t"], "snowfall": [oops]}}', "{", None]
+    responses = [weather_response(lists) for lists in (hourly, *unusable)]
     for _run in range(2):
         loaded = loads.load_weather(warehouse, frame(spark, "weather_payloads", responses))
         assert loaded == {"nyc": 2}
