@@ -100,7 +100,7 @@ def top_stations(trips: DataFrame, stations: DataFrame, places: int = 10) -> Dat
 
 def weekly_profile(hourly: DataFrame, dates: DataFrame) -> DataFrame:
     """Each station's typical week; a service date without activity counts as zero."""
-    service_days = dates.groupBy(F.dayofweek("activity_date").alias("day_of_week")).agg(
+    seven_weekdays = dates.groupBy(F.dayofweek("activity_date").alias("day_of_week")).agg(
         F.count("*").alias("service_days")
     )
     slot = ["city", "station_id", "day_of_week", "hour_of_day"]
@@ -112,7 +112,7 @@ def weekly_profile(hourly: DataFrame, dates: DataFrame) -> DataFrame:
             F.sum("arrivals").alias("arrivals"),
             F.max("departures").alias("max_departures"),
         )
-        .join(service_days, "day_of_week")
+        .join(F.broadcast(seven_weekdays), "day_of_week")
         .select(
             *slot,
             "service_days",

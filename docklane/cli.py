@@ -16,6 +16,7 @@ from docklane.audits.trips import rejected_records
 from docklane.functions.clock import instant
 from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.stations import feed_stations, stage_station_info
+from docklane.models.trips import DEFAULT_RULES, TripRules
 from docklane.models.views import StoredViews, expose_to_sql
 from docklane.plans import build, history, loads, merges, refresh, repair
 from docklane.session import cluster_session, local_session
@@ -27,6 +28,7 @@ from docklane.storage.scratch import run_scratch
 from docklane.storage.table import Table
 from docklane.storage.warehouse import Warehouse
 from docklane.streaming.availability import CityAvailability
+from docklane.streaming.job import StreamJob
 from docklane.streaming.monitors import EmptyAlerts, StationSilences, StatusChanges
 from docklane.streaming.readings import FeedMessages, StationLatest, StatusParse
 from docklane.streaming.trips import TripsHourly
@@ -57,6 +59,16 @@ _OPTIONS = {
     "--archives": {"required": True, "help": "folder of the monthly zip archives"},
     "--first-month": {"type": int, "default": archives.FIRST_MONTH, "metavar": "YYYYMM"},
     "--last-month": {"type": int, "default": archives.LAST_MONTH, "metavar": "YYYYMM"},
+    "--first-day": {
+        "type": date.fromisoformat,
+        "default": DEFAULT_RULES.first_day,
+        "help": "first start date of trips in scope (default: %(default)s)",
+    },
+    "--last-day": {
+        "type": date.fromisoformat,
+        "default": DEFAULT_RULES.last_day,
+        "help": "last start date of trips in scope (default: %(default)s)",
+    },
     "--input": {"help": "folder or glob of CSV files, if not the landing folder"},
     "--only-day": {"type": date.fromisoformat, "help": "use only the trips of this start date"},
     "--as-of": {"type": date.fromisoformat, "help": "date of the run, if not today (UTC)"},
@@ -79,6 +91,7 @@ class _Command(NamedTuple):
 
 _COMMANDS: dict[str, _Command] = {}
 _TABLE_OR_FILES = ("--data", "--responses")
+_SCOPE = ("--first-day", "--last-day")
 
 
 def _command(name: str, *options: str, one_of: Sequence[str] = ()) -> Callable[[Action], Action]:
@@ -100,6 +113,10 @@ def _arrived(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return rows.where(F.col(ARRIVAL_COLUMNS[table]) >= instant(since)) if since else rows
 
 
+def _rules(args: Namespace) -> TripRules:
+    return TripRules(first_day=args.first_day, last_day=args.last_day)
+
+
 def _require(*tables: Table) -> None:
     for table in tables:
         if not table.is_built():
@@ -141,18 +158,18 @@ def _land_archives(spark: SparkSession, args: Namespace) -> None:
     archives.land_archives(zips, landing_dir, args.first_month, args.last_month)
 
 
-@_command("load-trip-files", "--warehouse", "--input")
+@_command("load-trip-files", "--warehouse", "--input", *_SCOPE)
 def _load_trip_files(spark: SparkSession, args: Namespace) -> None:
     """Replace the trip table from landed CSV files."""
-    loads.load_trip_files(Warehouse(spark, args.warehouse), args.input)
+    loads.load_trip_files(Warehouse(spark, args.warehouse), args.input, _rules(args))
 
 
-@_command("load-trips", "--warehouse", "--data")
+@_command("load-trips", "--warehouse", "--data", *_SCOPE)
 def _load_trips(spark: SparkSession, args: Namespace) -> None:
     """Replace the trip table from raw records, and the quarantine with those that are dropped."""
     warehouse, records = Warehouse(spark, args.warehouse), _arrived(spark, args, "raw_trips")
-    loads.load_trips(warehouse, records)
-    warehouse.quarantine.replace(rejected_records(records))
+    loads.load_trips(warehouse, records, _rules(args))
+    warehouse.quarantine.replace(rejected_records(records, _rules(args)))
 
 
 @_command("load-stations", "--warehouse", one_of=_TABLE_OR_FILES)
@@ -204,21 +221,23 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh_marts(warehouse, views.trips, views.stage_weather, as_of, args.lookback_days)
 
 
-@_command("repair", "--warehouse", "--data", "--since")
+@_command("repair", "--warehouse", "--data", "--since", *_SCOPE)
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the days of the hourly tables that late trips change; load the trips first."""
     warehouse = Warehouse(spark, args.warehouse)
     _require(warehouse.trips, warehouse.demand_weather)
     views = StoredViews(warehouse, args.data)
-    days = repair.suspect_days(views.raw("raw_trips"), _arrived(spark, args, "raw_trips"))
+    late_records = _arrived(spark, args, "raw_trips")
+    days = repair.suspect_days(views.raw("raw_trips"), late_records, _rules(args))
     report = repair.repair_marts(warehouse, views.trips, views.stage_weather, days)
     report.orderBy("activity_date").show(len(days))
 
 
-@_command("merge-trips", "--warehouse", "--data", "--since")
+@_command("merge-trips", "--warehouse", "--data", "--since", *_SCOPE)
 def _merge_trips(spark: SparkSession, args: Namespace) -> None:
     """Upsert trip records by ride id, so that corrections replace earlier versions."""
-    merges.merge_trips(Warehouse(spark, args.warehouse), _arrived(spark, args, "raw_trips"))
+    records = _arrived(spark, args, "raw_trips")
+    merges.merge_trips(Warehouse(spark, args.warehouse), records, _rules(args))
 
 
 @_command("merge-weather", "--warehouse", "--since", one_of=_TABLE_OR_FILES)
@@ -235,16 +254,21 @@ def _extend_history(spark: SparkSession, args: Namespace) -> None:
     history.extend_status_history(Warehouse(spark, args.warehouse), messages)
 
 
-@_command("stream", "stream", "--warehouse", "--inbox", "--every", "--batch-bytes")
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a stream job from its checkpoint, until it is caught up or at an interval."""
-    folder = f"{args.warehouse}/streams/{args.stream}"
-    if _STREAMS[args.stream] is CityAvailability:
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    kind, folder = _STREAMS[args.stream], f"{args.warehouse}/streams/{args.stream}"
+    if kind is TripsHourly:
+        return TripsHourly(spark, folder, _rules(args))
+    if kind is CityAvailability:
         listed = Warehouse(spark, args.warehouse).station_info
         _require(listed)
-        job = CityAvailability(spark, folder, feed_stations(stage_station_info(listed.read())))
-    else:
-        job = _STREAMS[args.stream](spark, folder)
+        return CityAvailability(spark, folder, feed_stations(stage_station_info(listed.read())))
+    return kind(spark, folder)
+
+
+@_command("stream", "stream", "--warehouse", "--inbox", "--every", "--batch-bytes", *_SCOPE)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a stream job from its checkpoint, until it is caught up or at an interval."""
+    job = _stream_job(spark, args)
     job.start(job.read_inbox(args.inbox, args.batch_bytes), args.every).awaitTermination()
 
 

@@ -125,9 +125,11 @@ def usage_clusters(trips: DataFrame, clusters: int = 4, fewest_departures: int =
         stations=F.count("*"),
     )
     labelled = _with_best_clusters(profiles, found["stations"], clusters)
-    means = labelled.groupBy("cluster").agg(_per_hour("avg(profile[{hour}])").alias("mean"))
+    one_per_cluster = labelled.groupBy("cluster").agg(
+        _per_hour("avg(profile[{hour}])").alias("mean")
+    )
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return labelled.join(means, "cluster").select(
+    return labelled.join(F.broadcast(one_per_cluster), "cluster").select(
         "station_id", "departures", "cluster", distance.alias("distance")
     )

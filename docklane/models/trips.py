@@ -163,5 +163,8 @@ def trip_ends(trips: DataFrame, *carry: str) -> DataFrame:
 
 
 def service_dates(trips: DataFrame) -> DataFrame:
-    """Every ``activity_date`` on which some trip starts."""
-    return trips.select(F.col("start_date").alias("activity_date")).distinct()
+    """Every ``activity_date`` on which some trip starts.
+
+    There is at most one row for each day in scope, so joins may always broadcast them.
+    """
+    return F.broadcast(trips.select(F.col("start_date").alias("activity_date")).distinct())

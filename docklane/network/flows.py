@@ -9,15 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklane.operators.communities import find_communities
-from docklane.operators.graph import (
-    nodes_of,
-    page_rank,
-    shortest_paths,
-    with_component,
-    with_group_summary,
-)
+from docklane.operators.graph import nodes_of, page_rank, shortest_paths, with_component
 from docklane.operators.percentiles import percentiles
-from docklane.operators.rows import first_per_key, literal_rows, stack_rows
+from docklane.operators.rows import first_per_key, literal_rows, stack_rows, with_group_summary
 from docklane.storage.scratch import materialize
 
 FEWEST_TRIPS_PER_LEG = 3
@@ -54,7 +48,8 @@ def _regions(routes: DataFrame) -> DataFrame:
 
 def _with_key_and_size(nodes: DataFrame, group: str, prefix: str) -> DataFrame:
     key, size = F.min("node").alias(f"{prefix}_key"), F.count("*").alias(f"{prefix}_size")
-    return with_group_summary(nodes, group, key, size).withColumnRenamed("node", "station_id")
+    summarised = with_group_summary(nodes, [group], key, size)
+    return summarised.drop(group).withColumnRenamed("node", "station_id")
 
 
 def dominant_regions(trips: DataFrame) -> DataFrame:

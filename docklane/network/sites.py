@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklane.functions.geo import is_placeholder
-from docklane.operators.graph import with_group_summary
+from docklane.operators.rows import with_group_summary
 from docklane.operators.spatial import with_cluster
 from docklane.storage.scratch import materialize
 
@@ -32,8 +32,8 @@ def station_sites(
     )
     return with_group_summary(
         clustered,
-        "cluster",
+        ["cluster"],
         F.min("station_id").alias("site_key"),
         F.count("*").alias("site_size"),
         F.sum(F.coalesce("count", F.lit(0))).alias("site_departures"),
-    ).drop("lat", "lon", "count")
+    ).drop("cluster", "lat", "lon", "count")

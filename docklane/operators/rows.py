@@ -1,4 +1,4 @@
-"""Small row-level building blocks: one row per key, stacked rows and literal rows."""
+"""Small row-level building blocks: one row per key, group summaries, stacked and literal rows."""
 
 from __future__ import annotations
 
@@ -45,6 +45,20 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     return rows.groupBy(*keys).agg(greatest).select(*keys, "_row.*")
 
 
+def group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per key, made to be joined on that key to rows among which one key may be hot.
+
+    Spark would finish the aggregate in the stage of the join, where it can neither tell its size
+    nor split a hot key. Rebalancing gives it a stage of its own, which allows both.
+    """
+    return rows.groupBy(*keys).agg(*aggregates).hint("rebalance")
+
+
+def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group; unlike a window, no task gets a whole group."""
+    return rows.join(group_summary(rows, keys, *aggregates), list(keys))
+
+
 def stack_rows(
     rows: DataFrame, shared: Sequence[str], *variants: Mapping[str, Column]
 ) -> DataFrame:

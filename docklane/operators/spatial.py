@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docklane.functions.geo import distance_m, earth_axes
 from docklane.operators.graph import with_component
-from docklane.operators.rows import first_per_key, union_all
+from docklane.operators.rows import first_per_key, group_summary, union_all, with_group_summary
 from docklane.storage.scratch import materialize, materialize_measured
 
 CELL_CAPACITY = 32
@@ -77,7 +77,7 @@ def _candidates(
         targets = _in_cells(targets.select(*_AXES, "target"), side)
         is_crowded = (F.count("*") > CELL_CAPACITY) & F.lit(side > _SLACK_M)
         targets, census = materialize_measured(
-            targets.join(targets.groupBy(*_CELL).agg(is_crowded.alias("crowded")), _CELL),
+            with_group_summary(targets, _CELL, is_crowded.alias("crowded")),
             "grid",
             crowded=F.count_if("crowded"),
         )
@@ -86,7 +86,7 @@ def _candidates(
             return union_all(found).withColumn("distance_m", distance)
 
         targets = targets.where("crowded")
-        one_each = targets.groupBy(*_CELL).agg(F.min("target").alias("target"))
+        one_each = group_summary(targets, _CELL, F.min("target").alias("target"))
         best_seen = F.min(distance).over(Window.partitionBy(*search_keys))
         tried = searches.join(one_each, _CELL).withColumn("bound", F.least("bound", best_seen))
         found.append(materialize(tried, "searches"))

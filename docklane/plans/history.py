@@ -18,7 +18,7 @@ from docklane.models.status import (
     status_changes,
     tracked_readings,
 )
-from docklane.operators.rows import greatest_per_key
+from docklane.operators.rows import greatest_per_key, group_summary
 from docklane.storage.scratch import Scratch
 from docklane.storage.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def _dated(readings: DataFrame) -> DataFrame:
 
 def _replay_starts(batch: DataFrame, readings: DataFrame) -> DataFrame:
     """Per station of the batch: ``since``, its earliest time there, and the reading ``before``."""
-    since = batch.groupBy("station_id").agg(F.min("publish_time").alias("since"))
+    since = group_summary(batch, ["station_id"], F.min("publish_time").alias("since"))
     earlier = F.when(F.col("publish_time") < F.col("since"), F.struct(*READING_ORDER))
     return (
         readings.join(since, "station_id")

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _PREFERRED = {
-    # Joins carry no broadcast hints. Spark broadcasts a side whose size is under the session's
-    # threshold; any other join is shuffled, and this has its hot keys split.
+    # Nothing that grows with the data has a broadcast hint. Spark broadcasts such a side only if
+    # its size is under the threshold; otherwise the join is shuffled, and this splits its hot keys.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small shuffle can still mean much work, such as one file for each of hundreds of days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -57,7 +57,7 @@ STATION_HOURLY = _by_activity_date(f"city string, {_STATION}, {_HOUR}, {_ACTIVIT
 DEMAND_WEATHER = _by_activity_date(
     f"city string, {_STATION}, {_HOUR}, {_CALENDAR}, {_ACTIVITY}, {_WEATHER}"
 )
-QUARANTINE = Layout(f"{SCHEMAS['raw_trips']}, reason string", ("reason",))
+QUARANTINE = Layout(f"{SCHEMAS['raw_trips']}, reason string", cluster_by=("reason",))
 CHECK_RESULTS = Layout("""
     relation string, column_name string, check_name string, failures bigint, passed boolean,
     row_count bigint""")

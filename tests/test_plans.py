@@ -12,6 +12,7 @@ from docklane.models import activity
 from docklane.models.status import status_changes
 from docklane.models.trips import stage_trips
 from docklane.models.views import StoredViews, Views
+from docklane.operators.rows import with_group_summary
 from docklane.plans.loads import load_trips
 from docklane.plans.refresh import activity_from
 from docklane.session import setting
@@ -87,3 +88,15 @@ def test_the_history_of_one_busy_station_is_spread_over_all_tasks(spark, small_d
         per_task = dict(changes.select(F.spark_partition_id()).groupBy(1).count().collect())
     assert sum(per_task.values()) == 30_000
     assert max(per_task.values()) < 15_000
+
+
+def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).alias("key")
+    rows = spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
+    ):
+        assert "skew=true" in plan_of(with_group_summary(rows, ["key"], F.count("*")))
