@@ -4,8 +4,10 @@ from collections import Counter
 from datetime import date, datetime
 from random import Random
 
+import pytest
+
 from docklane.network.queries import rebalancing_plan
-from docklane.network.rebalancing import VAN_CAPACITY, plan_moves
+from docklane.network.rebalancing import LOT_BIKES, VAN_CAPACITY, plan_moves
 from tests import brute_force
 from tests.comparison import values
 from tests.made_up import frame, message, response, trip, write_tables
@@ -38,7 +40,8 @@ def test_vans_undo_the_days_flow_as_far_as_bikes_and_docks_allow(spark, tmp_path
     ]
 
 
-def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark):
+@pytest.mark.parametrize(("lot_bikes", "longest"), [(LOT_BIKES, 0.3), (97, 0.7)])
+def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark, lot_bikes, longest):
     pick = Random(1)
     stations = {}
     for number in range(400):
@@ -50,7 +53,7 @@ def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark):
         (date(2026, 5, 20), city, name, *position, spare, need)
         for name, (city, position, spare, need) in stations.items()
     ]
-    moves = plan_moves(frame(spark, NEEDS, needs)).collect()
+    moves = plan_moves(frame(spark, NEEDS, needs), lot_bikes=lot_bikes).collect()
 
     given, received, moved = Counter(), Counter(), Counter()
     for move in moves:
@@ -68,4 +71,4 @@ def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark):
 
     positions = [position for _, position, *_ in stations.values()]
     at_random = sum(map(brute_force.distance_m, positions, positions[::-1])) / len(positions)
-    assert sum(move.bikes * move.distance_m for move in moves) / moved.total() < 0.7 * at_random
+    assert sum(move.bikes * move.distance_m for move in moves) / moved.total() < longest * at_random
