@@ -1,15 +1,51 @@
 """Every query that SQL can state gives exactly the rows of its SQL specification."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docklane.catalog import named_queries, sql_files
-from tests.comparison import assert_same_rows, specified
+from tests.comparison import assert_same_rows, fetched, specified
+from tests.made_up import write_tables
+
+QUERIES = named_queries()
+SPECIFIED = [name for name in QUERIES if name in sql_files()]
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The rows of the class's selected queries. They run side by side, as each uses few cores."""
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            name: pool.submit(lambda query: fetched(query(spark, data_dir)), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTiesAndBorders:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, mixed_dir) -> str:
+        return mixed_dir
+
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_query_matches_its_specification(self, results, data_dir, name):
+        expected = specified(name, data_dir)
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
 
-SPECIFIED = [name for name in named_queries() if name in sql_files()]
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory) -> str:
+        return write_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_specification(spark, mixed_dir, name):
-    expected = specified(name, mixed_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(named_queries()[name](spark, mixed_dir), expected)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_invents_no_rows(self, results, data_dir, name):
+        if name in SPECIFIED:
+            assert_same_rows(results[name].result(), specified(name, data_dir))
+        else:
+            assert results[name].result().num_rows == 0
