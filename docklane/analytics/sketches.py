@@ -62,6 +62,8 @@ def heavy_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(5 * _MISCOUNT_FACTOR / share)
     most_possible = math.ceil(2 / share)
+
+    # The sketch takes one string. Ids may hold any character, so a length tells where to cut it.
     start, end = map(F.col, ROUTE)
     route = F.concat(F.length(start), F.lit(":"), start, end)
     sketch = F.call_function("approx_top_k_accumulate", route, F.lit(counters))

@@ -83,6 +83,31 @@ def _city_hours(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def _rates(station_slots: DataFrame, city_slots: DataFrame) -> DataFrame:
+    """Each station's departures per hour of mild, dry weather, in every slot.
+
+    The shape is its departures per exposure, drawn towards its city's where it has few. The level
+    scales that shape until it explains the station's recent departures. A slot that the history
+    never covered gets the mean of the others.
+    """
+    station = Window.partitionBy(*_STATION)
+    prior = _PRIOR_DEPARTURES * F.try_divide("city_departures", "city_total")
+    shape = (F.col("departures") + prior) / F.col("exposure")
+    level = F.try_divide(
+        F.sum("recent").over(station), F.sum(shape * F.col("recent_exposure")).over(station)
+    )
+    rate = level * F.coalesce(shape, F.avg(shape).over(station))
+    return (
+        station_slots.select(*_STATION)
+        .distinct()
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
+        .join(station_slots, [*_STATION, "slot"], "left")
+        .fillna(0, ["departures", "recent"])
+        .join(city_slots, ["city", "slot"], "left")
+        .select(*_STATION, "slot", rate.alias("rate"))
+    )
+
+
 def fit_demand(hourly: DataFrame, weather: DataFrame) -> DemandModel:
     """Fit the model on hourly activity, in which an absent hour means no departures."""
     city_hours, found = materialize_measured(
@@ -91,6 +116,7 @@ def fit_demand(hourly: DataFrame, weather: DataFrame) -> DemandModel:
     features, departures = _weather_features(), F.col("departures")
     effect = fit_linear(city_hours, features, departures, "poisson", exposure=F.col("usual"))
 
+    # A slot's exposure is its number of hours, each counted by how inviting its weather was.
     factor = F.exp(effect.score(features))
     age = F.datediff(F.lit(found["last_day"]).cast("date"), "activity_date")
     recency = F.pow(0.5, age / _HALF_LIFE_DAYS)
@@ -106,24 +132,7 @@ def fit_demand(hourly: DataFrame, weather: DataFrame) -> DemandModel:
     station_slots = hourly.groupBy(*_STATION, _slot().alias("slot")).agg(
         F.sum(departures).alias("departures"), F.sum(departures * recency).alias("recent")
     )
-
-    station = Window.partitionBy(*_STATION)
-    prior = _PRIOR_DEPARTURES * F.try_divide("city_departures", "city_total")
-    shape = (departures + prior) / F.col("exposure")
-    level = F.try_divide(
-        F.sum("recent").over(station), F.sum(shape * F.col("recent_exposure")).over(station)
-    )
-    rate = level * F.coalesce(shape, F.avg(shape).over(station))
-    rates = (
-        station_slots.select(*_STATION)
-        .distinct()
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
-        .join(station_slots, [*_STATION, "slot"], "left")
-        .fillna(0, ["departures", "recent"])
-        .join(city_slots, ["city", "slot"], "left")
-        .select(*_STATION, "slot", rate.alias("rate"))
-    )
-    return DemandModel(rates, effect)
+    return DemandModel(_rates(station_slots, city_slots), effect)
 
 
 def _stored_departures(hourly: DataFrame) -> DataFrame:

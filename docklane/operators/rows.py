@@ -24,10 +24,10 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """All rows, with ``is_first`` true for exactly one per key: the first in ``order``.
 
     As no row is dropped, a hot key cannot be thinned before the shuffle. It is salted instead:
-    rows compete with those of their own input partition, and only the winners meet.
+    rows compete with those of their own input partition. The winners lose their salt and so meet
+    each other in a second contest, while the losers stay spread out.
     """
-    heat = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    wins = F.row_number().over(heat) == 1
+    wins = F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(*order)) == 1
     return (
         rows.withColumn("_salt", F.spark_partition_id())
         .withColumn("_salt", F.when(~wins, F.col("_salt")))

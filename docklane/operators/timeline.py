@@ -32,23 +32,19 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    state: Sequence[str],
-    slice_length: timedelta = HOUR,
+def _pieces_of_runs(
+    sliced: DataFrame, keys: Sequence[str], time: str, state: Sequence[str]
 ) -> DataFrame:
-    """One row per longest run of consecutive rows with equal ``state``; null equals null.
+    """The runs as each slice sees them, each as its first row.
 
-    Rows are ordered by ``time``, then by ``state``. Besides the keys and the state, a run has
-    ``run_start``, its number of ``run_rows``, and ``run_end``: the start of the next run, or null.
+    A piece has its number of ``_rows``, whether it ``_opens_slice``, and its ``_end``: the start of
+    the next piece, or null if it closes the slice.
     """
     value = F.struct(*state)
     inside = Window.partitionBy(*keys, "_slice").orderBy(time, *state)
-    pieces = (
-        rows.select(*keys, time, *state, period_number(time, slice_length).alias("_slice"))
-        .withColumns(
+    next_place = F.coalesce(F.lead("_place").over(inside), F.col("_size") + 1)
+    return (
+        sliced.withColumns(
             {
                 "_place": F.row_number().over(inside),
                 "_size": F.count("*").over(whole(inside)),
@@ -58,22 +54,39 @@ def runs(
         .where(~F.col("_repeats"))
         .withColumns(
             {
+                "_rows": next_place - F.col("_place"),
+                "_opens_slice": F.col("_place") == 1,
                 "_end": F.lead(time).over(inside),
-                "_rows": F.coalesce(F.lead("_place").over(inside), F.col("_size") + 1)
-                - F.col("_place"),
             }
         )
     )
 
+
+def runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: Sequence[str],
+    slice_length: timedelta = HOUR,
+) -> DataFrame:
+    """One row per longest run of consecutive rows with equal ``state``; null equals null.
+
+    Rows are ordered by ``time``, then by ``state``. Besides the keys and the state, a run has
+    ``run_start``, its number of ``run_rows``, and ``run_end``: the start of the next run, or null.
+    """
+    sliced = rows.select(*keys, time, *state, period_number(time, slice_length).alias("_slice"))
+    pieces = _pieces_of_runs(sliced, keys, time, state)
+
     # Only a slice's first and last piece can be part of a longer run. They meet in one window
     # per key, while the pieces in between stay with their slice.
-    is_first = F.col("_place") == 1
+    value, opens_slice = F.struct(*state), F.col("_opens_slice")
+    is_inner = ~opens_slice & F.isnotnull("_end")
     across = Window.partitionBy(*keys, "_inner_slice").orderBy(time, *state)
-    heads = (
-        pieces.withColumn("_inner_slice", F.when(~is_first & F.isnotnull("_end"), F.col("_slice")))
+    first_pieces = (
+        pieces.withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
         .withColumns(
             {
-                "_continues": is_first & F.lag(value).over(across).eqNullSafe(value),
+                "_continues": opens_slice & F.lag(value).over(across).eqNullSafe(value),
                 "_previous_end": F.coalesce(F.lag("_end").over(across), time),
                 "_rows_before": F.sum("_rows").over(so_far(across)) - F.col("_rows"),
                 "_rows_in_all": F.sum("_rows").over(whole(across)),
@@ -81,8 +94,10 @@ def runs(
         )
         .where(~F.col("_continues"))
     )
+
+    # A run that leaves its slice learns its end and its size from the next run in the window.
     rows_until_next = F.coalesce(F.lead("_rows_before").over(across), "_rows_in_all")
-    return heads.select(
+    return first_pieces.select(
         *keys,
         *state,
         F.col(time).alias("run_start"),

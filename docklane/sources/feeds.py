@@ -24,6 +24,8 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     envelope = "last_updated string, data struct<stations array<string>>"
     parsed = with_computed_once(responses, {"parsed": json_text.parse_object(payload, envelope)})
 
+    # Read as text, the string "{}" looks like an object. Only a payload in which some string starts
+    # with a brace, plain or escaped, is parsed again to tell them apart.
     items = F.col("parsed.data.stations")
     typed_items = F.from_json(payload, "data struct<stations array<variant>>")["data"]["stations"]
     without_strings = F.zip_with(

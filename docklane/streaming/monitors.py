@@ -48,6 +48,7 @@ class EmptyAlerts(SettlingStream):
     output_fields = "station_id string, empty_since timestamp, alert_at timestamp, is_renting int"
 
     def conclude(self, settled: DataFrame, since: Column) -> DataFrame:
+        """Each stockout's deadline is set among the readings; the reading after it alerts."""
         readings = _with_bike_count(settled)
         deadlines = zero_runs(readings, empty="num_bikes_available").select(
             "station_id",

@@ -1,4 +1,4 @@
-"""One small Spark session for all tests, and the folders of tables that they read."""
+"""One small Spark session that retries a failed task, and the tables that the tests read."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
     }

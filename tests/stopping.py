@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from docklane.storage import paths
 
@@ -47,3 +49,15 @@ def run_with_stops(job: Callable[[], object]) -> int:
             return stops
         except (Stopped, StreamingQueryException) as stop:
             assert _REASON in str(stop)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails when it has handed all of them on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            time.sleep(1)
+            raise RuntimeError("first attempt, lost for the test")
+
+    return rows.mapInArrow(hand_on, rows.schema)

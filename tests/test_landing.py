@@ -9,6 +9,7 @@ import pytest
 
 from docklane.plans import build
 from docklane.plans.queries import archives_to_demand
+from docklane.session import setting
 from docklane.sources import queries, unzip
 from docklane.sources.archives import land_archives, read_archive_folder
 from docklane.sources.landing import Folder
@@ -18,7 +19,7 @@ from docklane.storage.warehouse import WEATHER_HOURS
 from tests import brute_force
 from tests.comparison import assert_same_rows, raw_rows, specified, values
 from tests.made_up import archive, csv_text, frame, trip, trip_file, write_tables
-from tests.stopping import run_with_stops
+from tests.stopping import failing_once, run_with_stops
 
 
 def one_ride(ride_id: str) -> str:
@@ -141,6 +142,15 @@ def test_only_the_months_asked_for_land_and_unreadable_archives_are_listed(spark
     assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "in.unreadable"]
 
 
+def test_a_task_that_is_tried_again_lands_the_same_files(spark, tmp_path):
+    archives = failing_once(frame(spark, "trip_archives", ARCHIVES))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        landing = land_archives(archives, str(tmp_path / "in"))
+    members, files = brute_force.landing(ARCHIVES)
+    assert values(landing.members) == sorted(members)
+    assert files_below(tmp_path / "in") == files
+
+
 def test_a_failure_to_write_is_not_blamed_on_the_archive(spark, tmp_path):
     (tmp_path / "not-a-folder").touch()
     archives = frame(spark, "trip_archives", ARCHIVES[:1])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from docklane.audits.trips import rejected_records
 from docklane.models import activity, stations, status, weather
 from docklane.models.trips import TripRules, clean_trips, stage_trips
+from docklane.models.views import Views
 from docklane.operators.checks import AcceptedValues, NotNull, Unique, run_checks
 from tests.awkward import awkward_tables
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, fetched, values
 from tests.made_up import NOON, cleaned, frame, message, minute, trip, weather_hour
 
 
@@ -119,6 +120,18 @@ def test_marts_neither_lose_nor_multiply_demand(spark):
     ]
 
 
+def test_each_model_holds_its_grain_and_every_trip_is_counted_once(spark, mixed_dir):
+    views = Views(spark, mixed_dir, keep_trips=True)
+    models = views.trips, views.weather, views.mart_demand_weather
+    trips, hours, mart = (fetched(rows).to_pandas() for rows in models)
+    assert trips.ride_id.is_unique
+    assert not hours.duplicated(["city", "activity_hour"]).any()
+    assert not mart.duplicated(list(activity.GRAIN)).any()
+    assert mart.departures.sum() == mart.arrivals.sum() == len(trips)
+    riders_unknown = mart.departures - mart.member_departures - mart.casual_departures
+    assert riders_unknown.min() == 0 and riders_unknown.sum() == trips.member_casual.isna().sum()
+
+
 def test_local_weather_has_one_row_per_hour_around_both_clock_changes(spark):
     utc = ["2025-11-02T05:00", "2025-11-02T06:00", "2026-03-08T06:00", "2026-03-08T07:00"]
     stored = frame(spark, "raw_weather", [weather_hour(t, float(n)) for n, t in enumerate(utc)])
