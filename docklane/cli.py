@@ -70,7 +70,10 @@ _OPTIONS = {
         "help": "last start date of trips in scope (default: %(default)s)",
     },
     "--input": {"help": "folder or glob of CSV files, if not the landing folder"},
-    "--only-day": {"type": date.fromisoformat, "help": "use only the trips of this start date"},
+    "--only-day": {
+        "type": date.fromisoformat,
+        "help": "use only the trips of this start date, and store the models in samples/<date>",
+    },
     "--as-of": {"type": date.fromisoformat, "help": "date of the run, if not today (UTC)"},
     "--lookback-days": {"type": int, "default": refresh.LOOKBACK_DAYS},
     "--since": {
@@ -197,7 +200,9 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     """Build and check all models from the loaded tables."""
     warehouse = Warehouse(spark, args.warehouse)
     _require(warehouse.trips)
-    summary = build.build_warehouse(warehouse, StoredViews(warehouse, args.data), args.only_day)
+    day = args.only_day
+    target = Warehouse(spark, f"{warehouse.root}/samples/{day}") if day else warehouse
+    summary = build.build_warehouse(target, StoredViews(warehouse, args.data), day)
     summary.orderBy("layer", "relation").show(truncate=False)
 
 

@@ -21,13 +21,12 @@ _PREFERRED = {
 _FEWEST_CLUSTER_PARTITIONS = 200
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# On one machine, the time goes into starting jobs, zeroing memory pages and creating files.
+# On one machine, the time goes into building plans, compiling them and zeroing memory pages.
 _LOCAL = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
