@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from docklane.functions.clock import period_number, period_start
 from docklane.models.stations import with_feed_station
 from docklane.models.status import FRESH_FOR, arrived_late, stage_station_status
-from docklane.operators.rows import union_all
+from docklane.operators.rows import stack_rows, union_all
 from docklane.storage.scratch import materialize
 from docklane.storage.table import Layout
 from docklane.storage.upsert import upsert
 from docklane.streaming.job import StreamJob
 
-_WINDOW = "15 minutes"
+WINDOW = timedelta(minutes=15)
 
-# A second more than a message may take, so the watermark frees state but never drops a row.
-_WATERMARK_DELAY = f"{FRESH_FOR.total_seconds() + 1:.0f} seconds"
+# A window's last message may arrive this long after the window began. With a second more, the
+# watermark frees state but never drops a row.
+_WATERMARK_DELAY = f"{(WINDOW + FRESH_FOR).seconds + 1} seconds"
 
 _WINDOWS = Layout(
     "city string, window_start timestamp, readings bigint, stations bigint,"
@@ -26,6 +32,43 @@ _WINDOWS = Layout(
 )
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _distinct_readings(messages: DataFrame) -> DataFrame:
+    """Each timely reading once, and for each station in a window one row without ``bikes``.
+
+    A stream cannot count distinct values, so those extra rows stand for the stations. Nor does it
+    remove duplicates before its shuffle; doing that here keeps a hot key off a single task.
+    """
+    readings = (
+        stage_station_status(messages.where(~arrived_late()))
+        .dropna(subset=["station_id", "num_bikes_available"])
+        .withColumn("window_start", period_start(period_number("publish_time", WINDOW), WINDOW))
+    )
+    reading = {"publish_time": F.col("publish_time"), "bikes": F.col("num_bikes_available")}
+    presence = dict.fromkeys(reading, F.lit(None))
+    rows = stack_rows(readings, ["window_start", "station_id"], reading, presence)
+    return (
+        rows.mapInArrow(_without_copies, rows.schema)
+        .withWatermark("window_start", _WATERMARK_DELAY)
+        .dropDuplicates()
+    )
+
+
+def _arrival_clock(messages: DataFrame) -> DataFrame:
+    """Rows that count for nothing, but carry a watermark on the time of arrival.
+
+    Spark follows the slower of two watermarks, so a message dated in the future cannot close
+    windows early.
+    """
+    arrivals = messages.select(F.col("received_at").alias("window_start"))
+    return arrivals.withWatermark("window_start", _WATERMARK_DELAY)
+
+
 class CityAvailability(StreamJob):
     """Upserts every window that a batch touches, so the open one is visible too.
 
@@ -40,33 +83,14 @@ class CityAvailability(StreamJob):
         self._stations = materialize(stations, "feed-stations")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # A stream cannot count distinct values. Each reading therefore brings along a row without
-        # a reading, of which one per station and window survives the removal of duplicates.
-        reading = F.struct(
-            F.unix_micros("publish_time").alias("at"), F.col("num_bikes_available").alias("bikes")
-        )
-        distinct = (
-            stage_station_status(stream.where(~arrived_late()))
-            .dropna(subset=["station_id", "num_bikes_available"])
-            .withWatermark("publish_time", _WATERMARK_DELAY)
-            .withColumn("reading", F.explode(F.array(reading, F.lit(None))))
-            .select(F.window("publish_time", _WINDOW), "station_id", "reading")
-            .dropDuplicates()
-        )
-
-        # Spark follows the slower of two watermarks. This one, on the arrival clock, keeps a
-        # message dated in the future from closing windows early. Its rows count for nothing.
-        arrival_clock = stream.withWatermark("received_at", _WATERMARK_DELAY).select(
-            F.window("received_at", _WINDOW)
-        )
-
-        bikes, capacity = F.col("reading.bikes"), F.col("capacity")
+        readings = with_feed_station(_distinct_readings(stream), self._stations)
+        bikes, capacity = F.col("bikes"), F.col("capacity")
         windows = (
-            union_all([with_feed_station(distinct, self._stations), arrival_clock])
-            .groupBy("city", "window")
+            union_all([readings, _arrival_clock(stream)])
+            .groupBy("city", F.window("window_start", f"{WINDOW.seconds} seconds"))
             .agg(
-                F.count("reading").alias("readings"),
-                F.count_if(F.isnull("reading")).alias("stations"),
+                F.count(bikes).alias("readings"),
+                F.count_if(bikes.isNull()).alias("stations"),
                 F.count_if(bikes == 0).alias("empty_readings"),
                 F.avg(F.when(capacity > 0, bikes / capacity)).alias("avg_fill"),
             )

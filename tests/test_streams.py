@@ -99,6 +99,17 @@ def test_a_window_grows_across_batches_even_after_a_message_from_the_future(spar
     ]
 
 
+def test_state_of_past_windows_is_freed(spark, folder):
+    listed = frame(spark, "station_id string, city string, capacity bigint", [])
+    job = CityAvailability(spark, folder, listed)
+    feed(job, *(message("a", at) for at in range(0, 1000, 5)))
+    job.deliver(frame(spark, job.source, [message("a", 1000)]))
+    query = job.start(job.read_inbox(f"{folder}/inbox"))
+    query.awaitTermination()
+    assert all(0 < state.numRowsTotal < 20 for state in query.lastProgress.stateOperators)
+    assert sum(values(job.result(), "readings")) == 201
+
+
 def test_a_preferred_version_takes_back_the_one_that_came_before(spark, folder):
     job = TripsHourly(spark, folder)
     first = [trip("moves", "2026-05-20"), trip("leaves", "2026-05-21"), trip("stays", "2026-05-19")]
