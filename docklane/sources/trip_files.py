@@ -71,6 +71,14 @@ def _deviating_headers(spark: SparkSession, input_path: str) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``: the first ``width`` values of each line, null where it has none."""
+    names = [f"field_{position}" for position in range(width)]
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.rtrim("value", F.lit("\r")), schema, _DIALECT)
+    return lines.select("*", F.inline(F.array(parsed))).withColumn("fields", F.array(*names))
+
+
 def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     """The records of all trip files below a folder or glob: trip columns as text, ``source_path``.
 
@@ -79,24 +87,20 @@ def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     headers, found = materialize_measured(
         _deviating_headers(spark, input_path), "trip-headers", width=F.max(F.array_max("positions"))
     )
-    width = max(found["width"] or 0, len(TRIP_COLUMNS))
-    fields = [f"field_{position}" for position in range(1, width + 1)]
-    schema = ", ".join(f"{name} string" for name in fields)
 
     # Spark's CSV source would also end a line at a lone CR, and so tear a record apart.
-    lines = _from_trip_files(spark.read.format("text").option("lineSep", "\n"), input_path)
-    parsed = F.from_csv(F.rtrim("value", F.lit("\r")), schema, _DIALECT)
-    located = (
-        lines.join(headers, "source_path", "left")
+    lines = (
+        _from_trip_files(spark.read.format("text").option("lineSep", "\n"), input_path)
+        .join(headers, "source_path", "left")
         .withColumn("positions", F.coalesce("positions", F.lit(_USUAL_POSITIONS)))
-        .select("source_path", "positions", F.inline(F.array(parsed)))
     )
+    split = _with_fields(lines, width=max(found["width"] or 0, len(TRIP_COLUMNS)))
     by_name = {
-        name: F.expr(f"elt(positions[{index}], {', '.join(fields)})")
+        name: F.expr(f"element_at(fields, positions[{index}])")
         for index, name in enumerate(TRIP_COLUMNS)
     }
     differs_from_header = " or ".join(f"lower({name}) != '{name}'" for name in TRIP_COLUMNS)
-    records = with_computed_once(located, by_name).where(differs_from_header)
+    records = with_computed_once(split, by_name).where(differs_from_header)
     return records.select(*TRIP_COLUMNS, "source_path")
 
 

@@ -40,8 +40,8 @@ def hourly_lists(payload: Column) -> Column:
 
 
 def _number(entry: Column) -> Column:
-    is_castable_non_number = F.schema_of_variant(entry).isin("STRING", "BOOLEAN")
-    return F.when(~is_castable_non_number, entry.try_cast("double"))
+    """Only a number's JSON text reads as one; a direct cast also takes ``"1"`` and ``true``."""
+    return F.to_json(entry).try_cast("double")
 
 
 def weather_rows(responses: DataFrame) -> DataFrame:
