@@ -23,6 +23,7 @@ from docklane.session import cluster_session, local_session
 from docklane.sources import archives
 from docklane.sources.raw import ARRIVAL_COLUMNS, read_raw
 from docklane.sources.responses import read_feed_responses, read_weather_responses
+from docklane.sources.trip_files import has_trip_files
 from docklane.sources.weather import weather_rows
 from docklane.storage.scratch import run_scratch
 from docklane.storage.table import Table
@@ -164,7 +165,11 @@ def _land_archives(spark: SparkSession, args: Namespace) -> None:
 @_command("load-trip-files", "--warehouse", "--input", *_SCOPE)
 def _load_trip_files(spark: SparkSession, args: Namespace) -> None:
     """Replace the trip table from landed CSV files."""
-    loads.load_trip_files(Warehouse(spark, args.warehouse), args.input, _rules(args))
+    warehouse = Warehouse(spark, args.warehouse)
+    input_path = args.input or warehouse.landing_dir
+    if not has_trip_files(spark, input_path):
+        raise SystemExit(f"{input_path} holds no trips/<folder>/<name>.csv; nothing was replaced")
+    loads.load_trip_files(warehouse, input_path, _rules(args))
 
 
 @_command("load-trips", "--warehouse", "--data", *_SCOPE)

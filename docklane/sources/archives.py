@@ -71,7 +71,10 @@ class Landing:
     unreadable: DataFrame
 
     def by_archive(self, archives: DataFrame) -> DataFrame:
-        """What became of each of the run's ``archives``, with those that it passed over."""
+        """What became of each of the run's ``archives``, with those that it passed over.
+
+        The outcome is ``overwritten`` as soon as one member lost its landing path to another.
+        """
         yields = self.members.groupBy("archive_key").agg(
             F.count("*").alias("csv_members"),
             F.count_if("landed").alias("landed_members"),

@@ -43,6 +43,11 @@ def _from_trip_files(reader: DataFrameReader, input_path: str) -> DataFrame:
     return rows.where(is_trip_file(path) & hadoop_can_open).withColumn("source_path", path)
 
 
+def has_trip_files(spark: SparkSession, input_path: str) -> bool:
+    """Whether there is any trip file below a folder or glob."""
+    return not _from_trip_files(spark.read.format("binaryFile"), input_path).isEmpty()
+
+
 def _first_line(stream: pa.NativeFile) -> str:
     with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as lines:
         return next((line.rstrip("\n") for line in lines if line.strip()), "")
