@@ -2,16 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklane.llm import mixing, sharding
-from docklane.llm.corpus import read_documents, text_or_empty
+from docklane.llm.corpus import in_fold, read_documents, read_labels, text_or_empty
 from docklane.llm.dedup import DigestIndex, digests_of
+from docklane.llm.findings import RULES
+from docklane.llm.language import LanguageModel
+from docklane.llm.packing import pack_documents
+from docklane.llm.quality import QualityModel
+from docklane.llm.secret_scan import scan_secrets
+from docklane.llm.similarity import jaccard_classes
+from docklane.llm.tokens import tokenizer_file
+from docklane.llm.toxicity import ToxicityModel
 from docklane.storage.scratch import materialize
 
 SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
+VOCABULARY = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_TEXT = 1
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = read_labels(spark, data_dir).where(~in_fold(0, 5))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select(
+        "doc_id", in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good; a fifth of the labels is held out."""
+    docs = read_documents(spark, data_dir)
+    model = QualityModel.fit(docs, _training_labels(spark, data_dir, "quality"))
+    return _predictions(model.score(docs), threshold=0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic; a fifth of the labels is held out."""
+    docs = read_documents(spark, data_dir)
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(model.score(docs), threshold=0.5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language; a quarter of the documents is held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rule matches."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is linked to."""
+    return jaccard_classes(read_documents(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document, with its place in a sequence of at most 4,096 tokens."""
+    docs = read_documents(spark, data_dir)
+    return pack_documents(docs, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, END_OF_TEXT)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
