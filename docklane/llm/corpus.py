@@ -14,6 +14,7 @@ from docklane.storage.scratch import Scratch
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
+ROW_KEY = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 
 # Texts differ in length a thousandfold, so batches sent to Python are bounded in bytes.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -52,9 +53,8 @@ def row_key() -> Column:
     Decisions are carried back to the documents by this key, so they reach the right row even if
     ids are missing or used twice. Only rows that repeat both id and text share a key.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    # With the very type of a stored key, a join needs no cast, which would cost a second shuffle.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(ROW_KEY)
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
