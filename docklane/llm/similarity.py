@@ -52,27 +52,29 @@ class JoinRules:
 
 
 def _signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
-    """Each row's ``key``, the ``digest`` of its shingle set, and its ``labels`` in the forest."""
+    """Each row's ``key``, the ``digest`` and ``size`` of its shingle set, and its ``labels``."""
 
     def sign(texts: list[str]) -> pa.Array:
         sets = rules.shingle_sets(texts)
         digests = pa.array([xxhash.xxh3_128_digest(one.tobytes()) for one in sets], pa.binary())
-        parts = [digests, pa.array(sets.lengths > 0), forest.labels_of(sets, rules.trees)]
-        return pa.StructArray.from_arrays(parts, ["digest", "has_words", "labels"])
+        parts = [digests, pa.array(sets.lengths), forest.labels_of(sets, rules.trees)]
+        return pa.StructArray.from_arrays(parts, ["digest", "size", "labels"])
 
-    signature = per_text(sign, "digest binary, has_words boolean, labels array<bigint>")
+    signature = per_text(sign, "digest binary, size bigint, labels array<bigint>")
     signed = docs.select(row_key().alias("key"), signature("text").alias("signature"))
     return signed.select("key", "signature.*")
 
 
 def _neighbourhoods(texts: DataFrame, rules: JoinRules, scratch: Scratch) -> DataFrame:
     """The texts that the forest ties to others, with their ``hood`` and its ``hood_size``."""
-    texts = texts.where("has_words")
+    texts = texts.where("size > 0")
     matches = forest.matches_by_depth(texts, rules.threshold)
     depth = forest.adapted_depth(matches, rules.threshold, rules.trees, rules.recall)
     placed = with_component(texts, "node", forest.ties(texts, depth, scratch))
-    placed = placed.select("key", "node", "weight", F.col("component").alias("hood"))
-    sized = with_group_summary(placed, ["hood"], F.count("*").alias("hood_size"))
+    placed = placed.select("key", "node", "weight", "size", F.col("component").alias("hood"))
+    sized = with_group_summary(
+        placed, ["hood"], F.count("*").alias("hood_size"), F.sum("size").alias("hood_shingles")
+    )
     return scratch.keep(sized.where("hood_size > 1"))
 
 
@@ -105,7 +107,7 @@ def _classified(docs: DataFrame, rules: JoinRules) -> DataFrame:
     spark = docs.sparkSession
     with Scratch(spark, "near-copies") as scratch, setting(spark, _DROP_SHUFFLES, "true"):
         rows = scratch.keep(_signatures(docs, rules))
-        texts = rows.groupBy("digest", "has_words").agg(
+        texts = rows.groupBy("digest", "size").agg(
             F.min("key").alias("key"), F.count("*").alias("weight"), F.first("labels").alias("labels")
         )
         texts = scratch.keep(texts.withColumn("node", F.monotonically_increasing_id()))

@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklane.functions.numbers import sum_where
 from docklane.llm.texts import Lists
-from docklane.operators.rows import group_summary, with_group_summary
+from docklane.operators.rows import group_summary, union_all, with_group_summary
+from docklane.session import shuffle_width
 from docklane.storage.scratch import Scratch
 
 _BLOCK_SHINGLES = 1 << 19
@@ -90,9 +92,22 @@ def _reduced(crowds: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _blocks_needed(chosen: Column, block_rows: int) -> Column:
-    shingles = F.sum(F.when(chosen, F.size("shingles")).otherwise(0))
-    return F.ceil(F.greatest(F.count_if(chosen) / block_rows, shingles / _BLOCK_SHINGLES))
+def _with_blocks(crowds: DataFrame, block_rows: int) -> DataFrame:
+    """Add how many blocks the core and the others need, and the core's anchor and weight."""
+
+    def blocks(chosen: Column) -> Column:
+        shingles = sum_where(chosen, F.size("shingles"))
+        return F.ceil(F.greatest(F.count_if(chosen) / block_rows, shingles / _BLOCK_SHINGLES))
+
+    is_core = F.col("is_core")
+    return with_group_summary(
+        crowds,
+        ["hood"],
+        blocks(~is_core).alias("outer_blocks"),
+        blocks(is_core).alias("core_blocks"),
+        F.min(F.when(is_core, F.col("node"))).alias("anchor"),
+        sum_where(is_core, F.col("weight")).alias("core_weight"),
+    )
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -115,26 +130,26 @@ def verified_links(
 ) -> DataFrame:
     """Rows of ``node``, ``anchor`` and ``links`` for texts that have links in their neighbourhood.
 
-    ``members`` has ``node``, ``weight``, distinct ``shingles``, its neighbourhood ``hood`` and the
-    ``hood_size``. A node's ``links`` add up to the weights of its partners, and following anchors
-    connects exactly the nodes that links connect.
+    ``members`` has ``node``, ``weight``, distinct ``shingles``, and its neighbourhood ``hood`` with
+    that one's ``hood_size`` and ``hood_shingles``. A node's ``links`` add up to the weights of its
+    partners, and following anchors connects exactly the nodes that links connect.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, threshold)
 
-    is_crowded, is_core = F.col("hood_size") > block_rows, F.col("is_core")
-    crowds = scratch.keep(_reduced(members.where(is_crowded), threshold))
-    members = with_group_summary(
-        members.where(~is_crowded).withColumn("is_core", F.lit(False)).unionByName(crowds),
-        ["hood"],
-        _blocks_needed(~is_core, block_rows).alias("outer_blocks"),
-        _blocks_needed(is_core, block_rows).alias("core_blocks"),
-        F.min(F.when(is_core, F.col("node"))).alias("anchor"),
-        F.sum(F.when(is_core, F.col("weight"))).alias("core_weight"),
-    )
-    in_cores = members.where(is_core).select(
+    is_crowded = F.col("hood_size") > block_rows
+    crowds = _with_blocks(scratch.keep(_reduced(members.where(is_crowded), threshold)), block_rows)
+    in_cores = crowds.where("is_core").select(
         "node", "anchor", (F.col("core_weight") - F.col("weight")).alias("links")
     )
-    tiles = _tiled(members).groupBy("hood", "low", "high")
-    return tiles.applyInArrow(compare, "node bigint, anchor bigint, links bigint").union(in_cores)
+    others = members.where(~is_crowded).withColumns(
+        {
+            "is_core": F.lit(False),
+            "outer_blocks": F.ceil(F.col("hood_shingles") / _BLOCK_SHINGLES),
+            "core_blocks": F.lit(0),
+        }
+    )
+    tile = ["hood", "low", "high"]
+    tiles = _tiled(union_all([crowds, others])).repartition(shuffle_width(members.sparkSession), *tile)
+    return tiles.groupBy(*tile).applyInArrow(compare, in_cores.schema).union(in_cores)
