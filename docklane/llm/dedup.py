@@ -7,20 +7,16 @@ shuffled: the index is read in its buckets, however large it has grown.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklane.llm.corpus import keep_rows, row_key, text_or_empty
-from docklane.session import shuffle_width
-from docklane.storage import paths
-from docklane.storage.scratch import materialize, new_folder
+from docklane.llm.corpus import ROW_KEY, keep_rows, row_key, text_or_empty
+from docklane.storage.bucketed import BucketedTable
+from docklane.storage.scratch import Scratch, materialize, new_folder
 
 # Every run of ASCII white space that is not a single space already.
 _SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_ENTRY = f"digest binary, keeper {ROW_KEY}"
 
 
 def text_digest() -> Column:
@@ -45,48 +41,20 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
-        self._spark = spark
-        self.folder = str(paths.resolve(spark, folder or new_folder(spark, "digest-index"))[1])
-        layout_file = f"{self.folder}/_layout.json"
-        layout = paths.read_note(spark, layout_file)
-        if not layout:
-            layout = {"buckets": buckets or shuffle_width(spark)}
-            paths.write_note(spark, layout_file, layout)
-        self.buckets = layout["buckets"]
-
-    @contextmanager
-    def table(self) -> Iterator[str]:
-        """The name of an external table over the index; Spark knows buckets only from a catalog."""
-        name = f"digest_index_{uuid4().hex}"
-        file_system, location = paths.resolve(self._spark, self.folder)
-        quoted = str(file_system.makeQualified(location)).replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(
-            f"CREATE TABLE {name} "
-            "(digest binary, keeper struct<no_id: boolean, doc_id: bigint, text_hash: bigint>) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{quoted}'"
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
-
-    def _groups(self, digests: DataFrame) -> DataFrame:
-        """One row per digest, combined before the shuffle and dealt like the index's buckets."""
-        groups = digests.groupBy("digest").agg(
-            F.min("key").alias("first"), F.count("*").alias("group_size")
-        )
-        return groups.repartition(self.buckets, "digest").hint("merge")
+        folder = folder or new_folder(spark, "digest-index")
+        self.table = BucketedTable(spark, folder, _ENTRY, ["digest"], buckets)
 
-    def unseen(self, digests: DataFrame, table: str) -> DataFrame:
-        """The entries that a delivery would add to the index, opened as ``table``."""
-        new = self._groups(digests).join(self._spark.table(table), "digest", "left_anti")
-        return new.select("digest", F.col("first").alias("keeper"))
+    def unseen(self, entries: DataFrame) -> DataFrame:
+        """Those of ``entries`` whose digest the index does not hold."""
+        dealt = self.table.dealt_alike(entries).hint("merge")
+        return dealt.join(self.table.read(), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append the digests of a delivery that the index does not hold yet."""
-        with self.table() as table:
-            self.unseen(digests, table).write.insertInto(table)
+        with Scratch(digests.sparkSession, "delivery") as scratch:
+            # Stored, or Spark may join first and so send all copies of a text to one task.
+            entries = scratch.keep(digests.groupBy("digest").agg(F.min("key").alias("keeper")))
+            self.table.append(self.unseen(entries))
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Add ``keep_id``, ``group_size`` and ``kept`` to digests that have been added.
@@ -94,9 +62,8 @@ class DigestIndex:
         ``group_size`` counts the given rows only. Rows that repeat the id and the text of the row
         that stays are that row, so they are all marked ``kept``.
         """
-        with self.table() as table:
-            groups = self._groups(digests).join(self._spark.table(table), "digest")
-            groups = materialize(groups.drop("first"), "digest-groups")
+        sizes = self.table.dealt_alike(digests.groupBy("digest").agg(F.count("*").alias("group_size")))
+        groups = materialize(sizes.hint("merge").join(self.table.read(), "digest"), "digest-groups")
         return digests.join(groups, "digest").select(
             "key",
             "digest",
