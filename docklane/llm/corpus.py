@@ -62,13 +62,10 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     Texts are shuffled once, and repeats of a row are thinned before that.
     """
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    plain = [
-        F.col("row")[name]
-        for name, kind in docs.dtypes
-        if name != "text" and kind in ("string", "bigint", "int")
-    ]
-    return first_per_key(keyed, ["key"], plain).join(keys, "key")
+    others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)
+    tie = F.xxhash64(*(column.cast("string") for column in others))
+    keyed = docs.select(row_key().alias("key"), tie.alias("tie"), F.struct("*").alias("row"))
+    return first_per_key(keyed, ["key"], ["tie"]).drop("tie").join(keys, "key")
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
