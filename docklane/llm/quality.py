@@ -20,7 +20,10 @@ from docklane.llm.texts import Characters, Lists, chunks, shingles
 from docklane.llm.training import Adam, SparseRows, mini_batches, sigmoid
 
 # SQL expressions whose values are the metadata: a record's size class, and whether it is ASCII.
-RECORD_METADATA = ("floor(log2(octet_length(text) + 1))", "octet_length(text) = length(text)")
+RECORD_METADATA = (
+    "floor(log2(ifnull(octet_length(text), 0) + 1))",
+    "octet_length(text) <=> length(text)",
+)
 
 _WORD_COLUMNS = 1 << 16
 _METADATA_COLUMNS = 1 << 10
