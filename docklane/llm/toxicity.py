@@ -17,7 +17,7 @@ from docklane.llm.corpus import labelled_sample
 from docklane.llm.texts import Characters, Lists, chunks, folded, per_text, run_hashes, runs
 from docklane.llm.training import Adam, SparseRows, mini_batches
 
-_GRAM_SIZES = (3, 4, 5)
+_GRAM_SIZES = (3, 4, 5, 6)
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _DIMENSIONS = 8
@@ -62,17 +62,17 @@ def _bags(texts: list[str]) -> SparseRows:
 
 
 def _leeway(buckets: Lists, toxic: np.ndarray) -> np.ndarray:
-    """The square of how far each bucket's log-count ratio lies beyond two standard errors.
+    """How far each bucket's log-count ratio between the labels lies beyond two standard errors.
 
     Few subwords tell anything, and the many others would fit noise. As in Wang and Manning,
     "Baselines and Bigrams" (2012), this ratio scales how freely a bucket's vector may move.
     """
-    is_toxic, prior = np.repeat(toxic, buckets.lengths), (toxic.sum() + 1) / (len(toxic) + 2)
-    in_toxic = np.bincount(buckets.values[is_toxic], minlength=_BUCKETS) + 2 * prior
-    in_clean = np.bincount(buckets.values[~is_toxic], minlength=_BUCKETS) + 2 * (1 - prior)
+    is_toxic = np.repeat(toxic, buckets.lengths)
+    prior = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    in_toxic = np.bincount(buckets.values[is_toxic], minlength=_BUCKETS) + prior
+    in_clean = np.bincount(buckets.values[~is_toxic], minlength=_BUCKETS) + 1 - prior
     ratio = np.abs(np.log(in_toxic / in_clean * (1 - prior) / prior))
-    beyond_chance = np.maximum(ratio - 2 * np.sqrt(1 / in_toxic + 1 / in_clean), 0)
-    return (beyond_chance**2).astype(np.float32)
+    return np.maximum(ratio - 2 * np.sqrt(1 / in_toxic + 1 / in_clean), 0).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -125,10 +125,13 @@ class ToxicityModel:
         model.embeddings[:, free] = scaled.embeddings * leeway[free]
         return model
 
+    def logits(self, bags: SparseRows) -> np.ndarray:
+        """The inputs of the softmax, with a row per label and a column per bag."""
+        return np.array([bags.dot(votes) for votes in self._votes()]) + self.bias
+
     def gradients(self, bags: SparseRows, toxic: np.ndarray, decay: float) -> list[np.ndarray]:
         """The gradients of the mean cross-entropy, with weight decay on the embeddings."""
-        logits = np.array([bags.dot(votes) for votes in self._votes()]) + self.bias
-        errors = (_softmax(logits) - np.array([~toxic, toxic])) / len(toxic)
+        errors = (_softmax(self.logits(bags)) - np.array([~toxic, toxic])) / len(toxic)
         width = self.embeddings.shape[1]
         of_votes = _GAIN * np.array([bags.transposed_dot(one, width) for one in errors])
         return [
