@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 
+# The rows of ``exact_copies``, stated for DuckDB.
+EXACT_COPIES_SQL = (resources.files(__package__) / "sql" / "exact_copies.sql").read_text("utf-8")
+
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     labels = read_labels(spark, data_dir).where(~in_fold(0, 5))
