@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docklane.operators.rows import first_per_key
@@ -47,6 +45,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def uniform_draw(*seeds: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but depends on ``seeds`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / (1 << 53)
+
+
 def row_key() -> Column:
     """A never-null key of a row's id and text that sorts by ``doc_id``, null ids last.
 
@@ -73,31 +76,46 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows_with_keys(docs, keys.select("key")).select("row.*")
 
 
+def _drawn(known: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the least ``draw`` in each ``stratum``.
+
+    Draws are uniform, so counting a stratum tells which few of its rows need to be ranked.
+    """
+    sizes = F.broadcast(known.groupBy("stratum").count())
+    likely = known.join(sizes, "stratum").where(F.col("draw") * F.col("count") < 2 * max_rows + 50)
+    ranked = likely.withColumn("turn", F.row_number().over(_in_draw_order()))
+    return ranked.where(F.col("turn") <= max_rows).drop("turn", "count")
+
+
+def _in_draw_order() -> WindowSpec:
+    return Window.partitionBy("stratum").orderBy("draw", "doc_id")
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int, per: Sequence[str] = ()
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int, per_label: bool = False
 ) -> pa.Table:
     """A bounded, repeatable sample of whole documents, with their ``label``, to fit a model on.
 
     ``labels`` has ``doc_id`` and ``label``. Documents are drawn in the order of a hash of their id
-    until ``max_rows`` or ``max_chars`` is reached, for each value of the ``per`` columns. Null ids
-    and labels are not drawn; of several labels or texts of one id, the least counts.
+    until ``max_rows`` or ``max_chars`` is reached, in all or ``per_label``. Null ids and labels are
+    not drawn; of several labels or texts of one id, the least counts.
     """
     known = (
         labels.where(F.isnotnull("label"))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id"))
+        .withColumn("stratum", F.col("label") if per_label else F.lit(0))
+        .withColumn("draw", uniform_draw("doc_id"))
     )
-    in_order = Window.partitionBy(*per).orderBy("draw", "doc_id")
-    drawn = known.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= max_rows)
     with Scratch(docs.sparkSession, "sample") as scratch:
-        rows = scratch.keep(first_per_key(docs.join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"]))
+        drawn = F.broadcast(_drawn(scratch.keep(known), max_rows))
+        rows = scratch.keep(first_per_key(docs.join(drawn, "doc_id"), ["doc_id"], ["text"]))
         fitting = (
-            rows.select("doc_id", "label", "draw", F.length(text_or_empty()).alias("chars"))
+            rows.select("doc_id", "stratum", "draw", F.length(text_or_empty()).alias("chars"))
             .where(F.col("chars") <= max_chars)
-            .withColumn("chars", F.sum("chars").over(in_order))
+            .withColumn("chars", F.sum("chars").over(_in_draw_order()))
             .where(F.col("chars") <= max_chars)
         )
         sample = rows.join(F.broadcast(fitting.select("doc_id")), "doc_id").toArrow()
-    return sample.sort_by("draw").drop_columns(["draw", "turn"])
+    return sample.sort_by("draw").drop_columns(["stratum", "draw"])

@@ -88,9 +88,8 @@ class LanguageModel:
         labels = labels.where(F.col("label") != UNDETERMINED)
         languages = labels.select("label").distinct().count()
         symbols = min(max_symbols, _SYMBOLS_IN_ALL // max(languages, 1))
-        labelled = labelled_sample(
-            docs.select("doc_id", "text"), labels, max_rows, _DRAWN_PER_KEPT * symbols, ["label"]
-        )
+        texts, max_chars = docs.select("doc_id", "text"), _DRAWN_PER_KEPT * symbols
+        labelled = labelled_sample(texts, labels, max_rows, max_chars, per_label=True)
         return cls.of(_samples(labelled, symbols))
 
     @classmethod
