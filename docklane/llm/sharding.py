@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from docklane.llm.corpus import text_or_empty
+from docklane.llm.corpus import text_or_empty, uniform_draw
 from docklane.llm.ranges import range_of
 from docklane.session import shuffle_width
 from docklane.storage.scratch import Scratch
@@ -26,7 +26,6 @@ _RANGES_PER_TASK = 8
 _PARTS_PER_CUT = 64
 _SAMPLES_PER_PART = 8
 _GROUP_DIGITS = 16
-_DRAW_RANGE = 1 << 52
 
 
 def record_size() -> Column:
@@ -71,31 +70,28 @@ def _overfull(ranges: Sequence[Row], shards: int, tolerance: float) -> list[Row]
 def _cuts(keys: DataFrame, splitters: Sequence[str], ranges: Sequence[Row], parts: int) -> set[str]:
     """Splitters that cut each of ``ranges`` into about ``parts`` of equal bytes.
 
-    A cut falls between groups of equal texts, unless its range is one such group.
+    The sample has a few keys per part, whatever the number of records. A cut falls between groups
+    of equal texts, unless its range is one such group.
     """
     steps = {
         "range": [one.range for one in ranges],
         "step": [one.bytes / (parts * _SAMPLES_PER_PART) for one in ranges],
     }
-    draw = F.pmod(F.xxhash64("key", F.lit(len(splitters))), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
     sample = (
         keys.withColumn("range", range_of("key", splitters))
         .join(F.broadcast(keys.sparkSession.createDataFrame(pa.table(steps))), "range")
-        .where(draw * F.col("step") < F.col("size"))
+        .where(uniform_draw("key", F.lit(len(splitters))) * F.col("step") < F.col("size"))
         .groupBy("range", "key")
         .agg(F.sum(F.greatest(F.col("size") / F.col("step"), F.lit(1.0))).alias("weight"))
     )
-    reached = F.sum("weight").over(Window.partitionBy("range").orderBy("key"))
-    quantiles = (
-        sample.withColumn("part", F.floor(reached / _SAMPLES_PER_PART))
-        .groupBy("range", "part")
-        .agg(F.min("key").alias("key"))
-        .select("range", "key")
-    )
-    one_group = {one.range for one in ranges if one.high.startswith(one.low[:_GROUP_DIGITS])}
     # A cut at its last key divides a range even if the sample has missed it.
-    found = [*quantiles.collect(), *((one.range, one.high) for one in ranges)]
-    return {key if number in one_group else key[:_GROUP_DIGITS] for number, key in found}
+    cuts, reached = [(one.range, one.high) for one in ranges], 0.0
+    for number, key, weight in sorted(sample.collect()):
+        passed, reached = divmod(reached + weight, _SAMPLES_PER_PART)
+        if passed:
+            cuts.append((number, key))
+    one_group = {one.range for one in ranges if one.high.startswith(one.low[:_GROUP_DIGITS])}
+    return {key if number in one_group else key[:_GROUP_DIGITS] for number, key in cuts}
 
 
 def _plan(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[str], pa.Table]:
