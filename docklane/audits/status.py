@@ -16,7 +16,7 @@ from docklane.models.status import (
     with_message,
 )
 from docklane.operators.rows import stack_rows
-from docklane.sources.feeds import fetch_report
+from docklane.sources.feeds import fetch_report, open_envelopes
 
 
 def field_audit(messages: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def feed_health(responses: DataFrame) -> DataFrame:
     usable = F.col("usable")
     updated = F.when(usable, F.col("feed_last_updated"))
     return (
-        fetch_report(responses)
+        fetch_report(open_envelopes(responses))
         .groupBy("feed", hour_start("fetched_at").alias("fetch_hour"))
         .agg(
             F.count("*").alias("fetches"),

@@ -3,17 +3,28 @@
 Feeds spell the same field as a number, a string or a boolean, so fields are declared as strings:
 ``from_json`` then hands back a string's content, or the JSON text of any other value. The helpers
 here close the gaps that this leaves, and pay for a second parse only in the rare unclear case.
+
+One gap is that the parser respells all numbers but plain integers, which would turn the id
+``11047.10`` into another id. Such numbers therefore pass through it inside quotes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FRACTION = r"^-?\d+\.\d+(?:E-?\d+)?\z"
+
+# A number value with a fraction or an exponent, or minus zero.
+_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0)(?=\s*+[,}\]])"
+# All that lies between two of them: strings, plain integers and everything else.
+_BETWEEN = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+'
+
+# Opens a string that stands for a number. It is drawn anew in each process, so no feed can send it.
+_NUMBER_MARK = f"#{uuid4().hex[-15:]}#"
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -21,6 +32,31 @@ def text_fields(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+def _quoting(document: Column, mark: str) -> Column:
+    return F.regexp_replace(document, rf"\G({_BETWEEN})({_RESPELLED})", f'$1"{mark}$2"')
+
+
+def numbers_as_text(document: Column) -> Column:
+    """The document with the numbers that the parser would respell as strings, if a key has one."""
+    return F.when(document.rlike(rf":\s*+{_RESPELLED}"), _quoting(document, "")).otherwise(document)
+
+
+def mark_numbers(document: Column) -> Column:
+    """The document with those numbers as marked strings; it stays as valid or invalid as it was."""
+    return _quoting(document, _NUMBER_MARK)
+
+
+def marked_as_text(part: Column) -> Column:
+    """A part of a marked document, with its marked numbers as plain strings."""
+    return F.replace(part, F.lit(_NUMBER_MARK))
+
+
+def marked_as_written(part: Column) -> Column:
+    """A part of a marked document, with its numbers as they were written."""
+    restored = F.regexp_replace(part, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(part.contains(_NUMBER_MARK), restored).otherwise(part)
+
+
 def _is_flat(document: Column) -> Column:
     """Whether the text is one pair of braces with nothing nested; cutting bytes keeps it cheap."""
     inside = F.substring(document.cast("binary"), 2, F.octet_length(document) - 2).cast("string")
@@ -46,21 +82,14 @@ def is_string(value: Column) -> Column:
 
 
 def scalar_text(document: Column, parsed: Column, key: str) -> Column:
-    """The text of a top-level scalar: a string's content, or a number or boolean as written.
+    """The text of a top-level scalar: a string's content, or a number or boolean.
 
-    Objects and lists give null. ``parsed`` is the ``parse_object`` struct of ``document``. The
-    parser respells fractions, which would turn the id ``11047.10`` into another id, so their
-    digits are taken from the document.
+    Objects and lists give null. ``parsed`` is the ``parse_object`` struct of ``document``.
     """
     text = parsed[key]
     was_string = is_string(F.from_json(document, f"{key} variant")[key])
-    digits = F.regexp_extract(document, rf'"{key}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    respelled = text.rlike(_FRACTION) & (digits.try_cast("double") == text.try_cast("double"))
-    return (
-        F.when(text.startswith("{") | text.startswith("["), F.when(was_string, text))
-        .when(respelled & ~was_string, digits)
-        .otherwise(text)
-    )
+    looks_nested = text.startswith("{") | text.startswith("[")
+    return F.when(looks_nested, F.when(was_string, text)).otherwise(text)
 
 
 def quoted(text: Column) -> Column:

@@ -41,7 +41,8 @@ def arrived_late() -> Column:
 def with_message(messages: DataFrame) -> DataFrame:
     """Add ``message``: the text of each known key, or null if ``data`` is not a JSON object."""
     fields = json_text.text_fields([*MESSAGE_FIELDS, "ingest_ts"])
-    return with_computed_once(messages, {"message": json_text.parse_object(F.col("data"), fields)})
+    quoted = with_computed_once(messages, {"message": json_text.numbers_as_text(F.col("data"))})
+    return with_computed_once(quoted, {"message": json_text.parse_object(F.col("message"), fields)})
 
 
 @cache

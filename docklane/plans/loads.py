@@ -11,18 +11,22 @@ from docklane.models.trips import DEFAULT_RULES, TripRules, clean_trips
 from docklane.sources import feeds
 from docklane.sources.trip_files import read_trip_files
 from docklane.sources.weather import weather_rows
-from docklane.storage.scratch import materialize_measured
+from docklane.storage.scratch import Scratch, materialize_measured
 from docklane.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def stamped_trips(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned ``records``, all stamped with one load time."""
+    return clean_trips(records, rules).withColumn("ingest_ts", F.current_timestamp())
+
+
 def load_trips(
     warehouse: Warehouse, records: DataFrame, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the trip table with the cleaned ``records``, all stamped with one load time."""
-    stamped = clean_trips(records, rules).withColumn("ingest_ts", F.current_timestamp())
-    return warehouse.trips.replace(stamped).read()
+    """Replace the trip table with the ``stamped_trips`` of ``records``."""
+    return warehouse.trips.replace(stamped_trips(records, rules)).read()
 
 
 def load_trip_files(
@@ -56,14 +60,16 @@ def publish_status_messages(responses: DataFrame, output_dir: str) -> DataFrame:
     ``<output_dir>/fetches`` gets one record per response, with the number of messages that it
     gave and whether it was usable at all.
     """
-    messages, found = materialize_measured(
-        feeds.split_status_feeds(responses), "status-messages", messages=F.count("*")
-    )
-    messages.select("data").write.mode("overwrite").text(f"{output_dir}/messages")
     fetches = Observation()
-    unusable = F.count_if(~F.col("usable")).alias("unusable")
-    report = feeds.fetch_report(responses).observe(fetches, unusable)
-    report.write.mode("overwrite").json(f"{output_dir}/fetches")
+    with Scratch(responses.sparkSession, "envelopes") as scratch:
+        envelopes = scratch.keep(feeds.open_envelopes(responses))
+        messages, found = materialize_measured(
+            feeds.status_messages(envelopes), "status-messages", messages=F.count("*")
+        )
+        messages.select("data").write.mode("overwrite").text(f"{output_dir}/messages")
+        unusable = F.count_if(~F.col("usable")).alias("unusable")
+        report = feeds.fetch_report(envelopes).observe(fetches, unusable)
+        report.write.mode("overwrite").json(f"{output_dir}/fetches")
     log.info(
         "Published %d messages to %s; %d responses were unusable",
         found["messages"],

@@ -18,11 +18,12 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     """Each response with ``stations``, the text of each list item, and ``last_updated`` as JSON.
 
     ``stations`` is null if the payload is not valid JSON or has no ``data.stations`` list. Only
-    an item that is an object starts with a brace.
+    an item that is an object starts with a brace. Items keep their ``mark_numbers`` form.
     """
     payload = F.col("payload")
     envelope = "last_updated string, data struct<stations array<string>>"
-    parsed = with_computed_once(responses, {"parsed": json_text.parse_object(payload, envelope)})
+    marked = with_computed_once(responses, {"payload": json_text.mark_numbers(payload)})
+    parsed = with_computed_once(marked, {"parsed": json_text.parse_object(payload, envelope)})
 
     # Read as text, the string "{}" looks like an object. Only a payload in which some string starts
     # with a brace, plain or escaped, is parsed again to tell them apart.
@@ -34,13 +35,14 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         lambda text, value: F.when(~json_text.is_string(value), text),
     )
     has_string_like_object = payload.contains('"{') | payload.contains('"\\u007')
-    updated = F.from_json(payload, "last_updated variant")["last_updated"]
+    typed_update = F.from_json(payload, "last_updated variant")["last_updated"]
+    updated = json_text.as_json(F.col("parsed.last_updated"), typed_update)
     return parsed.select(
         "fetch_id",
         "feed",
         "fetched_at",
         F.when(has_string_like_object, without_strings).otherwise(items).alias("stations"),
-        json_text.as_json(F.col("parsed.last_updated"), updated).alias("last_updated"),
+        updated.alias("last_updated"),
     )
 
 
@@ -48,7 +50,7 @@ def _station_objects(envelopes: DataFrame, keys: list[str]) -> DataFrame:
     """One row per object in ``stations``: ``item_no``, its text ``item`` and its ``fields``."""
     others = [name for name in envelopes.columns if name != "stations"]
     items = envelopes.select(*others, F.posexplode_outer("stations").alias("item_no", "item"))
-    fields = F.from_json("item", json_text.text_fields(keys))
+    fields = F.from_json(json_text.marked_as_text(F.col("item")), json_text.text_fields(keys))
     return with_computed_once(items.where(F.col("item").startswith("{")), {"fields": fields})
 
 
@@ -56,32 +58,38 @@ def _item_text(key: str) -> Column:
     return json_text.scalar_text(F.col("item"), F.col("fields"), key)
 
 
-def split_status_feeds(responses: DataFrame) -> DataFrame:
-    """One JSON message per listed station, stamped with the fetch time and the feed's own time.
-
-    There is no shuffle and no state, so ``responses`` may be a stream.
-    """
-    envelopes = open_envelopes(responses).withColumns(
+def status_messages(envelopes: DataFrame) -> DataFrame:
+    """One JSON message per station of opened responses, stamped with the fetch's and feed's time."""
+    timed = envelopes.withColumns(
         {
             "fetch_time": json_text.quoted(F.date_format("fetched_at", _ISO_UTC)),
             "feed_last_updated": parse_integer(F.col("last_updated")),
         }
     )
     stamps = {"ingest_ts": F.col("fetch_time"), "feed_last_updated": F.col("last_updated")}
-    return _station_objects(envelopes, ["station_id"]).select(
+    stamped = with_computed_once(
+        _station_objects(timed, ["station_id"]),
+        {"data": json_text.with_members(F.col("item"), stamps)},
+    )
+    return stamped.select(
         "fetch_id",
         "item_no",
         _item_text("station_id").alias("station_id"),
         "feed_last_updated",
-        json_text.with_members(F.col("item"), stamps).alias("data"),
+        json_text.marked_as_written(F.col("data")).alias("data"),
         F.col("fetched_at").alias("publish_time"),
     )
 
 
-def fetch_report(responses: DataFrame) -> DataFrame:
-    """Per response: whether it is ``usable``, how many ``messages`` it gives, and its own time."""
+def split_status_feeds(responses: DataFrame) -> DataFrame:
+    """The ``status_messages`` of responses. There is no shuffle or state, so they may stream."""
+    return status_messages(open_envelopes(responses))
+
+
+def fetch_report(envelopes: DataFrame) -> DataFrame:
+    """Per opened response: whether it is ``usable``, how many ``messages`` it gives, its own time."""
     objects = F.filter("stations", lambda item: item.startswith("{"))
-    return open_envelopes(responses).select(
+    return envelopes.select(
         "fetch_id",
         "feed",
         "fetched_at",
@@ -115,11 +123,18 @@ def usable_envelopes(responses: DataFrame) -> DataFrame:
     return open_envelopes(responses).drop("last_updated").where(F.isnotnull("stations"))
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["feed"], [F.desc("fetched_at"), F.desc("fetch_id")])
+
+
 def current_station_info(responses: DataFrame) -> DataFrame:
-    """The stations of each feed's newest usable response; repeated and missing ids stay."""
-    newest = first_per_key(
-        usable_envelopes(responses), ["feed"], [F.desc("fetched_at"), F.desc("fetch_id")]
-    )
-    return listed_stations(newest).select(
+    """The stations of each feed's newest usable response; repeated and missing ids stay.
+
+    Older responses are parsed only for the feeds whose newest one is unusable.
+    """
+    latest = open_envelopes(_newest(responses)).drop("last_updated")
+    broken = latest.where(F.isnull("stations")).agg(F.collect_set("feed")).scalar()
+    fallback = _newest(usable_envelopes(responses.where(F.array_contains(broken, F.col("feed")))))
+    return listed_stations(latest.union(fallback)).select(
         "feed", "item_no", "station_id", *STATION_DETAILS, F.col("fetched_at").alias("ingest_ts")
     )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from docklane.catalog import named_queries
 from docklane.session import local_session
 from docklane.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.comparison import values
 from tests.made_up import write_tables
 
 
@@ -33,13 +35,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001/ and sf0.01/.", returncode=4)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(samples: Path) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples: Path) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +60,13 @@ def mixed_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """The sorted rows of a named query over raw tables that hold just the given rows."""
+
+    def rows_of(query: str, **tables: list[dict]) -> list[tuple]:
+        return values(named_queries()[query](spark, write_tables(tmp_path, **tables)))
+
+    return rows_of

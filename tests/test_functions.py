@@ -50,11 +50,16 @@ def test_flags_take_any_case_but_no_padding(spark):
 
 def test_json_scalars_are_read_as_written(spark):
     def key_of(document):
-        return json_text.scalar_text(document, json_text.parse_object(document, "k string"), "k")
+        parsed = json_text.parse_object(json_text.numbers_as_text(document), "k string")
+        return json_text.scalar_text(document, parsed, "k")
 
     expected = {
         '{"k": "caf\\u00e9"}': "café",
         '{"k": 11047.10}': "11047.10",
+        '{"x":{"k":1},"y":"\\":1.0,","k":11047.10}': "11047.10",
+        '{"k": 1e400}': "1e400",
+        '{"k": -0 }': "-0",
+        '{"k": "x: 1.50, y"}': "x: 1.50, y",
         '{"k": -7}': "-7",
         '{"k": true}': "true",
         '{"k": "[not a list]"}': "[not a list]",
@@ -63,6 +68,7 @@ def test_json_scalars_are_read_as_written(spark):
     no_scalar = ['{"k": null}', '{"k": [1]}', '{"k": {}}', '{"K": 1}', '{"other": {"k": 1}}']
     no_object = ['{"k": 1', '{"k": 1} x', '{"k": 1}{"k": 2}', "{'k': 1}", '[{"k": 1}]', "", None]
     runs_on = ['{"k": 1}, "other": 2', '{"k": 1}, {"k": 2}', '{"k": 1}]', '{"k": {:}, "k": 1}']
+    no_object += ['{"k": 01.5}', '{"k": 1.}', '{"k": 1.5, 2.5: 3}', '{"k": 1.5.5}']
     assert_maps(spark, key_of, expected | dict.fromkeys(no_scalar + no_object + runs_on))
 
 

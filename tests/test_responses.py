@@ -125,3 +125,25 @@ def test_saved_files_are_read_as_responses(spark, tmp_path):
     assert values(read_feed_responses(spark, str(tmp_path)).drop("fetch_id")) == [("jc", *saved)]
     weather = read_weather_responses(spark, str(tmp_path)).drop("fetch_id")
     assert values(weather) == [("jc", 40.7178, -74.0431, *saved)]
+
+
+def test_numbers_are_published_and_loaded_as_they_are_written(answer):
+    items = [
+        '{"station_id":11047.10,"huge":1e400,"deep":[{"fine":0.12345678901234567890123},-0]}',
+        '{"x":{"station_id":1},"station_id":11047.1,"note":"kept: 1.50, \\"2.0]","lat":4.070E1}',
+        '{"station_id":1e400,"is_renting":-0,"ingest_ts":2.50}',
+    ]
+    polled = [response(f'{{"last_updated": 3.0, "data": {{"stations": [{", ".join(items)}]}}}}')]
+    ids = ["11047.10", "11047.1", "1e400"]
+
+    def digits(text: str) -> dict:
+        return json.loads(text, parse_float=lambda n: ("number", n), parse_int=lambda n: ("number", n))
+
+    published = answer("publish_status_messages", status_feeds=polled)
+    stamps = {"ingest_ts": "2026-05-20T12:00:00.000000+00:00", "feed_last_updated": ("number", "3.0")}
+    assert [digits(row[-1]) for row in published] == [digits(item) | stamps for item in items]
+    assert [row[2:4] for row in published] == [(station, None) for station in ids]
+    streamed = answer("stream_feed_messages", status_feeds=polled)
+    assert [(row[2], row[9]) for row in streamed] == [(station, None) for station in ids]
+    loaded = answer("load_station_info", station_feeds=polled)
+    assert [(row[2], row[4]) for row in loaded] == list(zip(ids, [None, 40.7, None]))
