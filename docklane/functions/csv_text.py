@@ -20,11 +20,18 @@ def field_count(line: Column) -> Column:
     return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_FIELD))
 
 
-def _unquote(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of a field as it is written in a line."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def written_fields(line: Column) -> Column:
+    """A line's fields, as many as it has, with their quotes still on."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+
+
 def fields(line: Column) -> Column:
     """The values of a line's fields, unquoted and untrimmed."""
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _unquote)
+    return F.transform(written_fields(line), unquoted)

@@ -15,7 +15,7 @@ from docklane.functions.geo import city_of_archive
 from docklane.functions.numbers import sum_where
 from docklane.operators.rows import greatest_per_key
 from docklane.session import core_count
-from docklane.sources.landing import Folder, readable_path
+from docklane.sources.landing import Folder
 from docklane.sources.unzip import unpacked_entries
 from docklane.storage import paths
 from docklane.storage.scratch import Scratch, materialize_measured
@@ -101,7 +101,7 @@ class Landing:
 def _csv_members(entries: DataFrame) -> DataFrame:
     name, city = F.col("member"), city_of_archive(F.col("archive_key"))
     landing_path = F.concat_ws("/", F.lit("trips"), city, F.substring_index(name, "/", -1))
-    return entries.where(name.rlike(r"(?i)\.csv\z") & ~name.startswith("__MACOSX")).select(
+    return entries.where(F.isnotnull("staged_as")).select(
         *_MEMBER_KEY,
         "member",
         city.alias("city"),
@@ -118,11 +118,7 @@ def _move_into_place(
     staging, landing = Folder(staging_uri), Folder(landing_uri)
     for batch in batches:
         for member in batch.to_pylist():
-            path = member["landing_path"]
-            landing.take(staging, member["staged_as"], path)
-            if readable_path(path) != path:
-                with landing.open(path) as content:
-                    landing.put(f"renamed/{readable_path(path)}", content)
+            landing.take(staging, member["staged_as"], member["landing_path"])
         yield batch.select(["landing_path"])
 
 
@@ -136,9 +132,8 @@ def land_archives(
 
     Each archive is read once, into a staging folder. Of the members that share a landing path,
     the last is then moved there. So no two tasks race for a file, no file is ever partial, a
-    damaged archive lands nothing, and a rerun leaves the same bytes. A member with a name that
-    Spark would pass over, such as ``_part.csv``, also gets a copy below ``renamed/`` to be loaded
-    from. Unreadable archives are listed in ``<landing_dir>.unreadable``.
+    damaged archive lands nothing, and a rerun leaves the same bytes. Unreadable archives are listed
+    in ``<landing_dir>.unreadable``.
     """
     spark, landing_dir = archives.sparkSession, landing_dir.rstrip("/")
     paths.make_folder(spark, landing_dir)

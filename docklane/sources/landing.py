@@ -40,6 +40,13 @@ class Folder:
             scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
             self._files, self.root = fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
 
+    def file_suffixes(self) -> list[str]:
+        """What follows ``root`` in the path of every file below it, or nothing if it is a file."""
+        if self._files.get_file_info(self.root).is_file:
+            return [""]
+        found = self._files.get_file_info(fs.FileSelector(self.root, recursive=True))
+        return [entry.path.removeprefix(self.root) for entry in found if entry.is_file]
+
     def open(self, name: str) -> NativeFile:
         """Open a file for reading."""
         return self._files.open_input_file(f"{self.root}/{name}")

@@ -1,43 +1,79 @@
 """Landed trip CSV files, read by column name whatever each file's header looks like.
 
 Spark takes the header of one file and maps all others by position, which silently swaps columns
-when a publisher reorders them. Here every file is read by position in one splittable scan, and a
-table of the files whose header deviates says where those keep each column. The plan is the same
-for one layout or for thousands.
+when a publisher reorders them. Here the headers are read first. Files with the usual one are then
+read by position, and only the lines of the others are joined to where those keep each column. Every
+line is split into its own fields, so no file changes the cost or the reading of another.
 """
 
 from __future__ import annotations
 
-import csv
 import io
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from docklane.functions import csv_text
 from docklane.operators.rows import with_computed_once
 from docklane.session import core_count
 from docklane.sources.landing import Folder, open_uri, readable_path
 from docklane.sources.raw import TRIP_COLUMNS
 from docklane.storage import paths
-from docklane.storage.scratch import materialize_measured
+from docklane.storage.scratch import materialize_measured, new_folder
 
 _USUAL_POSITIONS = list(range(1, len(TRIP_COLUMNS) + 1))
+_TRIP_FILE = r"/trips/[^/]+/[^/]+\.csv"
 
-# Quotes inside a field are doubled. Nothing that a line can hold escapes the escape.
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+# Names that Spark's listing passes over, or that Hadoop cannot open.
+_HIDDEN = r"/[._]|:[^/]*$"
 
 
 def is_trip_file(path: Column) -> Column:
     """Whether a path has the form ``.../trips/<folder>/<name>.csv``; case matters."""
-    return path.rlike(r"/trips/[^/]+/[^/]+\.csv\z")
+    return path.rlike(rf"{_TRIP_FILE}\z")
 
 
-def _from_trip_files(reader: DataFrameReader, input_path: str) -> DataFrame:
+def _hidden_trip_files(spark: SparkSession, input_path: str) -> list[tuple[str, str]]:
+    """The URI and the path of each trip file that Spark would not read under its own name."""
+    hidden = []
+    for uri in paths.matching(spark, input_path):
+        matched = Folder(uri)
+        name = f"/{matched.root.rpartition('/')[2]}"
+        hidden += [
+            (f"{uri}{quote(rest)}", f"{matched.root}{rest}")
+            for rest in matched.file_suffixes()
+            if re.search(rf"{_TRIP_FILE}\Z", f"{matched.root}{rest}") and re.search(_HIDDEN, rest or name)
+        ]
+    return hidden
+
+
+def _copy_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, folder_at = Folder(uri), cache(Folder)
+    for batch in batches:
+        for file in batch.to_pylist():
+            with open_uri(file["uri"], folder_at) as content:
+                folder.put(readable_path(file["path"]), content)
+        yield batch
+
+
+def _readable_inputs(spark: SparkSession, input_path: str) -> list[str]:
+    """``input_path``, and a scratch folder with readable copies of its hidden files, if any."""
+    if not (hidden := _hidden_trip_files(spark, input_path)):
+        return [input_path]
+    copies, files = new_folder(spark, "renamed"), spark.createDataFrame(hidden, ["uri", "path"])
+    paths.make_folder(spark, copies)
+    files.mapInArrow(partial(_copy_files, paths.qualified(spark, copies)), files.schema).count()
+    return [input_path, copies]
+
+
+def _from_trip_files(reader: DataFrameReader, inputs: Sequence[str]) -> DataFrame:
     """What ``reader`` finds in the trip files, with their ``source_path``; no other is opened."""
-    rows = reader.load(input_path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    rows = reader.load(list(inputs), recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.col("_metadata.file_path")
     hadoop_can_open = ~F.col("_metadata.file_name").contains(":")
     return rows.where(is_trip_file(path) & hadoop_can_open).withColumn("source_path", path)
@@ -45,7 +81,8 @@ def _from_trip_files(reader: DataFrameReader, input_path: str) -> DataFrame:
 
 def has_trip_files(spark: SparkSession, input_path: str) -> bool:
     """Whether there is any trip file below a folder or glob."""
-    return not _from_trip_files(spark.read.format("binaryFile"), input_path).isEmpty()
+    listed = _from_trip_files(spark.read.format("binaryFile"), [input_path])
+    return not listed.isEmpty() or bool(_hidden_trip_files(spark, input_path))
 
 
 def _first_line(stream: pa.NativeFile) -> str:
@@ -53,60 +90,56 @@ def _first_line(stream: pa.NativeFile) -> str:
         return next((line.rstrip("\n") for line in lines if line.strip()), "")
 
 
-def _locate_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each file, the position (from 1) of each trip column; only the header is read."""
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file with its first line; no more of it is read."""
     folder_at = cache(Folder)
     for batch in batches:
-        positions = []
         for uri in batch["source_path"].to_pylist():
             header = _first_line(open_uri(uri, folder_at))
-            names = next(csv.reader([header.lower()]), [])
-            positions.append([names.index(c) + 1 if c in names else None for c in TRIP_COLUMNS])
-        yield batch.append_column("positions", pa.array(positions, pa.list_(pa.int32())))
+            yield pa.record_batch({"source_path": [uri], "header": [header]})
 
 
-def _deviating_headers(spark: SparkSession, input_path: str) -> DataFrame:
-    """The column ``positions`` of each file that does not have the usual ones."""
+def _deviating_headers(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
+    """The ``positions`` (from 1) of the trip columns in each file that has not the usual ones."""
     # Spark sizes tasks by the bytes of the files, of which next to none are read here.
-    files = _from_trip_files(spark.read.format("binaryFile"), input_path).select("source_path")
-    return (
-        files.coalesce(core_count(spark))
-        .mapInArrow(_locate_columns, "source_path string, positions array<int>")
-        .where(F.col("positions") != F.lit(_USUAL_POSITIONS))
+    files = _from_trip_files(spark.read.format("binaryFile"), inputs).select("source_path")
+    headers = files.coalesce(core_count(spark)).mapInArrow(
+        _with_headers, "source_path string, header string"
     )
-
-
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``fields``: the first ``width`` values of each line, null where it has none."""
-    names = [f"field_{position}" for position in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    parsed = F.from_csv(F.rtrim("value", F.lit("\r")), schema, _DIALECT)
-    return lines.select("*", F.inline(F.array(parsed))).withColumn("fields", F.array(*names))
+    named = with_computed_once(headers, {"names": csv_text.fields(F.lower("header"))})
+    found = (f"int(nullif(array_position(names, '{name}'), 0))" for name in TRIP_COLUMNS)
+    located = named.selectExpr("source_path", f"array({', '.join(found)}) as positions")
+    return located.where(F.col("positions") != F.lit(_USUAL_POSITIONS))
 
 
 def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     """The records of all trip files below a folder or glob: trip columns as text, ``source_path``.
 
-    Absent columns and empty fields are null. Lines that hold no trip data are left out.
+    Absent columns and empty fields are null. Lines that hold no trip data are left out. A file
+    with a name such as ``_part.csv`` is read from a copy in scratch space.
     """
+    inputs, file_no = _readable_inputs(spark, input_path), "xxhash64(source_path)"
     headers, found = materialize_measured(
-        _deviating_headers(spark, input_path), "trip-headers", width=F.max(F.array_max("positions"))
+        _deviating_headers(spark, inputs), "trip-headers", files=F.collect_set(F.expr(file_no))
     )
 
     # Spark's CSV source would also end a line at a lone CR, and so tear a record apart.
-    lines = (
-        _from_trip_files(spark.read.format("text").option("lineSep", "\n"), input_path)
-        .join(headers, "source_path", "left")
-        .withColumn("positions", F.coalesce("positions", F.lit(_USUAL_POSITIONS)))
-    )
-    split = _with_fields(lines, width=max(found["width"] or 0, len(TRIP_COLUMNS)))
-    by_name = {
-        name: F.expr(f"element_at(fields, positions[{index}])")
-        for index, name in enumerate(TRIP_COLUMNS)
+    lines = _from_trip_files(spark.read.format("text").option("lineSep", "\n"), inputs)
+    placed = lines.withColumn("positions", F.lit(_USUAL_POSITIONS))
+    if found["files"]:
+        # A filter on the path alone is applied to Spark's list of the files, not to their lines.
+        deviates = F.expr(f"{file_no} in ({', '.join(f'{number}L' for number in found['files'])})")
+        placed = placed.where(~deviates).unionByName(lines.where(deviates).join(headers, "source_path"))
+
+    fields = csv_text.written_fields(F.rtrim("value", F.lit("\r")))
+    written = (f"try_element_at(fields, positions[{n}]) as {name}" for n, name in enumerate(TRIP_COLUMNS))
+    picked = with_computed_once(placed, {"fields": fields}).selectExpr(*written, "source_path")
+    values = {
+        name: F.when(~F.col(name).isin("", '""'), csv_text.unquoted(F.col(name)))
+        for name in TRIP_COLUMNS
     }
     differs_from_header = " or ".join(f"lower({name}) != '{name}'" for name in TRIP_COLUMNS)
-    records = with_computed_once(split, by_name).where(differs_from_header)
-    return records.select(*TRIP_COLUMNS, "source_path")
+    return with_computed_once(picked, values).where(differs_from_header)
 
 
 def _write_bodies(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

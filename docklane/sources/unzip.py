@@ -93,7 +93,10 @@ def _chunks(archive: ZipFile, entry: ZipInfo) -> Iterator[bytes]:
             yield chunk
 
 
-def _stage(chunks: Iterator[bytes], staging: Folder) -> dict:
+def _stage(member: str, chunks: Iterator[bytes], staging: Folder) -> dict:
+    """Write a CSV member to a new file. Any other entry is only read, to see that it is whole."""
+    if not member.lower().endswith(".csv") or member.startswith("__MACOSX"):
+        return {"size_bytes": sum(map(len, chunks))}
     name, digest = uuid4().hex, hashlib.sha256()
     with staging.create(name) as sink:
         for chunk in chunks:
@@ -108,7 +111,7 @@ def _entries(file: pa.NativeFile, share: slice, staging: Folder) -> list[dict]:
             archive = ZipFile(_ArchiveFile(file))
         return [
             {"member_no": number, "member": entry.filename}
-            | _stage(_chunks(archive, entry), staging)
+            | _stage(entry.filename, _chunks(archive, entry), staging)
             for number, entry in list(enumerate(archive.infolist()))[share]
         ]
     except _UnreadableArchive as error:
@@ -140,7 +143,7 @@ def _shares_of_work(archives: DataFrame) -> DataFrame:
 
 
 def unpacked_entries(archives: DataFrame, staging_uri: str) -> DataFrame:
-    """One row per entry of each archive, naming the file in the staging folder that it became.
+    """One row per entry of each archive, naming the staged file that a CSV member became.
 
     An archive is read in place if it has a ``zip_uri``, and else from its ``zip_bytes``. One that
     cannot be unpacked in full has a row with an ``error``. Every task attempt uses file names of

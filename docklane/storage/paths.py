@@ -27,6 +27,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs of the files and folders that a glob pattern matches."""
+    file_system, location = resolve(spark, pattern)
+    return [found.getPath().toUri().toString() for found in file_system.globStatus(location) or ()]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = resolve(spark, path)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from docklane.models.trips import clean_trips
 from docklane.plans import build
 from docklane.plans.queries import archives_to_demand
 from docklane.session import setting
@@ -210,3 +211,18 @@ def test_the_trip_path_can_be_stopped_at_every_stage(spark, warehouse):
     assert files_below(Path(warehouse.landing_dir)) == brute_force.landing(ARCHIVES)[1]
     demand = warehouse.demand_weather.read().where("station_id = 'A'")
     assert values(demand, "city", "departures") == [("jc", 1), ("nyc", 5)]
+
+
+def test_no_name_or_header_of_one_file_keeps_any_from_being_read(spark, tmp_path):
+    names = ["nyc/a.csv", "nyc/_b.csv", "nyc/.c.csv", "jc/d 12:30%.csv", "_new/e.csv"]
+    bodies = {name: csv_text([trip(name)]) for name in names}
+    # Made-up junk: one header field of 200 kB, and a file of a thousand columns.
+    bodies["nyc/junk.csv"] = f"{'x' * 200_000}\nno trip\n"
+    bodies["nyc/wide.csv"] = csv_text([trip("wide")], [*map(str, range(990)), *TRIP_COLUMNS])
+    for name, body in bodies.items():
+        (tmp_path / "trips" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "trips" / name).write_text(body)
+    expected = sorted((name, "jc" if name.startswith("jc") else "nyc") for name in [*names, "wide"])
+    assert values(clean_trips(read_trip_files(spark, str(tmp_path))), "ride_id", "city") == expected
+    in_glob = read_trip_files(spark, f"{tmp_path}/trips/nyc/*[abc].csv")
+    assert values(in_glob, "ride_id") == sorted(names[:3])
