@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklane.functions.clock import LOCAL_ZONE
 from docklane.functions.geo import distance_m, is_placeholder
-from docklane.functions.numbers import whole_quotient
 from docklane.models.status import FRESH_FOR
 from docklane.models.trips import trip_ends
-from docklane.operators.rows import greatest_per_key, stack_rows
-from docklane.operators.timeline import with_running_totals
-from docklane.session import shuffle_width
-from docklane.storage.scratch import materialize
+from docklane.operators.matching import nearest_first
+from docklane.operators.rows import greatest_per_key
 
 VAN_CAPACITY = 20
 
-# The most bikes on either side of a lot, and so the most stations that one task compares.
-LOT_BIKES = 2_000
-
-_BAND_DEGREES = 0.02
-_NIGHT = ["activity_date", "city"]
-_STOP = "struct<station_id string, lat double, lon double>"
-_MOVES = f"activity_date date, city string, giver {_STOP}, taker {_STOP}, bikes bigint"
-
 
 def _closing_stock(readings: DataFrame, zone: str) -> DataFrame:
     """Each feed station's last reading of a local day, where that is fresh at midnight."""
@@ -87,108 +74,24 @@ def nightly_needs(
     )
 
 
-def _in_lots(needs: DataFrame, lot_bikes: int) -> DataFrame:
-    """Each station's ``bikes`` to give or take, divided among its night's lots.
+def plan_moves(needs: DataFrame, van_capacity: int = VAN_CAPACITY) -> DataFrame:
+    """Moves of bikes from stations with spares to stations in need, within a city, nearest first.
 
-    Stations queue up along a path that winds through the city from south to north. The spare bikes
-    and the needed ones are cut into equally many, even lots. Whichever of the two is scarcer in the
-    city is therefore scarcer in every lot, and no lot leaves a bike that another could have used.
+    Every city moves as many bikes as the smaller of its two totals.
     """
-    band = F.floor(F.col("lat") / _BAND_DEGREES)
-    along_band = needs.withColumn("along", F.col("lon") * (1 - 2 * F.pmod(band, F.lit(2))))
-    sides = {"spare": F.col("spare"), "need": F.col("need")}
-    queued = with_running_totals(along_band, _NIGHT, ["along", "station_id"], band, **sides)
-    most = F.greatest("spare_in_all", "need_in_all")
-    stop = F.struct("station_id", "lat", "lon")
-    stretches = stack_rows(
-        queued.withColumns({"lots": whole_quotient(most - 1, lot_bikes) + 1, "stop": stop}),
-        [*_NIGHT, "stop", "lots"],
-        *(
-            {
-                "gives": F.lit(side == "spare"),
-                "first": F.col(f"{side}_so_far") - bikes,
-                "end": F.col(f"{side}_so_far"),
-                "total": F.col(f"{side}_in_all"),
-            }
-            for side, bikes in sides.items()
-        ),
+    stops = needs.select(
+        F.col("activity_date").alias("night_of"),
+        "city",
+        F.struct("station_id", "lat", "lon").alias("stop"),
+        (F.col("spare") - F.col("need")).alias("surplus"),
     )
-
-    # The first lots hold one bike more than the others.
-    size, larger = whole_quotient(F.col("total"), F.col("lots")), F.col("total") % F.col("lots")
-
-    def start_of(lot: Column) -> Column:
-        return lot * size + F.least(lot, larger)
-
-    def lot_of(bike: Column) -> Column:
-        among_larger = F.when(bike < start_of(larger), whole_quotient(bike, size + 1))
-        return among_larger.otherwise(whole_quotient(bike - larger, size))
-
-    first, end, lot = F.col("first"), F.col("end"), F.col("lot")
-    bikes = F.least(end, start_of(lot + 1)) - F.greatest(first, start_of(lot))
-    return (
-        stretches.where(end > first)
-        .withColumn("lot", F.explode(F.sequence(lot_of(first), lot_of(end - 1))))
-        .select(*_NIGHT, "lot", "stop", "gives", bikes.alias("bikes"))
-    )
-
-
-def _nearest_first(apart: np.ndarray, spare: np.ndarray, need: np.ndarray) -> np.ndarray:
-    """Bikes per giver and taker, when those that are each other's nearest always trade first."""
-    moved = np.zeros(apart.shape, dtype=np.int64)
-    while spare.any() and need.any():
-        givers, takers = np.flatnonzero(spare), np.flatnonzero(need)
-        still_open = apart[np.ix_(givers, takers)]
-        choice = still_open.argmin(axis=1)
-        is_mutual = still_open.argmin(axis=0)[choice] == np.arange(len(givers))
-        givers, takers = givers[is_mutual], takers[choice[is_mutual]]
-        bikes = np.minimum(spare[givers], need[takers])
-        moved[givers, takers] = bikes
-        spare[givers] -= bikes
-        need[takers] -= bikes
-    return moved
-
-
-def _match_lot(lot: pa.Table) -> pa.Table:
-    lot = lot.sort_by("stop")
-    wanted = lot.flatten().select(["stop.lat", "stop.lon", "bikes", "gives"])
-    lat, lon, bikes, gives = (column.to_numpy() for column in wanted.columns)
-    givers, takers = np.flatnonzero(gives), np.flatnonzero(~gives)
-    east = (lon[givers, None] - lon[takers]) * np.cos(np.radians(lat[givers, None]))
-    apart = np.hypot(lat[givers, None] - lat[takers], east)
-    moved = _nearest_first(apart, bikes[givers], bikes[takers])
-    giver, taker = moved.nonzero()
-    return pa.table(
-        {
-            **{name: lot[name].take(giver) for name in _NIGHT},
-            "giver": lot["stop"].take(givers[giver]),
-            "taker": lot["stop"].take(takers[taker]),
-            "bikes": moved[giver, taker],
-        }
-    )
-
-
-def plan_moves(
-    needs: DataFrame, van_capacity: int = VAN_CAPACITY, lot_bikes: int = LOT_BIKES
-) -> DataFrame:
-    """Moves of bikes from stations with spares to stations in need, within a city, near ones first.
-
-    Every city moves as many bikes as the smaller of its two totals. Stations meet only within a lot
-    of bounded size, so a city of any size is planned by many small tasks.
-    """
-    needs = materialize(needs.where("spare > 0 or need > 0"), "rebalancing-needs")
     apart = distance_m(*map(F.col, ["giver.lat", "giver.lon", "taker.lat", "taker.lon"]))
-    return (
-        _in_lots(needs, lot_bikes)
-        .repartition(shuffle_width(needs.sparkSession), *_NIGHT, "lot")
-        .groupBy(*_NIGHT, "lot")
-        .applyInArrow(_match_lot, _MOVES)
-        .groupBy(
-            F.col("activity_date").alias("night_of"),
-            "city",
-            F.col("giver.station_id").alias("from_station_id"),
-            F.col("taker.station_id").alias("to_station_id"),
-        )
-        .agg(F.sum("bikes").alias("bikes"), F.round(F.max(apart)).cast("long").alias("distance_m"))
-        .withColumn("van_loads", F.ceil(F.col("bikes") / van_capacity))
+    return nearest_first(stops, ["night_of", "city"]).select(
+        "night_of",
+        "city",
+        F.col("giver.station_id").alias("from_station_id"),
+        F.col("taker.station_id").alias("to_station_id"),
+        F.col("amount").alias("bikes"),
+        F.round(apart).cast("long").alias("distance_m"),
+        F.ceil(F.col("amount") / van_capacity).alias("van_loads"),
     )

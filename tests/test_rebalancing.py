@@ -5,9 +5,11 @@ from datetime import date, datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docklane.network.queries import rebalancing_plan
-from docklane.network.rebalancing import LOT_BIKES, VAN_CAPACITY, plan_moves
+from docklane.network.rebalancing import VAN_CAPACITY, plan_moves
+from docklane.operators.matching import nearest_first
 from tests import brute_force
 from tests.comparison import values
 from tests.made_up import frame, message, response, trip, write_tables
@@ -40,8 +42,7 @@ def test_vans_undo_the_days_flow_as_far_as_bikes_and_docks_allow(spark, tmp_path
     ]
 
 
-@pytest.mark.parametrize(("lot_bikes", "longest"), [(LOT_BIKES, 0.3), (97, 0.7)])
-def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark, lot_bikes, longest):
+def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark):
     pick = Random(1)
     stations = {}
     for number in range(400):
@@ -53,7 +54,7 @@ def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark, lot_bikes
         (date(2026, 5, 20), city, name, *position, spare, need)
         for name, (city, position, spare, need) in stations.items()
     ]
-    moves = plan_moves(frame(spark, NEEDS, needs), lot_bikes=lot_bikes).collect()
+    moves = plan_moves(frame(spark, NEEDS, needs)).collect()
 
     given, received, moved = Counter(), Counter(), Counter()
     for move in moves:
@@ -71,4 +72,35 @@ def test_each_city_moves_all_that_it_can_and_prefers_short_ways(spark, lot_bikes
 
     positions = [position for _, position, *_ in stations.values()]
     at_random = sum(map(brute_force.distance_m, positions, positions[::-1])) / len(positions)
-    assert sum(move.bikes * move.distance_m for move in moves) / moved.total() < longest * at_random
+    assert sum(move.bikes * move.distance_m for move in moves) / moved.total() < 0.3 * at_random
+
+
+@pytest.fixture(scope="module")
+def large_city() -> tuple[list[tuple], list[tuple]]:
+    """2,200 stations, some at one position, and the trades of going through all their pairs."""
+    pick = Random(2)
+    positions = [(pick.uniform(40.6, 40.85), pick.uniform(-74.05, -73.85)) for _ in range(2_150)]
+    positions += positions[:25] * 2
+    surplus = [pick.randint(-9, 9) + (3 if lat > 40.75 else -2) for lat, _ in positions]
+    surplus[0] = 900
+    stops = [(number, *position, surplus[number]) for number, position in enumerate(positions)]
+
+    givers, takers = ([n for n, bikes in enumerate(surplus) if bikes * sign > 0] for sign in (1, -1))
+    pairs = ((brute_force.distance_m(positions[g], positions[t]), g, t) for g in givers for t in takers)
+    trades = []
+    for _, giver, taker in sorted(pairs):
+        if amount := min(surplus[giver], -surplus[taker]):
+            surplus[giver] -= amount
+            surplus[taker] += amount
+            trades.append((giver, taker, amount))
+    return stops, sorted(trades)
+
+
+@pytest.mark.parametrize("first_cell_m", [2_500, 100_000])
+def test_a_large_city_is_matched_nearest_first_whatever_the_cells(spark, large_city, first_cell_m):
+    stops, expected = large_city
+    rows = frame(spark, "number int, lat double, lon double, surplus bigint", stops).select(
+        F.lit("nyc").alias("city"), F.struct("number", "lat", "lon").alias("stop"), "surplus"
+    )
+    trades = nearest_first(rows, ["city"], first_cell_m)
+    assert values(trades, "giver.number", "taker.number", "amount") == expected
