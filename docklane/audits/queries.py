@@ -11,10 +11,11 @@ from docklane.audits.grain import repeated_keys
 from docklane.audits.totals import reconcile
 from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.trips import DEFAULT_RULES
-from docklane.models.views import Source, views_of
+from docklane.models.views import Source, StoredViews, views_of
 from docklane.models.weather import hourly_weather, stage_weather
 from docklane.operators.rows import union_all
 from docklane.plans.refresh import LOOKBACK_DAYS
+from docklane.plans.replay import refreshed_warehouse
 from docklane.sources.weather import weather_rows
 from docklane.storage.warehouse import Warehouse
 
@@ -25,10 +26,14 @@ def declared_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Day by day, whether each hourly table counts exactly the clean trips."""
-    views = views_of(spark, source)
-    hourly_tables = views.models(["trips_hourly", "mart_station_hourly", "mart_demand_weather"])
-    return reconcile(views.trips, hourly_tables)
+    """Day by day, whether each stored hourly table counts exactly the clean trips.
+
+    Given only raw tables, it replays a build and a daily refresh, and shows what that left behind.
+    """
+    if isinstance(source, str):
+        source = StoredViews(refreshed_warehouse(spark, source), source)
+    hourly_tables = source.models(["trips_hourly", "mart_station_hourly", "mart_demand_weather"])
+    return reconcile(source.trips, hourly_tables)
 
 
 def archive_month_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,17 +4,14 @@ with expected as (
     from {{trip_ends}}
     group by all
 ), booked as (
-    select relation, activity_date, cast(sum(departures) as bigint) as departures,
+    select activity_date, cast(sum(departures) as bigint) as departures,
         cast(sum(arrivals) as bigint) as arrivals
-    from (
-        select 'trips_hourly' as relation, * from {{trips_hourly}}
-        union all by name
-        select 'mart_station_hourly' as relation, * from {{mart_station_hourly}}
-        union all by name
-        select 'mart_demand_weather' as relation, * from {{mart_demand_weather}}
-    )
+    from {{refresh_marts}}
     group by all
+), days as (
+    select activity_date, coalesce(columns('^(trips_|departures|arrivals)'), 0)
+    from expected full join booked using (activity_date)
 )
-select relation, activity_date, trips_started, trips_ended, departures, arrivals,
+select unnest(['trips_hourly', 'mart_station_hourly', 'mart_demand_weather']) as relation, *,
     departures = trips_started and arrivals = trips_ended as agrees
-from booked full join expected using (activity_date)
+from days

@@ -40,30 +40,25 @@ _PLACE_AND_HOUR = (
 _CALENDAR = ("hour_of_day", "day_of_week", "is_weekend")
 
 
-def trips_hourly(staged: DataFrame, weight: str | None = None) -> DataFrame:
+def trips_hourly(staged: DataFrame) -> DataFrame:
     """Departures and arrivals per city, station and hour, with the departures' length and riders.
 
     Durations are summed as whole hundredths of a minute, so the mean does not depend on how the
-    rows are partitioned. A ``weight`` column of -1 takes a trip back; hours in which everything
-    was taken back give no row.
+    rows are partitioned.
     """
-    weighted = staged.withColumns(
-        {"times": F.col(weight) if weight else F.lit(1), "centiminutes": duration_centiminutes()}
-    )
-    times, leaves, is_member = F.col("times"), F.col("is_departure"), F.col("is_member")
+    timed = staged.withColumn("centiminutes", duration_centiminutes())
+    leaves, is_member = F.col("is_departure"), F.col("is_member")
     totals = (
-        trip_ends(weighted, "city", "times", "centiminutes", "is_member")
+        trip_ends(timed, "city", "centiminutes", "is_member")
         .groupBy("city", "station_id", hour_start("seen_at").alias("activity_hour"))
         .agg(
-            sum_where(leaves, times).alias("departures"),
-            sum_where(~leaves, times).alias("arrivals"),
-            sum_where(leaves, times * F.col("centiminutes")).alias("centiminutes"),
-            sum_where(leaves & is_member, times).alias("member_departures"),
-            sum_where(leaves & ~is_member, times).alias("casual_departures"),
+            F.count_if(leaves).alias("departures"),
+            F.count_if(~leaves).alias("arrivals"),
+            sum_where(leaves, F.col("centiminutes")).alias("centiminutes"),
+            F.count_if(leaves & is_member).alias("member_departures"),
+            F.count_if(leaves & ~is_member).alias("casual_departures"),
         )
     )
-    if weight:
-        totals = totals.where("departures > 0 or arrivals > 0")
     departures = F.col("departures")
     mean = F.when(departures > 0, nearest_quotient(F.col("centiminutes"), departures) / 100)
     return totals.withColumns(
@@ -72,15 +67,12 @@ def trips_hourly(staged: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def activity_on(
-    trips: DataFrame,
-    days: Collection[date],
-    rules: TripRules = DEFAULT_RULES,
-    weight: str | None = None,
+    trips: DataFrame, days: Collection[date], rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Hourly activity of some days, from only those clean trips that can touch them."""
     starts = {day - timedelta(days=back) for day in days for back in range(rules.reach_days + 1)}
     reaching = stage_trips(trips.where(is_one_of("start_date", starts)))
-    return trips_hourly(reaching, weight).where(is_one_of("activity_date", days))
+    return trips_hourly(reaching).where(is_one_of("activity_date", days))
 
 
 def with_calendar(hours: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,11 @@ class TripRules:
         """Whether a typed record starts on a covered date."""
         return F.col("start_date").between(self.first_day, self.last_day)
 
+    def days_reached(self, starts: Iterable[date]) -> set[date]:
+        """The dates on which trips in scope that start on one of ``starts`` can start or end."""
+        covered = (day for day in starts if self.first_day <= day <= self.last_day)
+        return {day + timedelta(days=n) for day in covered for n in range(self.reach_days + 1)}
+
     def days_touched(self) -> Column:
         """Aggregate: the dates on which trips in scope start or end. The scope bounds its size."""
         starts, ends = (F.collect_set(F.when(self.in_scope(), F.to_date(time))) for time in _TIMES)

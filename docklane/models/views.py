@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docklane.models import activity, stations, status, trips, weather
 from docklane.sources.feeds import current_station_info
 from docklane.sources.raw import read_raw
+from docklane.storage.descriptions import DESCRIPTIONS
 from docklane.storage.scratch import materialize
 from docklane.storage.warehouse import Warehouse
 
@@ -27,11 +28,25 @@ LAYERS = {
 }
 
 
-def expose_to_sql(models: Mapping[str, DataFrame]) -> None:
-    """Make session views named by layer: ``staging_trips``, ``marts_demand_weather`` and so on."""
-    for name, rows in models.items():
-        subject = name.removeprefix("stage_").removeprefix("mart_")
-        rows.createOrReplaceTempView(f"{LAYERS[name]}_{subject}")
+def view_name(relation: str, prefix: str = "") -> str:
+    """A model's name in SQL, by layer: ``staging_trips``, ``marts_demand_weather`` and so on."""
+    subject = relation.removeprefix("stage_").removeprefix("mart_")
+    return f"{prefix}{LAYERS[relation]}_{subject}"
+
+
+def expose_to_sql(models: Mapping[str, DataFrame], prefix: str = "") -> None:
+    """Make session views with the models' descriptions; a ``prefix`` tells warehouses apart."""
+    for relation, rows in models.items():
+        DESCRIPTIONS[relation].attach(rows).createOrReplaceTempView(view_name(relation, prefix))
+
+
+def stored_trips(warehouse: Warehouse) -> DataFrame:
+    """The loaded trips and the merged ones; a merged version stands in for the loaded one."""
+    loaded = warehouse.trips.read()
+    if not warehouse.merged_trips.is_built():
+        return loaded
+    merged = warehouse.merged_trips.read().withColumnRenamed("landed_at", "ingest_ts")
+    return loaded.join(merged, "ride_id", "left_anti").unionByName(merged)
 
 
 class Views:
@@ -123,10 +138,16 @@ class StoredViews(Views):
         super().__init__(warehouse.spark, data_dir)
         self._warehouse = warehouse
 
+    def raw(self, name: str) -> DataFrame:
+        """One of the raw tables; status messages come from the warehouse once it keeps them."""
+        table = self._warehouse.status_messages
+        if name == "status_messages" and table.is_built():
+            return table.read().drop("fetch_id", "item_no", "publish_date")
+        return super().raw(name)
+
     @cached_property
     def trips(self) -> DataFrame:
-        table = self._warehouse.trips
-        return table.read() if table.is_built() else super().trips
+        return stored_trips(self._warehouse) if self._warehouse.has_trips() else super().trips
 
     @cached_property
     def trip_stations(self) -> DataFrame:
@@ -166,12 +187,16 @@ class StoredViews(Views):
         table = self._warehouse.station_info
         return table.read() if table.is_built() else super().station_info
 
+    @cached_property
+    def unrevised_weather(self) -> DataFrame:
+        """The loaded weather rows, or else the raw ones."""
+        table = self._warehouse.weather
+        return table.read() if table.is_built() else self.raw("raw_weather")
+
     @cached_property
     def stage_weather(self) -> DataFrame:
-        """The loaded weather together with the merged revisions; the later load of an hour wins."""
-        loaded, revisions = self._warehouse.weather, self._warehouse.weather_hours
-        base = weather.stage_weather(loaded.read()) if loaded.is_built() else super().stage_weather
-        return base.unionByName(revisions.read().drop("month"), allowMissingColumns=True)
+        staged, revisions = weather.stage_weather(self.unrevised_weather), self._warehouse.weather_hours
+        return weather.revised(staged, revisions.read()) if revisions.is_built() else staged
 
 
 Source = str | Views

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklane.functions.clock import hour_start
 from docklane.functions.parsing import parse_minute
-from docklane.operators.rows import first_per_key, greatest_per_key
+from docklane.operators.rows import first_per_key, greatest_per_key, union_all
 from docklane.sources.raw import WEATHER_MEASURES
 
 MEASURES = ("temp_c", "humidity_pct", "precip_mm", "wind_kmh", "snow_cm")
@@ -39,6 +39,15 @@ def hourly_weather(staged: DataFrame) -> DataFrame:
     )
 
 
+def revised(staged: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Staged weather in which each hour that ``revisions`` has is one row: its latest load."""
+    hour = ["city", "weather_hour"]
+    rivals = union_all([staged.join(revisions, hour, "left_semi"), revisions])
+    places = greatest_per_key(staged, ["city"], ["ingest_ts", "latitude", "longitude"])
+    latest = greatest_per_key(rivals, hour, REVISION_ORDER).join(places.drop("ingest_ts"), "city", "left")
+    return staged.join(revisions, hour, "left_anti").unionByName(latest).select(*staged.columns)
+
+
 def on_local_clock(weather: DataFrame, zone: str) -> DataFrame:
     """Hourly weather moved from UTC to the wall clock of ``zone``, with ``weather_hour_utc``.
 

@@ -69,18 +69,27 @@ def _summary(relations: Mapping[str, DataFrame], check_results: DataFrame) -> Da
     )
 
 
-def build_warehouse(warehouse: Warehouse, views: Views, only_day: date | None = None) -> DataFrame:
-    """Build and check all nine models; returns each one's layer, row count and failed checks.
+def build_models(
+    warehouse: Warehouse, views: Views, only_day: date | None = None
+) -> dict[str, DataFrame]:
+    """All nine models by name: the staging layer from ``views``, the other two as stored now.
 
-    The staging layer comes from ``views`` and is not stored; the other two layers are. All three
-    are exposed to SQL. With ``only_day``, only trips that start on that day are read. Failed
-    checks are recorded in the audit folder and do not stop the build.
+    With ``only_day``, only trips that start on that day are read.
     """
     models = views.models(name for name, layer in LAYERS.items() if layer == "staging")
     models["stage_trips"] = stage_trips(views.trips, only_day)
     changes = status_changes(models["stage_station_status"])
     models["station_status_changes"] = warehouse.status_changes.replace(changes).read()
-    models |= build_trip_models(warehouse, models["stage_trips"], models["stage_weather"])
+    return models | build_trip_models(warehouse, models["stage_trips"], models["stage_weather"])
+
+
+def build_warehouse(warehouse: Warehouse, views: Views, only_day: date | None = None) -> DataFrame:
+    """Build and check all nine models; returns each one's layer, row count and failed checks.
+
+    All three layers are exposed to SQL. Failed checks are recorded in the audit folder and do not
+    stop the build.
+    """
+    models = build_models(warehouse, views, only_day)
     expose_to_sql(models)
     return _summary(models, warehouse.check_results.replace(check_relations(models)).read())
 

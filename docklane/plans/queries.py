@@ -7,26 +7,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklane.functions.clock import instant
+from docklane.models.dictionary import data_dictionary
 from docklane.models.trips import clean_trips, stage_trips
-from docklane.models.views import Views
-from docklane.plans import build, refresh, repair
+from docklane.models.views import Views, expose_to_sql
+from docklane.operators.rows import literal_rows, union_all
+from docklane.plans import build, polls, refresh, reload, repair, replay
+from docklane.plans.corrections import apply_corrections
 from docklane.plans.history import extend_status_history
 from docklane.plans.loads import load_trips
 from docklane.plans.merges import merge_trips, merge_weather
+from docklane.plans.replay import AS_OF, PREVIOUS_RUN
 from docklane.sources.deliveries import cut_at, cut_evenly
 from docklane.sources.raw import read_raw
 from docklane.sources.weather import weather_rows
-from docklane.storage.scratch import Scratch
+from docklane.storage.scratch import Scratch, materialize
+from docklane.storage.table import TARGET_FILE_BYTES
 from docklane.storage.warehouse import Warehouse
 
 SAMPLE_DAY = date(2025, 5, 1)
-PREVIOUS_RUN = datetime(2026, 5, 31)
-AS_OF = date(2026, 6, 1)
 DELIVERY_BORDERS = (datetime(2026, 5, 1), PREVIOUS_RUN)
+FIRST_LOAD_BEFORE = {
+    "raw_trips": ("landed_at", PREVIOUS_RUN),
+    "station_feeds": ("fetched_at", PREVIOUS_RUN),
+    "weather_payloads": ("fetched_at", datetime(2026, 6, 8)),
+}
 
 
 def archives_to_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +61,6 @@ def build_sample_day(
     return build.build_trip_models(warehouse, staged, views.stage_weather)["mart_demand_weather"]
 
 
-def _two_runs(
-    records: DataFrame, previous_run: datetime, as_of: date
-) -> list[tuple[DataFrame, date]]:
-    """The clean trips and the date of the previous run, and those of the current one."""
-    earlier, _ = cut_at(records, "landed_at", [instant(previous_run)])
-    return [(clean_trips(earlier), previous_run.date()), (clean_trips(records), as_of)]
-
-
 def refresh_trips_hourly(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +70,7 @@ def refresh_trips_hourly(
 ) -> DataFrame:
     """Hourly activity after a first, full run and one daily refresh."""
     warehouse = Warehouse.fresh(spark)
-    for trips, day in _two_runs(read_raw(spark, data_dir, "raw_trips"), previous_run, as_of):
+    for trips, day in replay.two_runs(read_raw(spark, data_dir, "raw_trips"), previous_run, as_of):
         refresh.refresh_trips_hourly(warehouse, trips, day, lookback_days)
     return warehouse.trips_hourly.read()
 
@@ -81,11 +83,7 @@ def refresh_marts(
     previous_run: datetime = PREVIOUS_RUN,
 ) -> DataFrame:
     """The demand mart after a first, full run and one daily refresh of all trip models."""
-    warehouse, views = Warehouse.fresh(spark), Views(spark, data_dir)
-    for trips, day in _two_runs(views.raw("raw_trips"), previous_run, as_of):
-        with Scratch(spark, "clean-trips") as scratch:
-            stored = scratch.keep(trips)
-            refresh.refresh_marts(warehouse, stored, views.stage_weather, day, lookback_days)
+    warehouse = replay.refreshed_warehouse(spark, data_dir, as_of, lookback_days, previous_run)
     return warehouse.demand_weather.read()
 
 
@@ -141,3 +139,67 @@ def extend_status_changes(spark: SparkSession, data_dir: str, batches: int = 3)
     for batch in cut_evenly(read_raw(spark, data_dir, "status_messages"), "received_at", batches):
         extend_status_history(warehouse, batch)
     return warehouse.status_history.read().drop("publish_date")
+
+
+def polls_to_status_changes(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """The change history of the stored messages and of the saved polls published on top of them."""
+    warehouse, messages = Warehouse.fresh(spark), read_raw(spark, data_dir, "status_messages")
+    for saved in cut_evenly(read_raw(spark, data_dir, "status_feeds"), "fetched_at", runs):
+        polls.polls_to_status_changes(warehouse, saved, messages)
+    return warehouse.status_changes.read()
+
+
+def corrections_to_demand(
+    spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN
+) -> DataFrame:
+    """The demand mart after later trip deliveries and weather revisions have reached every date."""
+    warehouse, raw = Warehouse.fresh(spark), Views(spark, data_dir).raw
+    earlier, later = cut_at(raw("raw_trips"), "landed_at", [instant(previous_run)])
+    apply_corrections(warehouse, earlier, raw("raw_weather"))
+    return apply_corrections(warehouse, later, weather_rows(raw("weather_payloads")))
+
+
+def reload_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: the three loaded tables after a first load, a reload that fails, and its repeat."""
+    warehouse, raw = Warehouse.fresh(spark), Views(spark, data_dir).raw
+
+    def earlier(name: str) -> DataFrame:
+        arrival, border = FIRST_LOAD_BEFORE[name]
+        return raw(name).where(F.col(arrival) < instant(border))
+
+    summaries, runs = [], [(earlier, None), (raw, reload.failing_at_the_end), (raw, None)]
+    for run_no, (inputs, fault) in enumerate(runs, 1):
+        outcomes = reload.reload_raw_tables(warehouse, inputs, fault=fault)
+        tables = union_all(outcome.summary() for outcome in outcomes)
+        summaries.append(materialize(tables.select(F.lit(run_no).alias("run_no"), "*"), "reload"))
+    return union_all(summaries)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and expose the nine models, and list their columns with meanings, checks and nulls."""
+    models = build.build_models(Warehouse.fresh(spark), Views(spark, data_dir, keep_trips=True))
+    prefix = f"warehouse_{uuid4().hex}_"
+    expose_to_sql(models, prefix)
+    return data_dictionary(spark, prefix)
+
+
+def compact_status_messages(
+    spark: SparkSession, data_dir: str, batches: int = 6, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Each day of the raw message table after appends, with a compaction midway and at the end."""
+    warehouse = Warehouse.fresh(spark)
+    table, messages = warehouse.status_messages, read_raw(spark, data_dir, "status_messages")
+    for appended, batch in enumerate(cut_evenly(messages, "received_at", batches), 1):
+        polls.append_messages(warehouse, batch)
+        if appended == batches // 2:
+            table.compact(target_bytes)
+    before = table.files()
+    table.compact(target_bytes)
+    files = [(day, before[day].count, after.count) for day, after in table.files().items()]
+    days = table.read().groupBy("publish_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("message_id").alias("messages"),
+        F.coalesce(F.sum(F.octet_length("data")), F.lit(0)).alias("data_bytes"),
+    )
+    schema = "publish_date date, files_before bigint, files_after bigint"
+    return days.join(literal_rows(spark, schema, files), "publish_date")

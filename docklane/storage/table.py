@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docklane.functions.clock import is_one_of
 from docklane.operators.rows import literal_rows
 from docklane.storage import paths
+from docklane.storage.descriptions import Description
 from docklane.storage.scratch import Scratch
 
+TARGET_FILE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns, partition folders and the sort order inside each file.
+    """Columns, partition folders, the sort order inside each file, and what the files describe.
 
     Methods of ``Table`` that take or return ``days`` mean values of the first partition column.
     """
@@ -26,6 +32,15 @@ class Layout:
     schema: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    description: Description | None = None
+
+
+class DayFiles(NamedTuple):
+    """The data files of one day. ``stamp`` changes whenever the day is written to."""
+
+    count: int
+    size_bytes: int
+    stamp: int
 
 
 class Table:
@@ -36,6 +51,7 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self._pending_note = f"{self.path}.pending"
+        self._made_its_folder = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -49,26 +65,45 @@ class Table:
 
     def is_built(self) -> bool:
         """Whether a full write has ever finished; a half-written folder does not count."""
-        return paths.exists(self.spark, f"{self.path}/_SUCCESS")
+        return paths.exists(self.spark, f"{self.path}/_SUCCESS") or bool(self._pending())
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, none if there is no table. With ``days``, only those are listed."""
-        source = self.path
+        """The stored rows, none if there is no table. With ``days``, only those are listed.
+
+        While a ``rewrite`` is pending, the rows that it covers come from beside the table.
+        """
+        if not (pending := self._pending()):
+            return self._in_place(days)
+        rows = self._staged(pending)
         if days is not None:
-            source = self._folder_of("{" + ",".join(map(str, sorted(days))) + "}")
-        if not paths.matches_any(self.spark, source):
-            return self._no_rows()
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
-        return reader.parquet(source).select(*self.columns)
+            rows = rows.where(is_one_of(self.day_column, days))
+        if "days" in pending:
+            is_covered = is_one_of(self.day_column, _days_of(pending))
+            rows = rows.union(self._in_place(days).where(~is_covered))
+        return rows
+
+    def files(self) -> dict[date, DayFiles]:
+        """The files of each day, from the folder listing alone."""
+        if not paths.matches_any(self.spark, f"{self._folder_of('*')}/*.parquet"):
+            return {}
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        by_day = listing.groupBy(F.to_date(self.day_column)).agg(
+            F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("_metadata.file_name"))
+        )
+        return {day: DayFiles(*found) for day, *found in by_day.collect()}
 
     def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole table."""
-        self._close_pending()
-        self._overwrite(self._balanced(rows), "static")
+        """Make ``rows`` the whole table. If that fails, ``read`` gives the old rows or the new."""
+        if self.is_built():
+            self.rewrite(rows)
+        else:
+            self._made_its_folder |= not paths.exists(self.spark, self.path)
+            self._overwrite(self._balanced(rows), "static")
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
+        self.recover()
         self._writer(self._balanced(rows)).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> set[date]:
@@ -76,23 +111,24 @@ class Table:
 
         All other files stay as they are.
         """
-        written = Observation()
-        days = F.collect_set(self.day_column).alias("days")
-        self._overwrite(self._balanced(rows).observe(written, days), "dynamic")
-        return set(written.get["days"])
+        self.recover()
+        return self._overwrite_days((), self._balanced(rows))
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``days``; a day for which there are none is emptied."""
-        for day in set(days) - self.replace_partitions(rows):
-            if paths.exists(self.spark, self._folder_of(day)):
-                self.replace_partition(day, self._no_rows())
+        """Make ``rows`` the content of ``days``; a day for which there are none goes.
+
+        Its folder goes with it if this object made the table. A folder of an earlier run is never
+        removed, but overwritten with no rows.
+        """
+        self.recover()
+        self._overwrite_days(days, self._balanced(rows))
 
     def replace_partition(self, value: date | int, rows: DataFrame) -> None:
         """Make ``rows``, even none, the content of one partition; they are not shuffled."""
         stored = [name for name in self.columns if name not in self.layout.partition_by]
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self.layout.cluster_by)
-        rows.select(*stored).write.mode("overwrite").parquet(self._folder_of(value))
+        self._described(rows.select(*stored)).write.mode("overwrite").parquet(self._folder_of(value))
 
     def rewrite(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of ``days`` or of all.
@@ -101,30 +137,60 @@ class Table:
         therefore first written beside the table and noted as pending, and ``recover`` finishes
         the overwrite from there.
         """
-        staging = Scratch(self.spark, "staging", beside=self.path)
-        pending = {"rows": f"{staging.folder}/rows"}
-        if days is not None:
-            pending["days"] = sorted(map(str, days))
-        rows.write.parquet(pending["rows"])
-        paths.write_note(self.spark, self._pending_note, pending)
+        self._rewrite(rows, {} if days is None else {"days": sorted(map(str, days))})
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> set[date]:
+        """Rewrite the days that have more files than their size calls for, and return them."""
         self.recover()
-        staging.discard()
+        listed = sorted(self.files().items())
+        wanted = {day: -(-found.size_bytes // target_bytes) for day, found in listed}
+        days = [day for day, found in listed if found.count > wanted[day]]
+        if days:
+            plan = {"days": list(map(str, days)), "files": [wanted[day] for day in days]}
+            self._rewrite(self.read(days), plan)
+        return set(days)
 
     def recover(self) -> None:
-        """Finish a ``rewrite`` that was stopped. Call it before reading rows to rewrite."""
-        pending = paths.read_note(self.spark, self._pending_note)
-        if not pending:
+        """Finish a ``rewrite`` that was stopped. Every write begins with this."""
+        if not (pending := self._pending()):
             return
-        rows = self.spark.read.schema(self.layout.schema).parquet(pending["rows"])
-        if "days" in pending:
-            self.replace_days([date.fromisoformat(day) for day in pending["days"]], rows)
+        rows = self._staged(pending)
+        if "files" in pending:
+            files = dict(zip(_days_of(pending), pending["files"]))
+            self._overwrite_days(files, self._in_files(rows, files))
+        elif "days" in pending:
+            self._overwrite_days(_days_of(pending), self._balanced(rows))
         else:
             self._overwrite(self._balanced(rows), "static")
-        self._close_pending()
+        paths.write_note(self.spark, self._pending_note, {})
+
+    def _rewrite(self, rows: DataFrame, plan: dict) -> None:
+        self.recover()
+        staging = Scratch(self.spark, "staging", beside=self.path)
+        pending = plan | {"rows": f"{staging.folder}/rows"}
+        try:
+            rows.select(*self.columns).write.parquet(pending["rows"])
+        except Exception:
+            staging.discard()
+            raise
+        paths.write_note(self.spark, self._pending_note, pending)
+        self.recover()
+        staging.discard()
+
+    def _pending(self) -> dict:
+        return paths.read_note(self.spark, self._pending_note)
 
-    def _close_pending(self) -> None:
-        if paths.exists(self.spark, self._pending_note):
-            paths.write_note(self.spark, self._pending_note, {})
+    def _staged(self, pending: dict) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet(pending["rows"])
+
+    def _in_place(self, days: Collection[date] | None) -> DataFrame:
+        source = self.path
+        if days is not None:
+            source = self._folder_of("{" + ",".join(map(str, sorted(days))) + "}")
+        if not paths.matches_any(self.spark, source):
+            return self._no_rows()
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        return reader.parquet(source).select(*self.columns)
 
     def _folder_of(self, value: date | int | str) -> str:
         return f"{self.path}/{self.day_column}={value}"
@@ -132,22 +198,47 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, self.layout.schema)
 
+    def _described(self, rows: DataFrame) -> DataFrame:
+        return self.layout.description.attach(rows) if self.layout.description else rows
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """The declared columns, laid out so that a small day is one file and a large one many."""
         rows = rows.select(*self.columns)
         partition_by = self.layout.partition_by
         return rows.hint("rebalance", *partition_by) if partition_by else rows
 
+    def _in_files(self, rows: DataFrame, files: Mapping[date, int]) -> DataFrame:
+        """The rows, laid out so that each day has at most so many files."""
+        of_day = F.create_map(*map(F.lit, chain(*files.items())))[F.col(self.day_column)]
+        file = F.pmod(F.xxhash64(*self.columns, "_metadata.row_index"), of_day)
+        return rows.repartition(sum(files.values()), self.day_column, file)
+
     def _writer(self, balanced: DataFrame) -> DataFrameWriter:
         partition_by, cluster_by = self.layout.partition_by, self.layout.cluster_by
+        rows = self._described(balanced)
         if cluster_by:
-            balanced = balanced.sortWithinPartitions(*partition_by, *cluster_by)
-        return balanced.write.partitionBy(*partition_by)
+            rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
+        # Some clusters switch off the marker file that ``is_built`` looks for.
+        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return marking.partitionBy(*partition_by)
 
     def _overwrite(self, balanced: DataFrame, scope: str) -> None:
-        # Some clusters switch off the marker file that ``is_built`` looks for.
-        options = {
-            "partitionOverwriteMode": scope,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        self._writer(balanced).mode("overwrite").options(**options).parquet(self.path)
+        writer = self._writer(balanced).option("partitionOverwriteMode", scope)
+        writer.mode("overwrite").parquet(self.path)
+
+    def _overwrite_days(self, days: Collection[date], balanced: DataFrame) -> set[date]:
+        observation = Observation()
+        seen = F.collect_set(self.day_column).alias("days")
+        self._overwrite(balanced.observe(observation, seen), "dynamic")
+        written = set(observation.get["days"])
+        for day in set(days) - written:
+            file_system, folder = paths.resolve(self.spark, self._folder_of(day.isoformat()))
+            if self._made_its_folder:
+                file_system.delete(folder, True)
+            elif file_system.exists(folder):
+                self.replace_partition(day, self._no_rows())
+        return written
+
+
+def _days_of(pending: dict) -> list[date]:
+    return [date.fromisoformat(day) for day in pending["days"]]

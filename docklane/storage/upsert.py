@@ -7,12 +7,14 @@ covers all columns, a merge may be repeated, and merges may be applied in any or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from docklane.functions.clock import is_one_of
 from docklane.operators.rows import first_per_key
+from docklane.storage import paths
+from docklane.storage.bucketed import BucketedTable
 from docklane.storage.scratch import Scratch
 from docklane.storage.table import Table
 
@@ -36,15 +38,33 @@ def upsert(
                 table.rewrite(merged, days)
 
 
-def look_up(stored: DataFrame, wanted_keys: DataFrame, day: str) -> DataFrame:
-    """The stored rows with one of the wanted keys, on whatever ``day`` they lie.
+def _days_of_keys(table: Table, offered: DataFrame, keys: list[str]) -> set[date]:
+    """Enter the ``offered`` rows in the table's key index; give all days that their keys ever had.
 
-    The whole table is searched in its key columns alone. Full rows are read, and shuffled if the
-    keys are too many to broadcast, only for the days that turn out to hold one of them.
+    The index holds key and day, bucketed by key, so looking up a delivery of any size shuffles only
+    the delivery. It is appended to before the table changes, and so never lacks a stored row.
     """
-    keys = wanted_keys.columns
-    days = stored.join(wanted_keys, keys, "left_semi").agg(F.collect_set(day)).first()[0]
-    return stored.where(is_one_of(day, days)).join(wanted_keys, keys, "left_semi")
+    entry = [*keys, table.day_column]
+    entries, complete = offered.select(*entry), f"{table.path}.keys/_complete.json"
+    index = BucketedTable(table.spark, f"{table.path}.keys", entries.schema.toNullable().toDDL(), keys)
+    if not paths.read_note(table.spark, complete):
+        if table.is_built():
+            index.append(index.dealt_alike(table.read().select(*entry)))
+        paths.write_note(table.spark, complete, {"keys": keys})
+
+    day = F.col(table.day_column)
+    known = index.read().withColumnRenamed(table.day_column, "known_day")
+    matched = index.dealt_alike(entries).hint("merge").join(known, keys, "left")
+    seen = Observation()
+    days = F.array_union(F.collect_set(day), F.collect_set("known_day")).alias("days")
+    index.append(
+        matched.observe(seen, days)
+        .groupBy(*entry)
+        .agg(F.bool_or(day.eqNullSafe(F.col("known_day"))).alias("is_known"))
+        .where("not is_known")
+        .select(*entry)
+    )
+    return set(seen.get["days"])
 
 
 def _displacements(
@@ -66,24 +86,28 @@ def _displacements(
 
 def upsert_across_days(
     table: Table, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> None:
+) -> set[date]:
     """Merge where a new version may belong to another day than the one that it replaces.
 
-    Only days that gain or lose a row are rewritten. The incoming keys are stored first, so that
-    a small delivery is looked up in the table without shuffling the table.
+    Only the days on which the incoming keys have ever lain are read, and only those that gain or
+    lose a row are rewritten. The former are returned: unlike the latter, they are the same when a
+    stopped merge is repeated. Once merged into, a table must not be written to in other ways.
     """
     table.recover()
     keys = list(keys)
-    offered = first_per_key(incoming.select(*table.columns), keys, order)
-    if not table.is_built():
-        table.replace(offered)
-        return
     with Scratch(table.spark, "upsert") as scratch:
-        offered = scratch.keep(offered)
-        held = look_up(table.read(), offered.select(*keys), table.day_column)
+        offered, size = scratch.keep_measured(
+            first_per_key(incoming.select(*table.columns), keys, order), rows_offered=F.count("*")
+        )
+        homes = _days_of_keys(table, offered, keys) if size["rows_offered"] else set()
+        if not table.is_built():
+            table.replace(offered)
+            return homes
+        held = table.read(homes).join(offered.select(*keys), keys, "left_semi")
         changes, found = scratch.keep_measured(
             _displacements(held, offered, keys, order), days=F.collect_set(table.day_column)
         )
         if days := found["days"]:
             staying = table.read(days).join(changes.where("sign < 0"), keys, "left_anti")
             table.rewrite(staying.unionByName(changes.where("sign > 0").drop("sign")), days)
+    return homes

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from docklane.session import configure
 from docklane.sources.raw import SCHEMAS
+from docklane.storage.descriptions import DESCRIPTIONS
 from docklane.storage.scratch import new_folder
 from docklane.storage.table import Layout, Table
 
@@ -47,6 +50,17 @@ WEATHER_HOURS = Layout(
 STATION_INFO = Layout("""
     feed string, item_no int, station_id string, name string, lat double, lon double,
     capacity bigint, region_id string, ingest_ts timestamp""")
+STATUS_MESSAGES = Layout(
+    f"{SCHEMAS['status_messages']}, fetch_id bigint, item_no int, publish_date date",
+    ("publish_date",),
+    ("publish_time",),
+)
+STATUS_FETCHES = Layout(
+    "fetch_id bigint, feed string, fetched_at timestamp, usable boolean, messages int,"
+    " feed_last_updated bigint, fetch_date date",
+    ("fetch_date",),
+    ("fetched_at",),
+)
 TRIP_STATIONS = Layout(f"{_STATION}, station_city string")
 STATUS_CHANGES = Layout(READING_FIELDS)
 READINGS_BY_DAY = Layout(
@@ -75,6 +89,7 @@ class Warehouse:
         self.merged_trips = self._table("raw/merged_trips", MERGED_TRIPS)
         self.weather = self._table("raw/weather", WEATHER)
         self.station_info = self._table("raw/station_info", STATION_INFO)
+        self.status_messages = self._table("raw/status_messages", STATUS_MESSAGES)
         self.status_readings = self._table("raw/status_readings", READINGS_BY_DAY)
 
         self.trip_stations = self._table("intermediate/trip_stations", TRIP_STATIONS)
@@ -87,6 +102,7 @@ class Warehouse:
         self.demand_weather = self._table("marts/mart_demand_weather", DEMAND_WEATHER)
 
         self.quarantine = self._table("audit/quarantined_trips", QUARANTINE)
+        self.status_fetches = self._table("audit/status_fetches", STATUS_FETCHES)
         self.check_results = self._table("audit/check_results", CHECK_RESULTS)
 
     @classmethod
@@ -94,5 +110,10 @@ class Warehouse:
         """An empty warehouse in the session's shared folder, for a run that keeps nothing."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    def has_trips(self) -> bool:
+        """Whether trips have been loaded or merged."""
+        return self.trips.is_built() or self.merged_trips.is_built()
+
     def _table(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", layout)
+        described = replace(layout, description=DESCRIPTIONS.get(name.partition("/")[2]))
+        return Table(self.spark, f"{self.root}/{name}", described)

@@ -2,42 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from docklane.models.activity import activity_on
-from docklane.models.trips import (
-    DEFAULT_RULES,
-    VERSION_ORDER,
-    TripRules,
-    preferred_versions,
-    valid_versions,
-)
-from docklane.storage.table import Layout, Table
-from docklane.storage.upsert import look_up
+from docklane.models.trips import DEFAULT_RULES, VERSION_ORDER, TripRules, valid_versions
+from docklane.storage.table import Layout
+from docklane.storage.upsert import upsert_across_days
 from docklane.storage.warehouse import TRIP_FIELDS, TRIPS_HOURLY
 from docklane.streaming.job import StreamJob
 
-_BY_BATCH = Layout(f"{TRIP_FIELDS}, batch_id bigint", ("batch_id",), ("start_date",))
-
 
 class TripsHourly(StreamJob):
     """Counts each ride once, in its preferred version, whenever that version arrives.
 
-    A batch books its rides as ``delivered``. Where a ride was delivered before, the worse of the
-    two versions is booked as ``retracted``. The days that either touches are then summed afresh as
-    the one less the other. No step depends on a later batch, so a batch can be run again.
+    A batch is merged into the ``standing`` versions, which lie by start date. Only the days that
+    its rides touch, in any version, are then summed afresh, so a batch can be run again and costs
+    the same however long the stream has run.
     """
 
     source = "raw_trips"
 
     def __init__(self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES):
         super().__init__(spark, folder)
-        self.delivered = self._table("delivered", _BY_BATCH)
-        self.retracted = self._table("retracted", _BY_BATCH)
+        self.standing = self._table("standing", Layout(TRIP_FIELDS, ("start_date",)))
         self.hourly = self._table("trips_hourly", TRIPS_HOURLY)
         self._rules = rules
 
@@ -47,31 +38,11 @@ class TripsHourly(StreamJob):
     def result(self) -> DataFrame:
         return self.hourly.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._book(self.delivered, batch_id, preferred_versions(batch))
-        if batch_id > 0:
-            days |= self._book(self.retracted, batch_id, self._losing_versions(batch_id))
-        counted = self.delivered.read().withColumn("sign", F.lit(1))
-        taken_back = self.retracted.read().withColumn("sign", F.lit(-1))
-        ledger = counted.union(taken_back).where(self._rules.in_scope())
-        self.hourly.replace_days(days, activity_on(ledger, days, self._rules, weight="sign"))
-
-    def _book(self, table: Table, batch_id: int, versions: DataFrame) -> set[date]:
-        """Write a batch's part of ``table``, and return the days that it touches."""
-        touched = Observation()
-        days = self._rules.days_touched().alias("days")
-        table.replace_partition(batch_id, versions.observe(touched, days))
-        return set(touched.get["days"])
+    def activity(self, days: Collection[date]) -> DataFrame:
+        """The hourly activity of some days, by the versions that stand now."""
+        return activity_on(self.standing.read().where(self._rules.in_scope()), days, self._rules)
 
-    def _losing_versions(self, batch_id: int) -> DataFrame:
-        delivered = self.delivered.read()
-        new = delivered.where(F.col("batch_id") == batch_id)
-        earlier = delivered.where(F.col("batch_id") < batch_id)
-        standing = preferred_versions(look_up(earlier, new.select("ride_id"), "start_date"))
-        version = F.struct(*VERSION_ORDER, "trip_duration_sec", "start_date")
-        return (
-            standing.select("ride_id", version.alias("standing"))
-            .join(new.select("ride_id", version.alias("new")), "ride_id")
-            .select("ride_id", F.greatest("standing", "new").alias("loser"))
-            .select("ride_id", "loser.*")
-        )
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        starts = upsert_across_days(self.standing, batch, ["ride_id"], VERSION_ORDER)
+        days = self._rules.days_reached(starts)
+        self.hourly.replace_days(days, self.activity(days))

@@ -7,7 +7,7 @@ import io
 import json
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklane.models.trips import clean_trips
 from docklane.sources.raw import SCHEMAS, TRIP_COLUMNS
+from docklane.storage.table import Table
 
 NOON = datetime(2026, 5, 20, 12)
 
@@ -150,3 +151,9 @@ def archive(key: str, members: Mapping[str, str]) -> dict:
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a table's folder; their names change whenever they are rewritten."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def rewritten_days(table: Table, before: set[str]) -> set[date]:
+    """The days of a table whose files are no longer the ``data_files`` of ``before``."""
+    folders = {file.split("/")[0] for file in before ^ data_files(table.path)}
+    return {date.fromisoformat(folder.split("=")[1]) for folder in folders}

@@ -40,11 +40,11 @@ def stop_after_write(number: int) -> Iterator[None]:
         yield
 
 
-def run_with_stops(job: Callable[[], object]) -> int:
-    """Run ``job`` again and again, stopping it one write later each time; returns how often."""
+def run_with_stops(job: Callable[[], object], stride: int = 1) -> int:
+    """Run ``job`` again and again, stopped ``stride`` writes later each time; returns how often."""
     for stops in count():
         try:
-            with stop_after_write(stops + 1):
+            with stop_after_write(stops * stride + 1):
                 job()
             return stops
         except (Stopped, StreamingQueryException) as stop:

@@ -1,6 +1,7 @@
 """Jobs that update stored tables: what they leave untouched, and that they can be stopped."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,9 +12,17 @@ from docklane.models.weather import stage_weather
 from docklane.plans import build, loads, merges, refresh, repair
 from docklane.plans.history import extend_status_history
 from docklane.storage.scratch import materialize
-from docklane.storage.table import Table
 from tests.comparison import assert_same_rows, values
-from tests.made_up import cleaned, data_files, frame, message, minute, trip, weather_hour
+from tests.made_up import (
+    cleaned,
+    data_files,
+    frame,
+    message,
+    minute,
+    rewritten_days,
+    trip,
+    weather_hour,
+)
 from tests.stopping import run_with_stops
 
 AS_OF = date(2026, 6, 1)
@@ -36,11 +45,6 @@ def may(day: int) -> date:
     return date(2026, 5, day)
 
 
-def rewritten_days(table: Table, before: set[str]) -> set[date]:
-    folders = {file.split("/")[0] for file in before ^ data_files(table.path)}
-    return {date.fromisoformat(folder.split("=")[1]) for folder in folders}
-
-
 @pytest.fixture(scope="module")
 def weather(spark):
     return stage_weather(frame(spark, "raw_weather", [weather_hour("2026-05-31T09:00")]))
@@ -70,7 +74,7 @@ def test_refresh_replaces_only_recent_days_that_have_rows(
     tables = [warehouse.trips_hourly, warehouse.station_hourly, warehouse.demand_weather]
     before = [data_files(table.path) for table in tables]
 
-    assert run_with_stops(lambda: refresh.refresh_marts(warehouse, all_trips, weather, AS_OF)) == 4
+    assert run_with_stops(lambda: refresh.refresh_marts(warehouse, all_trips, weather, AS_OF)) == 7
 
     assert list(map(rewritten_days, tables, before)) == [{may(29), may(31)}] * 3
     demand = warehouse.demand_weather.read()
@@ -111,6 +115,14 @@ def test_repair_ends_equal_to_a_full_build_and_rewrites_only_changed_days(
         assert_same_rows(table.read().select(*complete.columns), complete)
 
 
+def test_a_repair_removes_an_emptied_day_wherever_it_is_stopped(warehouse, earlier_trips, all_trips):
+    hourly = warehouse.trips_hourly.replace(trips_hourly(stage_trips(earlier_trips)))
+    days = [may(10), may(28), may(30), may(31)]
+    assert run_with_stops(lambda: repair.repair_trips_hourly(warehouse, all_trips, days)) == 3
+    assert_same_rows(hourly.read(), trips_hourly(stage_trips(all_trips)))
+    assert not Path(hourly.path, f"activity_date={may(30)}").exists()
+
+
 def test_merged_corrections_replace_rides_but_invalid_ones_change_nothing(spark, warehouse):
     merges.merge_trips(warehouse, frame(spark, "raw_trips", EARLIER))
     before = data_files(warehouse.merged_trips.path)

@@ -16,7 +16,11 @@ from docklane.operators.rows import with_group_summary
 from docklane.plans.loads import load_trips
 from docklane.plans.refresh import activity_from
 from docklane.session import setting
+from docklane.sources.trip_files import read_trip_files, restore_files
+from docklane.storage.bucketed import BucketedTable
 from docklane.storage.warehouse import Warehouse
+from docklane.streaming.trips import TripsHourly
+from tests.made_up import csv_text, frame, trip, trip_file
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -100,3 +104,27 @@ def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
     ):
         assert "skew=true" in plan_of(with_group_summary(rows, ["key"], F.count("*")))
+
+
+def test_the_trip_stream_sums_a_day_from_two_partitions(spark, tmp_path):
+    job = TripsHourly(spark, str(tmp_path))
+    job.replay([frame(spark, "raw_trips", [trip("1")])])
+    plan = plan_of(job.activity([date(2026, 5, 20)]))
+    assert re.search(r"PartitionFilters: \[.*start_date#\d+ IN \(2026-05-19,2026-05-20\)", plan)
+
+
+def test_a_key_index_is_joined_without_being_shuffled(spark, tmp_path):
+    index = BucketedTable(spark, str(tmp_path), "id bigint", ["id"], buckets=5)
+    for start in (0, 100):
+        index.append(index.dealt_alike(spark.range(start, start + 100)))
+    found = index.dealt_alike(spark.range(90, 300)).hint("merge").join(index.read(), "id")
+    assert plan_of(found).count("Exchange ") == 1 and found.count() == 110
+
+
+def test_only_files_with_another_header_are_joined_to_their_layout(spark, tmp_path):
+    bodies = {"usual.csv": csv_text([trip("1")]), "other.csv": csv_text([trip("2")], ["ride_id"])}
+    restore_files(frame(spark, "trip_files", [trip_file(*one) for one in bodies.items()]), str(tmp_path))
+    records = read_trip_files(spark, str(tmp_path))
+    scans = records._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert [scans.apply(n).selectedPartitions().totalNumberOfFiles() for n in (0, 1)] == [1, 1]
+    assert plan_of(records).count("Join ") == 1

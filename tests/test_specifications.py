@@ -47,5 +47,7 @@ class TestOnEmptyTables:
     def test_query_invents_no_rows(self, results, data_dir, name):
         if name in SPECIFIED:
             assert_same_rows(results[name].result(), specified(name, data_dir))
+        elif name == "warehouse_catalog":
+            assert set(results[name].result()["null_rows"].to_pylist()) == {0}
         else:
             assert results[name].result().num_rows == 0

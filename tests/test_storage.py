@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklane.operators.checks import NotNull, enforce
+from docklane.plans.reload import failing_at_the_end
 from docklane.session import setting
 from docklane.storage.scratch import Scratch, materialize, shared_folder
 from docklane.storage.table import Layout, Table
 from docklane.storage.upsert import upsert, upsert_across_days
 from tests.comparison import values
 from tests.made_up import data_files, frame
-from tests.stopping import Stopped, stop_after_write
+from tests.stopping import Stopped, run_with_stops, stop_after_write
 
 SCHEMA = "key string, version int, day date"
 MON, TUE, WED = (date(2026, 5, day) for day in (18, 19, 20))
@@ -69,6 +70,45 @@ def test_a_failed_check_leaves_the_old_table_in_place(spark, table):
     assert values(table.read(), "key") == ["a", "b", "c", "d"]
 
 
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_a_replace_is_all_or_nothing_wherever_it_fails(spark, tmp_path, partition_by):
+    old, new = [("a", 1, MON), ("b", 1, TUE)], [("c", 2, WED)]
+    table = Table(spark, str(tmp_path / "table"), Layout(SCHEMA, partition_by))
+    table.replace(frame(spark, SCHEMA, old))
+    with pytest.raises(Exception, match="Failure drill"):
+        table.replace(failing_at_the_end(frame(spark, SCHEMA, new)))
+    assert values(table.read()) == old
+
+    with pytest.raises(Stopped), stop_after_write(2):
+        table.replace(frame(spark, SCHEMA, new))
+    # An overwrite clears the folder before its last stage; this one gets no further.
+    shutil.rmtree(table.path)
+    assert table.is_built() and values(table.read()) == new
+    table.append(frame(spark, SCHEMA, old[:1]))
+    assert values(spark.read.parquet(table.path)) == old[:1] + new
+
+
+def test_only_the_run_that_made_a_table_removes_the_folder_of_an_emptied_day(spark, table):
+    table.replace_days([MON], frame(spark, SCHEMA, []))
+    Table(spark, table.path, table.layout).replace_days([TUE], frame(spark, SCHEMA, []))
+    assert values(table.read(), "day") == [WED]
+    assert sorted(day.name for day in Path(table.path).glob("day=*")) == [f"day={TUE}", f"day={WED}"]
+
+
+def test_compaction_keeps_every_row_and_spares_compact_days(spark, table):
+    for _ in range(4):
+        table.append(frame(spark, SCHEMA, [("a", 1, MON), (None, None, MON)] * 20))
+    rows, before = values(table.read()), table.files()
+    assert table.compact(target_bytes=before[MON].size_bytes // 3 + 1) == {MON}
+    assert 1 < table.files()[MON].count <= 3
+
+    run_with_stops(table.compact)
+    after = table.files()
+    assert after[MON].count == 1 and values(table.read()) == rows
+    assert (after[TUE], after[WED]) == (before[TUE], before[WED])
+    assert table.compact() == set()
+
+
 def test_a_rewrite_that_stops_between_removing_and_writing_a_day_loses_nothing(table):
     with pytest.raises(Stopped), stop_after_write(2):
         table.rewrite(table.read([MON]).withColumn("version", F.lit(2)), [MON])
@@ -94,6 +134,19 @@ def test_a_key_that_moves_leaves_its_old_day_and_a_loser_touches_nothing(spark,
     assert files_of(table, MON) == monday
 
 
+def test_a_merge_opens_only_the_days_on_which_its_keys_have_lain(spark, table):
+    def merge(*row: object) -> set[date]:
+        return upsert_across_days(table, frame(spark, SCHEMA, [row]), ["key"], [F.desc("version")])
+
+    assert merge("c", 2, WED) == {TUE, WED}
+    # A made-up corruption, which fails whoever reads that day.
+    Path(table.path, f"day={MON}", *files_of(table, MON)).write_text("no Parquet")
+    assert merge("c", 2, WED) == {TUE, WED}
+    assert merge("new", 1, WED) == {WED}
+    assert values(table.read([TUE, WED]), "key") == ["c", "d", "new"]
+    assert spark.read.parquet(f"{table.path}.keys").count() == 6
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(spark.range(2), "lasting")
