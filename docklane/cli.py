@@ -14,11 +14,23 @@ from pyspark.sql import functions as F
 from docklane import catalog
 from docklane.audits.trips import rejected_records
 from docklane.functions.clock import instant
+from docklane.models.dictionary import data_dictionary
 from docklane.models.expectations import CHECKS, check_relations
 from docklane.models.stations import feed_stations, stage_station_info
 from docklane.models.trips import DEFAULT_RULES, TripRules
-from docklane.models.views import StoredViews, expose_to_sql
-from docklane.plans import build, history, loads, merges, refresh, repair
+from docklane.models.views import StoredViews, Views, expose_to_sql
+from docklane.operators.rows import union_all
+from docklane.plans import (
+    build,
+    corrections,
+    history,
+    loads,
+    merges,
+    polls,
+    refresh,
+    reload,
+    repair,
+)
 from docklane.session import cluster_session, local_session
 from docklane.sources import archives
 from docklane.sources.raw import ARRIVAL_COLUMNS, read_raw
@@ -26,7 +38,7 @@ from docklane.sources.responses import read_feed_responses, read_weather_respons
 from docklane.sources.trip_files import has_trip_files
 from docklane.sources.weather import weather_rows
 from docklane.storage.scratch import run_scratch
-from docklane.storage.table import Table
+from docklane.storage.table import TARGET_FILE_BYTES, Table
 from docklane.storage.warehouse import Warehouse
 from docklane.streaming.availability import CityAvailability
 from docklane.streaming.job import StreamJob
@@ -84,6 +96,8 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which Parquet files of raw rows arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--batch-bytes": {"type": int, "help": "most input per micro-batch, if not all that is new"},
+    "--finish": {"action": "store_true", "help": "the input ends here: settle its last minutes too"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
 }
 
 
@@ -96,6 +110,7 @@ class _Command(NamedTuple):
 _COMMANDS: dict[str, _Command] = {}
 _TABLE_OR_FILES = ("--data", "--responses")
 _SCOPE = ("--first-day", "--last-day")
+_PACE = ("--every", "--batch-bytes", "--finish")
 
 
 def _command(name: str, *options: str, one_of: Sequence[str] = ()) -> Callable[[Action], Action]:
@@ -127,6 +142,11 @@ def _require(*tables: Table) -> None:
             raise SystemExit(f"{table.path} has not been built yet")
 
 
+def _require_trips(warehouse: Warehouse) -> None:
+    if not warehouse.has_trips():
+        _require(warehouse.trips)
+
+
 @_command("run", "query", "--data", "--output")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a named query from the raw tables alone."""
@@ -147,6 +167,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+@_command("describe", "--warehouse", "--data", "--output")
+def _describe(spark: SparkSession, args: Namespace) -> None:
+    """List the columns of all models with their meanings, declared checks and nulls."""
+    expose_to_sql(StoredViews(Warehouse(spark, args.warehouse), args.data).models())
+    _deliver(data_dictionary(spark), args.output)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -194,17 +221,40 @@ def _load_weather(spark: SparkSession, args: Namespace) -> None:
     loads.load_weather(Warehouse(spark, args.warehouse), responses)
 
 
+@_command("reload", "--warehouse", "--data", *_SCOPE)
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace the trip, station and weather tables; the exit status is 1 if any load fails."""
+    raw = Views(spark, args.data).raw
+    outcomes = reload.reload_raw_tables(Warehouse(spark, args.warehouse), raw, _rules(args))
+    if failed := [outcome.relation for outcome in outcomes if outcome.error]:
+        raise SystemExit(f"Failed loads: {', '.join(failed)}")
+
+
 @_command("publish-status", "--outbox", "--since", one_of=_TABLE_OR_FILES)
 def _publish_status(spark: SparkSession, args: Namespace) -> None:
     """Split status feed responses into one JSON message per station."""
     loads.publish_status_messages(_arrived(spark, args, "status_feeds"), args.outbox)
 
 
+@_command("publish-polls", "--warehouse", "--since", one_of=_TABLE_OR_FILES)
+def _publish_polls(spark: SparkSession, args: Namespace) -> None:
+    """Append status feed responses to the raw message table, and store its change history."""
+    earlier = read_raw(spark, args.data, "status_messages") if args.data else None
+    responses = _arrived(spark, args, "status_feeds")
+    polls.polls_to_status_changes(Warehouse(spark, args.warehouse), responses, earlier)
+
+
+@_command("compact-messages", "--warehouse", "--file-bytes")
+def _compact_messages(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that appends leave in the raw message table."""
+    Warehouse(spark, args.warehouse).status_messages.compact(args.file_bytes)
+
+
 @_command("build", "--warehouse", "--data", "--only-day")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build and check all models from the loaded tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    _require(warehouse.trips)
+    _require_trips(warehouse)
     day = args.only_day
     target = Warehouse(spark, f"{warehouse.root}/samples/{day}") if day else warehouse
     summary = build.build_warehouse(target, StoredViews(warehouse, args.data), day)
@@ -226,7 +276,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Refresh the last days of hourly activity and both marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    _require(warehouse.trips)
+    _require_trips(warehouse)
     views, as_of = StoredViews(warehouse, args.data), args.as_of or datetime.now(UTC).date()
     refresh.refresh_marts(warehouse, views.trips, views.stage_weather, as_of, args.lookback_days)
 
@@ -235,7 +285,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the days of the hourly tables that late trips change; load the trips first."""
     warehouse = Warehouse(spark, args.warehouse)
-    _require(warehouse.trips, warehouse.demand_weather)
+    _require_trips(warehouse)
+    _require(warehouse.demand_weather)
     views = StoredViews(warehouse, args.data)
     late_records = _arrived(spark, args, "raw_trips")
     days = repair.suspect_days(views.raw("raw_trips"), late_records, _rules(args))
@@ -245,7 +296,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 @_command("merge-trips", "--warehouse", "--data", "--since", *_SCOPE)
 def _merge_trips(spark: SparkSession, args: Namespace) -> None:
-    """Upsert trip records by ride id, so that corrections replace earlier versions."""
+    """Upsert trip records by ride id; later builds, refreshes and repairs use the corrections."""
     records = _arrived(spark, args, "raw_trips")
     merges.merge_trips(Warehouse(spark, args.warehouse), records, _rules(args))
 
@@ -257,6 +308,17 @@ def _merge_weather(spark: SparkSession, args: Namespace) -> None:
     merges.merge_weather(Warehouse(spark, args.warehouse), fetched)
 
 
+@_command("correct", "--warehouse", "--data", "--since", *_SCOPE)
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Merge trips and weather, and carry every change through to the marts, however old."""
+    warehouse = Warehouse(spark, args.warehouse)
+    weather = [weather_rows(_arrived(spark, args, "weather_payloads"))]
+    if not corrections.has_run(warehouse):
+        weather.append(StoredViews(warehouse, args.data).unrevised_weather)
+    records = _arrived(spark, args, "raw_trips")
+    corrections.apply_corrections(warehouse, records, union_all(weather), _rules(args))
+
+
 @_command("extend-history", "--warehouse", "--data", "--since")
 def _extend_history(spark: SparkSession, args: Namespace) -> None:
     """Apply new status messages to the stored change history."""
@@ -271,15 +333,19 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if kind is CityAvailability:
         listed = Warehouse(spark, args.warehouse).station_info
         _require(listed)
-        return CityAvailability(spark, folder, feed_stations(stage_station_info(listed.read())))
+        return CityAvailability(
+            spark, folder, lambda: feed_stations(stage_station_info(listed.read()))
+        )
     return kind(spark, folder)
 
 
-@_command("stream", "stream", "--warehouse", "--inbox", "--every", "--batch-bytes", *_SCOPE)
+@_command("stream", "stream", "--warehouse", "--inbox", *_PACE, *_SCOPE)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job from its checkpoint, until it is caught up or at an interval."""
     job = _stream_job(spark, args)
     job.start(job.read_inbox(args.inbox, args.batch_bytes), args.every).awaitTermination()
+    if args.finish:
+        job.finish()
 
 
 def _parser() -> ArgumentParser:

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from docklane.functions.clock import period_number, period_start
 from docklane.models.stations import with_feed_station
-from docklane.models.status import FRESH_FOR, arrived_late, stage_station_status
-from docklane.operators.rows import stack_rows, union_all
-from docklane.storage.scratch import materialize
+from docklane.models.status import arrived_late, stage_station_status
+from docklane.storage.scratch import Scratch
 from docklane.storage.table import Layout
-from docklane.storage.upsert import upsert
 from docklane.streaming.job import StreamJob
 
 WINDOW = timedelta(minutes=15)
 
-# A window's last message may arrive this long after the window began. With a second more, the
-# watermark frees state but never drops a row.
-_WATERMARK_DELAY = f"{(WINDOW + FRESH_FOR).seconds + 1} seconds"
-
+_READINGS = Layout(
+    "station_id string, publish_time timestamp, num_bikes_available bigint,"
+    " window_start timestamp, window_date date",
+    partition_by=("window_date",),
+    cluster_by=("window_start",),
+)
 _WINDOWS = Layout(
     "city string, window_start timestamp, readings bigint, stations bigint,"
     " empty_readings bigint, avg_fill double, window_date date",
@@ -32,75 +31,67 @@ _WINDOWS = Layout(
 )
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def _distinct_readings(messages: DataFrame) -> DataFrame:
-    """Each timely reading once, and for each station in a window one row without ``bikes``.
-
-    A stream cannot count distinct values, so those extra rows stand for the stations. Nor does it
-    remove duplicates before its shuffle; doing that here keeps a hot key off a single task.
-    """
-    readings = (
-        stage_station_status(messages.where(~arrived_late()))
-        .dropna(subset=["station_id", "num_bikes_available"])
-        .withColumn("window_start", period_start(period_number("publish_time", WINDOW), WINDOW))
+def city_windows(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Distinct readings summed per station and window first, so that no hot station is joined."""
+    bikes, has_docks = F.col("num_bikes_available"), F.col("capacity") > 0
+    by_station = readings.groupBy("station_id", "window_start", "window_date").agg(
+        F.count("*").alias("readings"),
+        F.count_if(bikes == 0).alias("empty_readings"),
+        F.sum(bikes.cast("double")).alias("bikes"),
     )
-    reading = {"publish_time": F.col("publish_time"), "bikes": F.col("num_bikes_available")}
-    presence = dict.fromkeys(reading, F.lit(None))
-    rows = stack_rows(readings, ["window_start", "station_id"], reading, presence)
+    fills = F.sum(F.when(has_docks, F.col("bikes") / F.col("capacity")))
     return (
-        rows.mapInArrow(_without_copies, rows.schema)
-        .withWatermark("window_start", _WATERMARK_DELAY)
-        .dropDuplicates()
+        with_feed_station(by_station, stations)
+        .groupBy("city", "window_start", "window_date")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.count("*").alias("stations"),
+            F.sum("empty_readings").alias("empty_readings"),
+            (fills / F.sum(F.when(has_docks, F.col("readings")))).alias("avg_fill"),
+        )
     )
 
 
-def _arrival_clock(messages: DataFrame) -> DataFrame:
-    """Rows that count for nothing, but carry a watermark on the time of arrival.
-
-    Spark follows the slower of two watermarks, so a message dated in the future cannot close
-    windows early.
-    """
-    arrivals = messages.select(F.col("received_at").alias("window_start"))
-    return arrivals.withWatermark("window_start", _WATERMARK_DELAY)
-
-
 class CityAvailability(StreamJob):
-    """Upserts every window that a batch touches, so the open one is visible too.
+    """Stores each timely reading once, and sums every window that a batch touches afresh.
 
-    ``stations`` gives each feed station's ``city`` and ``capacity``.
+    No window is ever closed, so batches may be cut anywhere, and the open one is visible too.
+    ``stations`` is asked in every batch for each feed station's ``city`` and ``capacity``.
     """
 
     source = "status_messages"
 
-    def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, stations: Callable[[], DataFrame]):
         super().__init__(spark, folder)
+        self.readings = self._table("readings", _READINGS)
         self.windows = self._table("windows", _WINDOWS)
-        self._stations = materialize(stations, "feed-stations")
+        self._stations = stations
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        readings = with_feed_station(_distinct_readings(stream), self._stations)
-        bikes, capacity = F.col("bikes"), F.col("capacity")
-        windows = (
-            union_all([readings, _arrival_clock(stream)])
-            .groupBy("city", F.window("window_start", f"{WINDOW.seconds} seconds"))
-            .agg(
-                F.count(bikes).alias("readings"),
-                F.count_if(bikes.isNull()).alias("stations"),
-                F.count_if(bikes == 0).alias("empty_readings"),
-                F.avg(F.when(capacity > 0, bikes / capacity)).alias("avg_fill"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        readings = (
+            stage_station_status(stream.where(~arrived_late()))
+            .dropna(subset=["station_id", "num_bikes_available"])
+            .withColumn("window_start", period_start(period_number("publish_time", WINDOW), WINDOW))
+            .withColumn("window_date", F.to_date("window_start"))
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._upsert)
-
-    def _upsert(self, batch: DataFrame, _batch_id: int) -> None:
-        touched = batch.where("readings > 0").withColumn("window_date", F.to_date("window_start"))
-        upsert(self.windows, touched, ["city", "window_start"], [F.desc("readings")])
+        return readings.select(*self.readings.columns).writeStream.foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        with Scratch(self.spark, "readings") as scratch:
+            batch, found = scratch.keep_measured(
+                batch,
+                days=F.collect_set("window_date"),
+                earliest=F.min(F.unix_micros("window_start")),
+            )
+            if not (days := found["days"]):
+                return
+            is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(found["earliest"]))
+            self.readings.append(batch.distinct().subtract(self.readings.read(days).where(is_recent)))
+
+            touched = batch.select("window_start").distinct()
+            readings = self.readings.read(days).where(is_recent).join(touched, "window_start", "semi")
+            untouched = self.windows.read(days).join(touched, "window_start", "anti")
+            self.windows.rewrite(untouched.unionByName(city_windows(readings, self._stations())), days)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_date")

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from docklane.session import configure, setting
+from docklane.session import configure
 from docklane.sources.raw import SCHEMAS
 from docklane.storage.table import Layout, Table
 
@@ -24,6 +24,7 @@ class StreamJob(ABC):
     """
 
     source: ClassVar[str]
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
@@ -45,8 +46,12 @@ class StreamJob(ABC):
         """The Parquet files that appear in ``inbox``, as a stream under the declared schema.
 
         With ``batch_bytes``, a backlog is worked off in several micro-batches, oldest files first.
+        Such a cut can fall between the files of one delivery, which are in no order, so a job that
+        needs its rows in order of arrival refuses it.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        if batch_bytes and self.needs_arrival_order:
+            raise ValueError(f"{type(self).__name__} takes whole deliveries, not so many bytes.")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(inbox)
@@ -55,9 +60,7 @@ class StreamJob(ABC):
         """Run at an interval such as ``"5 minutes"``, or else until the stream is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # No job holds rows back for a watermark, so a batch without data would change nothing.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def deliver(self, rows: DataFrame) -> None:
         """Put raw rows into the job's own inbox."""

@@ -11,7 +11,7 @@ from docklane.models.stations import feed_stations
 from docklane.models.views import Views
 from docklane.sources.deliveries import cut_evenly
 from docklane.sources.raw import ARRIVAL_COLUMNS, read_raw
-from docklane.storage.scratch import new_folder
+from docklane.storage.scratch import materialize, new_folder
 from docklane.streaming.availability import CityAvailability
 from docklane.streaming.job import StreamJob
 from docklane.streaming.monitors import EmptyAlerts, StationSilences, StatusChanges
@@ -50,8 +50,8 @@ def stream_city_availability(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Each city's bike availability in 15-minute windows."""
-    stations = feed_stations(Views(spark, data_dir).stage_station_info)
-    job = CityAvailability(spark, new_folder(spark, "city-availability"), stations)
+    stations = materialize(feed_stations(Views(spark, data_dir).stage_station_info), "stations")
+    job = CityAvailability(spark, new_folder(spark, "city-availability"), lambda: stations)
     return _replay(job, data_dir, batches)
 
 

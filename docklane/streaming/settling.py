@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,31 +34,45 @@ _START_OF_YEAR_ONE = -62_135_596_800_000_000
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a stream stands after a batch; ``settled_before`` is in epoch microseconds."""
+    """Where a stream stands after a batch; ``settled_before`` is in epoch microseconds.
+
+    ``late_rows`` took too long to arrive. ``overtaken_rows`` arrived in time, but were handed to
+    the stream after it had settled their moment.
+    """
 
     batch_id: int = -1
     settled_before: int = _START_OF_YEAR_ONE
     late_rows: int = 0
+    overtaken_rows: int = 0
+    finished: bool = False
 
     @property
     def frontier(self) -> Column:
         return F.timestamp_micros(F.lit(self.settled_before))
 
 
+def _by_batch(fields: str) -> Layout:
+    return Layout(f"{fields}, batch_id bigint", partition_by=("batch_id",))
+
+
 class SettlingStream(StreamJob):
     """Appends conclusions about settled readings to ``output``, one partition per micro-batch.
 
     Batches write their held readings to two slots in turn, so a batch that is run again finds
     those of the batch before it untouched.
+
+    Conclusions are never taken back. So if deliveries come out of their order of arrival, or reach
+    back behind a ``finish``, the readings concerned are stored in ``overtaken`` and reported.
     """
 
     source = "status_messages"
+    needs_arrival_order = True
     output_fields: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        layout = Layout(f"{self.output_fields}, batch_id bigint", partition_by=("batch_id",))
-        self.output = self._table("output", layout)
+        self.output = self._table("output", _by_batch(self.output_fields))
+        self.overtaken = self._table("overtaken", _by_batch(READING_FIELDS))
 
     @abstractmethod
     def conclude(self, settled: DataFrame, since: Column) -> DataFrame:
@@ -76,30 +90,45 @@ class SettlingStream(StreamJob):
 
     def progress(self) -> Progress:
         """The position after the last finished batch, with the number of late rows so far."""
-        return max(self._progress_in(0), self._progress_in(1), key=lambda found: found.batch_id)
+        slots = (Progress(**paths.read_note(self.spark, self._progress_note(n))) for n in (0, 1))
+        return max(slots, key=lambda found: found.batch_id)
 
     def finish(self) -> DataFrame:
+        """Settle all that is held. After batch n this is partition -1 - n, which no batch writes."""
         last = self.progress()
-        conclusions = self.conclude(self._carried(last), last.frontier)
-        self.output.replace_partition(last.batch_id + 1, conclusions)
+        if last.batch_id >= 0 and not last.finished:
+            held = self._carried(last)
+            self.output.replace_partition(-1 - last.batch_id, self.conclude(held, last.frontier))
+            end = F.greatest(F.unix_micros(F.max("publish_time")) + 1, F.lit(last.settled_before))
+            end = self._slot(last.batch_id).read().agg(end).first()[0]
+            self._record(replace(last, settled_before=end, finished=True))
         return self.result()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._progress_in(batch_id - 1)
-        is_late = arrived_late() | (F.col("publish_time") < before.frontier)
+        before = self.progress()
+        if before.batch_id == batch_id:
+            return
+        is_late = arrived_late()
+        is_behind = F.col("publish_time") < before.frontier
         frontier = F.greatest(F.max("received_at") - FRESH_FOR, before.frontier)
         seen = Observation()
         timely = batch.observe(
             seen,
             F.unix_micros(frontier).alias("settled_before"),
             (F.count_if(is_late) + before.late_rows).alias("late_rows"),
-        ).where(~is_late)
-        held = self._slot(batch_id).replace(tracked_readings(timely).union(self._carried(before)))
+            (F.count_if(~is_late & is_behind) + before.overtaken_rows).alias("overtaken_rows"),
+        ).where(~is_late & ~is_behind)
+        held = self._slot(batch_id)
+        readings = tracked_readings(timely).union(self._carried(before))
+        readings.write.mode("overwrite").parquet(held.path)
 
         after = Progress(batch_id, **seen.get)
+        if overtaken := after.overtaken_rows - before.overtaken_rows:
+            self.overtaken.replace_partition(batch_id, batch.where(~is_late & is_behind))
+            log.warning("%d timely rows came out of order; see %s", overtaken, self.overtaken.path)
         settled = held.read().where(F.col("publish_time") < after.frontier)
         self.output.replace_partition(batch_id, self.conclude(settled, before.frontier))
-        paths.write_note(self.spark, f"{held.path}.progress", asdict(after))
+        self._record(after)
         log.info("Batch %d done; %d late rows left out so far", batch_id, after.late_rows)
 
     def _carried(self, progress: Progress) -> DataFrame:
@@ -110,5 +139,8 @@ class SettlingStream(StreamJob):
     def _slot(self, batch_id: int) -> Table:
         return self._table(f"held/{batch_id % 2}", Layout(READING_FIELDS))
 
-    def _progress_in(self, batch_id: int) -> Progress:
-        return Progress(**paths.read_note(self.spark, f"{self._slot(batch_id).path}.progress"))
+    def _progress_note(self, batch_id: int) -> str:
+        return f"{self._slot(batch_id).path}.progress"
+
+    def _record(self, progress: Progress) -> None:
+        paths.write_note(self.spark, self._progress_note(progress.batch_id), asdict(progress))

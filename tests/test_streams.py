@@ -10,10 +10,11 @@ from docklane.streaming.monitors import EmptyAlerts, StationSilences, StatusChan
 from docklane.streaming.readings import FeedMessages, StationLatest, StatusParse
 from docklane.streaming.trips import TripsHourly
 from tests.comparison import values
-from tests.made_up import frame, message, minute, response, trip
+from tests.made_up import data_files, frame, message, minute, response, rewritten_days, trip
 from tests.stopping import run_with_stops
 
 YEAR = 365 * 24 * 60
+STATIONS = "station_id string, city string, capacity bigint"
 
 
 @pytest.fixture
@@ -88,8 +89,7 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, folder):
 
 
 def test_a_window_grows_across_batches_even_after_a_message_from_the_future(spark, folder):
-    listed = frame(spark, "station_id string, city string, capacity bigint", [("a", "jc", 10)])
-    job = CityAvailability(spark, folder, listed)
+    job = CityAvailability(spark, folder, lambda: frame(spark, STATIONS, [("a", "jc", 10)]))
     feed(job, message("a", 0, 0), message("unlisted", YEAR, delay=-YEAR))
     feed(job, message("a", 0, 0, delay=1))
     feed_with_stops(job, message("a", 5, 5, delay=15), message("a", 1, 9, delay=20))
@@ -99,15 +99,67 @@ def test_a_window_grows_across_batches_even_after_a_message_from_the_future(spar
     ]
 
 
-def test_state_of_past_windows_is_freed(spark, folder):
-    listed = frame(spark, "station_id string, city string, capacity bigint", [])
-    job = CityAvailability(spark, folder, listed)
-    feed(job, *(message("a", at) for at in range(0, 1000, 5)))
-    job.deliver(frame(spark, job.source, [message("a", 1000)]))
-    query = job.start(job.read_inbox(f"{folder}/inbox"))
+def test_a_batch_sums_its_own_windows_with_the_station_list_of_that_moment(spark, folder):
+    listed = []
+    job = CityAvailability(spark, folder, lambda: frame(spark, STATIONS, listed))
+    feed(job, message("a", -YEAR), message("a", -15), message("a", 0))
+    before = data_files(job.windows.path)
+    listed.append(("a", "jc", 10))
+    feed(job, message("a", 5))
+    assert values(job.result(), "window_start", "city", "readings") == [
+        (minute(-YEAR), "unknown", 1),
+        (minute(-15), "unknown", 1),
+        (minute(0), "jc", 2),
+    ]
+    assert rewritten_days(job.windows, before) == {date(2026, 5, 20)}
+
+
+def deliver_in_files(job: StreamJob) -> None:
+    """One delivery of a stockout, a silence and a late row, in files that each span all its time."""
+    rows = [message("a", at, int(at > 40)) for at in (0, 10, 20, 30, 40, 70, 80, 90)]
+    rows.append(message("a", 25, 9, delay=16))
+    for part in range(3):
+        job.deliver(frame(job.spark, job.source, rows[part::3]).coalesce(1))
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "times"),
+    [
+        (StatusChanges, "publish_time", [0, 70]),
+        (EmptyAlerts, "alert_at", [30]),
+        (StationSilences, "last_seen", [40]),
+    ],
+)
+def test_a_delivery_of_several_files_is_never_cut(spark, folder, kind, column, times):
+    job = kind(spark, folder)
+    deliver_in_files(job)
+    with pytest.raises(ValueError, match="whole deliveries"):
+        job.read_inbox(f"{folder}/inbox", batch_bytes=1)
+    job.catch_up()
+    assert values(job.finish(), column) == list(map(minute, times))
+    assert (job.progress().late_rows, job.progress().overtaken_rows) == (1, 0)
+
+
+def test_windows_are_the_same_with_one_file_per_batch(spark, folder):
+    job = CityAvailability(spark, folder, lambda: frame(spark, STATIONS, []))
+    deliver_in_files(job)
+    query = job.start(job.read_inbox(f"{folder}/inbox", batch_bytes=1))
     query.awaitTermination()
-    assert all(0 < state.numRowsTotal < 20 for state in query.lastProgress.stateOperators)
-    assert sum(values(job.result(), "readings")) == 201
+    assert query.lastProgress.batchId == 2
+    assert values(job.result(), "window_start", "readings") == [
+        (minute(at), readings) for at, readings in [(0, 2), (15, 1), (30, 2), (60, 1), (75, 1), (90, 1)]
+    ]
+
+
+def test_input_after_a_finish_removes_no_row_and_overtaken_rows_are_kept_apart(spark, folder):
+    job = StatusChanges(spark, folder)
+    feed(job, message("a", 0, 1), message("a", 10, 2), message("a", 20, 3))
+    assert run_with_stops(job.finish) == 2
+    feed(job, message("a", 15, 9, delay=10), message("a", 25, 3), message("a", 30, 4))
+    assert values(job.result(), "num_bikes_available") == [1, 2, 3]
+    assert values(job.finish(), "num_bikes_available") == [1, 2, 3, 4]
+    assert (job.progress().late_rows, job.progress().overtaken_rows) == (0, 1)
+    assert values(job.overtaken.read(), "num_bikes_available") == [9]
 
 
 def test_a_preferred_version_takes_back_the_one_that_came_before(spark, folder):
