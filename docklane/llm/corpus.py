@@ -72,8 +72,8 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each distinct ``key``, with all its columns."""
-    return rows_with_keys(docs, keys.select("key")).select("row.*")
+    """One row of ``docs`` for each ``key``, with all its columns."""
+    return rows_with_keys(docs, keys.select("key").distinct()).select("row.*")
 
 
 def _drawn(known: DataFrame, max_rows: int) -> DataFrame:

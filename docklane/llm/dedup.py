@@ -26,7 +26,8 @@ def text_digest() -> Column:
 
 def digests_of(docs: DataFrame) -> DataFrame:
     """The row ``key`` and ``digest`` of every row, stored so that texts are hashed once."""
-    return materialize(docs.select(row_key().alias("key"), text_digest().alias("digest")), "digests")
+    digests = docs.select(row_key().alias("key"), text_digest().alias("digest"))
+    return materialize(digests, "digests")
 
 
 class DigestIndex:
@@ -62,8 +63,9 @@ class DigestIndex:
         ``group_size`` counts the given rows only. Rows that repeat the id and the text of the row
         that stays are that row, so they are all marked ``kept``.
         """
-        sizes = self.table.dealt_alike(digests.groupBy("digest").agg(F.count("*").alias("group_size")))
-        groups = materialize(sizes.hint("merge").join(self.table.read(), "digest"), "digest-groups")
+        sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+        groups = self.table.dealt_alike(sizes).hint("merge").join(self.table.read(), "digest")
+        groups = materialize(groups, "digest-groups")
         return digests.join(groups, "digest").select(
             "key",
             "digest",
@@ -82,4 +84,4 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> Data
     index = index or DigestIndex(docs.sparkSession)
     digests = digests_of(docs)
     index.add(digests)
-    return keep_rows(docs, index.verdicts(digests).where("kept").select("key").distinct())
+    return keep_rows(docs, index.verdicts(digests).where("kept"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docklane.llm import forest
 from docklane.llm.corpus import keep_rows, row_key, rows_with_keys
 from docklane.llm.texts import SHINGLE_WORDS, Characters, Lists, per_text, shingles
-from docklane.llm.verification import verified_links
+from docklane.llm.verification import in_neighbourhoods, verified_links
 from docklane.operators.graph import with_component
 from docklane.operators.rows import with_group_summary
 from docklane.session import setting
@@ -66,16 +66,12 @@ def _signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, rules: JoinRules, scratch: Scratch) -> DataFrame:
-    """The texts that the forest ties to others, with their ``hood`` and its ``hood_size``."""
+    """The texts that the forest ties to others, each with its neighbourhood."""
     texts = texts.where("size > 0")
     matches = forest.matches_by_depth(texts, rules.threshold)
     depth = forest.adapted_depth(matches, rules.threshold, rules.trees, rules.recall)
-    placed = with_component(texts, "node", forest.ties(texts, depth, scratch))
-    placed = placed.select("key", "node", "weight", "size", F.col("component").alias("hood"))
-    sized = with_group_summary(
-        placed, ["hood"], F.count("*").alias("hood_size"), F.sum("size").alias("hood_shingles")
-    )
-    return scratch.keep(sized.where("hood_size > 1"))
+    ties = forest.ties(texts, depth, scratch)
+    return scratch.keep(in_neighbourhoods(texts.select("key", "node", "weight", "size"), ties))
 
 
 def _with_shingles(members: DataFrame, docs: DataFrame, rules: JoinRules) -> DataFrame:
@@ -108,7 +104,9 @@ def _classified(docs: DataFrame, rules: JoinRules) -> DataFrame:
     with Scratch(spark, "near-copies") as scratch, setting(spark, _DROP_SHUFFLES, "true"):
         rows = scratch.keep(_signatures(docs, rules))
         texts = rows.groupBy("digest", "size").agg(
-            F.min("key").alias("key"), F.count("*").alias("weight"), F.first("labels").alias("labels")
+            F.min("key").alias("key"),
+            F.count("*").alias("weight"),
+            F.first("labels").alias("labels"),
         )
         texts = scratch.keep(texts.withColumn("node", F.monotonically_increasing_id()))
         members = scratch.keep(_with_shingles(_neighbourhoods(texts, rules, scratch), docs, rules))
@@ -134,4 +132,4 @@ def jaccard_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFram
 
 def drop_near_copies(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     """The one row, with all its columns, that names each of the ``jaccard_classes``."""
-    return keep_rows(docs, _classified(docs, rules).where("key = class_key").select("key").distinct())
+    return keep_rows(docs, _classified(docs, rules).where("key = class_key"))

@@ -5,20 +5,22 @@ compared by a matrix product in one task and gives back one row per text. Large
 first reduced by two exact rules, so that neither a common passage nor a mass of near copies makes
 the number of tiles grow with its square:
 
-- A text with too many shingles that nobody else there has cannot be linked, and leaves.
+- Two linked texts share one of their rarest shingles, so a neighbourhood falls apart into the parts
+  that such shingles connect. A common passage is not rare, and connects nothing.
 - Jaccard distance obeys the triangle inequality, so the texts within half the allowed distance of
-  the neighbourhood's consensus, its core, are all linked with each other and need no comparing.
+  a part's consensus, its core, are all linked with each other and need no comparing.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklane.functions.numbers import sum_where
 from docklane.llm.texts import Lists
+from docklane.operators.graph import with_component
 from docklane.operators.rows import group_summary, union_all, with_group_summary
 from docklane.session import shuffle_width
 from docklane.storage.scratch import Scratch
@@ -70,26 +72,45 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table(found).filter(linked.any(axis=1))
 
 
-def _reduced(crowds: DataFrame, threshold: float) -> DataFrame:
-    """The members of large neighbourhoods that may have a link, with ``is_core``."""
-    holders = (
-        crowds.select("hood", "hood_size", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("hood", "hood_size", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+def in_neighbourhoods(texts: DataFrame, ties: DataFrame) -> DataFrame:
+    """The texts that ``ties`` connect, with ``hood``, ``hood_size`` and ``hood_shingles``."""
+    placed = with_component(texts, "node", ties).withColumnRenamed("component", "hood")
+    sizes = F.count("*").alias("hood_size"), F.sum("size").alias("hood_shingles")
+    return with_group_summary(placed, ["hood"], *sizes).where("hood_size > 1")
+
+
+def _holdings(members: DataFrame) -> DataFrame:
+    return members.withColumn("shingle", F.explode("shingles")).drop("shingles")
+
+
+def _in_parts(crowds: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The members of large neighbourhoods, regrouped by the rare shingles that they share.
+
+    The rarest shingle that two linked texts share must leave each enough others to reach the
+    threshold. So it is among a text's first ``1 - threshold`` in the order of rarity.
+    """
+    held = with_group_summary(_holdings(crowds), ["hood", "shingle"], F.count("*").alias("holders"))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle")) - 1
+    rare = scratch.keep(
+        held.withColumn("reach", (F.col("size") - rarer) / F.col("size"))
+        .where((F.col("reach") >= threshold) & (F.col("holders") > 1))
+        .select("hood", "shingle", F.col("node").alias("src"))
     )
-    private = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
-    # Shingles that most members hold are fewer than twice those of an average member.
+    ties = with_group_summary(rare, ["hood", "shingle"], F.min("src").alias("dst"))
+    texts = crowds.select("node", "weight", "size", "shingles")
+    return scratch.keep(in_neighbourhoods(texts, ties.select("src", "dst").distinct()))
+
+
+def _with_core(crowds: DataFrame, threshold: float) -> DataFrame:
+    """Add ``is_core``. The consensus has fewer than twice the shingles of an average member."""
+    holders = _holdings(crowds).groupBy("hood", "hood_size", "shingle").count()
     consensus = group_summary(
-        holders.where("2 * holders > hood_size"), ["hood"], F.collect_list("shingle").alias("usual")
-    )
-    size, common = F.size("shingles"), F.size(F.array_intersect("shingles", "usual"))
-    is_core = common / (size + F.size("usual") - common) >= (1 + threshold) / 2
-    return (
-        crowds.join(private, "node", "left")
-        .where((size - F.coalesce("private", F.lit(0))) / size >= threshold)
-        .join(consensus, "hood", "left")
-        .select(*crowds.columns, (F.isnotnull("usual") & is_core).alias("is_core"))
+        holders.where("2 * count > hood_size"), ["hood"], F.collect_list("shingle").alias("usual")
     )
+    common = F.size(F.array_intersect("shingles", "usual"))
+    is_close = common / (F.col("size") + F.size("usual") - common) >= (1 + threshold) / 2
+    is_core = (F.isnotnull("usual") & is_close).alias("is_core")
+    return crowds.join(consensus, "hood", "left").select(*crowds.columns, is_core)
 
 
 def _with_blocks(crowds: DataFrame, block_rows: int) -> DataFrame:
@@ -130,26 +151,27 @@ def verified_links(
 ) -> DataFrame:
     """Rows of ``node``, ``anchor`` and ``links`` for texts that have links in their neighbourhood.
 
-    ``members`` has ``node``, ``weight``, distinct ``shingles``, and its neighbourhood ``hood`` with
-    that one's ``hood_size`` and ``hood_shingles``. A node's ``links`` add up to the weights of its
-    partners, and following anchors connects exactly the nodes that links connect.
+    ``members`` are texts ``in_neighbourhoods``, with ``node``, ``weight``, and their ``size`` in
+    distinct ``shingles``. A node's ``links`` add up to the weights of its partners, and following
+    anchors connects exactly the nodes that links connect.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, threshold)
 
     is_crowded = F.col("hood_size") > block_rows
-    crowds = _with_blocks(scratch.keep(_reduced(members.where(is_crowded), threshold)), block_rows)
+    parts = _in_parts(members.where(is_crowded), threshold, scratch)
+    crowds = _with_blocks(scratch.keep(_with_core(parts.where(is_crowded), threshold)), block_rows)
     in_cores = crowds.where("is_core").select(
         "node", "anchor", (F.col("core_weight") - F.col("weight")).alias("links")
     )
-    others = members.where(~is_crowded).withColumns(
+    others = members.unionByName(parts).where(~is_crowded).withColumns(
         {
             "is_core": F.lit(False),
             "outer_blocks": F.ceil(F.col("hood_shingles") / _BLOCK_SHINGLES),
             "core_blocks": F.lit(0),
         }
     )
-    tile = ["hood", "low", "high"]
-    tiles = _tiled(union_all([crowds, others])).repartition(shuffle_width(members.sparkSession), *tile)
+    tile, tasks = ["hood", "low", "high"], shuffle_width(members.sparkSession)
+    tiles = _tiled(union_all([crowds, others])).repartition(tasks, *tile)
     return tiles.groupBy(*tile).applyInArrow(compare, in_cores.schema).union(in_cores)

@@ -1,13 +1,14 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docklane.llm import forest
 from docklane.llm.queries import near_copies
 from docklane.llm.similarity import JoinRules, drop_near_copies, jaccard_classes
-from docklane.llm.verification import verified_links
+from docklane.llm.verification import in_neighbourhoods, verified_links
 from docklane.operators.graph import with_component
 from docklane.session import setting
 from docklane.storage.scratch import Scratch
@@ -67,19 +68,18 @@ def test_a_node_that_spans_tasks_and_batches_is_tied_without_its_pairs(spark):
     assert found == [(node, node % 2 if node < 200 else node) for node in range(300)]
 
 
-def test_a_mass_of_near_copies_and_a_common_passage_need_no_tiles(spark):
-    own = F.sequence(F.col("id") * -100 - F.when(F.col("id") < 300, 2).otherwise(60), F.col("id") * -100 - 1)
-    members = spark.range(400).select(
-        F.col("id").alias("node"),
-        F.lit(2).cast("bigint").alias("weight"),
-        F.concat(F.sequence(F.lit(0), F.lit(99)), own).alias("shingles"),
-        F.lit(0).alias("hood"),
-        F.lit(400).alias("hood_size"),
-        F.lit(46_600).alias("hood_shingles"),
-    )
+def test_two_masses_of_near_copies_around_a_common_passage_need_no_tiles(spark):
+    def shingles(node: int) -> list[int]:
+        of_mass = range(1_000 + node % 2 * 100, 1_060 + node % 2 * 100) if node < 300 else []
+        own = range(-100 * node - (2 if node < 300 else 62), -100 * node)
+        return [*range(100), *of_mass, *own]
+
+    texts = [{"node": n, "weight": 2, "size": 162, "shingles": shingles(n)} for n in range(400)]
+    one_hood = spark.range(400).selectExpr("id as src", "0L as dst")
+    members = in_neighbourhoods(spark.createDataFrame(pa.Table.from_pylist(texts)), one_hood)
     with Scratch(spark, "links") as scratch:
         found = values(verified_links(members, 0.8, 8, scratch))
-    assert found == [(node, 0, 598) for node in range(300)]
+    assert found == [(node, node % 2, 298) for node in range(300)]
 
 
 def test_links_and_classes_equal_those_of_all_pairs(spark):
