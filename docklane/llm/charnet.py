@@ -36,7 +36,8 @@ class Candidate(NamedTuple):
         """Windows that together cover the whole value. Symbol 0 pads them."""
         last = max(len(self.value) - _INSIDE, 0)
         for start in [*range(0, last, _INSIDE), last]:
-            parts = self.before[-CONTEXT:], self.value[start : start + _INSIDE], self.after[:CONTEXT]
+            inside = self.value[start : start + _INSIDE]
+            parts = self.before[-CONTEXT:], inside, self.after[:CONTEXT]
             codes = np.frombuffer("".join(parts).encode("ascii", "replace"), np.uint8)
             roles = np.repeat(np.arange(3, dtype=np.int16), [len(part) for part in parts])
             window = np.zeros(_WINDOW, np.int16)
@@ -70,7 +71,8 @@ class CharNet(NamedTuple):
             (2 * _FILTERS, 0.1),
             (1, 0),
         ]
-        return cls(*(random.normal(0, s, shape).astype(np.float32) for shape, s in shapes_and_scales))
+        drawn = (random.normal(0, scale, shape) for shape, scale in shapes_and_scales)
+        return cls(*(parameter.astype(np.float32) for parameter in drawn))
 
     @classmethod
     def fit(

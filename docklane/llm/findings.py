@@ -9,14 +9,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from docklane.llm.charnet import CONTEXT
+from docklane.llm.charnet import CONTEXT, Candidate
 from docklane.llm.texts import Characters, per_text, runs
 
 # Per kind, the pattern whose last group is the secret, and the least length of that secret.
 RULES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -27,12 +29,8 @@ KINDS = (*RULES, LEARNED)
 
 _SHORTEST_CANDIDATE = 8
 _OTHER, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
-_FIELDS = {"kind": "string", "start": "int", "end": "int"} | dict.fromkeys(
-    ("before", "value", "after"), "string"
-)
-_FOUND = pa.list_(
-    pa.struct({name: pa.int32() if kind == "int" else pa.string() for name, kind in _FIELDS.items()})
-)
+_PLACE = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
+_FOUND = pa.list_(pa.struct(_PLACE | dict.fromkeys(Candidate._fields, pa.string())))
 
 # Shapes that are no secret: numbers, UUIDs, and a few words or numbers run together.
 _HARMLESS = (
@@ -91,8 +89,7 @@ def candidates_of(docs: DataFrame) -> DataFrame:
     A candidate has its ``kind``, ``start`` and ``end`` in code points, its ``value``, and the text
     ``before`` and ``after`` it. The kind is ``learned`` where no rule matches.
     """
-    fields = ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items())
-    found = per_text(_find, f"array<struct<{fields}>>")("text")
+    found = per_text(_find, from_arrow_type(_FOUND).simpleString())("text")
     return docs.select("doc_id", found.alias("candidates"))
 
 

@@ -91,7 +91,7 @@ class Fingerprinter:
 
 
 def _densified(least: np.ndarray, probes: np.ndarray, attempts: np.ndarray) -> np.ndarray:
-    """Fill the empty bins in place; ``attempts[j, i]`` is the attempt at which bin i tries bin j."""
+    """Fill the empty bins in place; bin i tries bin j at its attempt ``attempts[j, i]``."""
     every_bin = np.arange(len(probes))
     for row in least:
         filled = np.flatnonzero(row != _EMPTY)

@@ -56,8 +56,8 @@ def matches_by_depth(texts: DataFrame, threshold: float) -> np.ndarray:
             yield pa.record_batch({"depth": np.arange(DIGITS + 1), "pairs": pairs})
 
     first_tree = texts.orderBy(F.col("labels")[0], "node").select("labels")
-    counts = first_tree.mapInArrow(probe, "depth bigint, pairs bigint").groupBy("depth").sum("pairs")
-    found = dict(counts.collect())
+    counts = first_tree.mapInArrow(probe, "depth bigint, pairs bigint")
+    found = dict(counts.groupBy("depth").sum("pairs").collect())
     return np.array([found.get(depth, 0) for depth in range(DIGITS + 1)])
 
 

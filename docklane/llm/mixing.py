@@ -160,7 +160,7 @@ def _selected(rows: DataFrame, size: Column, weight: Column, rules: MixRules) ->
 def plan_mix(
     rows: DataFrame, weight: Column, rules: MixRules = MixRules(), size: Column | None = None
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``shards``.
+    """Per row: its id, source and size, ``source_size``, ``target``, ``taken`` and ``shards``.
 
     ``weight`` is an expression over ``source``, and ``size`` defaults to ``word_count``. ``taken``
     counts the words that the mix takes, repeats included: a multiple of ``size``, but for the one

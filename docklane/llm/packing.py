@@ -184,6 +184,8 @@ def training_sequences(docs: DataFrame, tokenizer: str, capacity: int, end_id: i
         .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
         .select(
-            "sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("offsets")
+            "sequence_id",
+            F.flatten("pieces.ids").alias("ids"),
+            F.col("pieces.offset").alias("offsets"),
         )
     )

@@ -160,7 +160,7 @@ def report_spans(candidates: DataFrame, model: SecretModel | None) -> DataFrame:
 def scan_secrets(
     docs: DataFrame, reviewed: DataFrame | None = None, recall: float = 0.99, max_rows: int = 4_000
 ) -> DataFrame:
-    """Fit a ``SecretModel`` on the findings in ``docs``, and give each row's ``doc_id`` and ``spans``.
+    """Fit a ``SecretModel`` on the findings in ``docs``; give each row's ``doc_id`` and ``spans``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the model's
     ``chance``. Without findings of both labels there is no model: the spans are then the rule

@@ -2,7 +2,7 @@
 
 A text is the bag of its words and of their character n-grams, word borders included (Bojanowski et
 al., "Enriching Word Vectors with Subword Information", 2017). Embeddings and softmax are learned
-together. A misspelling that was never seen still shares most n-grams, and so vectors, with its word.
+together. An unseen misspelling still shares most n-grams, and so vectors, with its word.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ class ToxicityModel:
 
     @classmethod
     def fit_texts(cls, texts: pa.Array, toxic: np.ndarray, steps: int = 400) -> ToxicityModel:
-        """Minimise the cross-entropy on texts in memory, with ``_leeway`` as each vector's scale."""
+        """Minimise the cross-entropy on texts in memory; ``_leeway`` scales each vector."""
         random = np.random.default_rng(0)
         model = cls(
             np.zeros((_DIMENSIONS, _BUCKETS), np.float32),

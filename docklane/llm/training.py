@@ -35,7 +35,8 @@ class SparseRows:
         """These rows with equally many further entries each."""
         count = values.shape[1]
         ends = np.repeat(self.columns.bounds[1:], count)
-        merged = np.insert(self.columns.values, ends, np.broadcast_to(columns, values.shape).ravel())
+        added = np.broadcast_to(columns, values.shape).ravel()
+        merged = np.insert(self.columns.values, ends, added)
         bounds = bounds_of(self.columns.lengths + count)
         return SparseRows(Lists(merged, bounds), np.insert(self.values, ends, values.ravel()))
 
@@ -77,7 +78,7 @@ def mini_batches(
 
 
 class Adam:
-    """Updates arrays in place (Kingma and Ba, 2015), at a rate that falls to zero over ``steps``."""
+    """Updates arrays in place (Kingma and Ba, 2015); the rate falls to zero over ``steps``."""
 
     def __init__(self, parameters: Sequence[np.ndarray], rate: float, steps: int, floor=1e-8):
         self._slots = [(one, np.zeros_like(one), np.zeros_like(one)) for one in parameters]

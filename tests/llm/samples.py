@@ -43,7 +43,8 @@ CLASHING = (
 def prose(words: int, seed: object = 0, lang: str = "en") -> str:
     """So many words of an invented language."""
     pick = Random(f"{lang} {seed}")
-    return " ".join("".join(pick.choices(SYLLABLES[lang], k=pick.randint(2, 4))) for _ in range(words))
+    made = (pick.choices(SYLLABLES[lang], k=pick.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, made))
 
 
 def edited(text: str, changes: int, seed: object = 0) -> str:

@@ -79,7 +79,7 @@ def test_the_end_of_a_long_text_counts_for_its_quality(spark, medium_dir):
 
 def test_a_word_is_its_own_bucket_and_those_of_its_bordered_grams():
     def grams(word: str) -> int:
-        return 1 + sum(max(len(word) + 3 - size, 0) for size in (3, 4, 5))
+        return 1 + sum(max(len(word) + 3 - size, 0) for size in (3, 4, 5, 6))
 
     one, other, none = subwords(["a be, Kind-Words", "words kind BE a", "?!"])
     assert sorted(one) == sorted(other)
@@ -123,10 +123,12 @@ def test_odd_rows_are_scored_and_no_labels_mean_even_odds(spark, kind):
 
 
 @pytest.mark.parametrize(("query", "label", "threshold"), QUERIES)
-def test_held_out_documents_are_classified_well(spark, medium_dir, query, label, threshold):
-    truth = {row["doc_id"]: row[label] for row in raw_rows("labels", medium_dir)}
-    rows = query(spark, medium_dir).collect()
-    assert len(rows) == len(raw_rows("documents", medium_dir))
+def test_held_out_documents_are_classified_well(spark, samples, query, label, threshold):
+    # The smaller tables hold out too few toxic documents to measure a rate.
+    large_dir = str(samples / "sf0.1")
+    truth = {row["doc_id"]: row[label] for row in raw_rows("labels", large_dir)}
+    rows = query(spark, large_dir).collect()
+    assert len(rows) == len(raw_rows("documents", large_dir))
     assert all(row.predicted == (row.score >= threshold) for row in rows)
     for wanted in (0, 1):
         found = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == wanted]

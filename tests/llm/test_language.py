@@ -45,7 +45,8 @@ def test_the_automaton_finds_the_longest_matches(sample, text):
 
 def test_every_block_of_every_text_is_parsed():
     sample = prose(200) + " "
-    one_language, texts = LanguageModel.of({"en": sample}), [prose(n, "other") for n in (1, 300, 45)]
+    one_language = LanguageModel.of({"en": sample})
+    texts = [prose(words, "other") for words in (1, 300, 45)]
     expected = [
         sum(plain_phrases(f"{text} "[at : at + BLOCK], sample) for at in range(0, 9_000, BLOCK))
         for text in texts

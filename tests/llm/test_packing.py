@@ -67,7 +67,8 @@ def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, monkeypatch
 
 def test_sequences_are_opened_for_tokens_and_for_places():
     def needed(pieces: list[int], gaps: list[int]) -> int:
-        return sequences_needed(np.array([np.bincount(one, minlength=11) for one in (pieces, gaps)]))
+        census = [np.bincount(sizes, minlength=11) for sizes in (pieces, gaps)]
+        return sequences_needed(np.array(census))
 
     assert needed([3, 3, 2, 2, 1], [0]) == 2
     assert needed([4] * 10, [0]) == 5

@@ -114,12 +114,14 @@ def test_odd_rows_keep_their_rule_matches_without_a_model(spark):
     found = scan_secrets(odd_documents(spark, rows)).collect()
     start = len(VERY_LONG) + 1
     assert len(found) == len(rows)
-    assert [(r.doc_id, *s) for r in found for s in r.spans] == [(8, "access", start, start + 20, None)]
+    spans = [(row.doc_id, *span) for row in found for span in row.spans]
+    assert spans == [(8, "access", start, start + 20, None)]
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
 def test_the_query_lists_what_the_plain_rules_find(spark, medium_dir):
-    expected = {row["doc_id"]: plain_spans(row["text"]) for row in raw_rows("documents", medium_dir)}
+    stored = raw_rows("documents", medium_dir)
+    expected = {row["doc_id"]: plain_spans(row["text"]) for row in stored}
     rows = secret_spans(spark, medium_dir).collect()
     assert len(rows) == len(expected) and any(expected.values())
     for row in rows:

@@ -26,7 +26,8 @@ def test_shingle_sets_overlap_as_those_of_the_words_do(texts, width):
     distinct, counts = shingles(Characters(texts).words(), width).counted()
     hashed, plain = [set(own) for own in distinct], [shingle_set(text, width) for text in texts]
     assert distinct.lengths.tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
     assert (counts > 0).all()
 
 
