@@ -1,36 +1,31 @@
 """Communities of high modularity in a weighted graph, by a parallel form of the Louvain method.
 
-Nodes that move at the same time can undo each other's gain. A set of moves is therefore kept only
-if the modularity really rose; otherwise fewer nodes try, down to the single best one. Movers are
-drawn by a hash and all sums are integers, so the result depends on the input alone.
+Nodes that move at the same time can undo each other's gain. Ever smaller sets of movers, down to
+the single best one, are therefore weighed first, from the links among the movers alone, and the
+best set moves. Only its links then change the nodes' ties to communities. Movers are drawn by a hash
+and all sums are integers, so the result depends on the input alone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklane.functions.numbers import sum_where
 from docklane.operators.graph import with_component
-from docklane.operators.rows import stack_rows
+from docklane.operators.rows import stack_rows, union_all
 from docklane.storage.scratch import Scratch, materialize
 
-_MOVING_SHARE = 0.7
+# Each set of movers is this share of the one before; the last holds only the best mover.
+_SHRINKAGE = 0.7
+_LAST_SET = 64
 _DRAWS = 1 << 30
 
 
-@dataclass(frozen=True)
-class _Appraisal:
-    """A grouping with each node's best move, and the totals that steer the search."""
-
-    nodes: DataFrame
-    quality: Decimal
-    restless_share: float
-    best_mover: str | None
+def _wide(number: Column) -> Column:
+    """An integer that can be multiplied by another without overflow."""
+    return number.cast("decimal(18, 0)")
 
 
 def _label(groups: DataFrame, end: str) -> DataFrame:
@@ -41,6 +36,43 @@ def _between(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return edges.join(_label(groups, "src"), "src").join(_label(groups, "dst"), "dst")
 
 
+def _shifts(moves: DataFrame, shared: list[str], amount: str) -> DataFrame:
+    """Each move as ``amount`` less in its old community and that much more in the new one."""
+    leaves = {"target": F.col("community"), amount: -F.col(amount)}
+    return stack_rows(moves, shared, leaves, {"target": F.col("target"), amount: F.col(amount)})
+
+
+def gain_of_each_set(edges: DataFrame, movers: DataFrame, total_degree: int) -> DataFrame:
+    """Per ``set_no``, the joint ``gain`` in modularity, times the square of the total degree.
+
+    Movers belong to the sets from 0 to their ``last_set``. Their single gains are corrected for the
+    links between them, and for the volumes that they shift together.
+    """
+
+    def in_sets(rows: DataFrame, last: Column) -> DataFrame:
+        return rows.withColumn("set_no", F.explode(F.sequence(F.lit(0), last)))
+
+    def end(name: str) -> DataFrame:
+        move = F.struct("community", "target", "last_set").alias(f"of_{name}")
+        return movers.select(F.col("node").alias(name), move)
+
+    def same(one: str, other: str) -> Column:
+        return (F.col(f"of_src.{one}") == F.col(f"of_dst.{other}")).cast("int")
+
+    members = in_sets(movers, F.col("last_set"))
+    degree, shifted = _wide(F.col("degree")), _wide(F.sum("degree"))
+    singly = members.select("set_no", (2 * (F.col("gain") + degree * degree)).alias("gain"))
+    by_volume = _shifts(members, ["set_no"], "degree").groupBy("set_no", "target")
+    together = same("target", "target") + same("community", "community")
+    crossing = same("target", "community") + same("community", "target")
+    among = edges.join(end("src"), "src").join(end("dst"), "dst")
+    by_links = in_sets(among, F.least("of_src.last_set", "of_dst.last_set")).select(
+        "set_no", (_wide(F.col("weight") * (together - crossing)) * total_degree).alias("gain")
+    )
+    parts = union_all([singly, by_links, by_volume.agg((-shifted * shifted).alias("gain"))])
+    return parts.groupBy("set_no").agg(F.sum("gain").alias("gain"))
+
+
 class _Search:
     """Improves groupings: rows of ``node``, its weighted ``degree`` and its ``community``."""
 
@@ -51,20 +83,30 @@ class _Search:
 
     def settle(self, edges: DataFrame, groups: DataFrame) -> DataFrame:
         """Move nodes until few can gain by moving; returns ``groups`` itself if none had to."""
-        current = self._appraise(edges, groups)
-        share = _MOVING_SHARE
+        ties = edges.join(_label(groups, "dst"), "dst").withColumnRenamed("dst_community", "target")
+        is_restless = F.col("gain") > 0
         for attempt in count():
-            if current.restless_share <= self._restless_share:
-                break
-            drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_DRAWS)) < int(share * _DRAWS)
-            moves = (F.col("gain") > 0) & (drawn | (F.col("node") == current.best_mover))
+            ties = ties.groupBy("src", "target").agg(F.sum("weight").alias("weight"))
+            ties = self._scratch.keep(ties.where("weight > 0"))
+            nodes, found = self._scratch.keep_measured(
+                self._appraise(ties, groups),
+                share=F.count_if(is_restless) / F.greatest(F.count("*"), F.lit(1)),
+                best=F.max(F.when(is_restless, F.struct("gain", "node")))["node"],
+            )
+            if found["share"] <= self._restless_share:
+                return groups
+
+            draw = (F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_DRAWS)) + 1) / _DRAWS
+            drawn_until = F.floor(F.log(_SHRINKAGE, draw))
+            last_set = F.when(F.col("node") == found["best"], _LAST_SET).otherwise(drawn_until)
+            restless = nodes.where(is_restless).withColumn("last_set", last_set)
+            gains = gain_of_each_set(edges, restless, self._total).select("gain", "set_no")
+            moves = is_restless & (last_set >= max(gains.collect()).set_no)
+
+            of_movers = edges.join(nodes.where(moves).withColumnRenamed("node", "dst"), "dst")
+            ties = ties.unionByName(_shifts(of_movers, ["src"], "weight"))
             moved = F.when(moves, F.col("target")).otherwise(F.col("community"))
-            trial = self._appraise(edges, current.nodes.withColumn("community", moved))
-            if trial.quality > current.quality:
-                current, groups, share = trial, trial.nodes, min(2 * share, _MOVING_SHARE)
-            else:
-                share /= 2
-        return groups
+            groups = nodes.withColumn("community", moved)
 
     def merge(self, edges: DataFrame, groups: DataFrame) -> DataFrame:
         """Let whole communities join each other; returns ``groups`` itself if none did."""
@@ -86,39 +128,26 @@ class _Search:
         renamed = members.join(joined.select(F.col("node").alias("old"), "community"), "old")
         return self._scratch.keep(renamed.drop("old"))
 
-    def _appraise(self, edges: DataFrame, groups: DataFrame) -> _Appraisal:
+    def _appraise(self, ties: DataFrame, groups: DataFrame) -> DataFrame:
+        """Add each node's best ``target``, and its ``gain`` from moving there alone."""
         groups = groups.select("node", "degree", "community")
         volumes = groups.groupBy(F.col("community").alias("target")).agg(
-            F.sum("degree").cast("decimal(18, 0)").alias("volume")
-        )
-        ties = (
-            edges.join(groups.withColumnRenamed("node", "dst"), "dst")
-            .select(F.col("src").alias("node"), "community", "weight")
-            .unionByName(groups.select("node", "community", F.lit(0).alias("weight")))
-            .groupBy("node", F.col("community").alias("target"))
-            .agg(F.sum("weight").cast("decimal(18, 0)").alias("weight"))
+            _wide(F.sum("degree")).alias("volume")
         )
+        at_home = groups.withColumns({"target": F.col("community"), "weight": F.lit(0)})
+        choices = groups.join(ties.withColumnRenamed("src", "node"), "node").unionByName(at_home)
 
         # A node's links into a community less those that chance would give, times the total.
         is_home = F.col("target") == F.col("community")
         others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-        fit = F.col("weight") * self._total - F.col("degree") * others
+        fit = _wide(F.col("weight")) * self._total - F.col("degree") * others
         best = F.max(F.when(~is_home, F.struct(fit.alias("fit"), "target")))
-        appraised = (
-            ties.join(volumes, "target")
-            .join(groups, "node")
-            .groupBy("node", "degree", "community")
-            .agg(sum_where(is_home, fit).alias("fit"), best.alias("best"))
-            .select("*", "best.target", (F.col("best.fit") - F.col("fit")).alias("gain"))
-        )
-        restless = F.col("gain") > 0
-        nodes, found = self._scratch.keep_measured(
-            appraised.drop("best"),
-            quality=F.sum("fit"),
-            restless_share=F.count_if(restless) / F.greatest(F.count("*"), F.lit(1)),
-            best_mover=F.max(F.when(restless, F.struct("gain", "node")))["node"],
+        return (
+            choices.join(volumes, "target")
+            .groupBy(*groups.columns)
+            .agg(F.max(F.when(is_home, fit)).alias("fit"), best.alias("best"))
+            .select(*groups.columns, "best.target", F.expr("best.fit - fit").alias("gain"))
         )
-        return _Appraisal(nodes, **found)
 
 
 def find_communities(links: DataFrame, start: DataFrame, restless_share: float = 0.04) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from docklane.network import flows, queries
 from docklane.operators import graph, spatial
+from docklane.operators.communities import gain_of_each_set
 from tests import brute_force
 from tests.comparison import specified, values
 from tests.made_up import frame, trip, write_tables
@@ -165,3 +166,23 @@ def test_clusters_join_whatever_short_hops_connect(spark):
         for number, cluster in values(spatial.with_cluster(rows, 30), "id", "cluster")
     }
     assert found == brute_force.components(points, hops)
+
+
+def test_the_joint_gain_of_movers_is_the_change_in_modularity(spark):
+    pick, nodes = Random(3), "abcdefghij"
+    links = {pair: pick.randint(1, 9) for pair in combinations(nodes, 2) if pick.random() < 0.6}
+    edges = [(*pair[::way], weight) for pair, weight in links.items() for way in (1, -1)]
+    degree = {node: sum(weight for src, _, weight in edges if src == node) for node in nodes}
+    ways = {node: pick.sample("XYZ", 2) for node in nodes}
+    total, movers = sum(degree.values()), nodes[:6]
+
+    def gain(moving: str) -> int:
+        before, after = ({n: ways[n][n in moved] for n in nodes} for moved in ("", moving))
+        change = brute_force.modularity(links, after) - brute_force.modularity(links, before)
+        return round(change * total**2)
+
+    moves = [(n, degree[n], *ways[n], gain(n) // 2, last) for last, n in enumerate(movers)]
+    fields = "node string, degree int, community string, target string, gain bigint, last_set int"
+    weighted = frame(spark, "src string, dst string, weight bigint", edges)
+    found = gain_of_each_set(weighted, frame(spark, fields, moves), total)
+    assert values(found) == [(number, gain(movers[number:])) for number in range(6)]
