@@ -96,7 +96,7 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which Parquet files of raw rows arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--batch-bytes": {"type": int, "help": "most input per micro-batch, if not all that is new"},
-    "--finish": {"action": "store_true", "help": "the input ends here: settle its last minutes too"},
+    "--finish": {"action": "store_true", "help": "the input ends here: settle its last minutes"},
     "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
 }
 

@@ -195,7 +195,8 @@ class StoredViews(Views):
 
     @cached_property
     def stage_weather(self) -> DataFrame:
-        staged, revisions = weather.stage_weather(self.unrevised_weather), self._warehouse.weather_hours
+        staged = weather.stage_weather(self.unrevised_weather)
+        revisions = self._warehouse.weather_hours
         return weather.revised(staged, revisions.read()) if revisions.is_built() else staged
 
 

@@ -44,8 +44,9 @@ def revised(staged: DataFrame, revisions: DataFrame) -> DataFrame:
     hour = ["city", "weather_hour"]
     rivals = union_all([staged.join(revisions, hour, "left_semi"), revisions])
     places = greatest_per_key(staged, ["city"], ["ingest_ts", "latitude", "longitude"])
-    latest = greatest_per_key(rivals, hour, REVISION_ORDER).join(places.drop("ingest_ts"), "city", "left")
-    return staged.join(revisions, hour, "left_anti").unionByName(latest).select(*staged.columns)
+    latest = greatest_per_key(rivals, hour, REVISION_ORDER)
+    placed = latest.join(places.drop("ingest_ts"), "city", "left")
+    return staged.join(revisions, hour, "left_anti").unionByName(placed).select(*staged.columns)
 
 
 def on_local_clock(weather: DataFrame, zone: str) -> DataFrame:

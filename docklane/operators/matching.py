@@ -38,7 +38,7 @@ def _nearest(points: np.ndarray, seekers: np.ndarray, targets: np.ndarray) -> np
 def _sure_trades(points: np.ndarray, room: np.ndarray, surplus: np.ndarray) -> Iterator[np.ndarray]:
     """Rows of giver, taker and amount, which is taken off ``surplus``.
 
-    Two stops trade if they are each other's nearest, and nearer than the cell's border is to either.
+    Two stops trade if they are each other's nearest, and the cell's border is farther from both.
     """
     nearest = np.arange(len(points))
     while (surplus > 0).any() and (surplus < 0).any():
@@ -76,15 +76,16 @@ def _match_cell(cell: pa.Table) -> pa.Table:
 
 
 def _in_cells(stops: DataFrame, keys: Sequence[str], side: float, shift: float) -> DataFrame:
-    """The stops of the groups that can still trade, with their ``cell`` and the ``room`` around them."""
+    """The stops of groups that can still trade, with their ``cell`` and ``room`` to its border."""
     axes = earth_axes(F.col("stop.lat"), F.col("stop.lon"))
     can_trade = (F.max("surplus") > 0) & (F.min("surplus") < 0)
     middle = F.struct(*(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _AXES))
-    placed = with_group_summary(stops.withColumns(axes), keys, F.when(can_trade, middle).alias("middle"))
+    summary = F.when(can_trade, middle).alias("middle")
+    placed = with_group_summary(stops.withColumns(axes), keys, summary).where(F.isnotnull("middle"))
     places = [(F.col(axis) - F.col("middle")[axis]) / side + shift for axis in _AXES]
     cell = F.array(*map(F.round, places))
     room = F.least(*((0.5 - F.abs(place - F.round(place))) * side for place in places))
-    return placed.where(F.isnotnull("middle")).withColumns({"cell": cell, "room": room}).drop("middle")
+    return placed.withColumns({"cell": cell, "room": room}).drop("middle")
 
 
 def nearest_first(

@@ -67,14 +67,16 @@ def _bring_up_to_date(table: Table, days: Collection[date], correct: DataFrame)
         return
     with Scratch(table.spark, "corrected") as scratch:
         correct = scratch.keep(correct.select(*table.columns))
-        on_one_side = correct.union(table.read(days)).groupBy(*table.columns).count().where("count = 1")
+        both = correct.union(table.read(days))
+        on_one_side = both.groupBy(*table.columns).count().where("count = 1")
         if differing := _days_in(on_one_side, table.day_column):
             table.replace_days(differing, correct.where(is_one_of(table.day_column, differing)))
 
 
 def _update_models(warehouse: Warehouse, seen: _Stamps, now: _Stamps, rules: TripRules) -> None:
     trips, merged_days = stored_trips(warehouse), _changed(seen, now, "merged")
-    displaced = warehouse.trips.read().join(warehouse.merged_trips.read(merged_days), "ride_id", "semi")
+    corrected = warehouse.merged_trips.read(merged_days)
+    displaced = warehouse.trips.read().join(corrected, "ride_id", "left_semi")
     starts = merged_days | _changed(seen, now, "loaded") | _days_in(displaced, "start_date")
     if days := rules.days_reached(starts):
         _bring_up_to_date(warehouse.trips_hourly, days, activity_on(trips, days, rules))

@@ -51,7 +51,8 @@ def publish_polls(warehouse: Warehouse, responses: DataFrame) -> None:
         report = feeds.fetch_report(envelopes).withColumn("fetch_date", F.to_date("fetched_at"))
         upsert(warehouse.status_fetches, report, ["fetch_id"], [F.desc("messages")])
     if found["unusable"]:
-        log.warning("%d polls were unusable; see %s", found["unusable"], warehouse.status_fetches.path)
+        listed_in = warehouse.status_fetches.path
+        log.warning("%d polls were unusable; see %s", found["unusable"], listed_in)
 
 
 def polls_to_status_changes(
@@ -65,4 +66,5 @@ def polls_to_status_changes(
     if earlier_messages is not None and not stored.is_built():
         stored.replace(_as_stored(warehouse, earlier_messages))
     publish_polls(warehouse, responses)
-    return warehouse.status_changes.replace(status_changes(stage_station_status(stored.read()))).read()
+    changes = status_changes(stage_station_status(stored.read()))
+    return warehouse.status_changes.replace(changes).read()

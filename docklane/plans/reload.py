@@ -72,4 +72,5 @@ def reload_raw_tables(
 def failing_at_the_end(rows: DataFrame) -> DataFrame:
     """A fault for drills: the tasks that write ``rows`` are followed by one that fails."""
     error = F.raise_error(F.concat(F.lit("Failure drill, task "), F.col("id")))
-    return union_all([rows, rows.sparkSession.range(0, 1, 1, 1).select(error.alias(rows.columns[0]))])
+    last_task = rows.sparkSession.range(1, numPartitions=1)
+    return union_all([rows, last_task.select(error.alias(rows.columns[0]))])

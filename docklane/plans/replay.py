@@ -18,7 +18,9 @@ PREVIOUS_RUN = datetime(2026, 5, 31)
 AS_OF = date(2026, 6, 1)
 
 
-def two_runs(records: DataFrame, previous_run: datetime, as_of: date) -> list[tuple[DataFrame, date]]:
+def two_runs(
+    records: DataFrame, previous_run: datetime, as_of: date
+) -> list[tuple[DataFrame, date]]:
     """The clean trips and the date of the previous run, and those of the current one."""
     earlier, _ = cut_at(records, "landed_at", [instant(previous_run)])
     return [(clean_trips(earlier), previous_run.date()), (clean_trips(records), as_of)]

@@ -59,7 +59,7 @@ def _item_text(key: str) -> Column:
 
 
 def status_messages(envelopes: DataFrame) -> DataFrame:
-    """One JSON message per station of opened responses, stamped with the fetch's and feed's time."""
+    """One JSON message per station of opened responses, stamped with fetch and feed time."""
     timed = envelopes.withColumns(
         {
             "fetch_time": json_text.quoted(F.date_format("fetched_at", _ISO_UTC)),
@@ -87,7 +87,7 @@ def split_status_feeds(responses: DataFrame) -> DataFrame:
 
 
 def fetch_report(envelopes: DataFrame) -> DataFrame:
-    """Per opened response: whether it is ``usable``, how many ``messages`` it gives, its own time."""
+    """Per opened response: if it is ``usable``, how many ``messages`` it gives, its own time."""
     objects = F.filter("stations", lambda item: item.startswith("{"))
     return envelopes.select(
         "fetch_id",

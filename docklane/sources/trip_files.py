@@ -47,7 +47,8 @@ def _hidden_trip_files(spark: SparkSession, input_path: str) -> list[tuple[str,
         hidden += [
             (f"{uri}{quote(rest)}", f"{matched.root}{rest}")
             for rest in matched.file_suffixes()
-            if re.search(rf"{_TRIP_FILE}\Z", f"{matched.root}{rest}") and re.search(_HIDDEN, rest or name)
+            if re.search(_HIDDEN, rest or name)
+            and re.search(rf"{_TRIP_FILE}\Z", f"{matched.root}{rest}")
         ]
     return hidden
 
@@ -129,10 +130,14 @@ def read_trip_files(spark: SparkSession, input_path: str) -> DataFrame:
     if found["files"]:
         # A filter on the path alone is applied to Spark's list of the files, not to their lines.
         deviates = F.expr(f"{file_no} in ({', '.join(f'{number}L' for number in found['files'])})")
-        placed = placed.where(~deviates).unionByName(lines.where(deviates).join(headers, "source_path"))
+        others = lines.where(deviates).join(headers, "source_path")
+        placed = placed.where(~deviates).unionByName(others)
 
     fields = csv_text.written_fields(F.rtrim("value", F.lit("\r")))
-    written = (f"try_element_at(fields, positions[{n}]) as {name}" for n, name in enumerate(TRIP_COLUMNS))
+    written = (
+        f"try_element_at(fields, positions[{index}]) as {name}"
+        for index, name in enumerate(TRIP_COLUMNS)
+    )
     picked = with_computed_once(placed, {"fields": fields}).selectExpr(*written, "source_path")
     values = {
         name: F.when(~F.col(name).isin("", '""'), csv_text.unquoted(F.col(name)))

@@ -51,7 +51,7 @@ class BucketedTable:
 
     @contextmanager
     def _in_catalog(self) -> Iterator[str]:
-        """Spark knows of buckets only from a catalog, so the folder is briefly an external table."""
+        """Spark knows buckets only from a catalog, so the folder is briefly an external table."""
         name, keys = f"bucketed_{uuid4().hex}", ", ".join(self._keys)
         file_system, location = paths.resolve(self._spark, self.folder)
         uri = str(file_system.makeQualified(location)).replace("\\", "\\\\").replace("'", "\\'")

@@ -135,7 +135,7 @@ _DEMAND = {
 
 DESCRIPTIONS = {
     "stage_trips": Description("One row per clean trip, with its calendar and rider flags.", _TRIP),
-    "stage_weather": Description("One row per stored reading of a city's hourly weather.", _WEATHER),
+    "stage_weather": Description("One row per stored reading of a city's weather.", _WEATHER),
     "stage_station_status": Description(
         "One row per delivered status message, with typed counts and flags.", _MESSAGE
     ),

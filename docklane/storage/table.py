@@ -128,7 +128,8 @@ class Table:
         stored = [name for name in self.columns if name not in self.layout.partition_by]
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self.layout.cluster_by)
-        self._described(rows.select(*stored)).write.mode("overwrite").parquet(self._folder_of(value))
+        writer = self._described(rows.select(*stored)).write
+        writer.mode("overwrite").parquet(self._folder_of(value))
 
     def rewrite(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of ``days`` or of all.

@@ -46,7 +46,8 @@ def _days_of_keys(table: Table, offered: DataFrame, keys: list[str]) -> set[date
     """
     entry = [*keys, table.day_column]
     entries, complete = offered.select(*entry), f"{table.path}.keys/_complete.json"
-    index = BucketedTable(table.spark, f"{table.path}.keys", entries.schema.toNullable().toDDL(), keys)
+    schema = entries.schema.toNullable().toDDL()
+    index = BucketedTable(table.spark, f"{table.path}.keys", schema, keys)
     if not paths.read_note(table.spark, complete):
         if table.is_built():
             index.append(index.dealt_alike(table.read().select(*entry)))

@@ -86,12 +86,14 @@ class CityAvailability(StreamJob):
             if not (days := found["days"]):
                 return
             is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(found["earliest"]))
-            self.readings.append(batch.distinct().subtract(self.readings.read(days).where(is_recent)))
+            known = self.readings.read(days).where(is_recent)
+            self.readings.append(batch.distinct().subtract(known))
 
             touched = batch.select("window_start").distinct()
-            readings = self.readings.read(days).where(is_recent).join(touched, "window_start", "semi")
+            recent = self.readings.read(days).where(is_recent)
+            summed = city_windows(recent.join(touched, "window_start", "semi"), self._stations())
             untouched = self.windows.read(days).join(touched, "window_start", "anti")
-            self.windows.rewrite(untouched.unionByName(city_windows(readings, self._stations())), days)
+            self.windows.rewrite(untouched.unionByName(summed), days)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_date")

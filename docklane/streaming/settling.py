@@ -94,7 +94,7 @@ class SettlingStream(StreamJob):
         return max(slots, key=lambda found: found.batch_id)
 
     def finish(self) -> DataFrame:
-        """Settle all that is held. After batch n this is partition -1 - n, which no batch writes."""
+        """Settle all that is held, after batch n as partition -1 - n, which no batch writes."""
         last = self.progress()
         if last.batch_id >= 0 and not last.finished:
             held = self._carried(last)

@@ -37,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001/ and sf0.01/.", returncode=4)
+        pytest.exit("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", returncode=4)
     return Path(folder)
 
 

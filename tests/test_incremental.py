@@ -115,7 +115,7 @@ def test_repair_ends_equal_to_a_full_build_and_rewrites_only_changed_days(
         assert_same_rows(table.read().select(*complete.columns), complete)
 
 
-def test_a_repair_removes_an_emptied_day_wherever_it_is_stopped(warehouse, earlier_trips, all_trips):
+def test_a_repair_removes_an_emptied_day_wherever_it_stops(warehouse, earlier_trips, all_trips):
     hourly = warehouse.trips_hourly.replace(trips_hourly(stage_trips(earlier_trips)))
     days = [may(10), may(28), may(30), may(31)]
     assert run_with_stops(lambda: repair.repair_trips_hourly(warehouse, all_trips, days)) == 3

@@ -123,7 +123,8 @@ def test_a_key_index_is_joined_without_being_shuffled(spark, tmp_path):
 
 def test_only_files_with_another_header_are_joined_to_their_layout(spark, tmp_path):
     bodies = {"usual.csv": csv_text([trip("1")]), "other.csv": csv_text([trip("2")], ["ride_id"])}
-    restore_files(frame(spark, "trip_files", [trip_file(*one) for one in bodies.items()]), str(tmp_path))
+    files = frame(spark, "trip_files", [trip_file(*one) for one in bodies.items()])
+    restore_files(files, str(tmp_path))
     records = read_trip_files(spark, str(tmp_path))
     scans = records._jdf.queryExecution().sparkPlan().collectLeaves()
     assert [scans.apply(n).selectedPartitions().totalNumberOfFiles() for n in (0, 1)] == [1, 1]

@@ -85,8 +85,10 @@ def large_city() -> tuple[list[tuple], list[tuple]]:
     surplus[0] = 900
     stops = [(number, *position, surplus[number]) for number, position in enumerate(positions)]
 
-    givers, takers = ([n for n, bikes in enumerate(surplus) if bikes * sign > 0] for sign in (1, -1))
-    pairs = ((brute_force.distance_m(positions[g], positions[t]), g, t) for g in givers for t in takers)
+    givers = [number for number, bikes in enumerate(surplus) if bikes > 0]
+    takers = [number for number, bikes in enumerate(surplus) if bikes < 0]
+    apart = brute_force.distance_m
+    pairs = ((apart(positions[g], positions[t]), g, t) for g in givers for t in takers)
     trades = []
     for _, giver, taker in sorted(pairs):
         if amount := min(surplus[giver], -surplus[taker]):

@@ -137,10 +137,10 @@ def test_numbers_are_published_and_loaded_as_they_are_written(answer):
     ids = ["11047.10", "11047.1", "1e400"]
 
     def digits(text: str) -> dict:
-        return json.loads(text, parse_float=lambda n: ("number", n), parse_int=lambda n: ("number", n))
+        return json.loads(text, parse_float=list, parse_int=list)
 
     published = answer("publish_status_messages", status_feeds=polled)
-    stamps = {"ingest_ts": "2026-05-20T12:00:00.000000+00:00", "feed_last_updated": ("number", "3.0")}
+    stamps = digits('{"ingest_ts": "2026-05-20T12:00:00.000000+00:00", "feed_last_updated": 3.0}')
     assert [digits(row[-1]) for row in published] == [digits(item) | stamps for item in items]
     assert [row[2:4] for row in published] == [(station, None) for station in ids]
     streamed = answer("stream_feed_messages", status_feeds=polled)

@@ -92,7 +92,7 @@ def test_only_the_run_that_made_a_table_removes_the_folder_of_an_emptied_day(spa
     table.replace_days([MON], frame(spark, SCHEMA, []))
     Table(spark, table.path, table.layout).replace_days([TUE], frame(spark, SCHEMA, []))
     assert values(table.read(), "day") == [WED]
-    assert sorted(day.name for day in Path(table.path).glob("day=*")) == [f"day={TUE}", f"day={WED}"]
+    assert {day.name for day in Path(table.path).glob("day=*")} == {f"day={TUE}", f"day={WED}"}
 
 
 def test_compaction_keeps_every_row_and_spares_compact_days(spark, table):

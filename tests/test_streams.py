@@ -115,7 +115,7 @@ def test_a_batch_sums_its_own_windows_with_the_station_list_of_that_moment(spark
 
 
 def deliver_in_files(job: StreamJob) -> None:
-    """One delivery of a stockout, a silence and a late row, in files that each span all its time."""
+    """One delivery with a stockout, a silence and a late row; each file spans all of its time."""
     rows = [message("a", at, int(at > 40)) for at in (0, 10, 20, 30, 40, 70, 80, 90)]
     rows.append(message("a", 25, 9, delay=16))
     for part in range(3):
@@ -147,7 +147,8 @@ def test_windows_are_the_same_with_one_file_per_batch(spark, folder):
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
     assert values(job.result(), "window_start", "readings") == [
-        (minute(at), readings) for at, readings in [(0, 2), (15, 1), (30, 2), (60, 1), (75, 1), (90, 1)]
+        (minute(at), readings)
+        for at, readings in [(0, 2), (15, 1), (30, 2), (60, 1), (75, 1), (90, 1)]
     ]
 
 

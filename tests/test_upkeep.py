@@ -1,4 +1,4 @@
-"""Jobs that keep the raw layer and the marts in order: polls, corrections, reloads, descriptions."""
+"""Keeping the raw layer and the marts in order: polls, corrections, reloads and descriptions."""
 
 from datetime import date
 from pathlib import Path
@@ -65,7 +65,8 @@ def test_corrections_reach_every_date_and_rewrite_no_other(spark, warehouse):
         ids = dict.fromkeys(["start_station_id", "end_station_id"], station)
         return trip(ride, day, end_station_name=name, **ids, **fields)
 
-    days = {"named": "2025-01-01", "rainy": "2025-02-01", "calm": "2025-02-02", "wrong": "2025-03-01"}
+    days = {"named": "01-01", "rainy": "02-01", "calm": "02-02", "wrong": "03-01"}
+    days = {ride: f"2025-{day}" for ride, day in days.items()}
     hours = [weather_hour(f"{day}T00:00", 1.0) for day in days.values()]
     correct([round_trip(ride, day, ride) for ride, day in days.items()], hours)
     tables = [warehouse.trips_hourly, warehouse.station_hourly, warehouse.demand_weather]
@@ -83,7 +84,8 @@ def test_corrections_reach_every_date_and_rewrite_no_other(spark, warehouse):
     ]
     of_ride = {date(2025, 3, 1), date(2025, 3, 5)}
     of_name = of_ride | {date(2025, 1, 1)}
-    assert list(map(rewritten_days, tables, before)) == [of_ride, of_name, of_name | {date(2025, 2, 1)}]
+    of_weather = of_name | {date(2025, 2, 1)}
+    assert list(map(rewritten_days, tables, before)) == [of_ride, of_name, of_weather]
 
     before = [data_files(table.path) for table in tables]
     correct([moved], [revised])
@@ -139,14 +141,17 @@ def test_a_failed_load_is_reported_and_stops_no_other(spark, warehouse, tmp_path
 
 def test_the_dictionary_lists_types_checks_nulls_and_meanings(spark, tmp_path):
     data_dir = write_tables(
-        tmp_path, raw_trips=[trip("1"), trip("2", member_casual=None)], station_feeds=[response([{}] * 3)]
+        tmp_path,
+        raw_trips=[trip("1"), trip("2", member_casual=None)],
+        station_feeds=[response([{}] * 3)],
     )
     found = {row[:2]: row for row in queries.warehouse_catalog(spark, data_dir).collect()}
     models = Views(spark, data_dir).models()
     assert {key: row.data_type for key, row in found.items()} == {
         (name, column): kind for name, rows in models.items() for column, kind in rows.dtypes
     }
-    assert found["stage_station_info", "station_id"][2:6] == ("staging", "string", "not_null,unique", 3)
+    listed_id = found["stage_station_info", "station_id"]
+    assert listed_id[2:6] == ("staging", "string", "not_null,unique", 3)
     assert found["stage_trips", "is_member"][4:6] == ("", 1)
     assert found["mart_demand_weather", "temp_c"][2:6] == ("marts", "double", "", 2)
     assert found["station_status_changes", "publish_time"].null_rows == 0
@@ -154,15 +159,17 @@ def test_the_dictionary_lists_types_checks_nulls_and_meanings(spark, tmp_path):
     assert len({row.relation_description for row in found.values()}) == len(LAYERS)
 
 
-def test_stored_tables_and_views_keep_their_descriptions_through_a_refresh(spark, warehouse, tmp_path):
+def test_tables_and_views_keep_their_descriptions_through_a_refresh(spark, warehouse, tmp_path):
     views = Views(spark, write_tables(tmp_path, raw_trips=[trip("1")]))
     trips = loads.load_trips(warehouse, views.raw("raw_trips"))
     build.build_demand_mart(warehouse, trips, views.stage_weather)
     refresh.refresh_marts(warehouse, trips, views.stage_weather, date(2026, 5, 21))
 
-    declared, stored = DESCRIPTIONS["mart_demand_weather"], spark.read.parquet(warehouse.demand_weather.path)
+    declared = DESCRIPTIONS["mart_demand_weather"]
+    stored = spark.read.parquet(warehouse.demand_weather.path)
     assert Description.of(stored) == declared
     expose_to_sql(StoredViews(warehouse, str(tmp_path)).models())
     assert Description.of(spark.table("marts_demand_weather")) == declared
-    assert dict(values(spark.sql("describe marts_demand_weather"), "col_name", "comment")) == declared.columns
+    described = spark.sql("describe marts_demand_weather")
+    assert dict(values(described, "col_name", "comment")) == declared.columns
     assert all(values(data_dictionary(spark), "column_description"))

@@ -72,7 +72,7 @@ def test_every_record_of_a_file_is_counted_once(answer):
 def test_repeats_are_told_from_conflicting_versions(answer):
     trips = [trip("same"), trip("same", source_path=JC_FILE), trip(None), trip(None)]
     trips += [trip("respelled"), trip("respelled", start_lat="40.7"), trip("alone")]
-    weather = [weather_hour("2026-05-20T12:00"), weather_hour("2026-05-20T12:30", ingest_ts=minute(1))]
+    weather = [weather_hour(f"2026-05-20T12:{at:02}", ingest_ts=minute(at)) for at in (0, 30)]
     assert answer(
         "grain_violations",
         raw_trips=trips,

@@ -30,7 +30,8 @@ def test_ties_rank_by_id_and_a_previous_rank_may_lie_beyond_ten(answer):
 
 
 def test_idle_service_dates_count_as_zero_and_other_dates_not_at_all(answer):
-    trips = rides(3, "2026-04-29 08:00") + rides(1, "2026-05-13 08:00") + rides(1, "2026-05-20 23:55")
+    trips = rides(3, "2026-04-29 08:00") + rides(1, "2026-05-13 08:00")
+    trips += rides(1, "2026-05-20 23:55")
     assert answer("station_weekly_profile", raw_trips=trips) == [
         ("nyc", "A", 4, 8, 3, 4 / 3, 0.0, 3),
         ("nyc", "A", 4, 23, 3, 1 / 3, 0.0, 1),
@@ -113,7 +114,8 @@ def test_an_idle_service_date_is_an_anomaly_but_a_gap_in_the_data_is_not(answer)
 
 
 def test_lags_go_by_the_clock_and_skip_dates_without_service(answer):
-    trips = rides(2, "2026-05-13 22:00") + rides(1, "2026-05-19 22:00") + rides(3, "2026-05-20 22:00")
+    days = {13: 2, 19: 1, 20: 3}
+    trips = [ride for day, times in days.items() for ride in rides(times, f"2026-05-{day} 22:00")]
     weather = [weather_hour("2026-05-19T00:00", 7.0, precipitation=0.5)]
     found = answer("demand_lag_features", raw_trips=trips, raw_weather=weather)
     at_a = {row[2].strftime("%d %H"): row[3:] for row in found if row[1] == "A"}
