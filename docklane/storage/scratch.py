@@ -12,7 +12,6 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,12 +21,14 @@ from docklane.storage import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.docklane.runFolder"
+_LOCAL_FOLDER_SETTING = "spark.docklane.localFolder"
 
 
-@cache
-def _own_local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="docklane-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+def _own_local_folder(spark: SparkSession) -> str:
+    if not (folder := spark.conf.get(_LOCAL_FOLDER_SETTING, None)):
+        folder = tempfile.mkdtemp(prefix="docklane-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        spark.conf.set(_LOCAL_FOLDER_SETTING, folder)
     return folder
 
 
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named:
         return named.rstrip("/")
     if is_local(spark):
-        return _own_local_folder()
+        return _own_local_folder(spark)
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 
 
