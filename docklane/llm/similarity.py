@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklane.llm import forest
 from docklane.llm.corpus import keep_rows, row_key, rows_with_keys
+from docklane.llm.forest import adapted_depth, labels_of, matches_by_depth, ties
 from docklane.llm.texts import SHINGLE_WORDS, Characters, Lists, per_text, shingles
 from docklane.llm.verification import in_neighbourhoods, verified_links
 from docklane.operators.graph import with_component
@@ -57,7 +57,7 @@ def _signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
     def sign(texts: list[str]) -> pa.Array:
         sets = rules.shingle_sets(texts)
         digests = pa.array([xxhash.xxh3_128_digest(one.tobytes()) for one in sets], pa.binary())
-        parts = [digests, pa.array(sets.lengths), forest.labels_of(sets, rules.trees)]
+        parts = [digests, pa.array(sets.lengths), labels_of(sets, rules.trees)]
         return pa.StructArray.from_arrays(parts, ["digest", "size", "labels"])
 
     signature = per_text(sign, "digest binary, size bigint, labels array<bigint>")
@@ -68,10 +68,10 @@ def _signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
 def _neighbourhoods(texts: DataFrame, rules: JoinRules, scratch: Scratch) -> DataFrame:
     """The texts that the forest ties to others, each with its neighbourhood."""
     texts = texts.where("size > 0")
-    matches = forest.matches_by_depth(texts, rules.threshold)
-    depth = forest.adapted_depth(matches, rules.threshold, rules.trees, rules.recall)
-    ties = forest.ties(texts, depth, scratch)
-    return scratch.keep(in_neighbourhoods(texts.select("key", "node", "weight", "size"), ties))
+    matches = matches_by_depth(texts, rules.threshold)
+    depth = adapted_depth(matches, rules.threshold, rules.trees, rules.recall)
+    tied = ties(texts, depth, scratch)
+    return scratch.keep(in_neighbourhoods(texts.select("key", "node", "weight", "size"), tied))
 
 
 def _with_shingles(members: DataFrame, docs: DataFrame, rules: JoinRules) -> DataFrame:
