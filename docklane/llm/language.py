@@ -116,26 +116,32 @@ class LanguageModel:
 
         return _spelled(Characters(texts).map(symbol, np.uint8), _GAP)
 
-    def phrases(self, symbols: Lists) -> np.ndarray:
-        """The number of phrases, with a row per language and a column per text."""
+    def parse(self, symbols: Lists) -> tuple[Lists, np.ndarray]:
+        """The symbols in each block of each text, and the block's phrases in every language."""
         blocks = bounds_of(-(-symbols.lengths // BLOCK))
+        places = spans(blocks[:-1] * BLOCK, symbols.lengths)
         padded = np.full(blocks[-1] * BLOCK, _UNKNOWN, np.uint8)
-        padded[spans(blocks[:-1] * BLOCK, symbols.lengths)] = symbols.values
-        lanes = np.ascontiguousarray(padded.reshape(-1, BLOCK).T)
-        counts = [Lists(parser.phrases(lanes), blocks).reduce() for parser in self.parsers]
-        return np.array(counts) - (np.diff(blocks) * BLOCK - symbols.lengths)
+        padded[places] = symbols.values
+        lanes, sizes = padded.reshape(-1, BLOCK).T.copy(), np.bincount(places // BLOCK)
+        phrases = [parser.phrases(lanes) - (BLOCK - sizes) for parser in self.parsers]
+        return Lists(sizes, blocks), np.transpose(phrases)
+
+    def _winners(self, symbols: Lists) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's cheapest language, and that language's mean chance over the text's blocks."""
+        sizes, phrases = self.parse(symbols)
+        bits = phrases * self.bits_per_phrase
+        best = sizes.holding(bits).reduce().argmin(axis=1)
+        odds = np.exp((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_NAT)
+        chances = odds[np.arange(len(odds)), best[sizes.owners]] / odds.sum(axis=1)
+        return best, sizes.holding(sizes.values * chances).reduce() / np.maximum(symbols.lengths, 1)
 
     def guess(self, texts: list[str]) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
         symbols = self.symbols(texts)
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        if self.names:
-            bits = self.phrases(symbols) * self.bits_per_phrase[:, None]
-            best = np.where(symbols.lengths > 0, bits.argmin(axis=0), -1)
-            known = symbols.holding(symbols.values > _GAP).reduce(dtype=np.int32)
-            letters = symbols.holding(symbols.values != _GAP).reduce(dtype=np.int32)
-            odds = np.exp((bits.min(axis=0) - bits) / _BITS_PER_NAT)
-            score = known / np.maximum(letters, 1) / odds.sum(axis=0)
+        best, share = self._winners(symbols) if self.names else (-1, 0)
+        known = symbols.holding(symbols.values > _GAP).reduce(dtype=np.int32)
+        letters = symbols.holding(symbols.values != _GAP).reduce(dtype=np.int32)
+        best, score = np.where(letters > 0, best, -1), share * known / np.maximum(letters, 1)
         names = pa.array(np.array([*self.names, UNDETERMINED], object)[best], pa.string())
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
@@ -145,13 +151,14 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``lang_pred`` and ``score``, from the whole text alone.
 
-        ``score`` is the winner's share of the odds, times the share of letters that the model has
-        seen. Ties go to the first name. A null text, one without a letter, and any text under a
-        model of no languages, is ``und`` with score 0. An empty table gives an empty table.
+        ``score`` estimates how much of the text is in that language; letters that the model has
+        never seen count against it. Ties go to the first name. A null text, one without a letter,
+        and any text under a model of no languages, is ``und`` with score 0. An empty table gives an
+        empty table.
         """
         guess = self._guess_column()
         return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-        """The rows, unchanged, that ``identify`` scores above ``min_score``; ``und`` ones go."""
-        return docs.where(self._guess_column()["score"] > min_score)
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.45) -> DataFrame:
+        """The rows, unchanged, that score ``min_score``; an evenly bilingual text still does."""
+        return docs.where(self._guess_column()["score"] >= min_score)

@@ -52,13 +52,17 @@ def test_every_block_of_every_text_is_parsed():
         for text in texts
     ]
     shouted = [f"  {text.upper().replace(' ', ', 1 ')}!" for text in texts]
-    assert one_language.phrases(one_language.symbols(shouted)).tolist() == [expected]
+    blocks, phrases = one_language.parse(one_language.symbols(shouted))
+    assert blocks.holding(phrases[:, 0]).reduce().tolist() == expected
 
 
 def test_short_texts_are_told_apart_and_the_whole_of_a_long_one_counts(model):
     texts = [prose(4, "short", lang) for lang in SYLLABLES]
-    texts.append(f"{prose(3_000, 'start', 'en')} {prose(9_000, 'end', 'de')}")
-    assert model.guess(texts).field("lang_pred").to_pylist() == [*SYLLABLES, "de"]
+    start, end = prose(3_000, "start", "en"), prose(9_000, "end", "de")
+    languages, scores = (one.to_pylist() for one in model.guess([*texts, start + end]).flatten())
+    assert languages == [*SYLLABLES, "de"]
+    assert scores == pytest.approx([1, 1, 1, len(end) / len(start + end)], abs=0.01)
+    assert model.guess(["", "1"]).field("lang_pred").to_pylist() == ["und", "und"]
 
 
 def test_a_tie_goes_to_the_first_name_and_a_large_alphabet_fits():
