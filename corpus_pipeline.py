@@ -20,7 +20,7 @@ from docklane.storage.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts that are in none of them.
+    """Learn the languages that ``lang`` names, and drop texts in which none of them prevails.
 
     Null texts and those without a letter go. A null ``lang`` is no reason to go, but if no row at
     all has one, nothing can be identified.
