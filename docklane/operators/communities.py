@@ -2,8 +2,8 @@
 
 Nodes that move at the same time can undo each other's gain. Ever smaller sets of movers, down to
 the single best one, are therefore weighed first, from the links among the movers alone, and the
-best set moves. Only its links then change the nodes' ties to communities. Movers are drawn by a hash
-and all sums are integers, so the result depends on the input alone.
+best set moves. Only its links then change the nodes' ties to communities. Movers are drawn by a
+hash and all sums are integers, so the result depends on the input alone.
 """
 
 from __future__ import annotations
