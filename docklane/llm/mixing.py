@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklane.llm.corpus import text_or_empty
-from docklane.llm.ranges import with_total_before
+from docklane.llm.ranges import slice_totals, with_total_before
 from docklane.session import shuffle_width
 from docklane.storage.scratch import materialize
 
@@ -143,9 +143,10 @@ def _selected(rows: DataFrame, size: Column, weight: Column, rules: MixRules) ->
         .withColumn("draw", draw)
         .withColumn("slice", F.shiftright("draw", 64 - slices.bit_length()))
     )
-    taped = with_total_before(sized, "size", ["draw", "doc_id"], within=["source"])
+    totals = materialize(slice_totals(sized, "size", ["source"]), "mix-slices")
+    taped = with_total_before(sized, "size", ["draw", "doc_id"], ["source"], totals)
     planned = taped.join(
-        _source_plans(sized, weight, rules), F.col("source").eqNullSafe(F.col("planned"))
+        _source_plans(totals, weight, rules), F.col("source").eqNullSafe(F.col("planned"))
     )
     end = F.coalesce(F.array_max("ends"), F.lit(0))
     starts = [F.col("before") + epoch * F.col("source_size") for epoch in range(rules.max_epochs)]

@@ -21,22 +21,29 @@ def range_of(key: Column | str, splitters: Sequence) -> Column:
     return F.arrow_udf(search, "int")(key)
 
 
+def slice_totals(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> DataFrame:
+    """The sum of ``amount`` in each ``slice`` of each ``within`` group."""
+    return rows.groupBy(*within, "slice").agg(F.sum(amount).alias(amount))
+
+
 def with_total_before(
-    rows: DataFrame, amount: str, order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame,
+    amount: str,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows of the same ``within`` group.
 
     Rows are ordered by their column ``slice`` and then by ``order``. Each slice is sorted by a
-    task of its own, behind one extra row that carries in the total of all earlier slices; only
-    those totals, one per slice, ever meet.
+    task of its own, behind one extra row that carries in the total of all earlier slices. Only the
+    ``slice_totals`` ever meet; a caller that has them already passes them as ``totals``.
     """
     slices = [*within, "slice"]
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*within).orderBy("slice").rowsBetween(*earlier)
-    carries = (
-        rows.groupBy(*slices)
-        .agg(F.sum(amount).alias(amount))
-        .withColumns({amount: F.sum(amount).over(earlier_slices), "is_carry": F.lit(True)})
+    carries = (slice_totals(rows, amount, within) if totals is None else totals).withColumns(
+        {amount: F.sum(amount).over(earlier_slices), "is_carry": F.lit(True)}
     )
     in_slice = Window.partitionBy(*slices).orderBy(F.desc("is_carry"), *order)
     before = F.coalesce(F.sum(amount).over(in_slice.rowsBetween(*earlier)), F.lit(0))
