@@ -29,6 +29,7 @@ BLOCK = 256
 _UNKNOWN, _GAP, _FIRST_LETTER = range(3)
 _PASSAGE_WORDS = 8
 _SYMBOLS_IN_ALL = 1_000_000
+_MOST_LANGUAGES = 1_000
 _DRAWN_PER_KEPT = 16
 _CHUNK_CHARS = 1 << 20
 # Phrase codes are wasteful, so this many bits count as a factor of e in the odds of a language.
@@ -82,11 +83,13 @@ class LanguageModel:
         """Learn the non-null values of ``lang`` from the ``text`` of ``docs``.
 
         Per language, ``max_symbols`` are kept of a ``labelled_sample`` of ``max_rows`` documents.
-        Many languages share a million symbols equally, which bounds the model's size.
+        Up to a thousand languages share a million symbols, which bounds the model's size.
         """
         labels = docs.select("doc_id", F.col("lang").alias("label"))
         labels = labels.where(F.col("label") != UNDETERMINED)
         languages = labels.select("label").distinct().count()
+        if languages > _MOST_LANGUAGES:
+            raise ValueError(f"lang has {languages} values, too many to be names of languages.")
         symbols = min(max_symbols, _SYMBOLS_IN_ALL // max(languages, 1))
         texts, max_chars = docs.select("doc_id", "text"), _DRAWN_PER_KEPT * symbols
         labelled = labelled_sample(texts, labels, max_rows, max_chars, per_label=True)

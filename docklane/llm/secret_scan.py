@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklane.llm.charnet import Candidate, CharNet
@@ -24,6 +24,7 @@ from docklane.storage.scratch import Scratch, materialize
 
 _HELD_OUT_ONE_IN = 4
 _LONGEST_SAMPLED = 1_000
+_BOTH_LABELS = ("label", "not label")
 # Held-out logits are counted in this many steps per unit, up to a logit of certainty.
 _STEPS_PER_LOGIT, _CERTAIN = 16, 64
 
@@ -39,6 +40,11 @@ def _logits(net: CharNet, candidates: Column) -> Column:
     return F.arrow_udf(compute, "array<double>")(candidates)
 
 
+def _sample(findings: DataFrame, rows: int) -> list[Candidate]:
+    distinct = findings.select(*Candidate._fields).distinct()
+    return [Candidate(*row) for row in distinct.orderBy(F.xxhash64(*distinct.columns)).take(rows)]
+
+
 def _varied(secret: Sequence[Candidate], harmless: Sequence[Candidate]) -> list[Candidate]:
     """Random keys in harmless contexts, so that the network learns more than the rules' formats."""
     random, alphabet = np.random.default_rng(0), list(string.ascii_letters + string.digits)
@@ -91,17 +97,8 @@ class SecretModel:
         """
         findings = findings.where(F.isnotnull("label"))
         held_out = F.pmod(F.xxhash64("value"), F.lit(_HELD_OUT_ONE_IN)) == 0
-        drawing = Window.partitionBy("label").orderBy(F.xxhash64(*Candidate._fields))
-        sample = (
-            findings.where(~held_out & (F.length("value") <= _LONGEST_SAMPLED))
-            .select("label", *Candidate._fields)
-            .distinct()
-            .withColumn("turn", F.row_number().over(drawing))
-            .where(F.col("turn") <= max_rows)
-        )
-        harmless, secret = [], []
-        for label, *parts, _ in sorted(sample.collect()):
-            (secret if label else harmless).append(Candidate(*parts))
+        training = findings.where(~held_out & (F.length("value") <= _LONGEST_SAMPLED))
+        secret, harmless = (_sample(training.where(side), max_rows) for side in _BOTH_LABELS)
         if not (secret and harmless):
             return None
         net = CharNet.fit(_varied(secret, harmless), harmless)
