@@ -126,6 +126,8 @@ def _arrived(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     if folder := getattr(args, "responses", None):
         read = read_weather_responses if table == "weather_payloads" else read_feed_responses
         rows = read(spark, folder)
+    elif root := getattr(args, "warehouse", None):
+        rows = StoredViews(Warehouse(spark, root), args.data).raw(table)
     else:
         rows = read_raw(spark, args.data, table)
     since = getattr(args, "since", None)
@@ -343,6 +345,8 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job from its checkpoint, until it is caught up or at an interval."""
     job = _stream_job(spark, args)
+    if args.batch_bytes and job.needs_arrival_order:
+        raise SystemExit(f"{args.stream} takes whole deliveries, so --batch-bytes does not apply")
     job.start(job.read_inbox(args.inbox, args.batch_bytes), args.every).awaitTermination()
     if args.finish:
         job.finish()

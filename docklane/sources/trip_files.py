@@ -42,8 +42,10 @@ def _hidden_trip_files(spark: SparkSession, input_path: str) -> list[tuple[str,
     """The URI and the path of each trip file that Spark would not read under its own name."""
     hidden = []
     for uri in paths.matching(spark, input_path):
+        name = uri[uri.rindex("/") :]
+        if name.endswith(".csv") and not re.search(_HIDDEN, name):
+            continue
         matched = Folder(uri)
-        name = f"/{matched.root.rpartition('/')[2]}"
         hidden += [
             (f"{uri}{quote(rest)}", f"{matched.root}{rest}")
             for rest in matched.file_suffixes()

@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from abc import abstractmethod
 from dataclasses import asdict, dataclass, replace
+from operator import attrgetter
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -90,8 +91,8 @@ class SettlingStream(StreamJob):
 
     def progress(self) -> Progress:
         """The position after the last finished batch, with the number of late rows so far."""
-        slots = (Progress(**paths.read_note(self.spark, self._progress_note(n))) for n in (0, 1))
-        return max(slots, key=lambda found: found.batch_id)
+        notes = (paths.read_note(self.spark, self._note(name)) for name in (0, 1, "finished"))
+        return max((Progress(**note) for note in notes), key=attrgetter("batch_id", "finished"))
 
     def finish(self) -> DataFrame:
         """Settle all that is held, after batch n as partition -1 - n, which no batch writes."""
@@ -139,8 +140,10 @@ class SettlingStream(StreamJob):
     def _slot(self, batch_id: int) -> Table:
         return self._table(f"held/{batch_id % 2}", Layout(READING_FIELDS))
 
-    def _progress_note(self, batch_id: int) -> str:
-        return f"{self._slot(batch_id).path}.progress"
+    def _note(self, name: int | str) -> str:
+        return f"{self.folder}/held/{name}.progress"
 
     def _record(self, progress: Progress) -> None:
-        paths.write_note(self.spark, self._progress_note(progress.batch_id), asdict(progress))
+        """Note a position without touching the one before, in case this write is cut short."""
+        name = "finished" if progress.finished else progress.batch_id % 2
+        paths.write_note(self.spark, self._note(name), asdict(progress))

@@ -224,5 +224,6 @@ def test_no_name_or_header_of_one_file_keeps_any_from_being_read(spark, tmp_path
         (tmp_path / "trips" / name).write_text(body)
     expected = sorted((name, "jc" if name.startswith("jc") else "nyc") for name in [*names, "wide"])
     assert values(clean_trips(read_trip_files(spark, str(tmp_path))), "ride_id", "city") == expected
-    in_glob = read_trip_files(spark, f"{tmp_path}/trips/nyc/*[abc].csv")
-    assert values(in_glob, "ride_id") == sorted(names[:3])
+    for pattern, found in [("nyc/*[abc].csv", names[:3]), ("{jc,_new}", names[3:])]:
+        in_glob = read_trip_files(spark, f"{tmp_path}/trips/{pattern}")
+        assert values(in_glob, "ride_id") == sorted(found)
