@@ -18,7 +18,6 @@ Family = Literal["gaussian", "binomial", "poisson"]
 
 # Just enough of a penalty to keep the fit finite when features coincide or separate the labels.
 _RIDGE = 1e-4
-_TOLERANCE = 1e-2
 _ALMOST_NEVER = 1e-6
 
 
@@ -87,7 +86,7 @@ def fit_linear(
         if found["low"] is None or math.isclose(found["low"], found["high"]):
             return _constant(found["low"], family)
         solver = GeneralizedLinearRegression(
-            family=family, labelCol="_mean", weightCol="_weight", regParam=_RIDGE, tol=_TOLERANCE
+            family=family, labelCol="_mean", weightCol="_weight", regParam=_RIDGE
         )
         fitted = solver.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
