@@ -2,10 +2,15 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns that they were given. An empty table passes through as an empty table.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docklane.llm.corpus import configure_for_text, read_documents
@@ -16,7 +21,8 @@ from docklane.llm.packing import pack_documents
 from docklane.llm.queries import END_OF_TEXT, SEQUENCE_TOKENS, SOURCE_WEIGHTS, VOCABULARY
 from docklane.llm.similarity import drop_near_copies
 from docklane.llm.tokens import tokenizer_file
-from docklane.storage.scratch import materialize
+from docklane.session import cluster_session
+from docklane.storage.scratch import materialize, run_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write the placed pieces, and remove the run's scratch space."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args, spark = parser.parse_args(argv), cluster_session("corpus-pipeline")
+    with run_scratch(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
