@@ -42,5 +42,6 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
+    result = spark.read.parquet(str(tmp_path / "packed"))
     assert result.columns[-2:] == ["sequence_id", "offset"] and result.collect() == []
