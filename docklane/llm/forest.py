@@ -103,4 +103,4 @@ def ties(texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     found = scratch.keep(found.select("src", "dst", outer_node))
     first = F.min("src").over(Window.partitionBy("outer_node"))
     across = found.where(is_outer).select("src", first.alias("dst"))
-    return found.select("src", "dst").union(across).where(~is_outer).distinct()
+    return found.select("src", "dst").union(across).where(~is_outer)

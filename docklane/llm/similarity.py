@@ -14,11 +14,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklane.llm.components import components
 from docklane.llm.corpus import keep_rows, row_key, rows_with_keys
 from docklane.llm.forest import adapted_depth, labels_of, matches_by_depth, ties
 from docklane.llm.texts import SHINGLE_WORDS, Characters, Lists, per_text, shingles
 from docklane.llm.verification import in_neighbourhoods, verified_links
-from docklane.operators.graph import with_component
 from docklane.operators.rows import with_group_summary
 from docklane.session import setting
 from docklane.storage.scratch import Scratch, materialize
@@ -71,7 +71,7 @@ def _neighbourhoods(texts: DataFrame, rules: JoinRules, scratch: Scratch) -> Dat
     matches = matches_by_depth(texts, rules.threshold)
     depth = adapted_depth(matches, rules.threshold, rules.trees, rules.recall)
     tied = ties(texts, depth, scratch)
-    return scratch.keep(in_neighbourhoods(texts.select("key", "node", "weight", "size"), tied))
+    return in_neighbourhoods(texts.select("key", "node", "weight", "size"), tied, scratch)
 
 
 def _with_shingles(members: DataFrame, docs: DataFrame, rules: JoinRules) -> DataFrame:
@@ -86,15 +86,18 @@ def _with_shingles(members: DataFrame, docs: DataFrame, rules: JoinRules) -> Dat
     return found.withColumn("shingles", sets).drop("key", "row")
 
 
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(texts: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``digest``: the ``class_key``, the least row key of its class, and ``n_links``."""
+    connected = components(links.withColumnsRenamed({"node": "src", "anchor": "dst"}), scratch)
+    linked = texts.select("node", "key").join(connected, "node")
+    named = with_group_summary(linked, ["component"], F.min("key").alias("class_key"))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    anchors = links.select(F.col("node").alias("src"), F.col("anchor").alias("dst"))
-    classed = with_component(texts, "node", anchors)
-    classed = with_group_summary(classed, ["component"], F.min("key").alias("class_key"))
-    n_links = F.coalesce("links", F.lit(0)) + F.col("weight") - 1
-    return classed.join(totals, "node", "left").select(
-        "digest", "class_key", n_links.alias("n_links")
+    return scratch.keep(
+        texts.join(named.drop("key").join(totals, "node"), "node", "left").select(
+            "digest",
+            F.coalesce("class_key", "key").alias("class_key"),
+            (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+        )
     )
 
 
@@ -111,7 +114,7 @@ def _classified(docs: DataFrame, rules: JoinRules) -> DataFrame:
         texts = scratch.keep(texts.withColumn("node", F.monotonically_increasing_id()))
         members = scratch.keep(_with_shingles(_neighbourhoods(texts, rules, scratch), docs, rules))
         links = scratch.keep(verified_links(members, rules.threshold, rules.block_rows, scratch))
-        classified = rows.join(scratch.keep(_classes(texts, links)), "digest")
+        classified = rows.join(_classes(texts, links, scratch), "digest")
         return materialize(classified.select("key", "class_key", "n_links"), "classes")
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklane.functions.numbers import sum_where
+from docklane.llm.components import components, least_connected
 from docklane.llm.texts import Lists
-from docklane.operators.graph import with_component
 from docklane.operators.rows import group_summary, union_all, with_group_summary
 from docklane.session import shuffle_width
 from docklane.storage.scratch import Scratch
@@ -47,16 +47,6 @@ def _overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return common
 
 
-def _first_connected(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it is connected to."""
-    firsts = np.arange(len(linked))
-    while True:
-        lowered = np.where(linked, firsts, firsts[:, None]).min(axis=1)
-        if (lowered == firsts).all():
-            return firsts
-        firsts = lowered[lowered]
-
-
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """The texts of a tile that have links in it, with their partners' weight and an anchor."""
     nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
@@ -66,17 +56,18 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     linked = np.zeros((len(nodes), len(nodes)), bool)
     either = sets.lengths[left, None] + sets.lengths[right] - common
     linked[np.ix_(left, right)] = common / either >= threshold
+    anchors = nodes[least_connected(*linked.nonzero(), len(nodes))]
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    found = {"node": nodes, "anchor": nodes[_first_connected(linked)], "links": linked @ weights}
+    found = {"node": nodes, "anchor": anchors, "links": linked @ weights}
     return pa.table(found).filter(linked.any(axis=1))
 
 
-def in_neighbourhoods(texts: DataFrame, ties: DataFrame) -> DataFrame:
+def in_neighbourhoods(texts: DataFrame, ties: DataFrame, scratch: Scratch) -> DataFrame:
     """The texts that ``ties`` connect, with ``hood``, ``hood_size`` and ``hood_shingles``."""
-    placed = with_component(texts, "node", ties).withColumnRenamed("component", "hood")
+    placed = texts.join(components(ties, scratch), "node").withColumnRenamed("component", "hood")
     sizes = F.count("*").alias("hood_size"), F.sum("size").alias("hood_shingles")
-    return with_group_summary(placed, ["hood"], *sizes).where("hood_size > 1")
+    return scratch.keep(with_group_summary(placed, ["hood"], *sizes))
 
 
 def _holdings(members: DataFrame) -> DataFrame:
@@ -97,8 +88,7 @@ def _in_parts(crowds: DataFrame, threshold: float, scratch: Scratch) -> DataFram
         .select("hood", "shingle", F.col("node").alias("src"))
     )
     ties = with_group_summary(rare, ["hood", "shingle"], F.min("src").alias("dst"))
-    texts = crowds.select("node", "weight", "size", "shingles")
-    return scratch.keep(in_neighbourhoods(texts, ties.select("src", "dst").distinct()))
+    return in_neighbourhoods(crowds.select("node", "weight", "size", "shingles"), ties, scratch)
 
 
 def _with_core(crowds: DataFrame, threshold: float) -> DataFrame:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklane.llm import forest
+from docklane.llm.components import components
 from docklane.llm.queries import near_copies
 from docklane.llm.similarity import JoinRules, drop_near_copies, jaccard_classes
 from docklane.llm.verification import in_neighbourhoods, verified_links
 from docklane.operators.graph import with_component
 from docklane.session import setting
 from docklane.storage.scratch import Scratch
+from tests import brute_force
 from tests.comparison import raw_rows, values
 from tests.llm.samples import (
     ODD,
@@ -25,6 +27,7 @@ from tests.llm.samples import (
     prose,
     shingle_set,
 )
+from tests.made_up import frame
 
 
 def all_pairs(texts: dict[int, str | None]) -> list[tuple]:
@@ -68,6 +71,18 @@ def test_a_node_that_spans_tasks_and_batches_is_tied_without_its_pairs(spark):
     assert found == [(node, node % 2 if node < 200 else node) for node in range(300)]
 
 
+@pytest.mark.parametrize("per_task", [50, 1_000])
+def test_components_do_not_depend_on_how_links_are_shared_out(spark, per_task):
+    random = np.random.default_rng(0)
+    chain = random.permutation(100).tolist()
+    links = [*zip(chain, chain[1:]), *map(tuple, random.integers(100, 400, (150, 2)).tolist())]
+    linked = {node for link in links if link[0] != link[1] for node in link}
+    expected = brute_force.components(range(400), links)
+    with Scratch(spark, "components") as scratch:
+        found = values(components(frame(spark, "src bigint, dst bigint", links), scratch, per_task))
+    assert found == [(node, expected[node]) for node in sorted(linked)]
+
+
 def test_two_masses_of_near_copies_around_a_common_passage_need_no_tiles(spark):
     def shingles(node: int) -> list[int]:
         of_mass = range(1_000 + node % 2 * 100, 1_060 + node % 2 * 100) if node < 300 else []
@@ -76,8 +91,9 @@ def test_two_masses_of_near_copies_around_a_common_passage_need_no_tiles(spark):
 
     texts = [{"node": n, "weight": 2, "size": 162, "shingles": shingles(n)} for n in range(400)]
     one_hood = spark.range(400).selectExpr("id as src", "0L as dst")
-    members = in_neighbourhoods(spark.createDataFrame(pa.Table.from_pylist(texts)), one_hood)
+    texts = spark.createDataFrame(pa.Table.from_pylist(texts))
     with Scratch(spark, "links") as scratch:
+        members = in_neighbourhoods(texts, one_hood, scratch)
         found = values(verified_links(members, 0.8, 8, scratch))
     assert found == [(node, node % 2, 298) for node in range(300)]
 
