@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -10,14 +11,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from docklane.llm.corpus import text_or_empty
+
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 64
-_PROBE = b" It's one,\ttwo  3.5\n\nfour - Five \r\n"
+# Latin-1 letters in UTF-8, which stay letters under any normalisation, and closing punctuation.
+_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[^\x97\xb7])++)([.,;:!?]*)")
+_PROBE = b" It's one,\tTWO!?  3.5\n\nfour: - Five... six; \r\n"
 
 _PIECES = {
     "doc_id": pa.int64(),
@@ -34,17 +40,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Turns UTF-8 text into 32-bit ids, and remembers those of a bounded number of words.
+    """Turns texts into 32-bit ids, and remembers those of a bounded number of words.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, and most words
-    recur. Any other tokenizer is given each text whole.
+    A word tokenizer drops white space, folds case and parts letters from punctuation. It gives a
+    word the same ids wherever and however it stands, and most words recur. A tokenizer that treats
+    a probe text otherwise is given each text whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self._by_word = self._ids(_PROBE) == b"".join(map(self._word_ids, _PROBE.split()))
 
     def _ids(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -53,16 +60,28 @@ class Encoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
             # Common words turn up early, so the latest ones make room.
-            for _ in range(_REMEMBERED_WORDS // 4):
+            for _ in range(_REMEMBERED_WORDS // 8):
                 self.popitem()
         ids = self._ids(word)
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of ``text``, four bytes each."""
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._ids(text)
+    def _word_ids(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self[word.lower()]
+        plain = _PLAIN_WORD.fullmatch(word)
+        return self[plain[1].lower()] + self[plain[2]] if plain else self[word]
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text, four bytes an id."""
+        if not self._by_word:
+            return list(map(self._ids, texts.cast(pa.binary()).to_pylist()))
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._word_ids, distinct)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
 def token_pieces(
@@ -81,8 +100,8 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = array("I", [end_id]).tobytes()
 
-    def pieces_of(doc_id: int | None, text: bytes | None) -> Iterator[tuple]:
-        ids = np.frombuffer(shared.value["encoder"].encode(text or b"") + end, np.int32)
+    def pieces_of(doc_id: int | None, encoded: bytes) -> Iterator[tuple]:
+        ids = np.frombuffer(encoded + end, np.int32)
         for piece, start in enumerate(range(0, len(ids), capacity)):
             own = ids[start : start + capacity]
             yield doc_id, piece, start, len(own), zlib.crc32(own.astype("<u4")), own
@@ -91,9 +110,9 @@ def token_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in batches:
-            rows = zip(*(column.to_pylist() for column in batch.columns))
+            rows = zip(batch["doc_id"].to_pylist(), shared.value["encoder"].encode(batch["text"]))
             columns = list(zip(*(piece for row in rows for piece in pieces_of(*row))))
             yield pa.record_batch(columns[: len(schema)], schema)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(schema))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,10 +59,11 @@ def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, monkeypatch
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 40)
     tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
     encoder, pick = Encoder(tokenizer.to_str()), Random(0)
-    parts = [*" \t\n\x0b\x1c\x85 ́'sΣİß1.😀", "It", "<|endoftext|>", "e", "x" * 70]
-    for text in ["".join(pick.choices(parts, k=12)) for _ in range(500)] + [prose(300)]:
+    parts = [*" \t\n\x0b\x1c\x85 ́'sΣİß1.😀", "It", "<|endoftext|>", "e", "x" * 70, *"J\u030c,!  "]
+    texts = ["".join(pick.choices(parts, k=12)) for _ in range(5_000)] + ["", prose(300)]
+    for text, encoded in zip(texts, encoder.encode(pa.array(texts)), strict=True):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == expected
+        assert np.frombuffer(encoded, np.uint32).tolist() == expected
     assert len(encoder) <= 40
 
 
