@@ -21,9 +21,10 @@ from docklane.llm.corpus import text_or_empty
 
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 64
+_PROBE = " It's one,\tTWO!?  3.5\n\nÉté: - Straße... así; \r\n"
+
 # Latin-1 letters in UTF-8, which stay letters under any normalisation, and closing punctuation.
-_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[^\x97\xb7])++)([.,;:!?]*)")
-_PROBE = b" It's one,\tTWO!?  3.5\n\nfour: - Five... six; \r\n"
+_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++)([!-&(-/:;?]*)")
 
 _PIECES = {
     "doc_id": pa.int64(),
@@ -51,31 +52,42 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == b"".join(map(self._word_ids, _PROBE.split()))
+        self._model, self._spelling = self._tokenizer.model, {}
+        if splitter := self._tokenizer.pre_tokenizer:
+            letters = filter(str.isalpha, map(chr, range(256)))
+            self._spelling = {ord(one): splitter.pre_tokenize_str(one)[0][0] for one in letters}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *map(str, added)]).encode()
+        self.by_word = self._ids(probe) == b"".join(map(self._word_ids, probe.split()))
 
     def _ids(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _letter_ids(self, letters: str) -> bytes:
+        """Small letters need no normalising or splitting, which take most of a tokenizer's time."""
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def __missing__(self, word: bytes | str) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
             # Common words turn up early, so the latest ones make room.
             for _ in range(_REMEMBERED_WORDS // 8):
                 self.popitem()
-        ids = self._ids(word)
+        ids = self._letter_ids(word) if isinstance(word, str) else self._ids(word)
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
     def _word_ids(self, word: bytes) -> bytes:
         if word.isalpha():
-            return self[word.lower()]
+            return self[word.decode().lower()]
         plain = _PLAIN_WORD.fullmatch(word)
-        return self[plain[1].lower()] + self[plain[2]] if plain else self[word]
+        return self[plain[1].decode().lower()] + self[plain[2]] if plain else self[word]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids of each text, four bytes an id."""
-        if not self._by_word:
+        if not self.by_word:
             return list(map(self._ids, texts.cast(pa.binary()).to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().cast(pa.binary()).dictionary_encode()

@@ -61,10 +61,11 @@ def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, monkeypatch
     encoder, pick = Encoder(tokenizer.to_str()), Random(0)
     parts = [*" \t\n\x0b\x1c\x85 ́'sΣİß1.😀", "It", "<|endoftext|>", "e", "x" * 70, *"J\u030c,!  "]
     texts = ["".join(pick.choices(parts, k=12)) for _ in range(5_000)] + ["", prose(300)]
+    texts += [" ".join(f"a{chr(n)}{chr(mark)}" for mark in range(32, 128)) for n in range(256)]
     for text, encoded in zip(texts, encoder.encode(pa.array(texts)), strict=True):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoded, np.uint32).tolist() == expected
-    assert len(encoder) <= 40
+    assert len(encoder) <= 40 and encoder.by_word == (vocabulary == VOCABULARY)
 
 
 def test_sequences_are_opened_for_tokens_and_for_places():
