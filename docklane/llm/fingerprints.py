@@ -10,6 +10,7 @@ compared (Li and König, "b-Bit Minwise Hashing", 2010).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from docklane.llm.texts import GOLDEN, SHINGLE_WORDS, Characters, Lists, mix, per_text, shingles
 
 _EMPTY = np.iinfo(np.uint64).max
+# Fingerprints are compared so many bytes at a time, the most that fit a signed 64-bit number.
+_WORD_BYTES = 7
 
 
 @dataclass(frozen=True)
@@ -51,18 +54,11 @@ class Fingerprinter:
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """The Jaccard similarity of two texts from 0 to 1, estimated from their fingerprints."""
-        chance = 0.5**self.bits
-
-        def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-            differences = self._bytes(left) ^ self._bytes(right)
-            equal = sum(
-                np.count_nonzero((differences >> shift) & (2**self.bits - 1) == 0, axis=1)
-                for shift in range(0, 8, self.bits)
-            )
-            missing = np.asarray(left.is_null()) | np.asarray(right.is_null())
-            return pa.array(np.maximum(equal / self.bins - chance, 0) / (1 - chance), mask=missing)
-
-        return F.arrow_udf(compare, "double")(one, other)
+        starts = range(1, self.bins * self.bits // 8 + 1, _WORD_BYTES)
+        differences = (_word(one, start).bitwiseXOR(_word(other, start)) for start in starts)
+        unequal = sum(map(self._unequal_bins, differences))
+        corrected = 1 - unequal / (self.bins * (1 - 0.5**self.bits))
+        return F.when(F.isnotnull(one) & F.isnotnull(other), F.greatest(corrected, F.lit(0.0)))
 
     def probe_orders(self) -> np.ndarray:
         """For each bin, all bins in the order in which it tries them, beginning with itself."""
@@ -84,10 +80,14 @@ class Fingerprinter:
         packed = sum(low[..., place] << place * self.bits for place in range(8 // self.bits))
         return pa.array([row.tobytes() for row in packed], pa.binary())
 
-    def _bytes(self, fingerprints: pa.Array) -> np.ndarray:
-        size = self.bins * self.bits // 8
-        joined = b"".join(fingerprints.fill_null(bytes(size)).to_pylist())
-        return np.frombuffer(joined, np.uint8).reshape(len(fingerprints), size)
+    def _unequal_bins(self, differing_bits: Column) -> Column:
+        shifted = (F.shiftright(differing_bits, place) for place in range(self.bits))
+        lowest_bits = sum(1 << place for place in range(0, 8 * _WORD_BYTES, self.bits))
+        return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
+
+
+def _word(fingerprint: Column | str, start: int) -> Column:
+    return F.conv(F.hex(F.substring(fingerprint, start, _WORD_BYTES)), 16, 10).cast("bigint")
 
 
 def _densified(least: np.ndarray, probes: np.ndarray, attempts: np.ndarray) -> np.ndarray:
