@@ -47,12 +47,20 @@ def _kind(character: str) -> int:
 
 
 def rule_matches(text: str) -> Iterator[tuple[int, int, str]]:
-    """The start, end and kind of each match; those of one kind are leftmost and do not overlap."""
+    """The start, end and kind of each match; those of one kind are leftmost and do not overlap.
+
+    An assignment starts at its keyword, though only its value counts towards the least length.
+    """
     for kind, (pattern, shortest) in RULES.items():
         for match in re.finditer(pattern, text):
-            start, end = match.span(match.lastindex)
-            if end - start >= shortest:
-                yield start, end, kind
+            if len(match[match.lastindex]) >= shortest:
+                yield *match.span(), kind
+
+
+def _value_start(text: str, start: int, kind: str) -> int:
+    """Where the secret itself begins in the rule match at ``start``."""
+    match = re.compile(RULES[kind][0]).match(text, start)
+    return match.start(match.lastindex)
 
 
 def _key_like(texts: list[str]) -> list[np.ndarray]:
@@ -70,14 +78,15 @@ def _key_like(texts: list[str]) -> list[np.ndarray]:
 def _find(texts: list[str]) -> pa.Array:
     found = []
     for text, key_like in zip(texts, _key_like(texts)):
-        matches, ruled = list(rule_matches(text)), np.zeros(len(text), bool)
-        for start, end, _ in matches:
-            ruled[start:end] = True
-        matches += [(a, b, LEARNED) for a, b in key_like.tolist() if not ruled[a:b].any()]
+        matches = [(a, _value_start(text, a, kind), b, kind) for a, b, kind in rule_matches(text)]
+        ruled = np.zeros(len(text), bool)
+        for _, a, b, _ in matches:
+            ruled[a:b] = True
+        matches += [(a, a, b, LEARNED) for a, b in key_like.tolist() if not ruled[a:b].any()]
         found.append(
             [
-                (kind, a, b, text[max(a - CONTEXT, 0) : a], text[a:b], text[b : b + CONTEXT])
-                for a, b, kind in sorted(matches, key=lambda match: match[0])
+                (kind, start, b, text[max(a - CONTEXT, 0) : a], text[a:b], text[b : b + CONTEXT])
+                for start, a, b, kind in sorted(matches, key=lambda match: match[0])
             ]
         )
     return pa.array(found, _FOUND)
@@ -87,7 +96,7 @@ def candidates_of(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``candidates``, ordered by ``start`` and then as in ``KINDS``.
 
     A candidate has its ``kind``, ``start`` and ``end`` in code points, its ``value``, and the text
-    ``before`` and ``after`` it. The kind is ``learned`` where no rule matches.
+    ``before`` and ``after`` that value. The kind is ``learned`` where no rule matches.
     """
     found = per_text(_find, from_arrow_type(_FOUND).simpleString())("text")
     return docs.select("doc_id", found.alias("candidates"))

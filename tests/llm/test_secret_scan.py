@@ -35,7 +35,7 @@ def plain_spans(text: str) -> list[tuple]:
     assign = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text, re.ASCII | re.IGNORECASE * (kind == "assign"))
         if len(match[1]) >= least
@@ -46,11 +46,11 @@ def plain_spans(text: str) -> list[tuple]:
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('😀 "API_Key" : "abc-12"', [(15, 21, "assign")]),
+        ('😀 "API_Key" : "abc-12"', [(3, 21, "assign")]),
         ("passwd=abc12 token:\tabcdefg", []),
         ("token: token: abcdefg", []),
         ("toKen=abcdefg", []),
-        (f"secret={HEX}", [(7, 39, "assign"), (7, 39, "hex")]),
+        (f"secret={HEX}", [(0, 39, "assign"), (7, 39, "hex")]),
         (f"x{ACCESS} {ACCESS[:-1]}", [(1, 21, "access")]),
         (f"{HEX[:23]} G{HEX[:24]}G", [(25, 49, "hex")]),
     ],
@@ -59,6 +59,14 @@ def test_rules_match_at_their_borders(text, expected):
     assert list(rule_matches(text)) == expected
 
 
+def test_an_assignment_spans_its_keyword_while_the_network_reads_its_value(spark):
+    [row] = candidates_of(documents(spark, [f"é token = '{HEX}'"])).collect()
+    assert [tuple(one) for one in row.candidates] == [
+        ("assign", 2, 43, "é token = '", HEX, "'"),
+        ("hex", 11, 43, "é token = '", HEX, "'"),
+    ]
+
+
 def test_the_network_knows_its_slopes_and_reads_all_of_a_long_candidate():
     random, marks = np.random.default_rng(0), np.array([1, 0])
     net = CharNet(*(random.normal(0, 0.3, one.shape) for one in CharNet.untrained(random)))
