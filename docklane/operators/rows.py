@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SMALL_LOOKUP_ROWS = 200_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``.
@@ -59,6 +61,12 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return rows.join(group_summary(rows, keys, *aggregates), list(keys))
 
 
+def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """``lookup``, and whether it is broadcast, so that rows joined to it stay where they lie."""
+    is_small = lookup.count() <= SMALL_LOOKUP_ROWS
+    return F.broadcast(lookup) if is_small else lookup, is_small
+
+
 def stack_rows(
     rows: DataFrame, shared: Sequence[str], *variants: Mapping[str, Column]
 ) -> DataFrame:

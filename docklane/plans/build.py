@@ -17,7 +17,7 @@ from docklane.models.trips import stage_trips
 from docklane.models.views import LAYERS, Views, expose_to_sql
 from docklane.models.weather import hourly_weather
 from docklane.operators.checks import enforce
-from docklane.operators.rows import union_all
+from docklane.operators.rows import broadcast_if_small, union_all
 from docklane.plans.loads import load_trip_files
 from docklane.sources.archives import FIRST_MONTH, LAST_MONTH, land_archives
 from docklane.storage.warehouse import Warehouse
@@ -38,11 +38,16 @@ def build_trip_models(
     warehouse: Warehouse, staged_trips: DataFrame, staged_weather: DataFrame
 ) -> dict[str, DataFrame]:
     """Store the station dimension, hourly activity and both marts; returns them by name."""
-    hours = hourly_weather(staged_weather)
     dimension = warehouse.trip_stations.replace(trip_stations(staged_trips)).read()
     hourly = warehouse.trips_hourly.replace(activity.trips_hourly(staged_trips)).read()
-    by_station = warehouse.station_hourly.replace(activity.station_hourly(hourly, dimension)).read()
-    demand = warehouse.demand_weather.replace(activity.demand_weather(by_station, hours)).read()
+
+    stations, by_day = broadcast_if_small(dimension)
+    by_station = activity.station_hourly(hourly, stations)
+    by_station = warehouse.station_hourly.replace(by_station, by_day).read()
+
+    hours, by_day = broadcast_if_small(hourly_weather(staged_weather))
+    demand = activity.demand_weather(by_station, hours)
+    demand = warehouse.demand_weather.replace(demand, by_day).read()
     return {
         "trip_stations": dimension,
         "trips_hourly": hourly,

@@ -11,7 +11,7 @@ from calendar import monthrange
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from docklane.functions.clock import is_one_of
@@ -20,6 +20,7 @@ from docklane.models.stations import trip_stations
 from docklane.models.trips import DEFAULT_RULES, TripRules, stage_trips
 from docklane.models.views import stored_trips
 from docklane.models.weather import hourly_weather
+from docklane.operators.rows import broadcast_if_small
 from docklane.plans.build import build_trip_models
 from docklane.plans.merges import merge_trips, merge_weather
 from docklane.storage import paths
@@ -61,16 +62,29 @@ def _days_in(rows: DataFrame, column: str) -> set[date]:
     return set(rows.agg(F.collect_set(column)).first()[0])
 
 
-def _bring_up_to_date(table: Table, days: Collection[date], correct: DataFrame) -> None:
-    """Rewrite those of ``days`` on which the table differs from the ``correct`` rows."""
+def _day_digests(table: Table, rows: DataFrame) -> set[Row]:
+    """Each day with its number of rows and a 128-bit checksum that ignores their order."""
+    # The hash passes over nulls, so which fields are null is hashed as well.
+    fields = [part for name in table.columns for part in (F.isnull(name), F.col(name))]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(20)")) for seed in range(2))
+    return set(rows.groupBy(table.day_column).agg(F.count("*"), *sums).collect())
+
+
+def _bring_up_to_date(
+    table: Table, days: Collection[date], correct: DataFrame, by_day: bool = False
+) -> None:
+    """Rewrite those of ``days`` on which the table differs from the ``correct`` rows.
+
+    Rows that lie ``by_day`` take no shuffle to compute, and so are computed twice and not kept.
+    """
     if not days:
         return
     with Scratch(table.spark, "corrected") as scratch:
-        correct = scratch.keep(correct.select(*table.columns))
-        both = correct.union(table.read(days))
-        on_one_side = both.groupBy(*table.columns).count().where("count = 1")
-        if differing := _days_in(on_one_side, table.day_column):
-            table.replace_days(differing, correct.where(is_one_of(table.day_column, differing)))
+        correct = correct if by_day else scratch.keep(correct.select(*table.columns))
+        on_one_side = _day_digests(table, correct) ^ _day_digests(table, table.read(days))
+        if differing := {day for day, *_ in on_one_side}:
+            rows = correct.where(is_one_of(table.day_column, differing))
+            table.replace_days(differing, rows, by_day)
 
 
 def _update_models(warehouse: Warehouse, seen: _Stamps, now: _Stamps, rules: TripRules) -> None:
@@ -85,14 +99,16 @@ def _update_models(warehouse: Warehouse, seen: _Stamps, now: _Stamps, rules: Tri
         shown = warehouse.station_hourly.read().select(*_STATION, "activity_date").distinct()
         expected = shown.select("station_id", "activity_date").join(dimension, "station_id", "left")
         days |= _days_in(shown.subtract(expected.select(*shown.columns)), "activity_date")
-        by_station = station_hourly(warehouse.trips_hourly.read(days), dimension)
-        _bring_up_to_date(warehouse.station_hourly, days, by_station)
+        stations, by_day = broadcast_if_small(dimension)
+        by_station = station_hourly(warehouse.trips_hourly.read(days), stations)
+        _bring_up_to_date(warehouse.station_hourly, days, by_station, by_day)
 
     for month in _changed(seen, now, "weather"):
         days |= {month.replace(day=n + 1) for n in range(monthrange(month.year, month.month)[1])}
     weather = hourly_weather(warehouse.weather_hours.read({day.replace(day=1) for day in days}))
+    weather, by_day = broadcast_if_small(weather)
     demand = demand_weather(warehouse.station_hourly.read(days), weather)
-    _bring_up_to_date(warehouse.demand_weather, days, demand)
+    _bring_up_to_date(warehouse.demand_weather, days, demand, by_day)
 
 
 def apply_corrections(

@@ -20,6 +20,8 @@ from docklane.storage.descriptions import Description
 from docklane.storage.scratch import Scratch
 
 TARGET_FILE_BYTES = 128 << 20
+# Ids and times make up most of a table, and Snappy leaves them nearly as large as they are.
+CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -92,13 +94,16 @@ class Table:
         )
         return {day: DayFiles(*found) for day, *found in by_day.collect()}
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole table. If that fails, ``read`` gives the old rows or the new."""
+    def replace(self, rows: DataFrame, by_day: bool = False) -> Table:
+        """Make ``rows`` the whole table. If that fails, ``read`` gives the old rows or the new.
+
+        ``by_day`` says that they still lie as in the files of a table with the same partitions.
+        """
         if self.is_built():
             self.rewrite(rows)
         else:
             self._made_its_folder |= not paths.exists(self.spark, self.path)
-            self._overwrite(self._balanced(rows), "static")
+            self._overwrite(self._balanced(rows, by_day), "static")
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -114,14 +119,14 @@ class Table:
         self.recover()
         return self._overwrite_days((), self._balanced(rows))
 
-    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
+    def replace_days(self, days: Collection[date], rows: DataFrame, by_day: bool = False) -> None:
         """Make ``rows`` the content of ``days``; a day for which there are none goes.
 
         Its folder goes with it if this object made the table. A folder of an earlier run is never
-        removed, but overwritten with no rows.
+        removed, but overwritten with no rows. ``by_day`` is as for ``replace``.
         """
         self.recover()
-        self._overwrite_days(days, self._balanced(rows))
+        self._overwrite_days(days, self._balanced(rows, by_day))
 
     def replace_partition(self, value: date | int, rows: DataFrame) -> None:
         """Make ``rows``, even none, the content of one partition; they are not shuffled."""
@@ -129,7 +134,7 @@ class Table:
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self.layout.cluster_by)
         writer = self._described(rows.select(*stored)).write
-        writer.mode("overwrite").parquet(self._folder_of(value))
+        writer.mode("overwrite").parquet(self._folder_of(value), compression=CODEC)
 
     def rewrite(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of ``days`` or of all.
@@ -170,7 +175,7 @@ class Table:
         staging = Scratch(self.spark, "staging", beside=self.path)
         pending = plan | {"rows": f"{staging.folder}/rows"}
         try:
-            rows.select(*self.columns).write.parquet(pending["rows"])
+            rows.select(*self.columns).write.parquet(pending["rows"], compression=CODEC)
         except Exception:
             staging.discard()
             raise
@@ -202,11 +207,11 @@ class Table:
     def _described(self, rows: DataFrame) -> DataFrame:
         return self.layout.description.attach(rows) if self.layout.description else rows
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, by_day: bool = False) -> DataFrame:
         """The declared columns, laid out so that a small day is one file and a large one many."""
         rows = rows.select(*self.columns)
         partition_by = self.layout.partition_by
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
+        return rows.hint("rebalance", *partition_by) if partition_by and not by_day else rows
 
     def _in_files(self, rows: DataFrame, files: Mapping[date, int]) -> DataFrame:
         """The rows, laid out so that each day has at most so many files."""
@@ -221,7 +226,7 @@ class Table:
             rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
         # Some clusters switch off the marker file that ``is_built`` looks for.
         marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return marking.partitionBy(*partition_by)
+        return marking.option("compression", CODEC).partitionBy(*partition_by)
 
     def _overwrite(self, balanced: DataFrame, scope: str) -> None:
         writer = self._writer(balanced).option("partitionOverwriteMode", scope)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from docklane.operators.rows import first_per_key
+from docklane.operators.sieve import key_sieve, repeat_sieve, sift
 from docklane.storage import paths
 from docklane.storage.bucketed import BucketedTable
 from docklane.storage.scratch import Scratch
@@ -38,6 +39,14 @@ def upsert(
                 table.rewrite(merged, days)
 
 
+def _one_per_key(
+    scratch: Scratch, kept: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first of the ``kept`` rows of each key; a row that has no rival stays where it lies."""
+    rivals, alone = sift(kept, keys, scratch.keep(repeat_sieve(kept, keys)))
+    return alone.unionByName(scratch.keep(first_per_key(rivals, keys, order)))
+
+
 def _days_of_keys(table: Table, offered: DataFrame, keys: list[str]) -> set[date]:
     """Enter the ``offered`` rows in the table's key index; give all days that their keys ever had.
 
@@ -97,9 +106,9 @@ def upsert_across_days(
     table.recover()
     keys = list(keys)
     with Scratch(table.spark, "upsert") as scratch:
-        offered, size = scratch.keep_measured(
-            first_per_key(incoming.select(*table.columns), keys, order), rows_offered=F.count("*")
-        )
+        incoming = incoming.select(*table.columns)
+        incoming, size = scratch.keep_measured(incoming, rows_offered=F.count("*"))
+        offered = _one_per_key(scratch, incoming, keys, order)
         homes = _days_of_keys(table, offered, keys) if size["rows_offered"] else set()
         if not table.is_built():
             table.replace(offered)
