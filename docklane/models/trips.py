@@ -15,6 +15,7 @@ from docklane.functions.geo import city_of_path
 from docklane.functions.numbers import nearest_quotient
 from docklane.functions.parsing import parse_number, parse_timestamp
 from docklane.operators.rows import first_per_key, stack_rows, with_computed_once
+from docklane.operators.sieve import repeat_sieve, sift
 from docklane.sources.raw import TRIP_COLUMNS
 
 CLEAN_COLUMNS = (*TRIP_COLUMNS, "city", "trip_duration_sec", "start_date")
@@ -122,6 +123,16 @@ def clean_trips(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFra
     return preferred_versions(valid_versions(records, rules)).where(rules.in_scope())
 
 
+def sifted_trips(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``clean_trips``, shuffling only the records of rides that may have several.
+
+    The ride ids are read once and the records twice, which suits a columnar table.
+    """
+    rivals, alone = sift(records, ["ride_id"], repeat_sieve(records, ["ride_id"]))
+    unrivalled = valid_versions(alone, rules).where(rules.in_scope())
+    return unrivalled.unionByName(clean_trips(rivals, rules))
+
+
 def duration_centiminutes() -> Column:
     """A trip's duration in whole hundredths of a minute, which add up exactly."""
     return nearest_quotient(F.col("trip_duration_sec") * 100, 60)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from docklane.models.trips import DEFAULT_RULES, TripRules, clean_trips
+from docklane.models.trips import DEFAULT_RULES, TripRules, clean_trips, sifted_trips
 from docklane.sources import feeds
 from docklane.sources.trip_files import read_trip_files
 from docklane.sources.weather import weather_rows
@@ -17,16 +17,25 @@ from docklane.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def stamped_trips(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned ``records``, all stamped with one load time."""
-    return clean_trips(records, rules).withColumn("ingest_ts", F.current_timestamp())
+def stamped_trips(
+    records: DataFrame, rules: TripRules = DEFAULT_RULES, read_once: bool = False
+) -> DataFrame:
+    """The cleaned ``records``, all stamped with one load time.
+
+    ``read_once`` is for records that cost more to read again than to shuffle, such as CSV lines.
+    """
+    clean = clean_trips if read_once else sifted_trips
+    return clean(records, rules).withColumn("ingest_ts", F.current_timestamp())
 
 
 def load_trips(
-    warehouse: Warehouse, records: DataFrame, rules: TripRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    records: DataFrame,
+    rules: TripRules = DEFAULT_RULES,
+    read_once: bool = False,
 ) -> DataFrame:
     """Replace the trip table with the ``stamped_trips`` of ``records``."""
-    return warehouse.trips.replace(stamped_trips(records, rules)).read()
+    return warehouse.trips.replace(stamped_trips(records, rules, read_once)).read()
 
 
 def load_trip_files(
@@ -34,7 +43,7 @@ def load_trip_files(
 ) -> DataFrame:
     """Replace the trip table from the CSV files in ``input_path``, or the landing folder."""
     records = read_trip_files(warehouse.spark, input_path or warehouse.landing_dir)
-    return load_trips(warehouse, records, rules)
+    return load_trips(warehouse, records, rules, read_once=True)
 
 
 def load_station_info(warehouse: Warehouse, responses: DataFrame) -> int:

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklane.analytics import queries as reports
-from docklane.models import activity
+from docklane.models import activity, trips
 from docklane.models.status import status_changes
 from docklane.models.trips import stage_trips
 from docklane.models.views import StoredViews, Views
 from docklane.operators.rows import with_group_summary
 from docklane.plans.loads import load_trips
 from docklane.plans.refresh import activity_from
+from docklane.plans.reload import reload_raw_tables
 from docklane.session import setting
 from docklane.sources.trip_files import read_trip_files, restore_files
 from docklane.storage.bucketed import BucketedTable
 from docklane.storage.warehouse import Warehouse
 from docklane.streaming.trips import TripsHourly
+from tests.comparison import values
 from tests.made_up import csv_text, frame, trip, trip_file
+from tests.watching import rows_handed_to
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -55,6 +58,19 @@ def test_repeats_of_a_ride_are_thinned_before_the_only_shuffle(spark, small_dir)
     assert "landed_at" not in below
 
 
+def test_sifting_gives_the_same_clean_trips(spark, mixed_dir):
+    records = Views(spark, mixed_dir).raw("raw_trips")
+    assert values(trips.sifted_trips(records)) == values(trips.clean_trips(records))
+
+
+def test_a_reload_ranks_only_the_rides_that_come_twice(spark, warehouse, monkeypatch):
+    ranked = rows_handed_to(monkeypatch, trips, "preferred_versions")
+    raw = {"raw_trips": [trip(str(n % 50)) for n in range(52)]}
+    reload_raw_tables(warehouse, lambda name: frame(spark, name, raw.get(name, [])))
+    assert ranked == [4]
+    assert values(warehouse.trips.read(), "ride_id") == sorted(map(str, range(50)))
+
+
 def test_nothing_is_broadcast_beyond_the_size_threshold(spark, small_dir):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
         assert "Broadcast" not in plan_of(Views(spark, small_dir).mart_demand_weather)
