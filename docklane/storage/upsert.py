@@ -113,11 +113,14 @@ def upsert_across_days(
         if not table.is_built():
             table.replace(offered)
             return homes
-        held = table.read(homes).join(offered.select(*keys), keys, "left_semi")
+        held = scratch.keep(table.read(homes).join(offered.select(*keys), keys, "left_semi"))
+        rivals, new = sift(offered, keys, key_sieve(held, keys))
+        day_set = F.collect_set(table.day_column)
         changes, found = scratch.keep_measured(
-            _displacements(held, offered, keys, order), days=F.collect_set(table.day_column)
+            _displacements(held, rivals, keys, order), days=day_set
         )
-        if days := found["days"]:
+        if days := {*found["days"], *new.agg(day_set).first()[0]}:
             staying = table.read(days).join(changes.where("sign < 0"), keys, "left_anti")
-            table.rewrite(staying.unionByName(changes.where("sign > 0").drop("sign")), days)
+            winners = changes.where("sign > 0").drop("sign")
+            table.rewrite(staying.unionByName(winners).unionByName(new), days)
     return homes

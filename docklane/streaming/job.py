@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docklane.session import configure
 from docklane.sources.raw import SCHEMAS
-from docklane.storage.table import Layout, Table
+from docklane.storage.table import CODEC, Layout, Table
 
 # Row groups as small as Spark's least split, so that even one delivered file keeps cores busy.
 _ROW_GROUP_BYTES = 4 << 20
@@ -65,7 +65,7 @@ class StreamJob(ABC):
     def deliver(self, rows: DataFrame) -> None:
         """Put raw rows into the job's own inbox."""
         writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(f"{self.folder}/inbox")
+        writer.parquet(f"{self.folder}/inbox", compression=CODEC)
 
     def catch_up(self) -> None:
         """Start from the checkpoint, work off the job's own inbox, and stop."""

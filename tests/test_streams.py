@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from docklane.storage import upsert
 from docklane.streaming.availability import CityAvailability
 from docklane.streaming.job import StreamJob
 from docklane.streaming.monitors import EmptyAlerts, StationSilences, StatusChanges
@@ -12,6 +13,7 @@ from docklane.streaming.trips import TripsHourly
 from tests.comparison import values
 from tests.made_up import data_files, frame, message, minute, response, rewritten_days, trip
 from tests.stopping import run_with_stops
+from tests.watching import rows_handed_to
 
 YEAR = 365 * 24 * 60
 STATIONS = "station_id string, city string, capacity bigint"
@@ -176,6 +178,18 @@ def test_a_preferred_version_takes_back_the_one_that_came_before(spark, folder):
     ]
 
 
+def test_only_rides_seen_before_are_ranked_against_standing_ones(spark, folder, monkeypatch):
+    job = TripsHourly(spark, folder)
+    ranked = rows_handed_to(monkeypatch, upsert, "_displacements", at=1)
+    feed(job, trip("0", "2026-05-19"))
+    feed(job, *(trip(str(n), "2026-05-21") for n in range(50)))
+    assert ranked == [1]
+    assert values(job.result().where("departures > 0"), "activity_date", "departures") == [
+        (date(2026, 5, 19), 1),
+        (date(2026, 5, 21), 49),
+    ]
+
+
 def test_a_running_stream_picks_up_new_files_at_its_interval(spark, folder):
     job = FeedMessages(spark, folder)
     job.deliver(frame(spark, job.source, [response([{"station_id": "a"}]), response(None)]))
