@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docklane.functions.clock import is_one_of
 from docklane.operators.rows import literal_rows
+from docklane.session import setting
 from docklane.storage import paths
 from docklane.storage.descriptions import Description
 from docklane.storage.scratch import Scratch
 
 TARGET_FILE_BYTES = 128 << 20
+SORTED_RUN_ROWS = 250_000
 # Ids and times make up most of a table, and Snappy leaves them nearly as large as they are.
 CODEC = "zstd"
 
@@ -146,14 +148,18 @@ class Table:
         self._rewrite(rows, {} if days is None else {"days": sorted(map(str, days))})
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> set[date]:
-        """Rewrite the days that have more files than their size calls for, and return them."""
+        """Rewrite the days that have more files than their size calls for, and return them.
+
+        Unpacked, a file's rows can be dozens of times its size, so no task holds them all. They
+        are sorted in runs of about ``SORTED_RUN_ROWS``, and a file holds one run after another.
+        """
         self.recover()
         listed = sorted(self.files().items())
         wanted = {day: -(-found.size_bytes // target_bytes) for day, found in listed}
         days = [day for day, found in listed if found.count > wanted[day]]
         if days:
             plan = {"days": list(map(str, days)), "files": [wanted[day] for day in days]}
-            self._rewrite(self.read(days), plan)
+            self._rewrite(self._in_runs(self.read(days)), plan)
         return set(days)
 
     def recover(self) -> None:
@@ -163,7 +169,9 @@ class Table:
         rows = self._staged(pending)
         if "files" in pending:
             files = dict(zip(_days_of(pending), pending["files"]))
-            self._overwrite_days(files, self._in_files(rows, files))
+            # Unless a task may keep a second file open, Spark sorts even one day's rows by day.
+            with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+                self._overwrite_days(files, self._in_files(rows, files), sort=False)
         elif "days" in pending:
             self._overwrite_days(_days_of(pending), self._balanced(rows))
         else:
@@ -213,29 +221,47 @@ class Table:
         partition_by = self.layout.partition_by
         return rows.hint("rebalance", *partition_by) if partition_by and not by_day else rows
 
+    def _in_runs(self, rows: DataFrame) -> DataFrame:
+        """The rows in sorted ranges of bounded length, even where many share a sort key."""
+        runs = rows.count() // SORTED_RUN_ROWS + 1
+        order = (*self.layout.partition_by, *self.layout.cluster_by, F.xxhash64(*self.columns))
+        return self._sorted(rows.repartitionByRange(runs, *order))
+
     def _in_files(self, rows: DataFrame, files: Mapping[date, int]) -> DataFrame:
-        """The rows, laid out so that each day has at most so many files."""
-        of_day = F.create_map(*map(F.lit, chain(*files.items())))[F.col(self.day_column)]
-        file = F.pmod(F.xxhash64(*self.columns, "_metadata.row_index"), of_day)
-        return rows.repartition(sum(files.values()), self.day_column, file)
+        """The rows, laid out so that each day has at most so many files.
+
+        Files are numbered, not hashed, onto tasks, so each task gets the rows of just one.
+        """
+
+        def of_day(numbers: Iterable[int]) -> Column:
+            return F.create_map(*map(F.lit, chain(*zip(files, numbers))))[F.col(self.day_column)]
 
-    def _writer(self, balanced: DataFrame) -> DataFrameWriter:
+        first = of_day(accumulate(files.values(), initial=0))
+        file = F.pmod(F.xxhash64(*self.columns, "_metadata.row_index"), of_day(files.values()))
+        return rows.repartitionById(sum(files.values()), (first + file).cast("int"))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
         partition_by, cluster_by = self.layout.partition_by, self.layout.cluster_by
+        return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
+
+    def _writer(self, balanced: DataFrame, sort: bool = True) -> DataFrameWriter:
         rows = self._described(balanced)
-        if cluster_by:
-            rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
+        if sort:
+            rows = self._sorted(rows)
         # Some clusters switch off the marker file that ``is_built`` looks for.
         marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return marking.option("compression", CODEC).partitionBy(*partition_by)
+        return marking.option("compression", CODEC).partitionBy(*self.layout.partition_by)
 
-    def _overwrite(self, balanced: DataFrame, scope: str) -> None:
-        writer = self._writer(balanced).option("partitionOverwriteMode", scope)
+    def _overwrite(self, balanced: DataFrame, scope: str, sort: bool = True) -> None:
+        writer = self._writer(balanced, sort).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)
 
-    def _overwrite_days(self, days: Collection[date], balanced: DataFrame) -> set[date]:
+    def _overwrite_days(
+        self, days: Collection[date], balanced: DataFrame, sort: bool = True
+    ) -> set[date]:
         observation = Observation()
         seen = F.collect_set(self.day_column).alias("days")
-        self._overwrite(balanced.observe(observation, seen), "dynamic")
+        self._overwrite(balanced.observe(observation, seen), "dynamic", sort)
         written = set(observation.get["days"])
         for day in set(days) - written:
             file_system, folder = paths.resolve(self.spark, self._folder_of(day.isoformat()))

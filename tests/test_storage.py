@@ -18,6 +18,7 @@ from docklane.storage.upsert import upsert, upsert_across_days
 from tests.comparison import values
 from tests.made_up import data_files, frame
 from tests.stopping import Stopped, run_with_stops, stop_after_write
+from tests.watching import plans_written_to
 
 SCHEMA = "key string, version int, day date"
 MON, TUE, WED = (date(2026, 5, day) for day in (18, 19, 20))
@@ -109,6 +110,29 @@ def test_compaction_keeps_every_row_and_spares_compact_days(spark, table):
     assert table.compact() == set()
 
 
+def test_compaction_streams_sorted_rows_into_one_file_per_task(spark, table, monkeypatch):
+    table.append(frame(spark, SCHEMA, [(key, 2, day) for key in "zA" for day in (MON, TUE, WED)]))
+    plans = plans_written_to(monkeypatch, table.path)
+    table.compact()
+    assert ["Sort" in plan for plan in plans] == [False]
+    files = sorted(Path(table.path).glob("day=*/*.parquet"))
+    assert [file.name[:10] for file in files] == ["part-00000", "part-00001", "part-00002"]
+    keys = ["".join(pq.read_table(file)["key"].to_pylist()) for file in files]
+    assert keys == ["Aabz", "Acz", "Adz"]
+
+
+def test_compaction_sorts_a_large_day_in_bounded_runs(spark, table, monkeypatch):
+    monkeypatch.setattr("docklane.storage.table.SORTED_RUN_ROWS", 100)
+    table.append(frame(spark, SCHEMA, [("a", version, MON) for version in range(1000)]))
+    rows = values(table.read())
+    with pytest.raises(Stopped), stop_after_write(2):
+        table.compact()
+    runs = Path(table.path).parent.glob("*.staging-*/rows/*.parquet")
+    assert max(pq.read_metadata(run).num_rows for run in runs) <= 150
+    table.recover()
+    assert table.files()[MON].count == 1 and values(table.read()) == rows
+
+
 def test_a_rewrite_that_stops_between_removing_and_writing_a_day_loses_nothing(table):
     with pytest.raises(Stopped), stop_after_write(2):
         table.rewrite(table.read([MON]).withColumn("version", F.lit(2)), [MON])
