@@ -10,7 +10,7 @@ from docklane.audits import landing, status, trips, weather
 from docklane.audits.grain import repeated_keys
 from docklane.audits.totals import reconcile
 from docklane.models.expectations import CHECKS, check_relations
-from docklane.models.trips import DEFAULT_RULES
+from docklane.models.trips import DEFAULT_RULES, sifted_trips
 from docklane.models.views import Source, StoredViews, views_of
 from docklane.models.weather import hourly_weather, stage_weather
 from docklane.operators.rows import union_all
@@ -32,8 +32,11 @@ def daily_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     if isinstance(source, str):
         source = StoredViews(refreshed_warehouse(spark, source), source)
+        clean = sifted_trips(source.raw("raw_trips"))
+    else:
+        clean = source.trips
     hourly_tables = source.models(["trips_hourly", "mart_station_hourly", "mart_demand_weather"])
-    return reconcile(source.trips, hourly_tables)
+    return reconcile(clean, hourly_tables)
 
 
 def archive_month_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docklane.functions.clock import instant
-from docklane.models.trips import clean_trips
+from docklane.models.trips import sifted_trips
 from docklane.models.views import Views
 from docklane.plans.refresh import LOOKBACK_DAYS, refresh_marts
 from docklane.sources.deliveries import cut_at
@@ -23,7 +23,7 @@ def two_runs(
 ) -> list[tuple[DataFrame, date]]:
     """The clean trips and the date of the previous run, and those of the current one."""
     earlier, _ = cut_at(records, "landed_at", [instant(previous_run)])
-    return [(clean_trips(earlier), previous_run.date()), (clean_trips(records), as_of)]
+    return [(sifted_trips(earlier), previous_run.date()), (sifted_trips(records), as_of)]
 
 
 def refreshed_warehouse(

@@ -3,11 +3,13 @@
 from datetime import UTC, date
 
 from docklane.audits import landing, status, trips, weather
+from docklane.models import trips as trip_models
 from docklane.models.weather import hourly_weather, stage_weather
 from docklane.sources.raw import TRIP_COLUMNS, WEATHER_MEASURES
 from docklane.sources.weather import Place
 from tests.comparison import values
 from tests.made_up import NOON, frame, minute, response, trip, trip_file, weather_hour
+from tests.watching import rows_handed_to
 
 DAY = 24 * 60
 
@@ -54,3 +56,10 @@ def test_header_drift_and_ragged_lines_are_reported(spark):
     assert audit.missing_columns.split(",") == ["rideable_type", *TRIP_COLUMNS[3:]]
     assert (audit.is_read, audit.extra_columns, audit.reordered) == (False, " note, free", True)
     assert (audit.records, audit.ragged_records) == (3, 2)
+
+
+def test_reconciling_ranks_only_the_rides_that_come_twice(answer, monkeypatch):
+    ranked = rows_handed_to(monkeypatch, trip_models, "preferred_versions")
+    days = answer("daily_reconciliation", raw_trips=[trip(str(n % 50)) for n in range(52)])
+    assert ranked == [4, 4, 4]
+    assert [day[2:] for day in days] == [(50, 50, 50, 50, True)] * 3
